@@ -1,0 +1,42 @@
+"""Joining a summary of groups back to their rows, however many and however uneven the groups are."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scorewright.workspace import checkpointed
+
+MAX_BROADCAST_BYTES = 256 * 2**20
+# A group is hot if it holds more than one in this many rows, so there are fewer hot groups than this.
+MAX_HOT_GROUPS = 100_000
+
+
+def join_group_facts(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_hot_groups: int = MAX_HOT_GROUPS,
+) -> DataFrame:
+    """Left-join ``facts``, one row of numbers per group, to ``rows``. Null keys match each other.
+
+    The facts are measured first, and broadcast if they are small. If not, only those of the hot
+    groups are, going by the row count in column ``size``. Rows of hot groups then stay where they
+    are, and the rest take a shuffle join in which no key is large.
+    """
+    facts = checkpointed(facts.withColumnsRenamed({key: f"group_{key}" for key in keys}))
+    fact_keys = [f"group_{key}" for key in keys]
+    same_group = [F.col(key).eqNullSafe(F.col(f"group_{key}")) for key in keys]
+
+    row_bytes = 16 * len(facts.columns) + F.octet_length(F.concat_ws("", *fact_keys))
+    n_bytes, n_rows = facts.agg(F.sum(row_bytes), F.sum(size)).first()
+    if (n_bytes or 0) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(facts), same_group, "left").drop(*fact_keys)
+
+    hot = F.broadcast(facts.where(F.col(size) > n_rows / max_hot_groups))
+    rest = rows.join(hot, same_group, "left_anti").join(facts.hint("merge"), same_group, "left")
+    return rows.join(hot, same_group).unionByName(rest).drop(*fact_keys)
