@@ -1,0 +1,249 @@
+"""The command line: one command per job, taking paths and settings."""
+
+from __future__ import annotations
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scorewright.jobs import logistic
+from scorewright.jobs.conversion import convert_numeric_to_sparse
+from scorewright.jobs.network import NETWORK_JOB_SETTINGS, train_network
+from scorewright.jobs.saved_model import score_from_saved, train_and_save
+from scorewright.jobs.settings import JobSettings, Report
+from scorewright.model import DEFAULT_THRESHOLD
+from scorewright.operators.inspection import sparse_file_report
+from scorewright.operators.logistic import MAX_ITERATIONS
+from scorewright.operators.network import TWO_CLASS, NetworkSettings
+from scorewright.plans.catalog import named_queries
+from scorewright.sources.models import logistic_models, read_models, save_models
+from scorewright.sources.numeric import NUMERIC_WIDTH
+from scorewright.sources.ratings import RATING_WIDTH
+from scorewright.sources.screening import BadInputError, require_clean
+from scorewright.sources.sparse import parse_sparse
+from scorewright.sources.tables import PREDICTIONS
+from scorewright.sources.text import read_lines
+from scorewright.streaming import words
+from scorewright.streaming.errors import HourlyErrors
+from scorewright.streaming.job import StreamJob
+from scorewright.streaming.lines import LineIntake, LineScorer
+from scorewright.streaming.sources import first_start, watch_lines, watch_table
+
+Command = Callable[[SparkSession, Namespace], None]
+AddCommand = Callable[..., ArgumentParser]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command on the session that ``spark-submit`` configured, or on a local one."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("scorewright").setLevel(logging.INFO)
+    try:
+        args.command(SparkSession.builder.appName("scorewright").getOrCreate(), args)
+    except BadInputError as error:
+        raise SystemExit(str(error)) from error
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="scorewright", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, summary: str | None = None) -> ArgumentParser:
+        summary = summary or command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary)
+        options.set_defaults(command=command)
+        options.add_argument("source", help="file or folder to read; *.parquet is read as a table")
+        options.add_argument("output", help="folder below which results are written")
+        return options
+
+    _add_training_commands(add)
+    _add_table_commands(add)
+    _add_watch_commands(add)
+    return parser
+
+
+def _add_training_commands(add: AddCommand) -> None:
+    def add_job(name: str, command: Command, usual: JobSettings, iterations: int) -> ArgumentParser:
+        options = _with_line_options(add(name, command))
+        options.add_argument("--train-fraction", type=float, default=usual.train_fraction)
+        options.add_argument("--seed", type=int, default=usual.seed)
+        options.add_argument("--max-iterations", type=int, default=iterations)
+        options.add_argument("--part-files", action="store_true", help="write exports in parallel")
+        return options
+
+    options = add_job("train-numeric", _train_numeric, JobSettings(), MAX_ITERATIONS)
+    options.add_argument("--width", type=int, default=NUMERIC_WIDTH)
+    options.add_argument("--all-curves", action="store_true", help="export every curve")
+
+    options = add_job("train-ratings", _train_ratings, JobSettings(), MAX_ITERATIONS)
+    options.add_argument("--width", type=int, default=RATING_WIDTH)
+
+    options = add_job("train-rare-class", _train_rare, logistic.RARE_CLASS_SETTINGS, MAX_ITERATIONS)
+    options.add_argument("--width", type=int, default=logistic.RARE_CLASS_WIDTH)
+    options.add_argument("--keep-test-mix", action="store_true", help="do not thin the test side")
+
+    options = add_job("train-network", _train_net, NETWORK_JOB_SETTINGS, TWO_CLASS.max_iterations)
+    options.add_argument("--layers", type=int, nargs="+", default=TWO_CLASS.layers)
+    options.add_argument("--block-size", type=int, default=TWO_CLASS.block_size)
+    options.add_argument("--min-gain", type=float, default=TWO_CLASS.min_gain)
+    options.add_argument("--no-early-stop", dest="min_gain", action="store_const", const=None)
+
+    options = add("train-points", _train_points)
+    options.add_argument("--width", type=int, default=NUMERIC_WIDTH)
+    options.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+    options.add_argument("--max-iterations", type=int, default=MAX_ITERATIONS)
+
+
+def _add_table_commands(add: AddCommand) -> None:
+    _with_model_options(add("score-points", _score_points))
+    _with_line_options(add("convert", _convert)).add_argument(
+        "--width", type=int, default=NUMERIC_WIDTH
+    )
+    _with_line_options(add("validate", _validate)).add_argument("--width", type=int)
+    add("query", _query).add_argument("--name", required=True, choices=sorted(named_queries()))
+
+
+def _add_watch_commands(add: AddCommand) -> None:
+    def add_watch(name: str, command: Command, summary: str | None = None) -> ArgumentParser:
+        options = add(name, command, summary)
+        options.add_argument("--interval", type=int, default=words.INTERVAL_SECONDS, help="seconds")
+        options.add_argument("--max-files", type=int, help="files per micro-batch")
+        options.add_argument("--once", action="store_true", help="catch up, then stop")
+        return options
+
+    def add_inbox(name: str, summary: str, make_job: Callable[..., StreamJob]) -> None:
+        add_watch(name, partial(_watch_inbox, make_job), summary).add_argument(
+            "--start",
+            type=datetime.fromisoformat,
+            help="ignore files written before this UTC time (default: the job's first run)",
+        )
+
+    add_inbox("watch-words", "Count the words of new files per batch.", words.BatchWordCounts)
+    add_inbox("watch-totals", "Keep running totals of the words of new files.", words.WordTotals)
+    add_inbox(
+        "watch-live",
+        "Count the words of new files at every tick of the clock.",
+        lambda spark, output, _: words.LiveWordCounts(spark, output),
+    )
+    add_inbox(
+        "watch-lines",
+        "Store the lines of new files.",
+        lambda spark, output, _: LineIntake(spark, output),
+    )
+    _with_model_options(add_watch("watch-scores", _watch_scores))
+    add_watch("watch-errors", _watch_errors)
+
+
+def _with_line_options(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--pattern", help="read only files whose relative path matches")
+    options.add_argument("--strict", action="store_true", help="fail if any line is bad")
+    return options
+
+
+def _with_model_options(options: ArgumentParser) -> None:
+    options.add_argument("--models", required=True, help="a saved model table")
+    options.add_argument("--width", type=int, default=NUMERIC_WIDTH)
+
+
+def _train_numeric(spark: SparkSession, args: Namespace) -> None:
+    """Train a logistic classifier on comma-separated numbers."""
+    _train(spark, args, logistic.train_numeric, **_logistic_sizes(args), all_curves=args.all_curves)
+
+
+def _train_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Train a logistic classifier on qualitative ratings."""
+    _train(spark, args, logistic.train_ratings, **_logistic_sizes(args))
+
+
+def _train_rare(spark: SparkSession, args: Namespace) -> None:
+    """Train a logistic classifier for a rare class on sparse lines."""
+    thin_test = not args.keep_test_mix
+    _train(spark, args, logistic.train_rare_class, **_logistic_sizes(args), thin_test=thin_test)
+
+
+def _train_net(spark: SparkSession, args: Namespace) -> None:
+    """Train a neural network on sparse lines."""
+    network = NetworkSettings(
+        tuple(args.layers), args.max_iterations, args.seed, args.block_size, args.min_gain
+    )
+    _train(spark, args, train_network, network=network)
+
+
+def _logistic_sizes(args: Namespace) -> dict[str, int]:
+    return {"width": args.width, "max_iterations": args.max_iterations}
+
+
+def _train(spark: SparkSession, args: Namespace, job: Callable[..., Report], **options) -> None:
+    """Run a training job, save its model, and print its figures as one line of JSON."""
+    settings = JobSettings(
+        args.train_fraction, args.seed, args.pattern, args.strict, single_file=not args.part_files
+    )
+    report = job(spark, args.source, args.output, settings=settings, **options)
+    save_models(spark, [report.model], args.output)
+    print(json.dumps(report.figures))
+
+
+def _train_points(spark: SparkSession, args: Namespace) -> None:
+    """Fit a logistic model on a table of points and save it."""
+    sizes = _logistic_sizes(args)
+    print(train_and_save(spark, args.source, args.output, threshold=args.threshold, **sizes))
+
+
+def _score_points(spark: SparkSession, args: Namespace) -> None:
+    """Score a table of points with saved logistic models."""
+    _write(score_from_saved(spark, args.source, args.models, args.width), args, "scores")
+
+
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite comma-separated numbers as sparse lines."""
+    lines = convert_numeric_to_sparse(
+        spark, args.source, args.output, args.width, args.pattern, args.strict
+    )
+    print(json.dumps(asdict(lines)))
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Report for each sparse file whether it loads and how wide it is."""
+    parsed = parse_sparse(read_lines(spark, args.source, args.pattern), args.width)
+    _write(sparse_file_report(parsed), args, "validation")
+    if args.strict:
+        require_clean(parsed)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of the standard tables."""
+    _write(named_queries()[args.name](spark, args.source), args, args.name)
+
+
+def _write(result: DataFrame, args: Namespace, name: str) -> None:
+    result.write.mode("overwrite").parquet(f"{args.output}/{name}")
+    print(f"{args.output}/{name}")
+
+
+def _watch_inbox(make_job: Callable[..., StreamJob], spark: SparkSession, args: Namespace) -> None:
+    start = args.start or first_start(spark, args.output)
+    lines = watch_lines(spark, args.source, start, args.max_files)
+    _run(make_job(spark, args.output, args.interval), lines, args)
+
+
+def _watch_scores(spark: SparkSession, args: Namespace) -> None:
+    """Score numeric files with saved logistic models as they arrive."""
+    models = logistic_models(read_models(spark, args.models), args.width)
+    lines = watch_lines(spark, args.source, max_files=args.max_files)
+    _run(LineScorer(spark, args.output, models, args.width), lines, args)
+
+
+def _watch_errors(spark: SparkSession, args: Namespace) -> None:
+    """Track error rates by hour as files are added to a prediction log."""
+    predictions = watch_table(spark, args.source, PREDICTIONS, args.max_files)
+    _run(HourlyErrors(spark, args.output), predictions, args)
+
+
+def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
+    job.start(stream, every=None if args.once else args.interval).awaitTermination()

@@ -57,14 +57,14 @@ def frequent_words(lines: DataFrame, share: float = 0.002, error: float = 0.0005
             F.count("*").alias("n_words"),
         )
     )
-    merged = sketches.agg(
+    # With a key, input without words gives no group, where a global merge of no sketches would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_words").alias("n_words"),
     )
     items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("word", "n_estimate")
     return (
-        merged.where(F.col("n_words") > 0)
-        .select(items, "n_words")
+        merged.select(items, "n_words")
         .where(F.col("n_estimate") >= (share - error) * F.col("n_words"))
         .drop("n_words")
     )
