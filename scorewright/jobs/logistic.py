@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.draws import settle_seed
 from scorewright.jobs.settings import JobSettings, Report
-from scorewright.model import feature_names
+from scorewright.model import Fit, feature_names
 from scorewright.operators import sampling
 from scorewright.operators.curves import Sweep
 from scorewright.operators.inspection import first_rows
-from scorewright.operators.logistic import MAX_ITERATIONS, Fit, fit_coded, fit_logistic
+from scorewright.operators.logistic import MAX_ITERATIONS, fit_coded, fit_logistic
 from scorewright.operators.predictions import error_rates
 from scorewright.operators.scoring import score_logistic
 from scorewright.sources import exports

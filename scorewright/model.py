@@ -35,6 +35,14 @@ class Model:
         return dict(zip(weight_names(len(self.weights)), self.weights))
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A fitted model and the number of examples it learned from. With none, its weights are 0."""
+
+    model: Model
+    n_fitted: int
+
+
 def feature_names(width: int) -> list[str]:
     """The columns that hold the features of a dense example."""
     return [f"f{position}" for position in range(width)]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.draws import settle_seed
-from scorewright.model import Model, weight_fields
+from scorewright.model import Fit, Model, weight_fields
 from scorewright.operators import sampling
 from scorewright.operators.curves import Sweep
-from scorewright.operators.logistic import Fit, fit_logistic, fit_subsets
+from scorewright.operators.logistic import fit_logistic, fit_subsets
 from scorewright.operators.network import NetworkSettings, fit_network
 from scorewright.operators.predictions import binary_confusion, error_rates
 from scorewright.operators.sampling import DEFAULT_SEED

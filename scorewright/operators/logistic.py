@@ -8,7 +8,6 @@ twenty, does not depend on the units of the features, and many models can share
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.newton import Fits, Sums, fit_arrays, minimise_log_loss
 from scorewright.functions.numbers import all_finite, constant
-from scorewright.model import DEFAULT_THRESHOLD, LOGISTIC, Model
+from scorewright.model import DEFAULT_THRESHOLD, LOGISTIC, Fit, Model
 from scorewright.workspace import cached
 
 MAX_ITERATIONS = 100
@@ -27,14 +26,6 @@ MAX_NEWTON_WIDTH = 12
 MAX_DISTINCT_IN_MEMORY = 50_000
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A fitted model and the number of examples it learned from. With none, its weights are 0."""
-
-    model: Model
-    n_fitted: int
-
-
 def trainable(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows that a fit can use: finite features and a label of exactly 0 or 1."""
     return examples.where(all_finite(*features) & F.col("label").isin(0.0, -0.0, 1.0))

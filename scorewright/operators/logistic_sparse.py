@@ -12,8 +12,8 @@ from pyspark.sql.types import StructField, StructType
 from scorewright.operators.joins import join_group_facts
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_vectors
 from scorewright.operators.running_totals import running_totals
-from scorewright.sources.sparse import entries, inferred_width
-from scorewright.workspace import cached, checkpointed
+from scorewright.sources.sparse import entries
+from scorewright.workspace import cached, checkpointed, packed
 
 # Up to this index, a feature's index is its place in the vector. Beyond it, the features in use
 # are numbered afresh, so a few huge indices cost no memory.
@@ -28,16 +28,18 @@ def fit_sparse(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Dat
     Returns a row for each ``feature_index`` that is non-zero somewhere, with ``n_examples``, the
     examples in which it is, and its ``weight``. There is no intercept and no penalty.
     """
-    with cached(examples.select("label", "indices", "values", "max_index")) as stored:
+    with cached(examples.select("label", "indices", "values")) as stored:
         used = stored.select(F.inline(entries())).where(F.col("feature_value") != 0)
-        width = inferred_width(stored)
+        width, n_entries = stored.agg(
+            F.zeroifnull(F.max(F.array_max("indices"))), F.zeroifnull(F.sum(F.size("indices")))
+        ).first()
         if width <= MAX_DIRECT_WIDTH:
             usage = used.groupBy("feature_index").agg(F.count("*").alias("n_examples"))
             usage, slotted = checkpointed(usage.withColumn("slot", F.col("feature_index"))), stored
         else:
             usage = checkpointed(_number_features(used))
             width, slotted = usage.count(), _renumber(stored, usage)
-        weights = _fit_slots(slotted, width, max_iterations)
+        weights = _fit_slots(packed(slotted, n_entries, "indices"), width, max_iterations)
 
     slots = np.arange(1, width + 1, dtype=np.int32)
     fitted = examples.sparkSession.createDataFrame(pa.table({"slot": slots, "weight": weights}))

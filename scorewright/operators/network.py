@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.model import NETWORK, Model, feature_names, network_size
-from scorewright.operators.logistic import Fit
+from scorewright.model import NETWORK, Fit, Model, feature_names, network_size
 from scorewright.operators.sampling import sample
-from scorewright.workspace import cached
+from scorewright.workspace import cached, packed
 
-ITERATIONS_PER_STINT = 60
+FIRST_STINT = 100
+LATER_STINT = 40
 GAIN_WINDOW = 20
-# With fewer rows than this, a task costs more to schedule than to run.
-MIN_TASK_ROWS = 25_000
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """The shape of a network, input layer first, and how it is trained.
 
-    Training ends before ``max_iterations`` once 20 iterations have lowered the loss by less than
-    the share ``min_gain``, or by less than fitting noise would; ``None`` turns that off.
+    Past its first 100 iterations, training ends once 20 of them have lowered the loss by less than
+    the share ``min_gain``, or by less than fitting noise would. ``None`` turns that off.
 
     Every iteration is a scan. A table many times the size of ``warm_up_rows`` is therefore started
     from a fit on about that many of its rows, which leaves few iterations for the whole table.
@@ -43,6 +40,8 @@ class NetworkSettings:
     def __post_init__(self) -> None:
         if len(self.layers) < 2 or min(self.layers) < 1 or self.layers[-1] < 2:
             raise ValueError(f"Layers need inputs and at least two classes, not {self.layers}")
+        if self.max_iterations < 1:
+            raise ValueError("Training needs at least one iteration")
 
     @property
     def features(self) -> list[str]:
@@ -55,60 +54,73 @@ THREE_CLASS = NetworkSettings(layers=(4, 5, 4, 3), max_iterations=100)
 
 
 def fit_network(examples: DataFrame, key: str, settings: NetworkSettings) -> Fit:
-    """Minimise cross-entropy over examples whose ``label`` is a class number, counted from 0."""
-    vector = array_to_vector(F.array(*settings.features)).alias("features")
+    """Minimise cross-entropy over examples whose ``label`` is a class number, counted from 0.
+
+    Training sees the features centred and scaled, without which sigmoid units stall on raw
+    measurements. The returned weights apply to the features as they were given.
+    """
+    weights = np.zeros(network_size(settings.layers))
     with cached(examples.select(key, "label", *settings.features)) as stored:
         count = stored.count()
-        vectors = stored.select(key, "label", vector)
-        weights, budget = None, settings.max_iterations
-        if count > 4 * settings.warm_up_rows:
-            pilot = sample(vectors, key, settings.warm_up_rows / count, settings.seed)
-            weights, spent = _descend(pilot, key, settings.warm_up_rows, settings, budget * 4 // 5)
-            weights, _ = _descend(vectors, key, count, settings, budget - spent, weights)
-        elif count:
-            weights, _ = _descend(vectors, key, count, settings, budget)
-    values = [0.0] * network_size(settings.layers) if weights is None else weights.toArray().tolist()
-    return Fit(Model(NETWORK, NETWORK, values, list(settings.layers)), count)
+        if count:
+            weights = _fit_standardised(packed(stored, count * len(weights), key), key, count, settings)
+    return Fit(Model(NETWORK, NETWORK, weights.tolist(), list(settings.layers)), count)
+
+
+def _fit_standardised(
+    examples: DataFrame, key: str, count: int, settings: NetworkSettings
+) -> np.ndarray:
+    warms_up = count > 4 * settings.warm_up_rows
+    pilot = examples
+    if warms_up:
+        pilot = sample(examples, key, settings.warm_up_rows / count, settings.seed)
+        pilot = packed(pilot, settings.warm_up_rows * network_size(settings.layers), key)
+
+    # Quantiles rather than moments, so that one wild value cannot flatten its whole feature.
+    low, centre, high = np.array(pilot.approxQuantile(settings.features, [0.2, 0.5, 0.8], 0.01)).T
+    scale = np.where(high > low, high / 2 - low / 2, 1.0)
+    scaled = [(F.col(name) - mid) / unit for name, mid, unit in zip(settings.features, centre, scale)]
+    columns = ["label", array_to_vector(F.array(*scaled)).alias("features")]
+
+    weights, spent, budget = None, 0, settings.max_iterations
+    if warms_up:
+        with cached(pilot.select(*columns)) as vectors:
+            weights, spent = _descend(vectors, settings.warm_up_rows, settings, budget * 4 // 5)
+    weights, _ = _descend(examples.select(*columns), count, settings, budget - spent, weights)
+
+    inputs, outputs = settings.layers[:2]
+    links, biases, deeper = np.split(weights, [inputs * outputs, (inputs + 1) * outputs])
+    links = links.reshape(inputs, outputs) / scale[:, None]
+    return np.concatenate([links.ravel(), biases - centre @ links, deeper])
 
 
 def _descend(
     vectors: DataFrame,
-    key: str,
     count: int,
     settings: NetworkSettings,
     budget: int,
-    weights: Vector | None = None,
-) -> tuple[Vector | None, int]:
+    weights: np.ndarray | None = None,
+) -> tuple[np.ndarray | None, int]:
     """Run L-BFGS in stints until it stops paying; return the weights and the iterations spent."""
     trainer = MultilayerPerceptronClassifier(
         layers=list(settings.layers), blockSize=settings.block_size, seed=settings.seed
     )
-    stint_length = ITERATIONS_PER_STINT if weights is None else GAIN_WINDOW
-    rows = _in_worthwhile_tasks(vectors, key, count)
-    spent = 0
+    stint, spent = FIRST_STINT if weights is None else GAIN_WINDOW, 0
     while spent < budget:
-        stint = min(stint_length, budget - spent)
+        stint = budget - spent if settings.min_gain is None else min(stint, budget - spent)
         if weights is not None:
             trainer.setInitialWeights(weights)
-        fitted = trainer.setMaxIter(stint).fit(rows)
-        weights, losses = fitted.weights, fitted.summary().objectiveHistory
+        fitted = trainer.setMaxIter(stint).fit(vectors)
+        weights, losses = fitted.weights.toArray(), fitted.summary().objectiveHistory
         spent += stint
-        if len(losses) <= stint or _has_levelled(losses, count, settings.min_gain):
+        converged = len(losses) <= stint
+        if converged or spent == budget or _has_levelled(losses, count, settings.min_gain):
             break
+        stint = LATER_STINT
     return weights, spent
 
 
-def _has_levelled(losses: list[float], count: int, min_gain: float | None) -> bool:
-    if min_gain is None or len(losses) <= GAIN_WINDOW:
-        return False
+def _has_levelled(losses: list[float], count: int, min_gain: float) -> bool:
     # By Akaike's criterion, a direction that gains less than 1 / count in mean loss fits only noise.
     worthwhile = max(min_gain * losses[-1], GAIN_WINDOW / count)
     return losses[-1 - GAIN_WINDOW] - losses[-1] < worthwhile
-
-
-def _in_worthwhile_tasks(vectors: DataFrame, key: str, count: int) -> DataFrame:
-    """Pack a small table into few tasks, in an order that does not depend on how it was stored."""
-    tasks = math.ceil(count / MIN_TASK_ROWS)
-    if tasks >= vectors.sparkSession.sparkContext.defaultParallelism:
-        return vectors
-    return vectors.repartition(tasks, key).sortWithinPartitions(key)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.columns import with_columns_once
 from scorewright.functions.numbers import OVERFLOW_SCALE, constant, dot, sigmoid
 from scorewright.model import Model
 from scorewright.sources.sparse import entries
@@ -33,7 +34,7 @@ def score_logistic(examples: DataFrame, features: Sequence[str], models: Models)
 
     def scan(page: list[Model]) -> DataFrame:
         paired = examples.select("*", F.inline(_linear_models(page)))
-        scored = paired.withColumn("score", sigmoid(dot(F.col("weights"), features)))
+        scored = with_columns_once(paired, {"score": sigmoid(dot(F.col("weights"), features))})
         return _with_prediction(scored.drop("weights"))
 
     return _scan_per_page(models, scan)

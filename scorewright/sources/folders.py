@@ -23,16 +23,16 @@ class Location:
         """Whether this is a single file."""
         return self._files.isFile(self._path)
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme and host."""
-        return self._path.toUri().getPath()
+    def folder_uri(self) -> str:
+        """This folder, or the one that holds this file, as scans spell it and with a final slash."""
+        folder = self._path.getParent() if self.is_file() else self._path
+        return self._make_path(folder.toString()).toUri().toString().rstrip("/") + "/"
 
-    def find(self, glob: str) -> list[str]:
-        """What matches ``glob`` below this folder, as sorted relative paths."""
+    def files_matching(self, glob: str) -> list[str]:
+        """The full paths, sorted, of the files below this folder whose relative path matches."""
         pattern = self._make_path(f"{escape_glob(self._path.toString())}/{glob}")
-        start = len(self.absolute_path()) + 1
         found = self._files.globStatus(pattern) or []
-        return sorted(status.getPath().toUri().getPath()[start:] for status in found)
+        return sorted({status.getPath().toString() for status in found if status.isFile()})
 
     def remove(self) -> None:
         """Delete this folder. Only for one that the caller itself wrote in the same run."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.columns import with_columns_once
 from scorewright.functions.numbers import is_finite, largest_magnitude
 from scorewright.functions.text import INTEGER, NUMBER, matches, split_fields
 from scorewright.model import feature_names
-from scorewright.sources.screening import with_parsed
 
 NUMERIC_WIDTH = 5
 NUMERIC_FEATURES = feature_names(NUMERIC_WIDTH)
@@ -46,4 +46,4 @@ def parse_numeric(lines: DataFrame, width: int = NUMERIC_WIDTH) -> DataFrame:
         name: F.get(values, width - 1 - position)
         for position, name in enumerate(feature_names(width))
     }
-    return with_parsed(cut, {"reason": reason, "label": label, **features}).drop("fields", "values")
+    return with_columns_once(cut, {"reason": reason, "label": label, **features}).drop("fields", "values")

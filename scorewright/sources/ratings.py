@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.columns import with_columns_once
 from scorewright.functions.text import split_fields
 from scorewright.model import feature_names
-from scorewright.sources.screening import is_good, with_parsed
+from scorewright.sources.screening import is_good
 
 RATING_WIDTH = 6
 RATING_FEATURES = feature_names(RATING_WIDTH)
@@ -31,7 +32,7 @@ def parse_ratings(lines: DataFrame, width: int = RATING_WIDTH) -> DataFrame:
     reason = F.when(F.size(fields) <= width, "too_few_fields").when(label > 1, "unknown_class")
     cut = lines.withColumn("fields", split_fields(F.col("line_text"), width + 1))
     features = dict(zip(feature_names(width), grades))
-    return with_parsed(cut, {"reason": reason, "label": label, **features}).drop("fields")
+    return with_columns_once(cut, {"reason": reason, "label": label, **features}).drop("fields")
 
 
 def unknown_tokens(lines: DataFrame, width: int = RATING_WIDTH) -> DataFrame:

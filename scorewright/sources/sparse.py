@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.columns import with_columns_once
 from scorewright.functions.numbers import is_finite, largest_magnitude
 from scorewright.functions.text import INTEGER, NUMBER, matches
 from scorewright.model import feature_names
-from scorewright.sources.screening import SKIPPED, with_parsed
+from scorewright.sources.screening import SKIPPED
 
 LARGEST_INDEX = 2**31 - 1
 
@@ -51,7 +52,7 @@ def parse_sparse(lines: DataFrame, width: int | None = None) -> DataFrame:
         "indices": indices.try_cast("array<int>"),
         "values": F.col("written_values"),
     }
-    return with_parsed(staged, columns).select(*lines.columns, *columns)
+    return with_columns_once(staged, columns).select(*lines.columns, *columns)
 
 
 def parse_fixed_width(lines: DataFrame, width: int) -> DataFrame:
@@ -89,7 +90,7 @@ def parse_fixed_width(lines: DataFrame, width: int) -> DataFrame:
         "max_index": F.greatest(F.lit(0), *written),
         **{name: F.coalesce(value, F.lit(0.0)) for name, value in zip(feature_names(width), values)},
     }
-    return with_parsed(staged, columns).select(*lines.columns, *columns)
+    return with_columns_once(staged, columns).select(*lines.columns, *columns)
 
 
 def restrict_classes(parsed: DataFrame, n_classes: int) -> DataFrame:

@@ -5,8 +5,6 @@ Lines come from text files or from a line table, which is Parquet with those col
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from scorewright.functions.text import matches_glob
 from scorewright.operators.joins import join_group_facts
 from scorewright.sources.folders import Location, escape_glob
 from scorewright.sources.tables import LINES, is_table
-from scorewright.workspace import spread
+from scorewright.workspace import small_frame, spread
 
 
 def read_lines(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
@@ -37,32 +35,23 @@ def scan_text(spark: SparkSession, source: str, pattern: str | None = None) -> D
     Files that ``pattern`` rules out are never opened. As everywhere in Spark, names that start
     with a dot or an underscore are hidden.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    path = relative_path(spark, source)
-    if pattern is None:
-        files = reader.text(escape_glob(source))
-    elif Location(spark, source).find(pattern):
-        # The listing also takes in the contents of folders whose name matches. A filter on file
-        # metadata drops those while the scan is planned.
-        files = reader.text(f"{escape_glob(source)}/{pattern}").where(matches_glob(path, pattern))
-    else:
-        files = reader.text(escape_glob(source)).where(F.lit(False))
-    return files.select(
-        path.alias("path"),
+    paths = [source] if pattern is None else Location(spark, source).files_matching(pattern)
+    if not paths:
+        return small_frame(spark, [], "path string, split_start bigint, line_text string")
+    files = spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True)
+    return files.select(*line_columns(spark, source))
+
+
+def line_columns(spark: SparkSession, source: str) -> list[Column]:
+    """The columns of ``scan_text``, for any text scan of ``source``. Paths are relative to it."""
+    root = Location(spark, source).folder_uri()
+    encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return [
+        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
-    )
-
-
-def relative_path(spark: SparkSession, source: str) -> Column:
-    """For a file scan of ``source``, the name of each row's file relative to it."""
-    location = Location(spark, source)
-    root = location.absolute_path()
-    if location.is_file():
-        root = posixpath.dirname(root)
-    encoded = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(root.rstrip("/")) + 2))
+    ]
 
 
 def number_lines(scan: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from scorewright.sources.folders import Location, escape_glob
 from scorewright.sources.tables import ARRIVING_LINES, is_table
-from scorewright.sources.text import relative_path
+from scorewright.sources.text import line_columns
 from scorewright.workspace import small_frame
 
 # By default Spark passes over a file written a week before the newest one it has seen.
@@ -32,9 +32,7 @@ def watch_lines(
     else:
         files = _reader(spark, max_files).text(escape_glob(source))
         lines = files.select(
-            relative_path(spark, source).alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
+            *line_columns(spark, source),
             in_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
             in_utc(F.current_timestamp()).alias("arrived_at"),
         )
@@ -60,7 +58,7 @@ def first_start(spark: SparkSession, output: str) -> datetime:
 
     With this as its start, a restarted job still takes the files that came while it was down.
     """
-    if not Location(spark, output).find("start/_SUCCESS"):
+    if not Location(spark, output).files_matching("start/_SUCCESS"):
         now = [{"value": datetime.now(timezone.utc).isoformat()}]
         small_frame(spark, now, "value string").write.mode("overwrite").text(f"{output}/start")
     return datetime.fromisoformat(spark.read.text(f"{output}/start").first().value)

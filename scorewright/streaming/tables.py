@@ -28,8 +28,8 @@ class BatchLog:
 
     def batch_ids(self) -> list[int]:
         """The batches that are completely stored, in order."""
-        markers = Location(self._spark, self._folder).find("batch=*/_SUCCESS")
-        return sorted(int(name.removeprefix("batch=").removesuffix("/_SUCCESS")) for name in markers)
+        markers = Location(self._spark, self._folder).files_matching("batch=*/_SUCCESS")
+        return sorted(int(path.split("=")[-1].removesuffix("/_SUCCESS")) for path in markers)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -14,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# In multiplications per scan: what makes a task worth scheduling, and what is no longer small.
+TASK_WORK = 2_000_000
+SMALL_WORK = 100_000_000
+# From six partitions up, MLlib adds a shuffle to every iteration.
+MAX_PACKED_TASKS = 5
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -64,6 +71,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def packed(rows: DataFrame, work: int, key: str) -> DataFrame:
+    """Put a small table that will be scanned many times into few tasks, ordered by ``key``.
+
+    ``work`` is the number of multiplications in one scan. A large table is left as it is.
+    """
+    if work > SMALL_WORK:
+        return rows
+    tasks = min(math.ceil((work + 1) / TASK_WORK), MAX_PACKED_TASKS)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A frame of a few rows held in the plan itself. Keys outside ``schema`` are ignored."""
     fields = StructType.fromDDL(schema)

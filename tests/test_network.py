@@ -62,6 +62,17 @@ def test_a_warm_up_is_followed_by_the_whole_table_within_one_budget(spark, stint
     assert accuracy(*ring(2000, 1), RING.layers, fit.model.weights) > 0.95
 
 
+def test_raw_measurements_with_a_wild_value_can_be_learned(spark):
+    def measured(count, seed):
+        features, labels = ring(count, seed)
+        return features * [1e4, 1e-3] + [5e5, 7], labels
+
+    features, labels = measured(2000, 0)
+    features[0, 0] = 1e15
+    fit = fit_network(examples_frame(spark, features, labels), "id", RING)
+    assert accuracy(*measured(2000, 1), RING.layers, fit.model.weights) > 0.95
+
+
 def test_training_stops_when_there_is_only_noise_left_to_fit(spark, stints):
     features, _ = ring(2000, 0)
     coin_flips = np.random.default_rng(9).integers(0, 2, 2000)
