@@ -1 +1 @@
-"""Column expressions, and the small numeric helpers that run beside them."""
+"""Building blocks that know nothing of jobs: expressions, a skew-proof join, a step rule."""

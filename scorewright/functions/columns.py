@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from scorewright.functions.formulas import quoted
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns`` for new names, but each expression is evaluated once per row.
 
-    Spark moves a later filter below a projection by copying the projection's expressions into it,
-    which repeats the work for every mention of a column. It cannot do so past a generator.
+def derive(rows: DataFrame, steps: Mapping[str, str], results: Mapping[str, str]) -> DataFrame:
+    """Add the columns in ``results``, evaluating each formula once per row.
+
+    ``steps`` are intermediate values, not kept, that later steps and the results use by name.
+
+    Spark moves a later filter below a projection by copying the projection's formulas into it,
+    which repeats the work for every mention of a column. It cannot do so past a generator, so the
+    results come out of one.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    taken = [name for name in rows.columns if name.lower() in {*steps, *results}]
+    if taken:
+        raise ValueError(f"Rename or drop these columns first, as their names are needed: {taken}")
+    record = f"struct({', '.join(_named(results))})"
+    staged = rows.selectExpr("*", *_named(steps))
+    return staged.selectExpr(*map(quoted, rows.columns), f"inline(array({record}))")
+
+
+def _named(formulas: Mapping[str, str]) -> list[str]:
+    return [f"{formula} AS {quoted(name)}" for name, formula in formulas.items()]

@@ -1,4 +1,4 @@
-"""Joining a summary of groups back to their rows, however many and however uneven the groups are."""
+"""Joining a summary of groups back to their rows, however many and uneven the groups are."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorewright.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 256 * 2**20
-# A group is hot if it holds more than one in this many rows, so there are fewer hot groups than this.
+# A group is hot if it holds more than one in this many rows, which also bounds how many are.
 MAX_HOT_GROUPS = 100_000
 
 

@@ -1,12 +1,13 @@
 """The step rule of logistic regression: from sums over the examples to better weights.
 
 The sums are a few dozen numbers per model, whatever the size of the data. They come from a Spark
-aggregation or, for a table known to be small, from ``array_sums``.
+aggregation or, for a group small enough for one task, from NumPy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -63,32 +64,28 @@ def minimise_log_loss(
     return Fits(weights, count, loss / divisor)
 
 
-def fit_arrays(
-    features: np.ndarray, labels: np.ndarray, copies: np.ndarray, max_iterations: int
-) -> Fits:
-    """Fit one model on examples in memory, each row standing for ``copies`` equal examples."""
-    signed = features * (2 * labels - 1)[:, None]
-    return minimise_log_loss(
-        lambda weights: array_sums(signed, copies, weights[0]), 1, signed.shape[1], max_iterations
-    )
+def fit_arrays(features: np.ndarray, labels: np.ndarray, max_iterations: int) -> Fits:
+    """Fit one model on the examples that a task holds in memory."""
+    sums_at = partial(_array_sums, features * (2 * labels - 1)[:, None])
+    return minimise_log_loss(sums_at, 1, features.shape[1], max_iterations)
 
 
-def array_sums(signed: np.ndarray, copies: np.ndarray, weights: np.ndarray) -> Sums:
+def _array_sums(signed: np.ndarray, weights: np.ndarray) -> Sums:
     """The sums of one model. ``signed`` holds the features, negated for examples of class 0."""
     with np.errstate(over="ignore", invalid="ignore"):
-        margin = signed @ weights
+        margin = signed @ weights[0]
         odds = np.exp(-np.abs(margin))
         miss = np.where(margin > 0, odds, 1) / (1 + odds)
         return Sums(
-            count=np.array([copies.sum()]),
-            loss=np.array([copies @ (np.log1p(odds) + np.maximum(-margin, 0))]),
-            slope=np.array([(copies * miss) @ signed]),
-            curvature=np.array([(signed.T * (copies * odds / (1 + odds) ** 2)) @ signed]),
+            count=np.array([len(signed)]),
+            loss=np.array([np.sum(np.log1p(odds) + np.maximum(-margin, 0))]),
+            slope=np.array([miss @ signed]),
+            curvature=np.array([(signed.T * (odds / (1 + odds) ** 2)) @ signed]),
         )
 
 
 def _diagonal(curvature: np.ndarray) -> np.ndarray:
-    """Each feature's own curvature; 0 where squaring it overflowed, which holds its weight still."""
+    """Each feature's own curvature; 0 where its square overflowed, which holds its weight still."""
     return np.nan_to_num(np.diagonal(curvature, axis1=1, axis2=2), posinf=0)
 
 

@@ -3,57 +3,22 @@
 from __future__ import annotations
 
 import json
-import math
-import operator
-from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A power of two, so that scaling by it is exact; it brings any double far below overflow.
-OVERFLOW_SCALE = 2.0**512
-
-
-def is_finite(value: Column) -> Column:
-    """True for finite values. Spark orders NaN above infinity, so two comparisons suffice."""
-    return (value > -math.inf) & (value < math.inf) & value.isNotNull()
+from scorewright.functions.formulas import finite, quoted
 
 
 def all_finite(*names: str) -> Column:
     """True where all the named columns are finite. The test reaches a Parquet scan as filters."""
-    return reduce(operator.and_, (is_finite(F.col(name)) for name in names))
-
-
-def largest_magnitude(values: Column) -> Column:
-    """The largest absolute value in an array."""
-    return F.greatest(F.array_max(values), -F.array_min(values))
-
-
-def truncate(value: Column) -> Column:
-    """Drop the fraction of a double of any size: 1.7 gives 1, -0.5 gives 0, non-finite gives null."""
-    return F.when(is_finite(value), value - value % 1)
-
-
-def rate(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 where ``whole`` is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
-def sigmoid(margin: Column) -> Column:
-    """The logistic function. Extreme margins give exactly 0 or 1."""
-    return 1 / (1 + F.exp(-margin))
-
+    return F.expr(" AND ".join(finite(quoted(name)) for name in names))
 
-def dot(weights: Column, features: Sequence[str]) -> Column:
-    """The sum of an array of weights times the feature columns, first feature first.
 
-    Terms that overflow in both directions would give NaN; those rows are summed scaled down.
-    """
-    terms = [(weights[position], F.col(name)) for position, name in enumerate(features)]
-    plain = reduce(operator.add, (weight * value for weight, value in terms))
-    scaled = reduce(operator.add, (weight * (value / OVERFLOW_SCALE) for weight, value in terms))
-    return F.nanvl(plain, scaled * OVERFLOW_SCALE)
+def truncate(name: str) -> Column:
+    """A double of any size without its fraction: 1.7 gives 1, -0.5 gives 0, NaN gives null."""
+    value = F.col(name)
+    return F.when(all_finite(name), value - value % 1)
 
 
 def constant(value: list, data_type: str) -> Column:

@@ -1,4 +1,4 @@
-"""Cutting text into lines, words and fields, and matching numbers and file names."""
+"""Cutting text into lines and words, and matching file names."""
 
 from __future__ import annotations
 
@@ -7,18 +7,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java patterns. The quantifiers are possessive, which keeps matching linear on very long lines.
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-INTEGER = r"[+-]?+[0-9]++"
-
 _GLOB_PIECE = re.compile(r"\\.|\[[^\]]+\]|.", re.DOTALL)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """True where the whole text matches. Unlike ``$``, this allows no line separator at the end."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def split_lines(text: Column) -> Column:
     """The lines of a text. They end at LF, CR or CRLF, and a final ending starts no new line."""
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)\r?+\n?+"), 1)
@@ -35,11 +26,6 @@ def split_words(line: Column) -> Column:
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
 
 
-def split_fields(line: Column, count: int) -> Column:
-    """At most the first ``count`` comma-separated fields, once trailing empty ones are dropped."""
-    return F.slice(F.split(F.rtrim(line, F.lit(",")), ",", count + 1), 1, count)
-
-
 def matches_glob(path: Column, glob: str) -> Column:
     """True where the whole path matches a Hadoop file pattern.
 
@@ -65,4 +51,4 @@ def matches_glob(path: Column, glob: str) -> Column:
             pattern += re.escape(piece[-1])
     if depth:
         raise ValueError(f"Unclosed brace in file pattern {glob!r}")
-    return matches(path, pattern)
+    return path.rlike(rf"\A(?:{pattern})\z")

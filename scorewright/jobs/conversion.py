@@ -19,8 +19,8 @@ def convert_numeric_to_sparse(
     pattern: str | None = None,
     strict: bool = False,
 ) -> LineCounts:
-    """Write the good lines to ``output/libsvm`` and the bad to ``output/rejected``, replacing both."""
+    """Replace ``output/libsvm`` with the good lines and ``output/rejected`` with the bad ones."""
     parsed = parse_numeric(read_lines(spark, source, pattern), width)
     with screened(parsed, output, strict) as (examples, lines):
-        write_sparse(examples, feature_names(width), f"{output}/libsvm")
+        write_sparse(examples, feature_names(width), output)
     return lines

@@ -7,60 +7,59 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.draws import settle_seed
-from scorewright.jobs.settings import JobSettings, Report
+from scorewright.jobs.evaluation import ALL_CURVES, evaluate_scores
+from scorewright.jobs.settings import Figures, JobSettings, Report
 from scorewright.model import Fit, feature_names
 from scorewright.operators import sampling
-from scorewright.operators.curves import Sweep
 from scorewright.operators.inspection import first_rows
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_coded, fit_logistic
+from scorewright.operators.logistic_sparse import MAX_DIRECT_WIDTH, fit_wide
 from scorewright.operators.predictions import error_rates
-from scorewright.operators.scoring import score_logistic
+from scorewright.operators.scoring import apply_model
 from scorewright.sources import exports
 from scorewright.sources.numeric import NUMERIC_WIDTH, parse_numeric
 from scorewright.sources.ratings import RATING_WIDTH, parse_ratings
 from scorewright.sources.screening import screened
-from scorewright.sources.sparse import parse_fixed_width
+from scorewright.sources.sparse import parse_fixed_width, parse_sparse, restrict_classes
 from scorewright.sources.text import read_lines
-from scorewright.workspace import cached, run_together
+from scorewright.workspace import cached
 
 log = logging.getLogger(__name__)
 
+USUAL_SETTINGS = JobSettings()
 RARE_CLASS_SETTINGS = JobSettings(train_fraction=0.8, seed=None)
 RARE_CLASS_WIDTH = 5
+RARE_CLASS_CURVES = (exports.ROC, exports.F1, exports.PRECISION, exports.RECALL)
 
 
 def train_numeric(
     spark: SparkSession,
     source: str,
     output: str,
-    settings: JobSettings = JobSettings(),
+    settings: JobSettings = USUAL_SETTINGS,
+    *,
     width: int = NUMERIC_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
     all_curves: bool = False,
 ) -> Report:
     """Train on comma-separated measurements, and export the test side's ROC curve to ``ROC``.
 
-    ``all_curves`` adds the precision-recall curve in ``PR`` and, by threshold, precision in ``ACC``,
-    ``recall``, ``fpr``, F1 in ``fmeasure`` and F0.5 in ``fbeta``.
+    ``all_curves`` adds the precision-recall curve in ``PR`` and, by threshold, precision in
+    ``ACC``, ``recall``, ``fpr``, F1 in ``fmeasure`` and F0.5 in ``fbeta``.
     """
-    features = feature_names(width)
+    curves = ALL_CURVES if all_curves else [exports.READABLE_ROC]
     parsed = parse_numeric(read_lines(spark, source, settings.pattern), width)
     with screened(parsed, output, settings.strict) as (examples, lines):
-        training, test = _sides(examples, settings)
-        fit = fit_logistic(training, features, max_iterations)
-        sweep = Sweep.exact(score_logistic(test, features, [fit.model]))
-        files = {exports.READABLE_ROC: sweep.roc_curve()}
-        if all_curves:
-            files[exports.PRECISION_RECALL] = sweep.pr_curve()
-            files |= dict.fromkeys(exports.BY_THRESHOLD, sweep.measures())
-        tested = _measure_and_export(sweep, files, output, settings)
+        training, test = settings.sides(examples)
+        fit = fit_logistic(training, feature_names(width), max_iterations)
+        tested = _test_figures(apply_model(test, fit.model), output, curves, settings)
     return Report(asdict(lines) | _fit_figures(fit) | tested, fit.model)
 
 
@@ -68,7 +67,8 @@ def train_ratings(
     spark: SparkSession,
     source: str,
     output: str,
-    settings: JobSettings = JobSettings(),
+    settings: JobSettings = USUAL_SETTINGS,
+    *,
     width: int = RATING_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
 ) -> Report:
@@ -79,9 +79,9 @@ def train_ratings(
         for row in first_rows(examples).collect():
             codes = [row[name] for name in features]
             log.info("%s:%d label %s features %s", row.path, row.line_no, row.label, codes)
-        training, test = _sides(examples, settings)
+        training, test = settings.sides(examples)
         fit = fit_coded(training, features, max_iterations)
-        errors = error_rates(score_logistic(test, features, [fit.model])).first()
+        errors = error_rates(apply_model(test, fit.model)).first()
     tested = {"n_test": errors.n_judged, "error_rate": errors.error_rate}
     return Report(asdict(lines) | _fit_figures(fit) | tested, fit.model)
 
@@ -91,6 +91,7 @@ def train_rare_class(
     source: str,
     output: str,
     settings: JobSettings = RARE_CLASS_SETTINGS,
+    *,
     width: int = RARE_CLASS_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
     thin_test: bool = True,
@@ -102,30 +103,48 @@ def train_rare_class(
     ``thin_test`` is off. The report names the seed, so that an unseeded run can be repeated.
     """
     features, seed = feature_names(width), settle_seed(settings.seed)
+    label, in_use = F.col("label_class"), F.col("kept")
+    if not thin_test:
+        in_use |= (F.col("side") == sampling.TEST) & (label == 0)
+
     parsed = parse_fixed_width(read_lines(spark, source, settings.pattern), width)
     with screened(parsed, output, settings.strict) as (examples, lines):
         marked = sampling.split_rebalanced(examples, "line_id", settings.train_fraction, seed)
-        training, test = sampling.sides(marked.withColumn("label", F.col("label_class")))
-        training = training.where("kept")
-        test = test.where("kept" if thin_test else F.col("label").isin(0, 1))
-
-        classes = sampling.class_counts(training).first()
-        fit = fit_logistic(training, features, max_iterations)
-        scored = score_logistic(test, features, [fit.model]).select("label", "score", "prediction")
-        with cached(scored):
-            sweep = Sweep.exact(scored)
-            files = {exports.PREDICTIONS: scored, exports.ROC: sweep.roc_curve()}
-            files |= dict.fromkeys((exports.F1, exports.PRECISION, exports.RECALL), sweep.measures())
-            tested = _measure_and_export(sweep, files, output, settings)
+        with cached(marked.where(in_use).select("side", label.alias("label"), *features)) as kept:
+            training, test = sampling.sides(kept)
+            classes = sampling.class_counts(training).first()
+            fit = fit_logistic(training, features, max_iterations)
+            scored = apply_model(test, fit.model)
+            exports.PREDICTIONS.write(scored, output, settings.single_file)
+            tested = _test_figures(scored, output, RARE_CLASS_CURVES, settings)
     drawn = {"seed": seed, "train_pos": classes.n_pos, "train_neg": classes.n_neg}
     return Report(asdict(lines) | drawn | _fit_figures(fit) | tested, fit.model)
 
 
-def _sides(examples: DataFrame, settings: JobSettings) -> tuple[DataFrame, DataFrame]:
-    return sampling.sides(sampling.split(examples, "line_id", settings.train_fraction, settings.seed))
+def train_wide(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: JobSettings = USUAL_SETTINGS,
+    *,
+    width: int = MAX_DIRECT_WIDTH,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Report:
+    """Train on sparse lines with many features, and export the test side's ROC curve to ``ROC``.
+
+    The model is as wide as its training lines. A line with an index beyond ``width``, or with a
+    label other than 0 and 1, is set aside with the bad ones.
+    """
+    parsed = restrict_classes(parse_sparse(read_lines(spark, source, settings.pattern), width), 2)
+    with screened(parsed, output, settings.strict) as (examples, lines):
+        training, test = settings.sides(examples)
+        fit = fit_wide(training, max_iterations)
+        tested = _test_figures(apply_model(test, fit.model), output, [exports.ROC], settings)
+    fitted = {"n_train": fit.n_fitted, "width": fit.model.width}
+    return Report(asdict(lines) | fitted | tested, fit.model)
 
 
-def _fit_figures(fit: Fit) -> dict:
+def _fit_figures(fit: Fit) -> Figures:
     weights = fit.model.named_weights()
     return {
         "n_train": fit.n_fitted,
@@ -134,16 +153,10 @@ def _fit_figures(fit: Fit) -> dict:
     }
 
 
-def _measure_and_export(
-    sweep: Sweep, files: dict[exports.Export, DataFrame], output: str, settings: JobSettings
-) -> dict:
-    """Compute the sweep once, so that the figures and all the files describe the same counts."""
-    with cached(sweep.counts):
-        summary = sweep.summary().first()
-        run_together(
-            sweep.counts.sparkSession,
-            (partial(kind.write, rows, output, settings.single_file) for kind, rows in files.items()),
-        )
+def _test_figures(
+    scored: DataFrame, output: str, curves: Sequence[exports.Export], settings: JobSettings
+) -> Figures:
+    summary = evaluate_scores(scored, output, curves, single_file=settings.single_file)
     return {
         "n_test": summary.n_examples,
         "test_pos": summary.n_pos,

@@ -7,10 +7,9 @@ import logging
 from pyspark.sql import SparkSession
 
 from scorewright.jobs.settings import JobSettings, Report
-from scorewright.operators import sampling
 from scorewright.operators.network import NetworkSettings, fit_network
 from scorewright.operators.predictions import error_rates
-from scorewright.operators.scoring import predict_network
+from scorewright.operators.scoring import apply_model
 from scorewright.sources.screening import BadInputError, screened
 from scorewright.sources.sparse import inferred_width, parse_fixed_width, restrict_classes
 from scorewright.sources.text import read_lines
@@ -33,19 +32,19 @@ def train_network(
     that the output layer lacks, goes to ``output/rejected`` with the other bad lines. Data that is
     narrower than the input layer is padded with zeros, or fails a strict run.
     """
-    n_inputs, n_classes = network.layers[0], network.layers[-1]
+    n_inputs = network.layers[0]
     parsed = parse_fixed_width(read_lines(spark, source, settings.pattern), n_inputs)
-    with screened(restrict_classes(parsed, n_classes), output, settings.strict) as (examples, lines):
+    checked = restrict_classes(parsed, network.n_classes)
+    with screened(checked, output, settings.strict) as (examples, lines):
         width = inferred_width(examples)
         if width < n_inputs:
             mismatch = f"The data has {width} features, but the input layer takes {n_inputs}"
             if settings.strict:
                 raise BadInputError(mismatch)
             log.warning(mismatch)
-        divided = sampling.split(examples, "line_id", settings.train_fraction, settings.seed)
-        training, test = sampling.sides(divided)
+        training, test = settings.sides(examples)
         fit = fit_network(training, "line_id", network)
-        tested = error_rates(predict_network(test, network.features, [fit.model])).first()
+        tested = error_rates(apply_model(test, fit.model)).first()
     figures = {
         "n_examples": lines.n_good,
         "n_rejected": lines.n_bad,

@@ -10,11 +10,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.functions.numbers import all_finite
-from scorewright.model import DEFAULT_THRESHOLD, feature_names
+from scorewright.model import DEFAULT_THRESHOLD, WIDE, Model, feature_names
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_logistic, trainable
-from scorewright.operators.scoring import score_logistic
+from scorewright.operators.predictions import judged
+from scorewright.operators.scoring import apply_model, score_logistic
+from scorewright.sources.exports import PREDICTION_LOG
 from scorewright.sources.models import logistic_models, read_models, save_models
-from scorewright.sources.numeric import NUMERIC_WIDTH
+from scorewright.sources.numeric import NUMERIC_WIDTH, parse_numeric
+from scorewright.sources.ratings import parse_ratings
+from scorewright.sources.screening import LineCounts, screened
+from scorewright.sources.sparse import parse_fixed_width, parse_sparse
+from scorewright.sources.text import read_lines
+from scorewright.workspace import cached
+
+LINE_PARSERS = {"numeric": parse_numeric, "ratings": parse_ratings, "sparse": parse_fixed_width}
 
 
 def train_and_save(
@@ -25,16 +34,49 @@ def train_and_save(
     threshold: float | None = DEFAULT_THRESHOLD,
     max_iterations: int = MAX_ITERATIONS,
 ) -> str:
-    """Fit on all trainable points, save weights and threshold to ``output/model``, and return that path."""
+    """Fit on all trainable points, save the model to ``output/model``, and return that path."""
     features = feature_names(width)
-    fit = fit_logistic(trainable(spark.read.parquet(points), features), features, max_iterations)
+    usable = trainable(spark.read.parquet(points), features)
+    with cached(usable.select("label", *features)) as examples:
+        fit = fit_logistic(examples, features, max_iterations)
     return save_models(spark, [replace(fit.model, threshold=threshold)], output)
 
 
 def score_from_saved(
     spark: SparkSession, points: str, models: str, width: int = NUMERIC_WIDTH
 ) -> DataFrame:
-    """Score every point with finite features, labelled or not, by the logistic models at ``models``."""
+    """Score each point with finite features, labelled or not, by the logistic ``models``."""
     features = feature_names(width)
     complete = spark.read.parquet(points).where(all_finite(*features))
     return score_logistic(complete, features, logistic_models(read_models(spark, models), width))
+
+
+def score_lines(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: Model,
+    line_format: str,
+    *,
+    pattern: str | None = None,
+    strict: bool = False,
+    keep_log: bool = False,
+) -> LineCounts:
+    """Apply a model of any kind to text input, in one of the formats of ``LINE_PARSERS``.
+
+    The answers replace the table ``output/scores``, and bad lines go to ``output/rejected``.
+    ``keep_log`` also appends labels and predictions to the text in ``output/log``.
+    """
+    if model.kind == WIDE and line_format != "sparse":
+        raise ValueError(f"A wide model reads sparse lines, not {line_format} ones")
+    lines = read_lines(spark, source, pattern)
+    if model.kind == WIDE:
+        parsed = parse_sparse(lines)
+    else:
+        parsed = LINE_PARSERS[line_format](lines, model.width)
+    with screened(parsed, output, strict) as (examples, counts):
+        answers = apply_model(examples.drop("max_index"), model)
+        answers.write.mode("overwrite").parquet(f"{output}/scores")
+        if keep_log:
+            PREDICTION_LOG.append(judged(answers), output)
+    return counts

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from scorewright.model import Model
-from scorewright.operators.sampling import DEFAULT_SEED
+from scorewright.operators import sampling
+
+Figures = dict[str, int | float | None]
 
 
 @dataclass(frozen=True)
@@ -18,15 +22,19 @@ class JobSettings:
     """
 
     train_fraction: float = 0.6
-    seed: int | None = DEFAULT_SEED
+    seed: int | None = sampling.DEFAULT_SEED
     pattern: str | None = None
     strict: bool = False
     single_file: bool = True
 
+    def sides(self, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The training and the test side of examples that came from lines."""
+        return sampling.sides(sampling.split(examples, "line_id", self.train_fraction, self.seed))
+
 
 @dataclass(frozen=True)
 class Report:
     """The counts and measurements of a run, by name, and the model they describe."""
 
-    figures: dict[str, int | float | None]
+    figures: Figures
     model: Model

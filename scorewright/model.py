@@ -30,6 +30,11 @@ class Model:
     layers: Sequence[int] | None = None
     threshold: float | None = None
 
+    @property
+    def width(self) -> int:
+        """The number of features that the model reads."""
+        return self.layers[0] if self.kind == NETWORK else len(self.weights)
+
     def named_weights(self) -> dict[str, float]:
         """The weights as report columns ``w0``, ``w1`` and so on."""
         return dict(zip(weight_names(len(self.weights)), self.weights))

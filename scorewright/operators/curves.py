@@ -9,11 +9,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.numbers import all_finite, rate
+from scorewright.functions.numbers import all_finite
 from scorewright.model import DEFAULT_THRESHOLD
-from scorewright.operators.running_totals import accumulate_ranges, running_totals, with_range_no
+from scorewright.operators.running_totals import (
+    accumulate_ranges,
+    running_totals,
+    tally,
+    with_range_no,
+)
 from scorewright.workspace import small_frame
 
+# What is counted at each threshold, and what the running and overall totals of that are called.
+_AMOUNTS = {"pos": "count_if(positive)", "neg": "count_if(NOT positive)", "step": "1"}
+_TOTALS = {
+    "running_pos": "tp",
+    "running_neg": "fp",
+    "running_step": "place",
+    "total_pos": "n_pos",
+    "total_neg": "n_neg",
+    "total_step": "n_thresholds",
+}
+
+_PRECISION = "tp / (tp + fp)"
+_RECALL = "if(n_pos = 0, 0, tp / n_pos)"
+_FALSE_POSITIVE_RATE = "if(n_neg = 0, 0, fp / n_neg)"
+
 
 @dataclass(frozen=True)
 class Sweep:
@@ -35,7 +55,8 @@ class Sweep:
     def exact(cls, scored: DataFrame, by: Sequence[str] = ()) -> Sweep:
         """Make every distinct score a threshold, separately for each group."""
         cases = _usable_cases(scored, by)
-        return cls(cases, _named_counts(running_totals(cases, "threshold", _amounts(), by)), by)
+        totals = running_totals(cases, "threshold", _AMOUNTS, by)
+        return cls(cases, totals.drop("step").withColumnsRenamed(_TOTALS), by)
 
     @classmethod
     def binned(cls, scored: DataFrame, steps: int) -> Sweep:
@@ -46,62 +67,58 @@ class Sweep:
         them lies at most ``1.5 / steps`` of either class, which puts the area under the ROC curve
         within ``0.75 / steps`` of the exact one.
         """
-        cases, score = _usable_cases(scored, ()), F.col("threshold")
-        quantiles = cases.select(
-            F.when(F.col("positive"), score).alias("pos"),
-            F.when(~F.col("positive"), score).alias("neg"),
-        ).approxQuantile(["pos", "neg"], [step / steps for step in range(1, steps)], 0.25 / steps)
-        cuts = {cut for of_class in quantiles for cut in of_class}
-        amounts = _amounts()
-        bins = (
-            with_range_no(cases, "threshold", cuts | {math.nextafter(cut, math.inf) for cut in cuts})
-            .groupBy("range_no")
-            .agg(F.min(score).alias("threshold"), *(amounts[name].alias(name) for name in amounts))
+        cases = _usable_cases(scored, ())
+        by_class = cases.selectExpr(
+            "if(positive, threshold, NULL) AS pos", "if(positive, NULL, threshold) AS neg"
         )
-        return cls(cases, _named_counts(accumulate_ranges(bins, "range_no", amounts)))
+        levels = [step / steps for step in range(1, steps)]
+        of_positives, of_negatives = by_class.approxQuantile(["pos", "neg"], levels, 0.25 / steps)
+        cuts = {*of_positives, *of_negatives}
+        cuts |= {math.nextafter(cut, math.inf) for cut in cuts}
+        ranged = with_range_no(cases, "threshold", cuts)
+        bins = tally(ranged, ["range_no"], {"threshold": "min(threshold)", **_AMOUNTS})
+        totals = accumulate_ranges(bins, _AMOUNTS)
+        return cls(cases, totals.drop("step", "range_no").withColumnsRenamed(_TOTALS))
 
     def confusion(self) -> DataFrame:
         """``tp``, ``fp``, ``fn`` and ``tn`` at each threshold."""
-        fn, tn = F.col("n_pos") - F.col("tp"), F.col("n_neg") - F.col("fp")
-        return self.counts.select(*self.by, "threshold", "tp", "fp", fn.alias("fn"), tn.alias("tn"))
+        return self._select("threshold", "tp", "fp", "n_pos - tp AS fn", "n_neg - fp AS tn")
 
     def thresholds(self) -> DataFrame:
         """Each threshold with its ``place``, 1 for the highest, and ``n``, the cases at it."""
-        n = F.col("pos") + F.col("neg")
-        return self.counts.select(*self.by, "threshold", "place", n.alias("n"))
+        return self._select("threshold", "place", "pos + neg AS n")
 
     def measures(self, beta: float = 0.5) -> DataFrame:
         """``precision``, ``recall``, ``fpr``, ``f1`` and ``f_beta`` at each threshold."""
-        return self.counts.select(
-            *self.by,
+        return self._select(
             "threshold",
-            _precision().alias("precision"),
-            _recall().alias("recall"),
-            _false_positive_rate().alias("fpr"),
-            _f_measure(1.0).alias("f1"),
-            _f_measure(beta).alias("f_beta"),
+            f"{_PRECISION} AS precision",
+            f"{_RECALL} AS recall",
+            f"{_FALSE_POSITIVE_RATE} AS fpr",
+            f"{_f_measure(1.0)} AS f1",
+            f"{_f_measure(beta)} AS f_beta",
         )
 
     def roc_curve(self) -> DataFrame:
         """``fpr`` and ``tpr`` by ``point_no``: (0, 0), a point per threshold, and (1, 1)."""
         if not self.by and self.cases.isEmpty():
             ends = [{"point_no": end, "fpr": float(end), "tpr": float(end)} for end in (0, 1)]
-            return small_frame(self.cases.sparkSession, ends, "point_no bigint, fpr double, tpr double")
-        place = F.col("place")
+            schema = "point_no bigint, fpr double, tpr double"
+            return small_frame(self.cases.sparkSession, ends, schema)
         return self._points(
-            ("fpr", "tpr"),
-            _point(place == 1, place - 1, F.lit(0.0), F.lit(0.0)),
-            _point(F.lit(True), place, _false_positive_rate(), _recall()),
-            _point(place == F.col("n_thresholds"), place + 1, F.lit(1.0), F.lit(1.0)),
+            "fpr, tpr",
+            {
+                "place = 1": "0L, 0D, 0D",
+                "true": f"place, {_FALSE_POSITIVE_RATE}, {_RECALL}",
+                "place = n_thresholds": "place + 1, 1D, 1D",
+            },
         )
 
     def pr_curve(self) -> DataFrame:
-        """``recall`` and ``precision`` by ``point_no``, starting at recall 0 with the first precision."""
-        place = F.col("place")
+        """``recall`` and ``precision`` by ``point_no``, from recall 0 with the first precision."""
         return self._points(
-            ("recall", "precision"),
-            _point(place == 1, place - 1, F.lit(0.0), _precision()),
-            _point(F.lit(True), place, _recall(), _precision()),
+            "recall, precision",
+            {"place = 1": f"0L, 0D, {_PRECISION}", "true": f"place, {_RECALL}, {_PRECISION}"},
         )
 
     def summary(self, cutoff: float | Column = DEFAULT_THRESHOLD) -> DataFrame:
@@ -111,92 +128,60 @@ class Sweep:
         and ``area_under_pr``. The areas are 0 with only negatives and 1 with only positives; the
         rate and areas are null with neither.
         """
-        pos, neg, tp, fp = (F.col(name) for name in ("pos", "neg", "tp", "fp"))
-        # The point before this one is (tp - pos, fp - neg), so each trapezoid needs only its own row.
-        precision_before = F.coalesce(F.try_divide(tp - pos, tp + fp - pos - neg), _precision())
-        wrong = F.when(F.col("threshold") > cutoff, neg).otherwise(pos)
-        sums = self.counts.groupBy(*self.by).agg(
-            F.zeroifnull(F.sum(pos)).alias("n_pos"),
-            F.zeroifnull(F.sum(neg)).alias("n_neg"),
-            F.zeroifnull(F.sum(wrong)).alias("n_wrong"),
-            F.sum(neg * (tp - pos / 2)).alias("ordered_pairs"),
-            F.sum(pos * (_precision() + precision_before) / 2).alias("precision_mass"),
-        )
-        n_pos, n_neg = F.col("n_pos"), F.col("n_neg")
-        one_class_area = F.when(n_pos > 0, 1.0).when(n_neg > 0, 0.0)
-
-        def area(value: Column) -> Column:
-            return F.when((n_pos > 0) & (n_neg > 0), value).otherwise(one_class_area)
-
-        return sums.select(
-            *self.by,
-            (n_pos + n_neg).alias("n_examples"),
+        # The point before this one is (tp - pos, fp - neg), so a trapezoid needs only its own row.
+        precision_before = f"coalesce(try_divide(tp - pos, tp + fp - pos - neg), {_PRECISION})"
+        sums = {
+            "n_pos": "zeroifnull(sum(pos))",
+            "n_neg": "zeroifnull(sum(neg))",
+            "n_wrong": "zeroifnull(sum(if(answers_one, neg, pos)))",
+            "ordered_pairs": "sum(neg * (tp - pos / 2))",
+            "precision_mass": f"sum(pos * ({_PRECISION} + {precision_before}) / 2)",
+        }
+        answered = self.counts.withColumn("answers_one", F.col("threshold") > cutoff)
+        results = (
+            "n_pos + n_neg AS n_examples",
             "n_pos",
             "n_neg",
             "n_wrong",
-            F.try_divide("n_wrong", n_pos + n_neg).alias("error_rate"),
-            area(F.col("ordered_pairs") / n_pos / n_neg).alias("area_under_roc"),
-            area(F.col("precision_mass") / n_pos).alias("area_under_pr"),
+            "try_divide(n_wrong, n_pos + n_neg) AS error_rate",
+            f"{_area('ordered_pairs / n_pos / n_neg')} AS area_under_roc",
+            f"{_area('precision_mass / n_pos')} AS area_under_pr",
         )
+        return tally(answered, self.by, sums).select(*self.by, *map(F.expr, results))
 
     def best_threshold(self) -> DataFrame:
-        """Per group: the ``threshold`` with the greatest ``f1``, the highest on a tie, and its rates."""
-        best = F.max(F.struct("f1", "threshold", "precision", "recall")).alias("best")
-        return (
-            self.measures()
-            .groupBy(*self.by)
-            .agg(best)
-            .select(*self.by, "best.threshold", "best.f1", "best.precision", "best.recall")
-        )
+        """Per group: the ``threshold`` of greatest ``f1``, the highest on a tie, and its rates."""
+        best = tally(self.measures(), self.by, {"best": "max((f1, threshold, precision, recall))"})
+        return best.select(*self.by, "best.threshold", "best.f1", "best.precision", "best.recall")
 
-    def _points(self, axes: tuple[str, str], *points: Column) -> DataFrame:
-        """Let each threshold emit the points that apply to it, so end points need no second pass."""
-        emitted = F.inline(F.array(*points)).alias("applies", "point_no", *axes)
-        return self.counts.select(*self.by, emitted).where("applies").drop("applies")
+    def _select(self, *formulas: str) -> DataFrame:
+        return self.counts.select(*self.by, *map(F.expr, formulas))
 
+    def _points(self, axes: str, points: dict[str, str]) -> DataFrame:
+        """Emit each of ``points``, given as its number and coordinates, where its key holds.
 
-def _usable_cases(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Adding zero turns -0.0 into 0.0, so that both fall into the same range.
-    score = F.col("score").cast("double") + 0.0
-    return scored.where(all_finite("score", "label")).select(
-        *by, score.alias("threshold"), (F.col("label") > 0.5).alias("positive")
-    )
-
-
-def _amounts() -> dict[str, Column]:
-    positive = F.col("positive")
-    return {"pos": F.count_if(positive), "neg": F.count_if(~positive), "step": F.lit(1)}
-
-
-def _named_counts(totals: DataFrame) -> DataFrame:
-    return totals.drop("step", "range_no").withColumnsRenamed(
-        {
-            "running_pos": "tp",
-            "running_neg": "fp",
-            "running_step": "place",
-            "total_pos": "n_pos",
-            "total_neg": "n_neg",
-            "total_step": "n_thresholds",
-        }
-    )
-
-
-def _point(applies: Column, point_no: Column, x: Column, y: Column) -> Column:
-    return F.struct(applies.alias("applies"), point_no.alias("point_no"), x.alias("x"), y.alias("y"))
-
-
-def _precision() -> Column:
-    return F.col("tp") / (F.col("tp") + F.col("fp"))
+        End points thus come from the first and last threshold, and need no second pass.
+        """
+        records = (f"{applies}, {point}" for applies, point in points.items())
+        stacked = f"stack({len(points)}, {', '.join(records)}) AS (applies, point_no, {axes})"
+        return self._select(stacked).where("applies").drop("applies")
 
 
-def _recall() -> Column:
-    return rate(F.col("tp"), F.col("n_pos"))
+def _usable_cases(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, so that both fall into the same range.
+    columns = F.expr("double(score) + 0 AS threshold"), F.expr("label > 0.5 AS positive")
+    return scored.where(all_finite("score", "label")).select(*by, *columns)
 
 
-def _false_positive_rate() -> Column:
-    return rate(F.col("fp"), F.col("n_neg"))
+def _f_measure(beta: float) -> str:
+    """In counts, with a single division, so that equal fractions give equal doubles."""
+    weight = f"{float(beta) ** 2}D"
+    return f"(1 + {weight}) * tp / ({weight} * n_pos + tp + fp)"
 
 
-def _f_measure(beta: float) -> Column:
-    """In counts, with a single division, so that equal fractions give equal doubles."""
-    return (1 + beta**2) * F.col("tp") / (beta**2 * F.col("n_pos") + F.col("tp") + F.col("fp"))
+def _area(with_both_classes: str) -> str:
+    return f"""CASE
+        WHEN n_pos > 0 AND n_neg > 0 THEN {with_both_classes}
+        WHEN n_pos > 0 THEN 1
+        WHEN n_neg > 0 THEN 0
+    END"""

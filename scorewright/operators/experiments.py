@@ -19,7 +19,7 @@ from scorewright.operators.logistic import fit_logistic, fit_subsets
 from scorewright.operators.network import NetworkSettings, fit_network
 from scorewright.operators.predictions import binary_confusion, error_rates
 from scorewright.operators.sampling import DEFAULT_SEED
-from scorewright.operators.scoring import predict_network, score_logistic
+from scorewright.operators.scoring import apply_model, score_logistic
 from scorewright.workspace import cached, small_frame
 
 
@@ -30,10 +30,12 @@ def scored_split(
     train_fraction: float = 0.6,
     seed: int | None = DEFAULT_SEED,
 ) -> DataFrame:
-    """Every example with its ``side``, and the ``score`` and ``prediction`` of the training side's model."""
+    """Every example with its ``side``, and the training side's ``score`` and ``prediction``."""
     divided = sampling.split(examples, key, train_fraction, seed)
     training, _ = sampling.sides(divided)
-    return score_logistic(divided, features, [fit_logistic(training, features).model])
+    with cached(training.select("label", *features)) as stored:
+        fit = fit_logistic(stored, features)
+    return score_logistic(divided, features, [fit.model])
 
 
 def errors_by_training_size(
@@ -46,7 +48,7 @@ def errors_by_training_size(
 ) -> DataFrame:
     """Fit on growing shares of the training side and test each model on the whole test side."""
     seed = settle_seed(seed)
-    shares = {str(percent): sampling.drawn_for_sample(key, percent / 100, seed) for percent in percents}
+    shares = {str(share): sampling.drawn_for_sample(key, share / 100, seed) for share in percents}
     with cached(examples.select(key, "label", *features)) as stored:
         n_examples = stored.count()
         training, test = sampling.sides(sampling.split(stored, key, train_fraction, seed))
@@ -55,7 +57,7 @@ def errors_by_training_size(
         rows = _report_rows(fits, errors.withColumnRenamed("n_judged", "n_test"), n_test=0)
     return small_frame(
         examples.sparkSession,
-        ({"train_percent": int(name), "n_examples": n_examples, **row} for name, row in rows.items()),
+        ({"train_percent": int(name), "n_examples": n_examples, **rows[name]} for name in rows),
         "train_percent int, n_examples bigint, n_fitted bigint, n_test bigint, "
         f"{weight_fields(len(features))}, error_rate double",
     )
@@ -118,16 +120,13 @@ def compare_rebalancing(
 def compare_with_network(
     examples: DataFrame, key: str, network: NetworkSettings, train_fraction: float = 0.6
 ) -> DataFrame:
-    """Test logistic regression and a two-class network on one split, drawn from the network's seed."""
+    """Test logistic regression and a two-class network on one split, from the network's seed."""
     features = network.features
     with cached(examples.select(key, "label", *features)) as stored:
         n_examples = stored.count()
         training, test = sampling.sides(sampling.split(stored, key, train_fraction, network.seed))
-        answers = {
-            "logistic": score_logistic(test, features, [fit_logistic(training, features).model]),
-            "network": predict_network(test, features, [fit_network(training, key, network).model]),
-        }
-        results = {name: error_rates(rows).first() for name, rows in answers.items()}
+        models = fit_logistic(training, features).model, fit_network(training, key, network).model
+        results = {model.kind: error_rates(apply_model(test, model)).first() for model in models}
     return small_frame(
         examples.sparkSession,
         (
@@ -146,6 +145,6 @@ def _report_rows(fits: Mapping[str, Fit], results: DataFrame, **untested: int) -
     """Each model's size and weights with its row of ``results``, or ``untested`` if it has none."""
     measured = {row.model_name: row.asDict() for row in results.collect()}
     return {
-        name: {"n_fitted": fit.n_fitted, **fit.model.named_weights(), **measured.get(name, untested)}
+        name: {"n_fitted": fit.n_fitted} | fit.model.named_weights() | measured.get(name, untested)
         for name, fit in fits.items()
     }

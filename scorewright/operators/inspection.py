@@ -12,7 +12,7 @@ from scorewright.sources.screening import SKIPPED, is_bad, is_good
 
 
 def file_sizes(lines: DataFrame) -> DataFrame:
-    """Per ``path``: ``n_lines``, ``n_empty`` and ``n_chars``, in code points without line endings."""
+    """Per ``path``: ``n_lines``, ``n_empty`` and ``n_chars``, code points without line endings."""
     return lines.groupBy("path").agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.col("line_text") == "").alias("n_empty"),
@@ -44,7 +44,6 @@ def sparse_file_report(parsed: DataFrame, by: Sequence[str] = ("path",)) -> Data
 
 def class_shares(examples: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows ``n`` and ``share`` of each ``label_class``, the truncated label, within each group."""
-    counts = examples.groupBy(*by, truncate(F.col("label")).alias("label_class")).agg(
-        F.count("*").alias("n")
-    )
+    classes = examples.groupBy(*by, truncate("label").alias("label_class"))
+    counts = classes.agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*by)))

@@ -3,27 +3,30 @@
 Examples have a ``label`` of 0 or 1 and finite feature columns. A Newton step needs only a few dozen
 sums over them, which is one aggregation. A fit takes about seven such scans where L-BFGS takes over
 twenty, does not depend on the units of the features, and many models can share each scan.
+
+Nothing here keeps a copy of the examples, so cache them first if they are costly to produce.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.newton import Fits, Sums, fit_arrays, minimise_log_loss
+from scorewright.functions.formulas import quoted
+from scorewright.functions.newton import Fits, Sums, minimise_log_loss
 from scorewright.functions.numbers import all_finite, constant
+from scorewright.functions.vectors import dense_vector
 from scorewright.model import DEFAULT_THRESHOLD, LOGISTIC, Fit, Model
-from scorewright.workspace import cached
+from scorewright.workspace import checkpointed
 
 MAX_ITERATIONS = 100
 # The sums grow with the square of the width; beyond this, L-BFGS is the cheaper way.
 MAX_NEWTON_WIDTH = 12
-MAX_DISTINCT_IN_MEMORY = 50_000
 
 
 def trainable(examples: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -38,110 +41,105 @@ def fit_logistic(
     return fit_subsets(examples, features, {LOGISTIC: F.lit(True)}, max_iterations)[LOGISTIC]
 
 
+def fit_coded(
+    examples: DataFrame, features: Sequence[str], max_iterations: int = MAX_ITERATIONS
+) -> Fit:
+    """Like ``fit_logistic``, in a single scan, for features that take only a few values each.
+
+    Equal examples are counted first, and the steps run on the counts. Six features with four codes
+    leave at most 8,192 rows, however large the input.
+    """
+    counts = checkpointed(examples.groupBy("label", *features).count())
+    fits = fit_subsets(counts, features, {LOGISTIC: F.lit(True)}, max_iterations, copies="count")
+    return fits[LOGISTIC]
+
+
 def fit_subsets(
     examples: DataFrame,
     features: Sequence[str],
     subsets: Mapping[str, Column],
     max_iterations: int = MAX_ITERATIONS,
+    copies: str | None = None,
 ) -> dict[str, Fit]:
-    """A model for each named condition, fitted on the rows that meet it. Subsets may overlap."""
-    if len(features) > MAX_NEWTON_WIDTH:
-        return {
-            name: _fit_many_features(name, examples.where(member), features, max_iterations)
-            for name, member in subsets.items()
-        }
-    flags = {f"in_subset{number}": member for number, member in enumerate(subsets.values())}
-    flagged = examples.withColumns(flags).select("label", *features, *flags).where(" OR ".join(flags))
-    with cached(flagged):
-        memberships = F.posexplode(F.array(*flags)).alias("model_no", "member")
-        numbered = flagged.select("*", memberships).where("member")
-        fits = fit_numbered(numbered, features, len(subsets), max_iterations)
-    return {
-        name: _as_fit(name, weights, count)
-        for name, weights, count in zip(subsets, fits.weights, fits.count)
-    }
-
-
-def fit_coded(
-    examples: DataFrame, features: Sequence[str], max_iterations: int = MAX_ITERATIONS
-) -> Fit:
-    """Like ``fit_logistic``, in a single scan, for features that take only a few values each.
+    """A model for each named condition, fitted on the rows that meet it. Subsets may overlap.
 
-    Equal examples are counted, and the table of counts is fitted in memory. Six features with four
-    codes give at most 8,192 rows. A table that turns out large is left to ``fit_logistic``.
+    ``copies`` names a column that says how many equal examples a row stands for.
     """
-    counts = examples.groupBy("label", *features).count()
-    rows = counts.limit(MAX_DISTINCT_IN_MEMORY + 1).collect()
-    if len(rows) > MAX_DISTINCT_IN_MEMORY:
-        return fit_logistic(examples, features, max_iterations)
-    table = np.array(rows, dtype=float).reshape(-1, len(features) + 2)
-    fits = fit_arrays(table[:, 1:-1], table[:, 0], table[:, -1], max_iterations)
-    return _as_fit(LOGISTIC, fits.weights[0], fits.count[0])
+    memberships = F.posexplode(F.array(*subsets.values())).alias("model_no", "member")
+    counted = (F.col(copies) if copies else F.lit(1)).alias("copies")
+    rows = examples.select("label", *features, counted, memberships).where("member")
+    if len(features) <= MAX_NEWTON_WIDTH:
+        fits = fit_numbered(rows, features, len(subsets), max_iterations)
+        results = zip(fits.weights, fits.count)
+    else:
+        own_rows = (rows.where(F.col("model_no") == number) for number in range(len(subsets)))
+        results = (_fit_many_features(each, features, max_iterations) for each in own_rows)
+    return {
+        name: Fit(Model(name, LOGISTIC, weights.tolist(), threshold=DEFAULT_THRESHOLD), int(count))
+        for name, (weights, count) in zip(subsets, results)
+    }
 
 
 def fit_numbered(
     examples: DataFrame, features: Sequence[str], n_models: int, max_iterations: int
 ) -> Fits:
-    """Fit a model for each ``model_no`` below ``n_models``, in shared scans of cached examples.
+    """Fit a model for each ``model_no`` below ``n_models``; a row counts ``copies`` times.
 
-    Tasks shuffle one row of sums per model, so a model with most of the rows is no bottleneck.
+    The models share their scans, and tasks shuffle one row of sums per model, so a model with most
+    of the rows is no bottleneck.
     """
-    width = len(features)
-    upper = np.triu_indices(width)
-    values = [F.col(name) for name in features]
-    margin, odds, sign = F.col("margin"), F.col("odds"), 2 * F.col("label") - 1
-
-    own_weights = (F.col("all_weights")[F.col("model_no") * width + at] for at in range(width))
-    label_margin = sign * sum(weight * value for weight, value in zip(own_weights, values))
-    terms = {
-        "loss": F.log1p(odds) + F.greatest(-margin, F.lit(0.0)),
-        "residual": sign * F.when(margin > 0, odds).otherwise(1.0) / (1 + odds),
-        "variance": odds / ((1 + odds) * (1 + odds)),
-    }
-    residual, variance = F.col("residual"), F.col("variance")
-    totals = F.array(
-        F.count("*").cast("double"),
-        F.sum("loss"),
-        *(F.sum(residual * value) for value in values),
-        *(F.sum(variance * values[i] * values[j]) for i, j in zip(*upper)),
-    )
+    sums_at = partial(_sums_at, examples, features)
+    return minimise_log_loss(sums_at, n_models, len(features), max_iterations)
+
 
-    def sums_at(weights: np.ndarray) -> Sums:
-        # One array literal, indexed by a column, lets every step reuse the same generated code.
-        found = (
-            examples.withColumn("all_weights", constant(weights.ravel().tolist(), "array<double>"))
-            .withColumn("margin", label_margin)
-            .withColumn("odds", F.exp(-F.abs(margin)))
-            .withColumns(terms)
-            .groupBy("model_no")
-            .agg(totals)
-        )
-        table = np.zeros((n_models, 2 + width + len(upper[0])))
-        for model_no, row in found.collect():
-            table[model_no] = row
-        curvature = np.zeros((n_models, width, width))
-        curvature[:, upper[0], upper[1]] = curvature[:, upper[1], upper[0]] = table[:, 2 + width :]
-        return Sums(table[:, 0], table[:, 1], table[:, 2 : 2 + width], curvature)
-
-    return minimise_log_loss(sums_at, n_models, width, max_iterations)
-
-
-def fit_vectors(examples: DataFrame, max_iterations: int) -> np.ndarray:
-    """The weights that MLlib's L-BFGS finds for rows with a ``label`` and a vector of ``features``."""
+def fit_vectors(examples: DataFrame, max_iterations: int, copies: str | None = None) -> np.ndarray:
+    """The weights that MLlib's L-BFGS finds for rows with a ``label`` and a ``features`` vector."""
     estimator = LogisticRegression(
         family="binomial", fitIntercept=False, regParam=0.0, maxIter=max_iterations
     )
+    if copies:
+        estimator.setWeightCol(copies)
     return estimator.fit(examples).coefficients.toArray()
 
 
 def _fit_many_features(
-    name: str, examples: DataFrame, features: Sequence[str], max_iterations: int
-) -> Fit:
-    count = examples.count()
-    vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-    weights = fit_vectors(vectors, max_iterations) if count else np.zeros(len(features))
-    return _as_fit(name, weights, count)
-
-
-def _as_fit(name: str, weights: np.ndarray, count: float) -> Fit:
-    return Fit(Model(name, LOGISTIC, weights.tolist(), threshold=DEFAULT_THRESHOLD), int(count))
+    rows: DataFrame, features: Sequence[str], max_iterations: int
+) -> tuple[np.ndarray, int]:
+    count = rows.agg(F.sum("copies")).first()[0]
+    if not count:
+        return np.zeros(len(features)), 0
+    vectors = rows.select("label", "copies", dense_vector(features).alias("features"))
+    return fit_vectors(vectors, max_iterations, "copies"), count
+
+
+def _sums_at(examples: DataFrame, features: Sequence[str], weights: np.ndarray) -> Sums:
+    """One scan: the loss of each row of ``weights``, with its first and second derivatives."""
+    n_models, width = weights.shape
+    upper = np.triu_indices(width)
+    values = [quoted(name) for name in features]
+    margin = " + ".join(f"weights[model_no * {width} + {at}] * {x}" for at, x in enumerate(values))
+
+    # One array literal, indexed by a column, lets every step reuse the same generated code.
+    weighted = examples.withColumn("weights", constant(weights.ravel().tolist(), "array<double>"))
+    terms = weighted.selectExpr(
+        "*",
+        f"(2 * label - 1) * ({margin}) AS margin",
+        "exp(-abs(margin)) AS odds",
+        "copies * (log1p(odds) + greatest(-margin, 0D)) AS loss",
+        "copies * (2 * label - 1) * if(margin > 0, odds, 1D) / (1 + odds) AS residual",
+        "copies * odds / ((1 + odds) * (1 + odds)) AS variance",
+    )
+    summed = [
+        "copies",
+        "loss",
+        *(f"residual * {value}" for value in values),
+        *(f"variance * {values[i]} * {values[j]}" for i, j in zip(*upper)),
+    ]
+    totals = F.expr(f"array({', '.join(f'sum({term})' for term in summed)})")
+
+    table = np.zeros((n_models, len(summed)))
+    for model_no, row in terms.groupBy("model_no").agg(totals).collect():
+        table[model_no] = row
+    curvature = np.zeros((n_models, width, width))
+    curvature[:, upper[0], upper[1]] = curvature[:, upper[1], upper[0]] = table[:, 2 + width :]
+    return Sums(table[:, 0], table[:, 1], table[:, 2 : 2 + width], curvature)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions import newton
+from scorewright.functions.joins import join_group_facts
 from scorewright.model import weight_fields, weight_names
-from scorewright.operators.joins import join_group_facts
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_numbered
 from scorewright.operators.sampling import class_counts
 from scorewright.workspace import cached, checkpointed, small_frame
@@ -42,73 +42,71 @@ def fit_by_group(
 
     Null is a group of its own. A group that lacks a class gets null weights and loss.
     """
-    examples = examples.select(group, "label", *features)
-    counts = class_counts(examples, [group])
+    rows = examples.select(F.col(group).alias("key"), "label", *features)
+    counts = checkpointed(class_counts(rows, ["key"]))
     n_rows, largest = counts.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.max("n"))).first()
     if max_task_rows is None:
         fair_share = n_rows // examples.sparkSession.sparkContext.defaultParallelism
         max_task_rows = min(max(fair_share, MIN_TASK_ROWS), MAX_TASK_ROWS)
-    if largest <= max_task_rows:
-        return _fit_in_tasks(examples, features, group, max_iterations)
-
-    large = checkpointed(counts.where(F.col("n") > max_task_rows))
-    sized = join_group_facts(examples, large, [group], size="n")
-    small_examples = sized.where(F.col("n").isNull()).select(*examples.columns)
-    fitted = _fit_in_tasks(small_examples, features, group, max_iterations)
-
-    n_waves = math.ceil(large.count() / GROUPS_PER_WAVE)
-    wave_of_group = F.pmod(F.xxhash64(group), F.lit(n_waves))
-    for wave in range(n_waves):
-        groups = [row.asDict() for row in large.where(wave_of_group == wave).collect()]
-        fitted = fitted.unionByName(_fit_in_scans(examples, features, group, groups, max_iterations))
-    return fitted
-
-
-def _result_schema(examples: DataFrame, features: Sequence[str], group: str) -> str:
-    weights = weight_fields(len(features))
-    return f"{_key_field(examples, group)}, n_pos bigint, n_neg bigint, {weights}, log_loss double"
-
 
-def _key_field(examples: DataFrame, group: str) -> str:
-    return f"`{group}` {examples.schema[group].dataType.simpleString()}"
+    if largest <= max_task_rows:
+        fitted = _fit_in_tasks(rows, features, max_iterations)
+    else:
+        large = counts.where(F.col("n") > max_task_rows)
+        small_rows = join_group_facts(rows, large, ["key"], size="n").where(F.col("n").isNull())
+        fitted = _fit_in_tasks(small_rows.select(*rows.columns), features, max_iterations)
+        for wave in _waves(large):
+            fitted = fitted.unionByName(_fit_in_scans(rows, features, wave, max_iterations))
+    return fitted.withColumnRenamed("key", group)
 
 
-def _fit_in_tasks(
-    examples: DataFrame, features: Sequence[str], group: str, max_iterations: int
-) -> DataFrame:
+def _fit_in_tasks(rows: DataFrame, features: Sequence[str], max_iterations: int) -> DataFrame:
     figure_names = [*weight_names(len(features)), "log_loss"]
 
-    def fit_one(rows: pa.Table) -> pa.Table:
-        labels = rows["label"].to_numpy()
+    def fit_one(group: pa.Table) -> pa.Table:
+        labels = group["label"].to_numpy()
         n_pos = int(labels.sum())
         figures = [None] * len(figure_names)
         if 0 < n_pos < len(labels):
-            values = np.column_stack([rows[name].to_numpy() for name in features])
-            fits = newton.fit_arrays(values, labels, np.ones(len(labels)), max_iterations)
+            values = np.column_stack([group[name].to_numpy() for name in features])
+            fits = newton.fit_arrays(values, labels, max_iterations)
             figures = [*fits.weights[0], fits.log_loss[0]]
-        columns = {name: pa.array([value], pa.float64()) for name, value in zip(figure_names, figures)}
-        return pa.table(
-            {group: rows[group][:1], "n_pos": [n_pos], "n_neg": [len(labels) - n_pos], **columns}
-        )
+        sizes = {"key": group["key"][:1], "n_pos": [n_pos], "n_neg": [len(labels) - n_pos]}
+        columns = (pa.array([figure], pa.float64()) for figure in figures)
+        return pa.table(sizes | dict(zip(figure_names, columns)))
+
+    return rows.groupBy("key").applyInArrow(fit_one, _result_schema(rows, features))
+
 
-    return examples.groupBy(group).applyInArrow(fit_one, _result_schema(examples, features, group))
+def _waves(large: DataFrame) -> list[DataFrame]:
+    """All the large groups, in portions whose weights are few enough to travel with a scan."""
+    n_waves = math.ceil(large.count() / GROUPS_PER_WAVE)
+    own_wave = F.pmod(F.xxhash64("key"), F.lit(n_waves))
+    return [large.where(own_wave == wave) for wave in range(n_waves)]
 
 
 def _fit_in_scans(
-    examples: DataFrame, features: Sequence[str], group: str, groups: list[dict], max_iterations: int
+    rows: DataFrame, features: Sequence[str], wave: DataFrame, max_iterations: int
 ) -> DataFrame:
     """Fit one wave of large groups, given as their rows of ``class_counts``."""
-    spark = examples.sparkSession
-    mixed = [entry for entry in groups if entry["n_pos"] and entry["n_neg"]]
+    spark, groups = rows.sparkSession, [row.asDict() for row in wave.collect()]
+    mixed = [group for group in groups if group["n_pos"] and group["n_neg"]]
     if mixed:
-        numbers = small_frame(
-            spark,
-            (entry | {"model_no": number} for number, entry in enumerate(mixed)),
-            f"{_key_field(examples, group)}, model_no int",
-        )
-        members = examples.join(F.broadcast(numbers), examples[group].eqNullSafe(numbers[group]))
-        with cached(members.select("model_no", "label", *features)) as numbered:
-            fits = fit_numbered(numbered, features, len(mixed), max_iterations)
-        for entry, weights, loss in zip(mixed, fits.weights, fits.log_loss):
-            entry.update(zip(weight_names(len(features)), weights), log_loss=loss)
-    return small_frame(spark, groups, _result_schema(examples, features, group))
+        numbered = ({"key": group["key"], "model_no": at} for at, group in enumerate(mixed))
+        numbers = small_frame(spark, numbered, f"{_key_field(rows)}, model_no int")
+        members = rows.join(F.broadcast(numbers), rows["key"].eqNullSafe(numbers["key"]))
+        with cached(members.select("model_no", "label", *features)) as stored:
+            singles = stored.withColumn("copies", F.lit(1))
+            fits = fit_numbered(singles, features, len(mixed), max_iterations)
+        for group, weights, loss in zip(mixed, fits.weights, fits.log_loss):
+            group.update(zip(weight_names(len(features)), weights), log_loss=loss)
+    return small_frame(spark, groups, _result_schema(rows, features))
+
+
+def _result_schema(rows: DataFrame, features: Sequence[str]) -> str:
+    weights = weight_fields(len(features))
+    return f"{_key_field(rows)}, n_pos bigint, n_neg bigint, {weights}, log_loss double"
+
+
+def _key_field(rows: DataFrame) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}"

@@ -1,19 +1,23 @@
-"""Logistic regression on sparse examples with many features, by MLlib's L-BFGS."""
+"""Logistic regression on sparse examples with many features, by MLlib's L-BFGS.
+
+Examples have a ``label`` of 0 or 1 and the arrays ``indices`` and ``values``. They are read several
+times, so cache them first if they are costly to produce. There is no intercept and no penalty.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from scorewright.operators.joins import join_group_facts
+from scorewright.functions.joins import join_group_facts
+from scorewright.functions.vectors import sparse_vector
+from scorewright.model import DEFAULT_THRESHOLD, WIDE, Fit, Model
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_vectors
 from scorewright.operators.running_totals import running_totals
 from scorewright.sources.sparse import entries
-from scorewright.workspace import cached, checkpointed, packed
+from scorewright.workspace import as_table, packed
 
 # Up to this index, a feature's index is its place in the vector. Beyond it, the features in use
 # are numbered afresh, so a few huge indices cost no memory.
@@ -22,69 +26,70 @@ MAX_DIRECT_WIDTH = 2**20
 MAX_FEATURES = 2**24
 
 
+def fit_wide(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Fit:
+    """A model with a weight for every index up to the largest that the examples use."""
+    count, width, n_entries = examples.selectExpr(
+        "count(*)", "zeroifnull(max(array_max(indices)))", "sum(size(indices))"
+    ).first()
+    if width > MAX_FEATURES:
+        raise ValueError(f"The examples have {width} features; a model takes {MAX_FEATURES}")
+    weights = []
+    if width:
+        vectors = examples.select("label", sparse_vector(width).alias("features"))
+        weights = fit_vectors(packed(vectors, count + 2 * n_entries), max_iterations).tolist()
+    return Fit(Model(WIDE, WIDE, weights, threshold=DEFAULT_THRESHOLD), count)
+
+
 def fit_sparse(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Fit examples with a ``label`` of 0 or 1 and the arrays ``indices`` and ``values``.
+    """The weights as a table, for indices of any size.
 
     Returns a row for each ``feature_index`` that is non-zero somewhere, with ``n_examples``, the
-    examples in which it is, and its ``weight``. There is no intercept and no penalty.
+    examples in which it is, and its ``weight``.
     """
-    with cached(examples.select("label", "indices", "values")) as stored:
-        used = stored.select(F.inline(entries())).where(F.col("feature_value") != 0)
-        width, n_entries = stored.agg(
-            F.zeroifnull(F.max(F.array_max("indices"))), F.zeroifnull(F.sum(F.size("indices")))
-        ).first()
-        if width <= MAX_DIRECT_WIDTH:
-            usage = used.groupBy("feature_index").agg(F.count("*").alias("n_examples"))
-            usage, slotted = checkpointed(usage.withColumn("slot", F.col("feature_index"))), stored
-        else:
-            usage = checkpointed(_number_features(used))
-            width, slotted = usage.count(), _renumber(stored, usage)
-        weights = _fit_slots(packed(slotted, n_entries, "indices"), width, max_iterations)
-
-    slots = np.arange(1, width + 1, dtype=np.int32)
+    used = _non_zero_entries(examples).groupBy("feature_index")
+    usage = as_table(used.agg(F.count("*").alias("n_examples")), "feature-usage")
+    if usage.where(F.col("feature_index") > MAX_DIRECT_WIDTH).isEmpty():
+        usage = usage.withColumn("slot", F.col("feature_index"))
+        slotted = _without_far_zeros(examples)
+    else:
+        usage = as_table(_with_slots(usage), "feature-slots")
+        slotted = as_table(_renumbered(examples, usage), "renumbered")
+    weights = np.array(fit_wide(slotted, max_iterations).model.weights)
+
+    slots = np.arange(1, len(weights) + 1, dtype=np.int32)
     fitted = examples.sparkSession.createDataFrame(pa.table({"slot": slots, "weight": weights}))
     return usage.join(fitted, "slot").select("feature_index", "n_examples", "weight")
 
 
-def _fit_slots(examples: DataFrame, width: int, max_iterations: int) -> np.ndarray:
-    if width > MAX_FEATURES:
-        raise ValueError(f"{width} features are in use, but one model takes at most {MAX_FEATURES}")
-    if width == 0:
-        return np.zeros(0)
-    vectors = examples.select("label", _sparse_vector(width).alias("features"))
-    return fit_vectors(vectors, max_iterations)
-
-
-def _sparse_vector(width: int) -> Column:
-    """``indices`` and ``values`` as an MLlib vector. JSON is the one way there within the JVM."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.transform("indices", lambda index: index - 1).alias("indices"),
-        F.col("values"),
+def _non_zero_entries(examples: DataFrame, *kept: str) -> DataFrame:
+    return examples.select(*kept, F.inline(entries())).where(F.col("feature_value") != 0)
+
+
+def _without_far_zeros(examples: DataFrame) -> DataFrame:
+    """Drop the entries beyond ``MAX_DIRECT_WIDTH``, once they are known to be written zeros."""
+    near = f"size(filter(indices, index -> index <= {MAX_DIRECT_WIDTH}))"
+    return examples.selectExpr(
+        "label", f"slice(indices, 1, {near}) AS indices", f"slice(values, 1, {near}) AS values"
     )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema).vector
 
 
-def _number_features(used: DataFrame) -> DataFrame:
+def _with_slots(usage: DataFrame) -> DataFrame:
     """Give the features in use the slots 1, 2, ... in order of their indices."""
-    falling = used.select((-F.col("feature_index")).cast("double").alias("negated"))
-    ranked = running_totals(falling, "negated", {"n_examples": F.count("*"), "step": F.lit(1)})
-    return ranked.select(
-        (-F.col("negated")).cast("int").alias("feature_index"),
-        "n_examples",
-        F.col("running_step").cast("int").alias("slot"),
+    falling = usage.withColumn("negated", -F.col("feature_index").cast("double"))
+    ranked = running_totals(falling, "negated", {"n_examples": "sum(n_examples)", "step": "1"})
+    return ranked.selectExpr(
+        "int(-negated) AS feature_index", "n_examples", "int(running_step) AS slot"
     )
 
 
-def _renumber(examples: DataFrame, usage: DataFrame) -> DataFrame:
-    """The examples with slots for indices. Those without a non-zero value move no weight, and go."""
-    keyed = checkpointed(examples.withColumn("example", F.monotonically_increasing_id()))
-    used = keyed.select("example", "label", F.inline(entries())).where(F.col("feature_value") != 0)
+def _renumbered(examples: DataFrame, usage: DataFrame) -> DataFrame:
+    """The examples with slots for indices. Those with only zeros move no weight, and go."""
+    example_no = F.monotonically_increasing_id().alias("example_no")
+    keyed = as_table(examples.select(example_no, "label", "indices", "values"), "numbered")
+    used = _non_zero_entries(keyed, "example_no", "label")
     return (
         join_group_facts(used, usage, ["feature_index"], size="n_examples")
-        .groupBy("example", "label")
+        .groupBy("example_no", "label")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "feature_value"))).alias("own"))
-        .select("label", F.col("own.slot").alias("indices"), F.col("own.feature_value").alias("values"))
+        .selectExpr("label", "own.slot AS indices", "own.feature_value AS values")
     )

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.vectors import dense_vector
 from scorewright.model import NETWORK, Fit, Model, feature_names, network_size
 from scorewright.operators.sampling import sample
 from scorewright.workspace import cached, packed
 
+# Iterations in the first call of the trainer, in each later one, and over which gain is judged.
 FIRST_STINT = 100
 LATER_STINT = 40
 GAIN_WINDOW = 20
+# A warm-up pays for a table this many times its size, and may use this share of the iterations.
+WARM_UP_RATIO = 4
+WARM_UP_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,11 @@ class NetworkSettings:
         """The columns that the input layer reads."""
         return feature_names(self.layers[0])
 
+    @property
+    def n_classes(self) -> int:
+        """The size of the output layer."""
+        return self.layers[-1]
+
 
 TWO_CLASS = NetworkSettings(layers=(5, 20, 20, 2), max_iterations=10_000)
 THREE_CLASS = NetworkSettings(layers=(4, 5, 4, 3), max_iterations=100)
@@ -57,41 +67,66 @@ def fit_network(examples: DataFrame, key: str, settings: NetworkSettings) -> Fit
     """Minimise cross-entropy over examples whose ``label`` is a class number, counted from 0.
 
     Training sees the features centred and scaled, without which sigmoid units stall on raw
-    measurements. The returned weights apply to the features as they were given.
+    measurements. The returned weights apply to the features as they were given. The examples are
+    read several times, so cache them first if they are costly to produce.
     """
-    weights = np.zeros(network_size(settings.layers))
-    with cached(examples.select(key, "label", *settings.features)) as stored:
-        count = stored.count()
-        if count:
-            weights = _fit_standardised(packed(stored, count * len(weights), key), key, count, settings)
+    count = examples.count()
+    if count == 0:
+        weights = np.zeros(network_size(settings.layers))
+    elif count > WARM_UP_RATIO * settings.warm_up_rows:
+        weights = _fit_after_warm_up(examples, key, count, settings)
+    else:
+        rows = _training_rows(examples, count, settings)
+        scaling = _Scaling.of(rows, settings.features)
+        scaled, _ = _descend(scaling.vectors(rows), count, settings, settings.max_iterations)
+        weights = scaling.folded_into(scaled, settings.layers)
     return Fit(Model(NETWORK, NETWORK, weights.tolist(), list(settings.layers)), count)
 
 
-def _fit_standardised(
+@dataclass(frozen=True)
+class _Scaling:
+    """The centre and the unit of each feature."""
+
+    features: Sequence[str]
+    centres: np.ndarray
+    units: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str]) -> _Scaling:
+        """Use quantiles, not moments, so that one wild value cannot flatten its whole feature."""
+        low, middle, high = np.array(rows.approxQuantile(features, [0.2, 0.5, 0.8], 0.01)).T
+        return cls(features, middle, np.where(high > low, high / 2 - low / 2, 1.0))
+
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        """The ``label`` and the scaled ``features``, as MLlib takes them."""
+        terms = zip(self.features, self.centres, self.units)
+        scaled = (F.expr(f"({name} - {centre}D) / {unit}D") for name, centre, unit in terms)
+        return rows.select("label", dense_vector(scaled).alias("features"))
+
+    def folded_into(self, weights: np.ndarray, layers: Sequence[int]) -> np.ndarray:
+        """Weights whose first layer does the scaling itself."""
+        inputs, outputs = layers[:2]
+        links, biases, deeper = np.split(weights, [inputs * outputs, (inputs + 1) * outputs])
+        links = links.reshape(inputs, outputs) / self.units[:, None]
+        return np.concatenate([links.ravel(), biases - self.centres @ links, deeper])
+
+
+def _fit_after_warm_up(
     examples: DataFrame, key: str, count: int, settings: NetworkSettings
 ) -> np.ndarray:
-    warms_up = count > 4 * settings.warm_up_rows
-    pilot = examples
-    if warms_up:
-        pilot = sample(examples, key, settings.warm_up_rows / count, settings.seed)
-        pilot = packed(pilot, settings.warm_up_rows * network_size(settings.layers), key)
-
-    # Quantiles rather than moments, so that one wild value cannot flatten its whole feature.
-    low, centre, high = np.array(pilot.approxQuantile(settings.features, [0.2, 0.5, 0.8], 0.01)).T
-    scale = np.where(high > low, high / 2 - low / 2, 1.0)
-    scaled = [(F.col(name) - mid) / unit for name, mid, unit in zip(settings.features, centre, scale)]
-    columns = ["label", array_to_vector(F.array(*scaled)).alias("features")]
-
-    weights, spent, budget = None, 0, settings.max_iterations
-    if warms_up:
-        with cached(pilot.select(*columns)) as vectors:
-            weights, spent = _descend(vectors, settings.warm_up_rows, settings, budget * 4 // 5)
-    weights, _ = _descend(examples.select(*columns), count, settings, budget - spent, weights)
-
-    inputs, outputs = settings.layers[:2]
-    links, biases, deeper = np.split(weights, [inputs * outputs, (inputs + 1) * outputs])
-    links = links.reshape(inputs, outputs) / scale[:, None]
-    return np.concatenate([links.ravel(), biases - centre @ links, deeper])
+    size, budget = settings.warm_up_rows, settings.max_iterations
+    drawn = sample(examples, key, size / count, settings.seed)
+    with cached(_training_rows(drawn, size, settings)) as pilot:
+        scaling = _Scaling.of(pilot, settings.features)
+        start, spent = _descend(scaling.vectors(pilot), size, settings, int(WARM_UP_SHARE * budget))
+    vectors = scaling.vectors(_training_rows(examples, count, settings))
+    weights, _ = _descend(vectors, count, settings, budget - spent, start)
+    return scaling.folded_into(weights, settings.layers)
+
+
+def _training_rows(examples: DataFrame, count: int, settings: NetworkSettings) -> DataFrame:
+    columns = ["label", *settings.features]
+    return packed(examples.select(*columns), count * len(columns))
 
 
 def _descend(
@@ -121,6 +156,6 @@ def _descend(
 
 
 def _has_levelled(losses: list[float], count: int, min_gain: float) -> bool:
-    # By Akaike's criterion, a direction that gains less than 1 / count in mean loss fits only noise.
+    # By Akaike's criterion, a step that gains less than 1 / count in mean loss fits only noise.
     worthwhile = max(min_gain * losses[-1], GAIN_WINDOW / count)
     return losses[-1 - GAIN_WINDOW] - losses[-1] < worthwhile

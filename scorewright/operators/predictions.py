@@ -24,9 +24,9 @@ def misclassified(predictions: DataFrame) -> DataFrame:
 
 
 def error_rates(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n_judged``, ``n_unjudged``, ``n_wrong``, ``n_correct``, ``error_rate``, ``accuracy``.
+    """Per group: ``n_judged``, ``n_unjudged``, ``n_wrong``, ``n_correct`` and two rates.
 
-    Both rates are null where nothing is judged.
+    The rates, ``error_rate`` and ``accuracy``, are null where nothing is judged.
     """
     return (
         predictions.groupBy(*by)

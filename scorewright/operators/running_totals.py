@@ -7,50 +7,59 @@ told the total of the ranges above it, and the window runs within a range.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from scorewright.functions.formulas import quoted
+
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 2**16
 # One distinct value in this many may become a cut, which keeps the sampling pass light.
 CANDIDATE_SPACING = 256
+# A group that supplies fewer cuts than this is well below one partition's share, and stays whole.
+MIN_CUTS_OF_LARGE_GROUP = 4
 
 
 def running_totals(
-    rows: DataFrame, order: str, amounts: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame, order: str, amounts: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and distinct value of ``order``, a column of finite doubles.
 
-    Each aggregate in ``amounts`` gives three columns: ``name`` at this value, ``running_name`` at
-    this and all higher values of the group, and ``total_name`` over the group.
+    Each SQL aggregate in ``amounts`` gives three columns: ``name`` at this value, ``running_name``
+    at this and all higher values of the group, and ``total_name`` over the group.
     """
-    tallies = rows.groupBy(*by, order).agg(*(value.alias(name) for name, value in amounts.items()))
-    ranged = with_range_no(tallies, order, _sample_cuts(rows, order, by))
+    tallies = tally(rows, [*by, order], amounts)
+    ranged = _in_ranges(tallies, order, by, _sample_cuts(rows, order, by))
 
     # Each range opens with a row at infinity that carries in the amounts of the ranges above.
-    range_sums = ranged.groupBy(*by, "range_no").agg(*(F.sum(name).alias(name) for name in amounts))
-    openers = accumulate_ranges(range_sums, "range_no", amounts, by).select(
-        *by,
-        "range_no",
-        F.lit(math.inf).alias(order),
-        *((F.col(f"running_{name}") - F.col(name)).alias(name) for name in amounts),
+    range_sums = tally(ranged, [*by, "range_no"], {name: f"sum({name})" for name in amounts})
+    openers = accumulate_ranges(range_sums, amounts, by).selectExpr(
+        *map(quoted, [*by, "range_no"]),
+        f"double('inf') AS {order}",
+        *(f"running_{name} - {name} AS {name}" for name in amounts),
         *(f"total_{name}" for name in amounts),
     )
-    so_far = _so_far(Window.partitionBy(*by, "range_no").orderBy(F.desc(order)))
+    so_far = _window(map(quoted, [*by, "range_no"]), order, "CURRENT ROW")
     return (
         ranged.unionByName(openers, allowMissingColumns=True)
-        .select(
-            *tallies.columns,
-            *(F.sum(name).over(so_far).alias(f"running_{name}") for name in amounts),
-            *(F.first(f"total_{name}").over(so_far).alias(f"total_{name}") for name in amounts),
+        .selectExpr(
+            *map(quoted, tallies.columns),
+            *(f"sum({name}) OVER {so_far} AS running_{name}" for name in amounts),
+            *(f"first(total_{name}) OVER {so_far} AS total_{name}" for name in amounts),
         )
         .where(F.col(order) < math.inf)
     )
 
 
+def tally(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    """The named SQL aggregates for each distinct key."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in amounts.items()))
+
+
 def with_range_no(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
     """Add ``range_no``, which starts at 0 and rises with ``column`` at each cut and at zero."""
     splits = sorted({-math.inf, 0.0, math.inf, *cuts})
@@ -59,28 +68,31 @@ def with_range_no(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFr
 
 
 def accumulate_ranges(
-    range_sums: DataFrame, order: str, amounts: Iterable[str], by: Sequence[str] = ()
+    range_sums: DataFrame, amounts: Iterable[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_name`` and ``total_name`` to a table with one row per group and range.
+    """Add ``running_name`` and ``total_name`` to a table with one row per group and ``range_no``.
 
     All ranges of a group meet in one task, which is safe because the cuts bound their number.
     """
     # Always 0. Without any key, Spark would warn of a window over a whole table on every run.
-    bounded = F.least(F.col("range_no"), F.lit(0))
-    ranges = Window.partitionBy(*by, bounded).orderBy(F.desc(order))
-    whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return range_sums.select(
+    keys = [*map(quoted, by), "least(range_no, 0)"]
+    so_far = _window(keys, "range_no", "CURRENT ROW")
+    whole = _window(keys, "range_no", "UNBOUNDED FOLLOWING")
+    return range_sums.selectExpr(
         "*",
-        *(F.sum(name).over(_so_far(ranges)).alias(f"running_{name}") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
+        *(f"sum({name}) OVER {so_far} AS running_{name}" for name in amounts),
+        *(f"sum({name}) OVER {whole} AS total_{name}" for name in amounts),
     )
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _window(keys: Iterable[str], order: str, last_row: str) -> str:
+    return (
+        f"(PARTITION BY {', '.join(keys)} ORDER BY {order} DESC "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
+    )
 
 
-def _sample_cuts(rows: DataFrame, order: str, by: Sequence[str]) -> list[float]:
+def _sample_cuts(rows: DataFrame, order: str, by: Sequence[str]) -> list[Row]:
     """A uniform sample of at most ``MAX_RANGES`` distinct values, in one pass and without a count.
 
     Values hash into a fixed number of slots, and the least hash wins each. Ties count once, so
@@ -88,11 +100,28 @@ def _sample_cuts(rows: DataFrame, order: str, by: Sequence[str]) -> list[float]:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
-    ticket = F.col("ticket")
-    winners = (
-        rows.select(order, F.xxhash64(*by, order).alias("ticket"))
-        .where(F.shiftrightunsigned(ticket, 1) < 2**63 // CANDIDATE_SPACING)
-        .groupBy(F.pmod(ticket, F.lit(slots)))
-        .agg(F.min_by(order, ticket).alias("cut"))
+    return (
+        rows.withColumn("ticket", F.xxhash64(*by, order))
+        .where(f"shiftrightunsigned(ticket, 1) < {2**63 // CANDIDATE_SPACING}")
+        .groupBy(F.expr(f"pmod(ticket, {slots})"))
+        .agg(
+            F.min_by(order, "ticket").alias("cut"),
+            F.min_by(F.expr(_group_hash(by)), "ticket").alias("group_hash"),
+        )
+        .collect()
     )
-    return [winner.cut for winner in winners.collect()]
+
+
+def _in_ranges(tallies: DataFrame, order: str, by: Sequence[str], sample: list[Row]) -> DataFrame:
+    """Add ``range_no``. Only large groups are cut; many small ones would get a range per row."""
+    ranged = with_range_no(tallies, order, (row.cut for row in sample))
+    if not by:
+        return ranged
+    n_cuts = Counter(row.group_hash for row in sample)
+    large = [f"{group}L" for group, n in n_cuts.items() if n >= MIN_CUTS_OF_LARGE_GROUP]
+    is_large = f"{_group_hash(by)} IN ({', '.join(large)})" if large else "false"
+    return ranged.withColumn("range_no", F.expr(f"if({is_large}, range_no, 0)"))
+
+
+def _group_hash(by: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, by))})" if by else "0L"

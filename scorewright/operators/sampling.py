@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.draws import settle_seed, uniform
+from scorewright.functions.joins import join_group_facts
 from scorewright.functions.numbers import truncate
-from scorewright.operators.joins import join_group_facts
 
 TRAIN = "train"
 TEST = "test"
@@ -44,12 +44,16 @@ def sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(F.col("side") == TRAIN), examples.where(F.col("side") == TEST)
 
 
-def sample(rows: DataFrame, key: str, fraction: float, seed: int | None = DEFAULT_SEED) -> DataFrame:
+def sample(
+    rows: DataFrame, key: str, fraction: float, seed: int | None = DEFAULT_SEED
+) -> DataFrame:
     """Keep each row with chance ``fraction``, without replacement."""
     return rows.where(drawn_for_sample(key, fraction, settle_seed(seed)))
 
 
-def sample_about(rows: DataFrame, key: str, size: int, seed: int | None = DEFAULT_SEED) -> DataFrame:
+def sample_about(
+    rows: DataFrame, key: str, size: int, seed: int | None = DEFAULT_SEED
+) -> DataFrame:
     """Keep about ``size`` rows, or all if there are no more than that."""
     total = rows.count()
     return rows if total <= size else sample(rows, key, size / total, seed)
@@ -65,7 +69,7 @@ def class_counts(examples: DataFrame, by: Sequence[str] = (), label: str = "labe
 
 
 def thinning_rates(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: the ``fraction`` P/(N-P), whether it is ``usable`` as a chance, and ``expected_neg``."""
+    """Per group: ``fraction`` P/(N-P), whether it is ``usable`` as a chance, ``expected_neg``."""
     fraction, usable = F.col("fraction"), F.col("usable")
     return (
         class_counts(examples, by)
@@ -120,14 +124,14 @@ def rebalance(
 def split_rebalanced(
     examples: DataFrame, key: str, train_fraction: float = 0.8, seed: int | None = None
 ) -> DataFrame:
-    """Split, then rebalance each side by its own counts. Adds ``side``, ``label_class`` and ``kept``.
+    """Split, then rebalance each side by its own counts: adds ``side``, ``label_class``, ``kept``.
 
     Training takes labels as written, so it only learns from exact 0s and 1s. On the test side the
     class is the truncated label, so a case labelled 1.7 is tested as a positive.
     """
     label = F.col("label")
     classed = split(examples, key, train_fraction, seed).withColumn(
-        "label_class", F.when(F.col("side") == TEST, truncate(label)).otherwise(label)
+        "label_class", F.when(F.col("side") == TEST, truncate("label")).otherwise(label)
     )
     return mark_rebalanced(classed, key, seed, by=["side"], label="label_class")
 

@@ -1,22 +1,21 @@
-"""Applying models to examples. The examples stay where they are; the weights travel with the tasks.
+"""Applying models to examples. The examples stay where they are; weights travel with the tasks.
 
-Each function takes a list of models or a model table, and returns one row per example and model.
+``models`` is a list of models or a model table; the result has a row per example and model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.columns import with_columns_once
-from scorewright.functions.numbers import OVERFLOW_SCALE, constant, dot, sigmoid
-from scorewright.model import Model
-from scorewright.sources.sparse import entries
+from scorewright.functions.batched import class_probabilities, sparse_margins
+from scorewright.functions.columns import derive
+from scorewright.functions.formulas import dot, sigmoid
+from scorewright.functions.numbers import constant
+from scorewright.model import NETWORK, WIDE, Model, feature_names
 from scorewright.workspace import fresh_folder
 
 Models = DataFrame | Sequence[Model]
@@ -25,6 +24,15 @@ Models = DataFrame | Sequence[Model]
 MAX_WEIGHTS_PER_SCAN = 1_000_000
 
 
+def apply_model(examples: DataFrame, model: Model) -> DataFrame:
+    """Replace the features of each example with the answer of one model, of whatever kind."""
+    if model.kind == WIDE:
+        return score_sparse(examples, [model])
+    features = feature_names(model.width)
+    answer = predict_network if model.kind == NETWORK else score_logistic
+    return answer(examples, features, [model]).drop(*features)
+
+
 def score_logistic(examples: DataFrame, features: Sequence[str], models: Models) -> DataFrame:
     """Add ``model_name``, ``score``, the model's threshold as ``cutoff``, and ``prediction``.
 
@@ -33,8 +41,10 @@ def score_logistic(examples: DataFrame, features: Sequence[str], models: Models)
     """
 
     def scan(page: list[Model]) -> DataFrame:
-        paired = examples.select("*", F.inline(_linear_models(page)))
-        scored = with_columns_once(paired, {"score": sigmoid(dot(F.col("weights"), features))})
+        _check_widths(page, features)
+        weights = constant([list(model.weights) for model in page], "array<array<double>>")
+        paired = _row_per_model(examples, page, weights=weights, cutoff=_cutoffs(page))
+        scored = derive(paired, {}, {"score": sigmoid(dot("weights", features))})
         return _with_prediction(scored.drop("weights"))
 
     return _scan_per_page(models, scan)
@@ -43,29 +53,15 @@ def score_logistic(examples: DataFrame, features: Sequence[str], models: Models)
 def score_sparse(examples: DataFrame, models: Models) -> DataFrame:
     """Like ``score_logistic`` for sparse examples, whose ``indices`` and ``values`` it uses up.
 
-    Entries beyond a model's last weight add nothing to its score; ``n_unknown`` counts them.
+    Also adds the ``margin``, the sum of value times weight. Entries beyond a model's last weight
+    add nothing to it; ``n_unknown`` counts them.
     """
 
-    def answer(model: Column) -> Column:
-        def margin(scale: float) -> Column:
-            def add(total: Column, entry: Column) -> Column:
-                weight = F.coalesce(F.get(model.weights, entry.feature_index - 1), F.lit(0.0))
-                return total + weight * (entry.feature_value / scale)
-
-            return F.aggregate(entries(), F.lit(0.0), add) * scale
-
-        unknown = F.filter("indices", lambda index: index > F.size(model.weights))
-        return F.struct(
-            model.model_name.alias("model_name"),
-            model.cutoff.alias("cutoff"),
-            sigmoid(F.nanvl(margin(1.0), margin(OVERFLOW_SCALE))).alias("score"),
-            F.size(unknown).cast("bigint").alias("n_unknown"),
-        )
-
     def scan(page: list[Model]) -> DataFrame:
-        # Answers are worked out before the rows multiply, so no row ever holds a copy of the weights.
-        answers = F.inline(F.transform(_linear_models(page), answer))
-        return _with_prediction(examples.select("*", answers).drop("indices", "values"))
+        answers = sparse_margins(page)("indices", "values")
+        paired = _row_per_model(examples, page, answer=answers, cutoff=_cutoffs(page))
+        scored = paired.selectExpr("*", "answer.*", f"{sigmoid('answer.margin')} AS score")
+        return _with_prediction(scored.drop("answer", "indices", "values"))
 
     return _scan_per_page(models, scan)
 
@@ -73,18 +69,14 @@ def score_sparse(examples: DataFrame, models: Models) -> DataFrame:
 def predict_network(examples: DataFrame, features: Sequence[str], models: Models) -> DataFrame:
     """Add ``model_name``, the array ``probabilities``, and ``prediction``, the likeliest class.
 
-    The lowest class wins a tie. Each Arrow batch goes through the layers as one matrix.
+    The lowest class wins a tie.
     """
 
     def scan(page: list[Model]) -> DataFrame:
-        names = constant([model.model_name for model in page], "array<string>")
-        answers = F.arrays_zip(names.alias("model_name"), F.col("answers").alias("probabilities"))
+        _check_widths(page, features)
+        paired = _row_per_model(examples, page, probabilities=class_probabilities(page)(*features))
         likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
-        return (
-            examples.withColumn("answers", _forward_pass(page, len(features))(*features))
-            .select(*examples.columns, F.inline(answers))
-            .withColumn("prediction", likeliest.cast("double"))
-        )
+        return paired.withColumn("prediction", likeliest.cast("double"))
 
     return _scan_per_page(models, scan)
 
@@ -117,48 +109,23 @@ def _pages(models: Iterable[Model]) -> Iterator[list[Model]]:
     yield page
 
 
-def _linear_models(page: list[Model]) -> Column:
-    rows = [
-        {"model_name": model.model_name, "weights": list(model.weights), "cutoff": model.threshold}
-        for model in page
-    ]
-    return constant(rows, "array<struct<model_name: string, weights: array<double>, cutoff: double>>")
+def _check_widths(page: list[Model], features: Sequence[str]) -> None:
+    for model in page:
+        if model.width != len(features):
+            problem = f"takes {model.width} features, not {len(features)}"
+            raise ValueError(f"{model.model_name} {problem}")
 
 
-def _with_prediction(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("prediction", (F.col("score") > F.col("cutoff")).cast("double"))
+def _row_per_model(examples: DataFrame, page: list[Model], **arrays: Column) -> DataFrame:
+    """Repeat each example with every ``model_name``, and that model's element of each array."""
+    names = constant([model.model_name for model in page], "array<string>")
+    columns = {"model_name": names, **arrays}
+    return examples.select("*", F.inline(F.arrays_zip(*columns.values())).alias(*columns))
 
 
-def _layers(model: Model) -> list[np.ndarray]:
-    """A matrix per layer, with a row per input and a last row of biases."""
-    shapes = [(inputs + 1, outputs) for inputs, outputs in pairwise(model.layers)]
-    ends = np.cumsum([rows * columns for rows, columns in shapes])
-    pieces = np.split(np.asarray(model.weights, dtype=float), ends[:-1])
-    return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+def _cutoffs(page: list[Model]) -> Column:
+    return constant([model.threshold for model in page], "array<double>")
 
 
-def _forward_pass(page: list[Model], width: int) -> Callable[..., Column]:
-    """A column function from the features to each network's class probabilities."""
-    for model in page:
-        if model.layers[0] != width:
-            raise ValueError(f"{model.model_name} takes {model.layers[0]} features, not {width}")
-    networks = [_layers(model) for model in page]
-    class_counts = [model.layers[-1] for model in page]
-
-    def probabilities(signal: np.ndarray, layers: list[np.ndarray]) -> np.ndarray:
-        for layer in layers[:-1]:
-            signal = 0.5 + 0.5 * np.tanh((signal @ layer[:-1] + layer[-1]) / 2)
-        margins = signal @ layers[-1][:-1] + layers[-1][-1]
-        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    @F.arrow_udf("array<array<double>>")
-    def forward_pass(*columns: pa.Array) -> pa.Array:
-        inputs = np.clip(np.column_stack(columns), -1e300, 1e300)
-        n_rows = len(inputs)
-        flat = np.hstack([inputs[:, :0], *(probabilities(inputs, layers) for layers in networks)])
-        starts = np.cumsum([0, *class_counts * n_rows])
-        per_network = pa.ListArray.from_arrays(starts, flat.ravel())
-        return pa.ListArray.from_arrays(np.arange(n_rows + 1) * len(networks), per_network)
-
-    return forward_pass
+def _with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("prediction", (F.col("score") > F.col("cutoff")).cast("double"))

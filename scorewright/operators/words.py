@@ -42,8 +42,8 @@ def frequent_words(lines: DataFrame, share: float = 0.002, error: float = 0.0005
     """Every ``word`` that makes up at least ``share`` of all words, from one pass in fixed memory.
 
     ``n_estimate`` is within ``error`` times the number of all words, and no word below
-    ``share - 2 * error`` is reported. Only frequent-items sketches are shuffled, and they are merged
-    in two levels so that no task receives one from every partition.
+    ``share - 2 * error`` is reported. Only frequent-items sketches are shuffled, and they are
+    merged in two levels so that no task receives one from every partition.
     """
     if not 0 < 2 * error < share:
         raise ValueError("The error must be positive and less than half the share")
@@ -57,12 +57,12 @@ def frequent_words(lines: DataFrame, share: float = 0.002, error: float = 0.0005
             F.count("*").alias("n_words"),
         )
     )
-    # With a key, input without words gives no group, where a global merge of no sketches would fail.
+    # With a key, input without words gives no group; a global merge of no sketches would fail.
     merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_words").alias("n_words"),
     )
-    items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("word", "n_estimate")
+    items = F.expr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (word, n_estimate)")
     return (
         merged.select(items, "n_words")
         .where(F.col("n_estimate") >= (share - error) * F.col("n_words"))

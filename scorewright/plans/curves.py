@@ -67,15 +67,20 @@ def fbeta_by_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _pooled(spark, sf_dir).measures(beta=0.5).select("threshold", "f_beta")
 
 
+def roc_curve_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact ROC curve of each test population."""
+    return _by_cohort(spark, sf_dir).roc_curve()
+
+
 def areas_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both exact areas for each test population."""
-    summary = Sweep.exact(_scores(spark, sf_dir), by=["cohort"]).summary()
+    summary = _by_cohort(spark, sf_dir).summary()
     return summary.select("cohort", "n_pos", "n_neg", "area_under_roc", "area_under_pr")
 
 
 def best_threshold_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The threshold with the best F1 in each test population."""
-    return Sweep.exact(_scores(spark, sf_dir), by=["cohort"]).best_threshold()
+    return _by_cohort(spark, sf_dir).best_threshold()
 
 
 def roc_curve_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,3 +101,7 @@ def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _pooled(spark: SparkSession, sf_dir: str) -> Sweep:
     return Sweep.exact(_scores(spark, sf_dir))
+
+
+def _by_cohort(spark: SparkSession, sf_dir: str) -> Sweep:
+    return Sweep.exact(_scores(spark, sf_dir), by=["cohort"])

@@ -33,7 +33,9 @@ _POOLED = _sweep("'all'")
 _BY_COHORT = _sweep("cohort")
 _CLASS_SIZES = "coalesce(max(n_pos), 0) AS n_pos, coalesce(max(n_neg), 0) AS n_neg"
 
-CONFUSION_BY_THRESHOLD = f"SELECT threshold, tp, fp, n_pos - tp AS fn, n_neg - fp AS tn FROM {_POOLED}"
+CONFUSION_BY_THRESHOLD = f"""
+SELECT threshold, tp, fp, n_pos - tp AS fn, n_neg - fp AS tn FROM {_POOLED}
+"""
 
 THRESHOLDS = f"SELECT threshold, place, pos + neg AS n FROM {_POOLED}"
 
@@ -48,7 +50,9 @@ SELECT place AS point_no, recall, precision FROM {_POOLED}
 UNION ALL SELECT 0, 0, precision FROM {_POOLED} WHERE place = 1
 """
 
-AREA_UNDER_ROC = f"SELECT {_CLASS_SIZES}, max(area_under_roc) AS area_under_roc FROM {_areas(_POOLED)}"
+AREA_UNDER_ROC = f"""
+SELECT {_CLASS_SIZES}, max(area_under_roc) AS area_under_roc FROM {_areas(_POOLED)}
+"""
 
 AREA_UNDER_PR = f"SELECT {_CLASS_SIZES}, max(area_under_pr) AS area_under_pr FROM {_areas(_POOLED)}"
 
@@ -71,6 +75,12 @@ SELECT threshold,
 FROM {_POOLED}
 """
 
+ROC_CURVE_BY_COHORT = f"""
+SELECT cohort, place AS point_no, fpr, recall AS tpr FROM {_BY_COHORT}
+UNION ALL SELECT cohort, 0, 0, 0 FROM {_BY_COHORT} GROUP BY cohort
+UNION ALL SELECT cohort, count(*) + 1, 1, 1 FROM {_BY_COHORT} GROUP BY cohort
+"""
+
 AREAS_BY_COHORT = f"SELECT * FROM {_areas(_BY_COHORT)}"
 
 BEST_THRESHOLD_BY_COHORT = f"""

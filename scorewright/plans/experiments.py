@@ -14,7 +14,8 @@ from scorewright.sources.tables import SPARSE_WIDTHS
 
 def holdout_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each trainable point's side and score, from which any held-out metric can be recomputed."""
-    scored = experiments.scored_split(inputs.trainable_points(spark, sf_dir), "point_id", NUMERIC_FEATURES)
+    points = inputs.trainable_points(spark, sf_dir)
+    scored = experiments.scored_split(points, "point_id", NUMERIC_FEATURES)
     return scored.select("point_id", "label", "side", "score", "prediction")
 
 
@@ -25,7 +26,7 @@ def learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Weights, error and area under ROC for five independent 80/20 splits of the trainable points."""
+    """Weights, error and area under ROC for five independent 80/20 splits of the points."""
     points = inputs.trainable_points(spark, sf_dir)
     return experiments.repeat_holdout(points, "point_id", NUMERIC_FEATURES)
 

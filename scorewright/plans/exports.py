@@ -25,7 +25,9 @@ from scorewright.workspace import fresh_folder
 log = logging.getLogger(__name__)
 
 
-def export_predictions_text(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def export_predictions_text(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Export labels and predictions as one file in ``res``, and count its lines by pair."""
     output = output or fresh_folder(spark, "predictions")
     PREDICTIONS.write(judged(read_table(spark, sf_dir, "prediction_log")), output)
@@ -40,7 +42,7 @@ def export_roc_text(spark: SparkSession, sf_dir: str, output: str | None = None)
 
 
 def write_append(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Append all predictions to the text folder ``log`` in two deliveries, and count its lines by pair."""
+    """Append all predictions to the text in ``log`` in two deliveries; count its lines by pair."""
     output = output or fresh_folder(spark, "prediction-log")
     predictions = judged(read_table(spark, sf_dir, "prediction_log"))
     for delivery in sampling.sides(sampling.split(predictions, "case_id", 0.5)):
@@ -49,7 +51,7 @@ def write_append(spark: SparkSession, sf_dir: str, output: str | None = None) ->
 
 
 def convert_csv_to_libsvm(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the good numeric lines as sparse text in ``libsvm``, and return the examples it holds."""
+    """Rewrite the good numeric lines as sparse text in ``libsvm``, and read the examples back."""
     output = output or fresh_folder(spark, "conversion")
     lines = convert_numeric_to_sparse(spark, table_path(sf_dir, "numeric_lines"), output)
     log.info("Converted %d lines and set %d aside", lines.n_good, lines.n_bad)

@@ -1,9 +1,11 @@
-"""What the exported files must hold, stated in DuckDB SQL over the tables they were written from."""
+"""What the exported files must hold, stated in DuckDB SQL over the tables they came from."""
 
 from scorewright.plans.curves_sql import ROC_CURVE
 from scorewright.plans.inputs_sql import JUDGED_PREDICTIONS, NUMERIC_EXAMPLES
 
-LINES_BY_PAIR = f"SELECT label, prediction, count(*) AS n_lines FROM {JUDGED_PREDICTIONS} GROUP BY ALL"
+LINES_BY_PAIR = f"""
+SELECT label, prediction, count(*) AS n_lines FROM {JUDGED_PREDICTIONS} GROUP BY ALL
+"""
 
 ROC_POINTS = f"SELECT fpr, tpr FROM ({ROC_CURVE})"
 

@@ -37,7 +37,7 @@ def parsed_sparse(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 def sparse_examples(
     spark: SparkSession, sf_dir: str, table: str, n_classes: int | None = None
 ) -> DataFrame:
-    """The good lines of a sparse table; with ``n_classes``, only those labelled with a class number."""
+    """The good lines of a sparse table; with ``n_classes``, only those labelled with a class."""
     parsed = parsed_sparse(spark, sf_dir, table)
     return good_lines(parsed if n_classes is None else restrict_classes(parsed, n_classes))
 

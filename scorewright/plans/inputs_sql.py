@@ -73,8 +73,8 @@ SELECT *,
                  THEN 'not_finite'
             ELSE 'good' END AS status
 FROM (SELECT *, try_cast(tokens[1] AS DOUBLE) AS label,
-             list_transform(tokens[2:], lambda t: try_cast(split_part(t, ':', 1) AS INT)) AS indices,
-             list_transform(tokens[2:], lambda t: try_cast(split_part(t, ':', 2) AS DOUBLE)) AS amounts
+             [try_cast(split_part(t, ':', 1) AS INT) FOR t IN tokens[2:]] AS indices,
+             [try_cast(split_part(t, ':', 2) AS DOUBLE) FOR t IN tokens[2:]] AS amounts
       FROM (SELECT *, regexp_split_to_array(body, ' +') AS tokens
             FROM (SELECT *, trim(line_text, {PADDING}) AS body FROM {table})))
 )"""

@@ -1,4 +1,4 @@
-"""The end-to-end jobs as queries: each writes its files to the shared folder and returns its report."""
+"""The batch jobs as queries: each writes its files to the shared folder and returns its report."""
 
 from __future__ import annotations
 
@@ -6,7 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewright.jobs.logistic import RARE_CLASS_WIDTH, train_numeric, train_rare_class, train_ratings
+from scorewright.jobs.logistic import (
+    RARE_CLASS_WIDTH,
+    train_numeric,
+    train_rare_class,
+    train_ratings,
+    train_wide,
+)
 from scorewright.jobs.network import train_network
 from scorewright.jobs.saved_model import score_from_saved, train_and_save
 from scorewright.jobs.settings import JobSettings, Report
@@ -24,10 +30,10 @@ SELECTED_FILES = "*/{[5-9],1[0-5]}_[6-7]*_[2-4]*"
 
 def job_numeric_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on 60% of the numeric lines, test on the rest, and export the ROC curve."""
-    report = train_numeric(spark, table_path(sf_dir, "numeric_lines"), fresh_folder(spark, "numeric"))
+    source, output = table_path(sf_dir, "numeric_lines"), fresh_folder(spark, "numeric")
     return _report_row(
         spark,
-        report,
+        train_numeric(spark, source, output),
         counts=["n_lines", "n_bad", "n_train", "n_test"],
         measures=[*weight_names(NUMERIC_WIDTH), "error_rate", "area_under_roc"],
     )
@@ -36,10 +42,9 @@ def job_numeric_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def job_selected_files_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numeric job on only the files that ``SELECTED_FILES`` picks, exporting every curve."""
     source, output = table_path(sf_dir, "numeric_lines"), fresh_folder(spark, "selected")
-    report = train_numeric(spark, source, output, JobSettings(pattern=SELECTED_FILES), all_curves=True)
     return _report_row(
         spark,
-        report,
+        train_numeric(spark, source, output, JobSettings(pattern=SELECTED_FILES), all_curves=True),
         counts=["n_files", "n_lines", "n_bad", "n_train", "n_test"],
         measures=[*weight_names(NUMERIC_WIDTH), "error_rate", "area_under_roc", "area_under_pr"],
     )
@@ -47,10 +52,10 @@ def job_selected_files_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def job_categorical_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on 60% of the rating lines and test on the rest."""
-    report = train_ratings(spark, table_path(sf_dir, "rating_lines"), fresh_folder(spark, "ratings"))
+    source, output = table_path(sf_dir, "rating_lines"), fresh_folder(spark, "ratings")
     return _report_row(
         spark,
-        report,
+        train_ratings(spark, source, output),
         counts=["n_lines", "n_bad", "n_train", "n_test"],
         measures=[*weight_names(RATING_WIDTH), "error_rate"],
     )
@@ -67,6 +72,16 @@ def job_rebalanced_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def job_wide_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on 60% of the wide lines, test on the rest, and export the ROC curve."""
+    return _report_row(
+        spark,
+        train_wide(spark, table_path(sf_dir, "wide_lines"), fresh_folder(spark, "wide")),
+        counts=["n_good", "n_bad", "n_train", "n_test", "width"],
+        measures=["error_rate", "area_under_roc", "area_under_pr"],
+    )
+
+
 def job_mlp_binary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a 5-20-20-2 network on 60% of the two-class lines and test it on the rest."""
     return _network_job(spark, sf_dir, "two_class_lines", TWO_CLASS)
@@ -78,13 +93,15 @@ def job_mlp_multiclass(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def job_train_save_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit and save a model, then score all complete points, labelled or not, from the saved copy."""
+    """Fit and save a model, then score all complete points, labelled or not, from that copy."""
     points = table_path(sf_dir, "labelled_points")
     saved = train_and_save(spark, points, fresh_folder(spark, "saved"))
     return score_from_saved(spark, points, saved).select("point_id", "score", "prediction")
 
 
-def _network_job(spark: SparkSession, sf_dir: str, table: str, network: NetworkSettings) -> DataFrame:
+def _network_job(
+    spark: SparkSession, sf_dir: str, table: str, network: NetworkSettings
+) -> DataFrame:
     return _report_row(
         spark,
         train_network(spark, table_path(sf_dir, table), fresh_folder(spark, "network"), network),

@@ -13,10 +13,10 @@ from scorewright.operators.inspection import first_rows, sparse_file_report
 from scorewright.plans import inputs
 from scorewright.sources.numeric import NUMERIC_FEATURES, parse_numeric
 from scorewright.sources.ratings import RATING_FEATURES, unknown_tokens
-from scorewright.sources.screening import quarantine, read_quarantine, require_clean
+from scorewright.sources.screening import is_bad, quarantine, read_quarantine, require_clean
 from scorewright.sources.sparse import entries, inferred_width
 from scorewright.sources.tables import SPARSE_WIDTHS
-from scorewright.workspace import fresh_folder
+from scorewright.workspace import as_table, fresh_folder
 
 
 def scan_numeric_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,8 +30,9 @@ def scan_categorical_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_libsvm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every entry of the good wide lines, with the width they imply. A bare label gives a null entry."""
-    examples = inputs.sparse_examples(spark, sf_dir, "wide_lines")
+    """Every entry of the good wide lines, null for a bare label, with the width they imply."""
+    parsed = inputs.sparse_examples(spark, sf_dir, "wide_lines").drop("path", "line_no")
+    examples = as_table(parsed, "wide-examples")
     width = F.lit(inferred_width(examples))
     return examples.select("line_id", F.inline_outer(entries()), "label", width.alias("width"))
 
@@ -40,7 +41,7 @@ def scan_libsvm_fixed_width(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each good imbalanced line as five features, with its label as written and truncated."""
     features = feature_names(SPARSE_WIDTHS["imbalanced_lines"])
     return inputs.sparse_examples(spark, sf_dir, "imbalanced_lines").select(
-        "line_id", "label", truncate(F.col("label")).alias("label_class"), *features
+        "line_id", "label", truncate("label").alias("label_class"), *features
     )
 
 
@@ -51,7 +52,7 @@ def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rejected_numeric_lines(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
-    """Quarantine the bad numeric lines and list them with their reasons; ``strict`` fails on any."""
+    """Quarantine the bad numeric lines and list their reasons; ``strict`` fails on any."""
     output = fresh_folder(spark, "quarantine")
     quarantine(parse_numeric(inputs.lines(spark, sf_dir, "numeric_lines")), output, strict)
     return read_quarantine(spark, output).drop("line_text")
@@ -65,6 +66,12 @@ def validate_libsvm_files(spark: SparkSession, sf_dir: str, strict: bool = False
     return sparse_file_report(parsed, by=["source", "path"])
 
 
+def rejected_sparse_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every bad line of the four sparse tables, with where it stands and what is wrong with it."""
+    bad = _all_sparse_lines(spark, sf_dir).where(is_bad())
+    return bad.select("source", "line_id", "path", "line_no", "reason")
+
+
 def unknown_rating_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of good rating lines that the coding silently turns into zero."""
     return unknown_tokens(inputs.lines(spark, sf_dir, "rating_lines"))

@@ -49,6 +49,11 @@ SELECT source, path,
 FROM {_ALL_SPARSE_LINES} GROUP BY source, path
 """
 
+BAD_SPARSE_LINES = f"""
+SELECT source, line_id, path, line_no, status AS reason
+FROM {_ALL_SPARSE_LINES} WHERE status NOT IN ('good', 'skipped')
+"""
+
 UNKNOWN_TOKENS = f"""
 SELECT field_no::INT AS field_no, token, count(*) AS n
 FROM (SELECT unnest(range(7)) AS field_no, unnest(fields[1:7]) AS token

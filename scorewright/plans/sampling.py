@@ -8,6 +8,7 @@ from scorewright.operators import sampling
 from scorewright.operators.inspection import class_shares
 from scorewright.plans import inputs
 from scorewright.sources.tables import read_table
+from scorewright.workspace import as_table
 
 
 def count_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,9 +54,9 @@ def rebalance_by_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_and_rebalance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every good imbalanced line with its side of a new 80/20 split, and whether that side keeps it."""
+    """Every good imbalanced line with its side of a new 80/20 split, and whether it is kept."""
     examples = inputs.sparse_examples(spark, sf_dir, "imbalanced_lines").select("line_id", "label")
-    return sampling.split_rebalanced(examples, "line_id", 0.8, seed=None)
+    return sampling.split_rebalanced(as_table(examples, "labels"), "line_id", 0.8, seed=None)
 
 
 def _points(spark: SparkSession, sf_dir: str) -> DataFrame:

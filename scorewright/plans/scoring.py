@@ -1,4 +1,4 @@
-"""Queries that apply the saved models. Damaged models and those of another shape are passed over."""
+"""Queries that apply the saved models, passing over damaged ones and those of another shape."""
 
 from __future__ import annotations
 
@@ -15,10 +15,13 @@ from scorewright.plans import inputs
 from scorewright.sources.models import logistic_models, network_models, wide_models
 from scorewright.sources.numeric import NUMERIC_FEATURES, NUMERIC_WIDTH
 from scorewright.sources.tables import read_table
+from scorewright.workspace import as_table
+
+_QUALITY = ("model_name", "n_examples", "n_wrong", "error_rate", "area_under_roc")
 
 
 def logistic_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each logistic model's probability for each complete point, and its class if it has a threshold."""
+    """Each logistic model's probability for each complete point and, by its threshold, a class."""
     points = read_table(spark, sf_dir, "labelled_points").where(all_finite(*NUMERIC_FEATURES))
     models = logistic_models(_saved(spark, sf_dir), NUMERIC_WIDTH)
     scored = score_logistic(points, NUMERIC_FEATURES, models)
@@ -26,7 +29,7 @@ def logistic_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def logistic_score_sparse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each wide model's probability for each good wide line, and the entries it has no weight for."""
+    """Each wide model's probability for each good wide line, and the entries it cannot weigh."""
     examples = inputs.sparse_examples(spark, sf_dir, "wide_lines")
     scored = score_sparse(examples, wide_models(_saved(spark, sf_dir)))
     return scored.select("model_name", "line_id", "score", "n_unknown")
@@ -45,7 +48,33 @@ def mlp_predict_multiclass(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each logistic model's error and exact area under ROC on today's trainable points."""
     models = _deciding(logistic_models(_saved(spark, sf_dir), NUMERIC_WIDTH))
-    return _by_model(score_logistic(inputs.trainable_points(spark, sf_dir), NUMERIC_FEATURES, models))
+    points = inputs.trainable_points(spark, sf_dir)
+    scored = score_logistic(points, NUMERIC_FEATURES, models)
+    sweep = Sweep.exact(scored, by=["model_name", "cutoff"])
+    return sweep.summary(F.col("cutoff")).select(*_QUALITY)
+
+
+def evaluate_wide_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each wide model's error and exact area under ROC on the wide lines labelled 0 or 1.
+
+    Lines are ranked by their margins, because the probabilities of long lines tie at 0 and 1.
+    """
+    models = _deciding(wide_models(_saved(spark, sf_dir)))
+    scored = score_sparse(inputs.sparse_examples(spark, sf_dir, "wide_lines", n_classes=2), models)
+    rank = "least(greatest(margin, -1e308), 1e308) AS score"
+    answers = as_table(scored.selectExpr("model_name", "label", "prediction", rank), "wide-answers")
+    areas = Sweep.exact(answers, by=["model_name"]).summary().drop("n_wrong", "error_rate")
+    return error_rates(answers, by=["model_name"]).join(areas, "model_name").select(*_QUALITY)
+
+
+def evaluate_saved_networks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each two- and three-class network's accuracy on the lines labelled with its classes."""
+    two = _network_answers(spark, sf_dir, "two_class_lines", TWO_CLASS).where("label IN (0, 1)")
+    three = _network_answers(spark, sf_dir, "three_class_lines", THREE_CLASS)
+    answers = two.unionByName(three.where("label IN (0, 1, 2)"), allowMissingColumns=True)
+    return error_rates(answers, by=["model_name"]).select(
+        "model_name", F.col("n_judged").alias("n_examples"), "n_correct", "accuracy"
+    )
 
 
 def error_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,14 +95,11 @@ def _deciding(models: DataFrame) -> DataFrame:
     return models.fillna({"threshold": DEFAULT_THRESHOLD})
 
 
-def _by_model(scored: DataFrame) -> DataFrame:
-    summary = Sweep.exact(scored, by=["model_name", "cutoff"]).summary(F.col("cutoff"))
-    return summary.select("model_name", "n_examples", "n_wrong", "error_rate", "area_under_roc")
-
-
-def _network_answers(spark: SparkSession, sf_dir: str, table: str, network: NetworkSettings) -> DataFrame:
+def _network_answers(
+    spark: SparkSession, sf_dir: str, table: str, network: NetworkSettings
+) -> DataFrame:
     models = network_models(_saved(spark, sf_dir), network.layers)
-    answers = predict_network(inputs.sparse_examples(spark, sf_dir, table), network.features, models)
-    classes = range(network.layers[-1])
-    probabilities = (F.col("probabilities")[number].alias(f"p{number}") for number in classes)
-    return answers.select("model_name", "line_id", "label", *probabilities, "prediction")
+    examples = inputs.sparse_examples(spark, sf_dir, table)
+    shares = (f"probabilities[{number}] AS p{number}" for number in range(network.n_classes))
+    answers = predict_network(examples, network.features, models)
+    return answers.selectExpr("model_name", "line_id", "label", *shares, "prediction")

@@ -36,7 +36,7 @@ FROM (SELECT *, list_transform(sums, lambda z: exp(z - list_max(sums))) AS odds
 """
 
 
-def _quality_by_model(scored: str) -> str:
+def _quality_by_model(scored: str, ranking: str) -> str:
     """Errors, and the area under ROC from the mean ranks of the positives."""
     return f"""
 SELECT model_name, count(*) AS n_examples,
@@ -45,8 +45,8 @@ SELECT model_name, count(*) AS n_examples,
        CASE WHEN min(label) = max(label) THEN max(label)
             ELSE (sum(label * mid_rank) / sum(label) - (sum(label) + 1) / 2) / sum(1 - label)
        END AS area_under_roc
-FROM (SELECT *, rank() OVER (PARTITION BY model_name ORDER BY score)
-                + (count(*) OVER (PARTITION BY model_name, score) - 1) / 2 AS mid_rank
+FROM (SELECT *, rank() OVER (PARTITION BY model_name ORDER BY {ranking})
+                + (count(*) OVER (PARTITION BY model_name, {ranking}) - 1) / 2 AS mid_rank
       FROM {scored} WHERE label IN (0, 1))
 GROUP BY model_name
 """
@@ -58,12 +58,13 @@ WITH good AS (SELECT * FROM {parsed_sparse("wide_lines")} WHERE status = 'good')
      margins AS (
          SELECT model_name, line_id, sum(amount * weight ORDER BY feature_index) AS margin,
                 count(*) AS n_known
-         FROM (SELECT line_id, unnest(indices) AS feature_index, unnest(amounts) AS amount FROM good)
+         FROM (SELECT line_id, unnest(indices) AS feature_index, unnest(amounts) AS amount
+               FROM good)
          JOIN (SELECT model_name, generate_subscripts(weights, 1) AS feature_index,
                       unnest(weights) AS weight FROM models) USING (feature_index)
          GROUP BY ALL)
-SELECT model_name, line_id, label, cutoff, 1 / (1 + exp(-coalesce(margin, 0))) AS score,
-       n_entries - coalesce(n_known, 0) AS n_unknown
+SELECT model_name, line_id, label, cutoff, coalesce(margin, 0) AS total,
+       1 / (1 + exp(-total)) AS score, n_entries - coalesce(n_known, 0) AS n_unknown
 FROM (SELECT model_name, cutoff, line_id, label, len(indices) AS n_entries FROM good, models)
 LEFT JOIN margins USING (model_name, line_id)
 )"""
@@ -79,7 +80,17 @@ TWO_CLASS_ANSWERS = _network_answers("two_class_lines", [5, 20, 20, 2])
 
 THREE_CLASS_ANSWERS = _network_answers("three_class_lines", [4, 5, 4, 3])
 
-MODEL_QUALITY = _quality_by_model(logistic_scores(COMPLETE_POINTS))
+MODEL_QUALITY = _quality_by_model(logistic_scores(COMPLETE_POINTS), "score")
+
+WIDE_MODEL_QUALITY = _quality_by_model(_WIDE_SCORES, "total")
+
+NETWORK_ACCURACY = f"""
+SELECT model_name, count(*) AS n_examples, count(*) FILTER (prediction = label) AS n_correct,
+       n_correct / n_examples AS accuracy
+FROM (SELECT * FROM ({TWO_CLASS_ANSWERS}) WHERE label IN (0, 1)
+      UNION ALL BY NAME SELECT * FROM ({THREE_CLASS_ANSWERS}) WHERE label IN (0, 1, 2))
+GROUP BY model_name
+"""
 
 ERRORS_BY_FILE = f"""
 SELECT model_name, path, count(*) AS n_examples,

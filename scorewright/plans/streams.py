@@ -1,4 +1,4 @@
-"""Queries that run a streaming job over a table's files until it has caught up, and return its table."""
+"""Queries that run a streaming job until it has caught up with a table, and return its result."""
 
 from __future__ import annotations
 
@@ -23,14 +23,14 @@ def job_stream_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The word counts of the new inbox files, separately for every 2-second batch."""
     job = BatchWordCounts(spark, fresh_folder(spark, "word-counts"))
     job.catch_up(_inbox(spark, sf_dir))
-    return job.counts.read()
+    return job.counts()
 
 
 def stream_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of the new inbox files, each taken in once."""
     job = LineIntake(spark, fresh_folder(spark, "intake"))
     job.catch_up(_inbox(spark, sf_dir))
-    return job.lines.read()
+    return job.lines()
 
 
 def stream_micro_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_word_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word's running total over all batches, and the last batch in which it occurred."""
     job = WordTotals(spark, fresh_folder(spark, "word-totals"))
     job.catch_up(_inbox(spark, sf_dir))
-    return job.totals.read()
+    return job.totals()
 
 
 def stream_score_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_score_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     models = logistic_models(read_table(spark, sf_dir, "saved_models"), NUMERIC_WIDTH)
     job = LineScorer(spark, fresh_folder(spark, "stream-scores"), models)
     job.catch_up(watch_lines(spark, table_path(sf_dir, "numeric_lines")))
-    return job.scores.read().drop("path", "line_no")
+    return job.scores().drop("path", "line_no")
 
 
 def stream_error_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:

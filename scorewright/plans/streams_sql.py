@@ -1,6 +1,11 @@
 """What the streaming jobs must arrive at, stated in DuckDB SQL over the finished tables."""
 
-from scorewright.plans.inputs_sql import JUDGED_PREDICTIONS, NUMERIC_EXAMPLES, WORDS, logistic_scores
+from scorewright.plans.inputs_sql import (
+    JUDGED_PREDICTIONS,
+    NUMERIC_EXAMPLES,
+    WORDS,
+    logistic_scores,
+)
 
 _NEW_LINES = """(
 SELECT *, time_bucket(INTERVAL 2 SECONDS, arrived_at) AS batch_start
@@ -28,7 +33,8 @@ FROM ({WORDS_BY_BATCH}) QUALIFY place <= 10
 """
 
 WORD_TOTALS = f"""
-SELECT word, sum(n)::BIGINT AS n, max(batch_start) AS last_batch FROM ({WORDS_BY_BATCH}) GROUP BY word
+SELECT word, sum(n)::BIGINT AS n, max(batch_start) AS last_batch
+FROM ({WORDS_BY_BATCH}) GROUP BY word
 """
 
 SCORED_LINES = f"""

@@ -12,12 +12,14 @@ from scorewright.operators.network import THREE_CLASS, TWO_CLASS, NetworkSetting
 from scorewright.plans import inputs
 from scorewright.sources.numeric import NUMERIC_FEATURES
 from scorewright.sources.ratings import RATING_FEATURES
-from scorewright.workspace import small_frame
+from scorewright.workspace import cached, small_frame
 
 
 def logistic_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The maximum-likelihood weights of all trainable points, and the intercept, which is 0."""
-    return _terms(spark, fit_logistic(inputs.trainable_points(spark, sf_dir), NUMERIC_FEATURES).model)
+    points = inputs.trainable_points(spark, sf_dir)
+    with cached(points.select("label", *NUMERIC_FEATURES)) as stored:
+        return _terms(spark, fit_logistic(stored, NUMERIC_FEATURES).model)
 
 
 def logistic_fit_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,7 +29,9 @@ def logistic_fit_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logistic_fit_sparse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weight of every feature that the wide examples use, and how many of them use it."""
-    return fit_sparse(inputs.sparse_examples(spark, sf_dir, "wide_lines", n_classes=2))
+    examples = inputs.sparse_examples(spark, sf_dir, "wide_lines", n_classes=2)
+    with cached(examples.select("label", "indices", "values")) as stored:
+        return fit_sparse(stored)
 
 
 def logistic_fit_by_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,8 +55,11 @@ def _terms(spark: SparkSession, model: Model) -> DataFrame:
     return small_frame(spark, rows, "term string, weight double")
 
 
-def _network_weights(spark: SparkSession, sf_dir: str, table: str, network: NetworkSettings) -> DataFrame:
-    examples = inputs.sparse_examples(spark, sf_dir, table, n_classes=network.layers[-1])
-    weights = fit_network(examples, "line_id", network).model.weights
+def _network_weights(
+    spark: SparkSession, sf_dir: str, table: str, network: NetworkSettings
+) -> DataFrame:
+    examples = inputs.sparse_examples(spark, sf_dir, table, network.n_classes)
+    with cached(examples.select("line_id", "label", *network.features)) as stored:
+        weights = fit_network(stored, "line_id", network).model.weights
     rows = ({"weight_no": number, "weight": weight} for number, weight in enumerate(weights))
     return small_frame(spark, rows, "weight_no int, weight double")

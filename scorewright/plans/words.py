@@ -15,5 +15,5 @@ def count_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def frequent_words_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words that make up 0.2% or more of the inbox, counted to within 0.05% of all its words."""
+    """The words that make up 0.2% or more of the inbox, counted to within 0.05% of its words."""
     return frequent_words(read_table(spark, sf_dir, "inbox_lines"), share=0.002, error=0.0005)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.sources.folders import Location, escape_glob
+
 
 @dataclass(frozen=True)
 class PairLayout:
@@ -36,7 +38,7 @@ NAMED_RATES = PairLayout("FPR: ", ", TPR: ")
 class Export:
     """One kind of exported file: its folder below a job's output, two columns, and their layout.
 
-    ``order`` names the column that the lines follow; curves by threshold run from high to low.
+    ``order`` names the column that the lines follow, if any.
     """
 
     folder: str
@@ -44,21 +46,21 @@ class Export:
     second: str
     layout: PairLayout = COMMA
     order: str | None = None
+    descending: bool = False
 
     def write(self, rows: DataFrame, output: str, single_file: bool = True) -> None:
-        """Replace the export with ``rows``.
+        """Replace the export with ``rows``, as one file or as part files named in their order.
 
-        All tasks compute and format the lines, but a single file has a single writer. For exports
-        too large for that, ``single_file=False`` writes part files whose names follow the order.
+        All tasks compute and format the lines. Where the file system can join files, as HDFS can,
+        they also write them. Elsewhere a single file needs a single writer, so use
+        ``single_file=False`` for a large export.
         """
-        keys = [self.order] if self.order else []
-        order = [F.desc(key) if key == "threshold" else F.asc(key) for key in keys]
-        lines = rows.select(self.layout.render(self.first, self.second).alias("line"), *keys)
-        if single_file:
-            lines = lines.repartition(1)
-        if order:
-            lines = lines.sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
-        lines.select("line").write.mode("overwrite").text(f"{output}/{self.folder}")
+        path = f"{output}/{self.folder}"
+        folder = Location(rows.sparkSession, path)
+        one_writer = single_file and not folder.can_splice()
+        self._lines(rows, one_writer).write.mode("overwrite").text(path)
+        if single_file and not one_writer:
+            _join_parts(folder)
 
     def append(self, rows: DataFrame, output: str) -> None:
         """Add ``rows`` as new part files, leaving the earlier ones untouched."""
@@ -67,19 +69,41 @@ class Export:
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The pairs that the export holds, one row per line."""
-        lines = spark.read.text(f"{output}/{self.folder}")
+        lines = spark.read.text(escape_glob(f"{output}/{self.folder}"))
         pairs = lines.select(self.layout.parse(F.col("value")).alias("pair"))
         return pairs.select(pairs.pair[0].alias(self.first), pairs.pair[1].alias(self.second))
 
+    def _lines(self, rows: DataFrame, one_writer: bool) -> DataFrame:
+        lines = rows.withColumn("line", self.layout.render(self.first, self.second))
+        if one_writer:
+            lines = lines.repartition(1)
+        if self.order:
+            sort = lines.sortWithinPartitions if one_writer else lines.orderBy
+            lines = sort(self.order, ascending=not self.descending)
+        return lines.select("line")
+
+
+def _join_parts(folder: Location) -> None:
+    """Turn the part files that were just written into one."""
+    sizes = folder.file_sizes("part-*")
+    filled = sorted(name for name, size in sizes.items() if size)
+    if filled:
+        folder.remove([name for name, size in sizes.items() if not size])
+        folder.splice(filled)
+
+
+def _by_threshold(folder: str, measure: str) -> Export:
+    return Export(folder, "threshold", measure, order="threshold", descending=True)
+
 
 PREDICTIONS = Export("res", "label", "prediction")
 PREDICTION_LOG = Export("log", "label", "prediction", SPACE)
 READABLE_ROC = Export("ROC", "fpr", "tpr", NAMED_RATES, order="point_no")
 ROC = Export("ROC", "fpr", "tpr", order="point_no")
 PRECISION_RECALL = Export("PR", "recall", "precision", order="point_no")
-PRECISION = Export("ACC", "threshold", "precision", order="threshold")
-RECALL = Export("recall", "threshold", "recall", order="threshold")
-FALSE_POSITIVE_RATE = Export("fpr", "threshold", "fpr", order="threshold")
-F1 = Export("fmeasure", "threshold", "f1", order="threshold")
-F_BETA = Export("fbeta", "threshold", "f_beta", order="threshold")
+PRECISION = _by_threshold("ACC", "precision")
+RECALL = _by_threshold("recall", "recall")
+FALSE_POSITIVE_RATE = _by_threshold("fpr", "fpr")
+F1 = _by_threshold("fmeasure", "f1")
+F_BETA = _by_threshold("fbeta", "f_beta")
 BY_THRESHOLD = (PRECISION, RECALL, FALSE_POSITIVE_RATE, F1, F_BETA)

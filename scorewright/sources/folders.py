@@ -6,17 +6,22 @@ They go through Hadoop, so they work on every file system that the session can r
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# Writer options that ensure a _SUCCESS file, also on clusters that turn those off.
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Location:
     """A file or folder on one of the session's file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._make_path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         given = self._make_path(path)
-        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
     def is_file(self) -> bool:
@@ -24,19 +29,36 @@ class Location:
         return self._files.isFile(self._path)
 
     def folder_uri(self) -> str:
-        """This folder, or the one that holds this file, as scans spell it and with a final slash."""
+        """This folder, or the one that holds this file, as scans spell it, with a final slash."""
         folder = self._path.getParent() if self.is_file() else self._path
         return self._make_path(folder.toString()).toUri().toString().rstrip("/") + "/"
 
-    def files_matching(self, glob: str) -> list[str]:
-        """The full paths, sorted, of the files below this folder whose relative path matches."""
-        pattern = self._make_path(f"{escape_glob(self._path.toString())}/{glob}")
-        found = self._files.globStatus(pattern) or []
-        return sorted({status.getPath().toString() for status in found if status.isFile()})
+    def file_sizes(self, glob: str) -> dict[str, int]:
+        """The size in bytes of each file below this folder that matches, by its relative path."""
+        root = self._path.toString()
+        found = self._files.globStatus(self._make_path(f"{escape_glob(root)}/{glob}")) or []
+        return {each.getPath().toString().removeprefix(f"{root}/"): each.getLen() for each in found}
+
+    def can_splice(self) -> bool:
+        """Whether the file system can join files by itself, as HDFS does without moving data."""
+        return self._files.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def splice(self, parts: Sequence[str]) -> None:
+        """Join files that the caller has just written here, under the name of the first."""
+        sources = self._gateway.new_array(self._make_path, len(parts))
+        for position, name in enumerate(parts):
+            sources[position] = self._make_path(self._path, name)
+        joined = self._make_path(self._path, "_joined")
+        self._files.create(joined).close()
+        self._files.concat(joined, sources)
+        self.remove(parts)
+        if not self._files.rename(joined, sources[0]):
+            raise OSError(f"Could not rename {joined.toString()} to {parts[0]}")
 
-    def remove(self) -> None:
-        """Delete this folder. Only for one that the caller itself wrote in the same run."""
-        self._files.delete(self._path, True)
+    def remove(self, names: Sequence[str]) -> None:
+        """Delete files or folders that the caller itself wrote to this folder in the same run."""
+        for name in names:
+            self._files.delete(self._make_path(self._path, name), True)
 
 
 def escape_glob(path: str) -> str:

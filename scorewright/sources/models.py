@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.functions.numbers import is_finite
+from scorewright.functions.formulas import finite
+from scorewright.functions.numbers import all_finite
 from scorewright.model import LOGISTIC, NETWORK, WIDE, Model, network_size
 from scorewright.sources.tables import MODELS
 from scorewright.workspace import small_frame
@@ -25,25 +26,39 @@ def read_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODELS).parquet(path)
 
 
+def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
+    """The sound model with this name in a model table or, without a name, its only one."""
+    models = read_models(spark, path)
+    if name is not None:
+        models = models.where(F.col("model_name") == name)
+    found = [Model(**row.asDict()) for row in _sound(models).take(2)]
+    if len(found) != 1:
+        problem = "several models, so name one" if found else "no such model with finite weights"
+        raise ValueError(f"{path} holds {problem}")
+    [model] = found
+    if model.kind == NETWORK and len(model.weights) != network_size(model.layers or ()):
+        raise ValueError(f"The weights of {model.model_name} do not fit its layers")
+    return model
+
+
 def logistic_models(models: DataFrame, width: int) -> DataFrame:
     """The sound logistic models for dense examples with ``width`` features."""
-    return _sound(models, LOGISTIC, F.size("weights") == width)
+    return _sound(models).where((F.col("kind") == LOGISTIC) & (F.size("weights") == width))
 
 
 def wide_models(models: DataFrame) -> DataFrame:
     """The sound logistic models for sparse examples."""
-    return _sound(models, WIDE, F.size("weights") > 0)
+    return _sound(models).where(F.col("kind") == WIDE)
 
 
 def network_models(models: DataFrame, layers: Sequence[int]) -> DataFrame:
     """The sound networks with exactly these layers."""
     fits = (F.col("layers") == F.lit(list(layers))) & (F.size("weights") == network_size(layers))
-    return _sound(models, NETWORK, fits)
+    return _sound(models).where((F.col("kind") == NETWORK) & fits)
 
 
-def _sound(models: DataFrame, kind: str, has_shape: Column) -> DataFrame:
-    """Models of a kind and shape with finite weights. A non-finite threshold counts as cleared."""
-    threshold = F.col("threshold")
-    return models.where(
-        (F.col("kind") == kind) & has_shape & F.forall("weights", is_finite)
-    ).withColumn("threshold", F.when(is_finite(threshold), threshold))
+def _sound(models: DataFrame) -> DataFrame:
+    """The models that have weights, all finite. A non-finite threshold counts as cleared."""
+    undamaged = f"size(weights) > 0 AND forall(weights, weight -> {finite('weight')})"
+    threshold = F.when(all_finite("threshold"), F.col("threshold"))
+    return models.where(undamaged).withColumn("threshold", threshold)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scorewright.functions.columns import with_columns_once
-from scorewright.functions.numbers import is_finite, largest_magnitude
-from scorewright.functions.text import INTEGER, NUMBER, matches, split_fields
+from scorewright.functions.columns import derive
+from scorewright.functions.formulas import INTEGER, NUMBER, comma_fields, finite_throughout, matches
 from scorewright.model import feature_names
 
 NUMERIC_WIDTH = 5
@@ -22,28 +20,27 @@ def parse_numeric(lines: DataFrame, width: int = NUMERIC_WIDTH) -> DataFrame:
     of a bad line is the first that applies of ``too_few_fields``, ``bad_feature``, ``bad_label``
     and ``unknown_class``.
     """
-    text, fields, values = F.col("line_text"), F.col("fields"), F.col("values")
-    starts_with_numbers = text.rlike(rf"\A(?:[ \t]*+{NUMBER}[ \t]*+,){{{width}}}+")
-    cut = lines.withColumn("fields", split_fields(text, width + 1)).withColumn(
-        "values", F.when(starts_with_numbers, F.slice(fields, 1, width).cast("array<double>"))
-    )
-
-    label_text = F.get(fields, width)
-    label = (
-        F.when(label_text == "0", 0.0)
-        .when(label_text == "1", 1.0)
-        .when(matches(label_text, "[+-]?+0++"), 0.0)
-        .when(matches(label_text, "[+]?+0*+1"), 1.0)
-    )
-    reason = (
-        F.when(F.size(fields) <= width, "too_few_fields")
-        .when(~is_finite(largest_magnitude(values)), "bad_feature")
-        .when(label.isNotNull(), None)
-        .when(matches(label_text, INTEGER), "unknown_class")
-        .otherwise("bad_label")
-    )
+    # A cast alone would also take NaN, 0x1p3 or 1d for numbers.
+    has_numbers = rf"line_text RLIKE r'\A(?:[ \t]*+{NUMBER}[ \t]*+,){{{width}}}+'"
+    steps = {
+        "fields": comma_fields("line_text", width + 1),
+        "numbers": f"if({has_numbers}, cast(slice(fields, 1, {width}) AS array<double>), NULL)",
+        "class_text": f"get(fields, {width})",
+        "class_no": f"""CASE
+            WHEN class_text = '1' THEN 1D
+            WHEN class_text = '0' OR {matches("class_text", "[+-]?+0++")} THEN 0D
+            WHEN {matches("class_text", "[+]?+0*+1")} THEN 1D
+        END""",
+    }
+    reason = f"""CASE
+        WHEN size(fields) <= {width} THEN 'too_few_fields'
+        WHEN NOT {finite_throughout("numbers")} THEN 'bad_feature'
+        WHEN class_no IS NOT NULL THEN NULL
+        WHEN {matches("class_text", INTEGER)} THEN 'unknown_class'
+        ELSE 'bad_label'
+    END"""
     features = {
-        name: F.get(values, width - 1 - position)
+        name: f"get(numbers, {width - 1 - position})"
         for position, name in enumerate(feature_names(width))
     }
-    return with_columns_once(cut, {"reason": reason, "label": label, **features}).drop("fields", "values")
+    return derive(lines, steps, {"reason": reason, "label": "class_no", **features})

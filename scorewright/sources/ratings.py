@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.columns import with_columns_once
-from scorewright.functions.text import split_fields
+from scorewright.functions.columns import derive
+from scorewright.functions.formulas import comma_fields
 from scorewright.model import feature_names
 from scorewright.sources.screening import is_good
 
@@ -24,25 +24,29 @@ def parse_ratings(lines: DataFrame, width: int = RATING_WIDTH) -> DataFrame:
     label is the code of the next. Further fields are ignored. A line is bad for
     ``too_few_fields``, or for an ``unknown_class`` if its label codes to more than 1.
     """
-    fields = F.col("fields")
-    table = F.create_map(*(F.lit(item) for pair in RATING_CODES.items() for item in pair))
-    *grades, label = (
-        F.coalesce(table[F.get(fields, position)], F.lit(0.0)) for position in range(width + 1)
-    )
-    reason = F.when(F.size(fields) <= width, "too_few_fields").when(label > 1, "unknown_class")
-    cut = lines.withColumn("fields", split_fields(F.col("line_text"), width + 1))
+    *grades, outcome = (_code(f"get(fields, {position})") for position in range(width + 1))
+    steps = {"fields": comma_fields("line_text", width + 1), "outcome": outcome}
+    reason = f"""CASE
+        WHEN size(fields) <= {width} THEN 'too_few_fields'
+        WHEN outcome > 1 THEN 'unknown_class'
+    END"""
     features = dict(zip(feature_names(width), grades))
-    return with_columns_once(cut, {"reason": reason, "label": label, **features}).drop("fields")
+    return derive(lines, steps, {"reason": reason, "label": "outcome", **features})
 
 
 def unknown_tokens(lines: DataFrame, width: int = RATING_WIDTH) -> DataFrame:
-    """Count, by ``field_no`` and ``token``, the text on good lines that is coded 0 for want of a code."""
-    tokens = F.posexplode(split_fields(F.col("line_text"), width + 1)).alias("field_no", "token")
+    """Count, by ``field_no`` and ``token``, the text on good lines that has no code of its own."""
+    tokens = comma_fields("line_text", width + 1)
     return (
         parse_ratings(lines, width)
         .where(is_good())
-        .select(tokens)
+        .selectExpr(f"posexplode({tokens}) AS (field_no, token)")
         .where(~F.col("token").isin(*RATING_CODES))
         .groupBy("field_no", "token")
         .agg(F.count("*").alias("n"))
     )
+
+
+def _code(token: str) -> str:
+    known = " ".join(f"WHEN '{text}' THEN {code}D" for text, code in RATING_CODES.items())
+    return f"CASE {token} {known} ELSE 0D END"

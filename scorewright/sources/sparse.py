@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.columns import with_columns_once
-from scorewright.functions.numbers import is_finite, largest_magnitude
-from scorewright.functions.text import INTEGER, NUMBER, matches
+from scorewright.functions.columns import derive
+from scorewright.functions.formulas import INTEGER, NUMBER, finite_throughout, matches, quoted
 from scorewright.model import feature_names
 from scorewright.sources.screening import SKIPPED
 
 LARGEST_INDEX = 2**31 - 1
 
-_WELL_FORMED = f"{NUMBER}(?: ++{INTEGER}:{NUMBER})*+"
+_BODY = "btrim(line_text, ' \t')"
+_IS_SKIPPED = "(body = '' OR startswith(body, '#'))"
+_IS_WELL_FORMED = matches("body", f"{NUMBER}(?: ++{INTEGER}:{NUMBER})*+")
 
 
 def parse_sparse(lines: DataFrame, width: int | None = None) -> DataFrame:
@@ -29,68 +30,66 @@ def parse_sparse(lines: DataFrame, width: int | None = None) -> DataFrame:
     and ``#`` comments are skipped. The reason of a bad line is the first that applies of
     ``malformed``, ``index_out_of_range``, ``unordered_indices`` and ``not_finite``.
     """
-    text, numbers, indices = F.col("text"), F.col("numbers"), F.col("written_indices")
-    cut = F.when(matches(text, _WELL_FORMED), F.split(text, "[ :]+").cast("array<double>"))
-    staged = (
-        _trimmed(lines)
-        .withColumn("numbers", cut)
-        .withColumn("written_indices", F.filter(numbers, lambda _, at: at % 2 == 1))
-        .withColumn("written_values", F.filter(numbers, lambda _, at: (at % 2 == 0) & (at > 0)))
-    )
-    in_range = (F.array_min(indices) >= 1) & (F.array_max(indices) <= (width or LARGEST_INDEX))
-    reason = (
-        F.when(_is_skipped(text), SKIPPED)
-        .when(numbers.isNull(), "malformed")
-        .when(~in_range, "index_out_of_range")
-        .when(indices != F.sort_array(F.array_distinct(indices)), "unordered_indices")
-        .when(~is_finite(largest_magnitude(numbers)), "not_finite")
-    )
-    columns = {
+    steps = {
+        "body": _BODY,
+        "numbers": f"if({_IS_WELL_FORMED}, cast(split(body, '[ :]+') AS array<double>), NULL)",
+        "written": "filter(numbers, (number, place) -> place % 2 = 1)",
+    }
+    out_of_order = "filter(written, (index, place) -> index <= get(written, place - 1))"
+    reason = f"""CASE
+        WHEN {_IS_SKIPPED} THEN '{SKIPPED}'
+        WHEN numbers IS NULL THEN 'malformed'
+        WHEN array_min(written) < 1 OR array_max(written) > {width or LARGEST_INDEX}
+            THEN 'index_out_of_range'
+        WHEN size({out_of_order}) > 0 THEN 'unordered_indices'
+        WHEN NOT {finite_throughout("numbers")} THEN 'not_finite'
+    END"""
+    results = {
         "reason": reason,
-        "label": F.get(numbers, 0),
-        "max_index": F.coalesce(F.array_max(indices).try_cast("int"), F.lit(0)),
-        "indices": indices.try_cast("array<int>"),
-        "values": F.col("written_values"),
+        "label": "numbers[0]",
+        "max_index": "coalesce(try_cast(array_max(written) AS int), 0)",
+        "indices": "try_cast(written AS array<int>)",
+        "values": "filter(numbers, (number, place) -> place > 0 AND place % 2 = 0)",
     }
-    return with_columns_once(staged, columns).select(*lines.columns, *columns)
+    return derive(lines, steps, results)
 
 
 def parse_fixed_width(lines: DataFrame, width: int) -> DataFrame:
-    """Like ``parse_sparse`` for a small width, with features ``f0``, ``f1``, ... that are 0 if absent.
+    """Like ``parse_sparse`` for a small width, with features ``f0``, ``f1``, ..., 0 where absent.
 
     One pattern with a slot per index checks the range and order of the entries and lines their
     values up, which takes less than half the time of going through arrays.
     """
-    text, indices = F.col("text"), range(1, width + 1)
-    slots = f"({NUMBER})" + "".join(rf"(?: ++\+?+0*+{index}:({NUMBER}))?+" for index in indices)
+    indices = range(1, width + 1)
+    pattern = f"({NUMBER})" + "".join(rf"(?: ++\+?+0*+{index}:({NUMBER}))?+" for index in indices)
     as_fields = ",".join(f"${group}" for group in range(1, width + 2))
-    label, *values = (F.col(f"slot{position}") for position in range(width + 1))
-    fields = [F.get("fields", position) for position in range(width + 1)]
-    staged = (
-        _trimmed(lines)
-        .withColumn("lined_up", F.regexp_replace(text, rf"\A{slots}\z", as_fields))
-        .withColumn("fields", F.when(F.col("lined_up") != text, F.split("lined_up", ",")))
-        .withColumns(
-            {f"slot{at}": F.when(field != "", field.cast("double")) for at, field in enumerate(fields)}
-        )
-    )
+    slots = (f"double(nullif(fields[{slot}], ''))" for slot in range(width + 1))
+    steps = {
+        "body": _BODY,
+        "lined_up": rf"regexp_replace(body, r'\A{pattern}\z', '{as_fields}')",
+        "fields": "if(lined_up != body, split(lined_up, ','), NULL)",
+        "numbers": f"if(fields IS NOT NULL, array({', '.join(slots)}), NULL)",
+    }
     stray_index = rf" (?! |\+?+0*+(?:{'|'.join(map(str, indices))}):)"
-    overflowed = ~is_finite(F.greatest(*(F.abs(number) for number in (label, *values))))
-    reason = (
-        F.when(label.isNotNull(), F.when(overflowed, "not_finite"))
-        .when(_is_skipped(text), SKIPPED)
-        .when(~matches(text, _WELL_FORMED), "malformed")
-        .when(text.rlike(stray_index), "index_out_of_range")
-        .otherwise("unordered_indices")
-    )
-    written = (F.when(value.isNotNull(), index) for index, value in zip(indices, values))
-    columns = {
+    reason = f"""CASE
+        WHEN {finite_throughout("numbers")} THEN NULL
+        WHEN numbers IS NOT NULL THEN 'not_finite'
+        WHEN {_IS_SKIPPED} THEN '{SKIPPED}'
+        WHEN NOT {_IS_WELL_FORMED} THEN 'malformed'
+        WHEN body RLIKE r'{stray_index}' THEN 'index_out_of_range'
+        ELSE 'unordered_indices'
+    END"""
+    written = (f"if(numbers[{index}] IS NULL, 0, {index})" for index in indices)
+    results = {
         "reason": reason,
-        "label": label,
-        "max_index": F.greatest(F.lit(0), *written),
-        **{name: F.coalesce(value, F.lit(0.0)) for name, value in zip(feature_names(width), values)},
+        "label": "numbers[0]",
+        "max_index": f"greatest(0, {', '.join(written)})",
+    }
+    features = {
+        name: f"coalesce(numbers[{index}], 0D)"
+        for index, name in zip(indices, feature_names(width))
     }
-    return with_columns_once(staged, columns).select(*lines.columns, *columns)
+    return derive(lines, steps, results | features)
 
 
 def restrict_classes(parsed: DataFrame, n_classes: int) -> DataFrame:
@@ -111,19 +110,16 @@ def entries() -> Column:
     )
 
 
-def write_sparse(examples: DataFrame, features: Sequence[str], folder: str) -> None:
-    """Write dense examples as sparse lines without their zeros, replacing what ``folder`` held."""
+def write_sparse(examples: DataFrame, features: Sequence[str], output: str) -> str:
+    """Write dense examples without their zeros to ``output/libsvm``, and return that path.
+
+    What an earlier run wrote there is replaced.
+    """
     written = (
-        F.when(F.col(name) != 0, F.concat(F.lit(f"{index}:"), F.col(name).cast("string")))
-        for index, name in enumerate(features, start=1)
+        f"if({value} != 0, '{index}:' || string({value}), NULL)"
+        for index, value in enumerate(map(quoted, features), start=1)
     )
-    line = F.concat_ws(" ", F.col("label").cast("string"), *written)
-    examples.select(line).write.mode("overwrite").text(folder)
-
-
-def _trimmed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("text", F.btrim("line_text", F.lit(" \t")))
-
-
-def _is_skipped(text: Column) -> Column:
-    return (text == "") | text.startswith("#")
+    folder = f"{output}/libsvm"
+    lines = examples.selectExpr(f"concat_ws(' ', string(label), {', '.join(written)})")
+    lines.write.mode("overwrite").text(folder)
+    return folder

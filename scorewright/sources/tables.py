@@ -14,7 +14,9 @@ SCORES = "case_id bigint, cohort string, score double, label double"
 PREDICTIONS = (
     "case_id bigint, run_id bigint, label double, prediction double, predicted_at timestamp_ntz"
 )
-MODELS = "model_name string, kind string, layers array<int>, weights array<double>, threshold double"
+MODELS = (
+    "model_name string, kind string, layers array<int>, weights array<double>, threshold double"
+)
 DOCUMENTS = "doc_id bigint, text string"
 
 SCHEMAS = {
@@ -42,7 +44,7 @@ SPARSE_WIDTHS = {
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where a standard table lies in a folder of tables; it may be one file or a folder of files."""
+    """Where a standard table lies in a folder of tables, as one file or a folder of files."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

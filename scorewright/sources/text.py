@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewright.functions.joins import join_group_facts
 from scorewright.functions.text import matches_glob
-from scorewright.operators.joins import join_group_facts
 from scorewright.sources.folders import Location, escape_glob
 from scorewright.sources.tables import LINES, is_table
-from scorewright.workspace import small_frame, spread
+from scorewright.workspace import spread
 
 
 def read_lines(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
@@ -23,23 +23,17 @@ def read_lines(spark: SparkSession, source: str, pattern: str | None = None) ->
     if not is_table(source):
         _hold_file_splits(spark)
         return number_lines(scan_text(spark, source, pattern))
-    lines = spark.read.schema(LINES).parquet(source)
-    if pattern is not None:
-        lines = lines.where(matches_glob(F.col("path"), pattern))
-    return spread(lines, "line_id")
+    return spread(_picked(spark.read.schema(LINES).parquet(source), pattern), "line_id")
 
 
 def scan_text(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
     """One pass over UTF-8 text files at any depth: ``path``, ``split_start`` and ``line_text``.
 
-    Files that ``pattern`` rules out are never opened. As everywhere in Spark, names that start
-    with a dot or an underscore are hidden.
+    Spark applies ``pattern`` to its list of files, so those ruled out are never opened. As
+    everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
-    paths = [source] if pattern is None else Location(spark, source).files_matching(pattern)
-    if not paths:
-        return small_frame(spark, [], "path string, split_start bigint, line_text string")
-    files = spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True)
-    return files.select(*line_columns(spark, source))
+    files = spark.read.text(escape_glob(source), recursiveFileLookup=True)
+    return _picked(files.select(*line_columns(spark, source)), pattern)
 
 
 def line_columns(spark: SparkSession, source: str) -> list[Column]:
@@ -83,6 +77,10 @@ def number_lines(scan: DataFrame) -> DataFrame:
     )
 
 
+def _picked(lines: DataFrame, pattern: str | None) -> DataFrame:
+    return lines if pattern is None else lines.where(matches_glob(F.col("path"), pattern))
+
+
 def _hold_file_splits(spark: SparkSession) -> None:
     """Make every pass over the same files cut them alike.
 

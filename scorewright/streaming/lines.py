@@ -13,7 +13,7 @@ from scorewright.sources.screening import REJECTS, bad_lines, good_lines, withou
 from scorewright.sources.text import number_lines
 from scorewright.streaming.job import StreamJob
 from scorewright.streaming.tables import BatchLog
-from scorewright.workspace import cached
+from scorewright.workspace import cached, spread
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +23,14 @@ class LineIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(output)
-        self.lines = BatchLog(spark, f"{output}/lines", "path string, line_text string")
+        self._lines = BatchLog(spark, f"{output}/lines", "path string, line_text string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.add(batch.select("path", "line_text"), batch_id)
+        self._lines.add(batch.select("path", "line_text"), batch_id)
+
+    def lines(self) -> DataFrame:
+        """The ``path`` and ``line_text`` of every line taken so far."""
+        return self._lines.read()
 
 
 class LineScorer(StreamJob):
@@ -35,11 +39,13 @@ class LineScorer(StreamJob):
     A model table is read again for every batch, so it must stay in place while the job runs.
     """
 
-    def __init__(self, spark: SparkSession, output: str, models: Models, width: int = NUMERIC_WIDTH):
+    def __init__(
+        self, spark: SparkSession, output: str, models: Models, width: int = NUMERIC_WIDTH
+    ):
         super().__init__(output)
         self._models, self._width = models, width
-        self.rejected = BatchLog(spark, f"{output}/rejected", REJECTS)
-        self.scores = BatchLog(
+        self._rejected = BatchLog(spark, f"{output}/rejected", REJECTS)
+        self._scores = BatchLog(
             spark,
             f"{output}/scores",
             "model_name string, line_id bigint, path string, line_no bigint, "
@@ -48,12 +54,20 @@ class LineScorer(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         features = feature_names(self._width)
-        lines = batch if "line_id" in batch.columns else number_lines(batch)
+        lines = spread(batch, "line_id") if "line_id" in batch.columns else number_lines(batch)
         parsed = parse_numeric(lines.drop("modified_at", "arrived_at"), self._width)
         with cached(without_good_text(parsed)) as stored:
             scored = score_logistic(good_lines(stored), features, self._models)
-            self.scores.add(scored.drop("cutoff", *features), batch_id)
+            self._scores.add(scored.drop("cutoff", *features), batch_id)
             n_bad = bad_lines(stored).count()
             if n_bad:
-                self.rejected.add(bad_lines(stored), batch_id)
+                self._rejected.add(bad_lines(stored), batch_id)
                 log.info("Micro-batch %d: set %d bad lines aside", batch_id, n_bad)
+
+    def scores(self) -> DataFrame:
+        """Each model's answer for each good line so far."""
+        return self._scores.read()
+
+    def rejected(self) -> DataFrame:
+        """The bad lines so far, unchanged and with their reasons."""
+        return self._rejected.read()

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import posixpath
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from scorewright.sources.folders import Location, escape_glob
+from scorewright.sources.folders import MARK_WHEN_COMPLETE, Location, escape_glob
 from scorewright.sources.tables import ARRIVING_LINES, is_table
 from scorewright.sources.text import line_columns
 from scorewright.workspace import small_frame
@@ -39,12 +39,14 @@ def watch_lines(
     if start is None:
         return lines
     if start.tzinfo is not None:
-        start = start.astimezone(timezone.utc).replace(tzinfo=None)
+        start = start.astimezone(UTC).replace(tzinfo=None)
     return lines.where(F.col("modified_at") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
 
 
-def watch_table(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream the rows of a Parquet folder as files are added to it, or those of one Parquet file."""
+def watch_table(
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None
+) -> DataFrame:
+    """Stream the rows of a Parquet folder as files are added to it, or those of a single file."""
     pattern = escape_glob(path)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a file.
@@ -58,10 +60,10 @@ def first_start(spark: SparkSession, output: str) -> datetime:
 
     With this as its start, a restarted job still takes the files that came while it was down.
     """
-    if not Location(spark, output).files_matching("start/_SUCCESS"):
-        now = [{"value": datetime.now(timezone.utc).isoformat()}]
-        small_frame(spark, now, "value string").write.mode("overwrite").text(f"{output}/start")
-    return datetime.fromisoformat(spark.read.text(f"{output}/start").first().value)
+    if not Location(spark, output).file_sizes("start/_SUCCESS"):
+        now = small_frame(spark, [{"value": datetime.now(UTC).isoformat()}], "value string")
+        now.write.mode("overwrite").options(**MARK_WHEN_COMPLETE).text(f"{output}/start")
+    return datetime.fromisoformat(spark.read.text(f"{escape_glob(output)}/start").first().value)
 
 
 def in_utc(instant: Column) -> Column:

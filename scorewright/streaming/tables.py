@@ -10,9 +10,11 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from scorewright.sources.folders import Location
+from scorewright.sources.folders import MARK_WHEN_COMPLETE, Location, escape_glob
 from scorewright.workspace import small_frame
 
+FOLD_EVERY = 20
+
 
 class BatchLog:
     """A table that grows by the rows of each micro-batch."""
@@ -23,29 +25,28 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, in place of any earlier attempt at it."""
-        rows.write.mode("overwrite").parquet(self._path(batch_id))
+        writer = rows.write.mode("overwrite").options(**MARK_WHEN_COMPLETE)
+        writer.parquet(f"{self._folder}/batch={batch_id}")
         self._written_here.add(batch_id)
 
     def batch_ids(self) -> list[int]:
         """The batches that are completely stored, in order."""
-        markers = Location(self._spark, self._folder).files_matching("batch=*/_SUCCESS")
-        return sorted(int(path.split("=")[-1].removesuffix("/_SUCCESS")) for path in markers)
+        markers = Location(self._spark, self._folder).file_sizes("batch=*/_SUCCESS")
+        return sorted(int(path.split("/")[0].removeprefix("batch=")) for path in markers)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        paths = [self._path(each) for each in (self.batch_ids() if batch_ids is None else batch_ids)]
+        wanted = self.batch_ids() if batch_ids is None else batch_ids
+        paths = [f"{escape_glob(self._folder)}/batch={batch_id}" for batch_id in wanted]
         if not paths:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def retire(self, before: int) -> None:
         """Delete earlier batches, but only those that this very object wrote."""
-        for batch_id in [each for each in self._written_here if each < before]:
-            Location(self._spark, self._path(batch_id)).remove()
-            self._written_here.remove(batch_id)
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self._folder}/batch={batch_id}"
+        earlier = {batch_id for batch_id in self._written_here if batch_id < before}
+        Location(self._spark, self._folder).remove([f"batch={batch_id}" for batch_id in earlier])
+        self._written_here -= earlier
 
 
 class TotalsTable:
@@ -56,7 +57,7 @@ class TotalsTable:
 
     Rewriting all totals on every batch would cost more the longer a stream runs. A batch is stored
     as changes, which ``read`` merges in, and every ``fold_every`` batches they are folded into new
-    totals. ``None`` never folds, which suits keys that do not recur.
+    totals.
     """
 
     def __init__(
@@ -65,7 +66,7 @@ class TotalsTable:
         folder: str,
         schema: str,
         merges: Mapping[str, Callable[[str], Column]],
-        fold_every: int | None = 20,
+        fold_every: int = FOLD_EVERY,
     ):
         self._totals = BatchLog(spark, f"{folder}/totals", schema)
         self._changes = BatchLog(spark, f"{folder}/changes", schema)
@@ -73,7 +74,7 @@ class TotalsTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has one row per key. A batch added twice counts once."""
-        if self._fold_every is None or batch_id % self._fold_every:
+        if batch_id % self._fold_every:
             self._changes.add(rows, batch_id)
             return
         folded = self._totals.batch_ids()
@@ -98,8 +99,10 @@ class TotalsTable:
     def _current(self) -> tuple[list[int], list[int]]:
         """The latest totals, if any, and the changes since."""
         totals = self._totals.batch_ids()[-1:]
-        return totals, [each for each in self._changes.batch_ids() if each > max(totals, default=-1)]
+        folded_at = max(totals, default=-1)
+        return totals, [batch_id for batch_id in self._changes.batch_ids() if batch_id > folded_at]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         keys = [name for name in rows.columns if name not in self._merges]
-        return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in self._merges.items()))
+        values = (merge(name).alias(name) for name, merge in self._merges.items())
+        return rows.groupBy(*keys).agg(*values)

@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewright.operators.words import top_words, word_counts, words_of
 from scorewright.streaming.job import StreamJob
 from scorewright.streaming.sources import in_utc
-from scorewright.streaming.tables import BatchLog, TotalsTable
-from scorewright.workspace import cached
+from scorewright.streaming.tables import FOLD_EVERY, BatchLog, TotalsTable
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ SHOWN_WORDS = 10
 
 
 class BatchWordCounts(StreamJob):
-    """Count words within each batch; nothing carries over. The ``shown`` most frequent are logged."""
+    """Count words within each batch, with nothing carried over, and log the ``shown`` leaders."""
 
     def __init__(
         self,
@@ -37,28 +36,29 @@ class BatchWordCounts(StreamJob):
     ):
         super().__init__(output)
         self._interval, self._shown = interval, shown
-        self.counts = TotalsTable(
-            spark,
-            f"{output}/counts",
-            "batch_start timestamp_ntz, word string, n bigint",
-            merges={"n": F.sum},
-            fold_every=None,
+        self._counts = BatchLog(
+            spark, f"{output}/counts", "batch_start timestamp_ntz, word string, n bigint"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = word_counts(_with_batch_start(batch, self._interval), ["batch_start"])
-        if not self._shown:
-            self.counts.add(counts, batch_id)
-            return
-        with cached(counts):
-            self.counts.add(counts, batch_id)
-            leaders = top_words(counts, ["batch_start"], self._shown)
+        self._counts.add(counts, batch_id)
+        if self._shown:
+            leaders = top_words(self._counts.read([batch_id]), ["batch_start"], self._shown)
             for row in leaders.toLocalIterator():
                 log.info("%s %r %d", row.batch_start, row.word, row.n)
 
+    def counts(self) -> DataFrame:
+        """Occurrences ``n`` by ``batch_start`` and ``word``, so far."""
+        micro_batches = self._counts.batch_ids()
+        stored = self._counts.read(micro_batches)
+        if len(micro_batches) == 1:
+            return stored
+        return stored.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
+
     def top_words(self, count: int = SHOWN_WORDS) -> DataFrame:
         """The most frequent words of every batch so far."""
-        return top_words(self.counts.read(), ["batch_start"], count)
+        return top_words(self.counts(), ["batch_start"], count)
 
 
 class BatchSizes(BatchWordCounts):
@@ -76,9 +76,9 @@ class BatchSizes(BatchWordCounts):
         self._files.add(files.agg(F.count("*").alias("n_lines")), batch_id)
 
     def sizes(self) -> DataFrame:
-        """``n_files``, ``n_lines``, ``n_words`` and ``n_distinct_words`` of every batch with a line."""
+        """``n_files``, ``n_lines``, ``n_words`` and ``n_distinct_words`` of batches with lines."""
         files = self._files.read().groupBy("batch_start")
-        words = self.counts.read().groupBy("batch_start")
+        words = self.counts().groupBy("batch_start")
         return (
             files.agg(F.count_distinct("path").alias("n_files"), F.sum("n_lines").alias("n_lines"))
             .join(
@@ -91,14 +91,18 @@ class BatchSizes(BatchWordCounts):
 
 
 class WordTotals(StreamJob):
-    """Keep each word's count ``n`` over all batches, and the ``last_batch`` in which it occurred."""
+    """Merge the word counts of each batch into a stored table of totals."""
 
     def __init__(
-        self, spark: SparkSession, output: str, interval: int = INTERVAL_SECONDS, fold_every: int = 20
+        self,
+        spark: SparkSession,
+        output: str,
+        interval: int = INTERVAL_SECONDS,
+        fold_every: int = FOLD_EVERY,
     ):
         super().__init__(output)
         self._interval = interval
-        self.totals = TotalsTable(
+        self._totals = TotalsTable(
             spark,
             f"{output}/words",
             "word string, n bigint, last_batch timestamp_ntz",
@@ -109,19 +113,19 @@ class WordTotals(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         words = words_of(_with_batch_start(batch, self._interval), ["batch_start"]).groupBy("word")
         counts = words.agg(F.count("*").alias("n"), F.max("batch_start").alias("last_batch"))
-        self.totals.add(counts, batch_id)
+        self._totals.add(counts, batch_id)
 
+    def totals(self) -> DataFrame:
+        """Each ``word`` with its count ``n`` so far, and the ``last_batch`` that held it."""
+        return self._totals.read()
 
-class LiveWordCounts(StreamJob):
-    """Count the words of whatever files are new at each tick of the clock, empty ticks included.
 
-    ``ticks`` gains a row per ``tick_no`` and ``word``. A tick without words gives one row with a
-    null word and ``n`` 0, so a quiet folder can be told from a stalled job.
-    """
+class LiveWordCounts(StreamJob):
+    """Count the words of whatever files are new at each tick of the clock, empty ticks included."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(output)
-        self.ticks = BatchLog(
+        self._ticks = BatchLog(
             spark, f"{output}/ticks", "tick_no bigint, tick_at timestamp_ntz, word string, n bigint"
         )
 
@@ -134,13 +138,23 @@ class LiveWordCounts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tick = batch.withColumn("tick_no", F.lit(batch_id).cast("bigint"))
-        with cached(word_counts(tick, ["tick_no", "tick_at"])) as counts:
-            leaders = counts.orderBy(F.desc("n"), "word").take(SHOWN_WORDS)
-            quiet = tick.where(F.col("line_text").isNull()).select(
-                "tick_no", "tick_at", F.col("line_text").alias("word"), F.lit(0).cast("bigint").alias("n")
-            )
-            self.ticks.add(counts if leaders else quiet, batch_id)
-        log.info("Tick %d: %s", batch_id, [(row.word, row.n) for row in leaders] or "no new words")
+        if words_of(tick).isEmpty():
+            heartbeat = tick.where(F.col("line_text").isNull())
+            quiet = heartbeat.selectExpr("tick_no", "tick_at", "line_text AS word", "0L AS n")
+            self._ticks.add(quiet, batch_id)
+            log.info("Tick %d: no new words", batch_id)
+            return
+        self._ticks.add(word_counts(tick, ["tick_no", "tick_at"]), batch_id)
+        leaders = self._ticks.read([batch_id]).orderBy(F.desc("n"), "word").take(SHOWN_WORDS)
+        log.info("Tick %d: %s", batch_id, [(row.word, row.n) for row in leaders])
+
+    def ticks(self) -> DataFrame:
+        """Occurrences ``n`` by ``tick_no``, ``tick_at`` and ``word``.
+
+        A tick without words has one row with a null word and ``n`` 0, so a quiet folder can be
+        told from a stalled job.
+        """
+        return self._ticks.read()
 
 
 def _with_batch_start(lines: DataFrame, interval: int) -> DataFrame:

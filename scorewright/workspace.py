@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# In multiplications per scan: what makes a task worth scheduling, and what is no longer small.
-TASK_WORK = 2_000_000
-SMALL_WORK = 100_000_000
+# A table of up to this many numbers is small: scheduling tasks costs more than scanning it.
+MAX_PACKED_VALUES = 2_000_000
 # From six partitions up, MLlib adds a shuffle to every iteration.
-MAX_PACKED_TASKS = 5
+PACKED_TASKS = 5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +48,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, for a large frame: as Parquet, which is compact and read by column."""
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
@@ -71,15 +77,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def packed(rows: DataFrame, work: int, key: str) -> DataFrame:
-    """Put a small table that will be scanned many times into few tasks, ordered by ``key``.
+def packed(rows: DataFrame, n_values: int) -> DataFrame:
+    """Ready a table of ``n_values`` numbers for a hundred scans. A large one is left as it is.
 
-    ``work`` is the number of multiplications in one scan. A large table is left as it is.
+    A small one goes into few tasks, in an order that its content alone decides, and loses its
+    lineage, which Spark would otherwise ship again with every scan.
     """
-    if work > SMALL_WORK:
+    if n_values > MAX_PACKED_VALUES:
         return rows
-    tasks = min(math.ceil((work + 1) / TASK_WORK), MAX_PACKED_TASKS)
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    gathered = rows.repartition(PACKED_TASKS, *rows.columns)
+    return checkpointed(gathered.sortWithinPartitions(*rows.columns))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -88,9 +95,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side and wait for all of them."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+    """Run independent Spark actions side by side, and return their results once all are done."""
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]

@@ -32,10 +32,10 @@ PATHS = [
     "5_6_2",
     "data1/old/5_6_2",
     "data3/7_7_4/inside.txt",
-    "with space/9_6 +%20_3é.txt",
+    "with space/9_6 +%20_3\u00e9.txt",
     "_under/.dot[1]{a,b}:x=1.gz",
     "\U0001f600.txt",
-    "Ａ.txt",
+    "\uff21.txt",
 ]
 
 NUMERIC_LINES = [
@@ -53,15 +53,18 @@ NUMERIC_LINES = [
     "1,2,3,4,5,,1",
     "x0,x1,x2,x3,x4,label",
     "1;2;3;4;5;1",
-    *(f"1,2,{value},4,5,1" for value in ("NaN", "inf", "1e999", "-1e999", "1d", "2f", "0x1p3", ".")),
-    *(f"1,2,{value},4,5,1" for value in ("", '"3"', "1 2", "−1", "٣", "\xa03", "1e", "1_0")),
-    *(f"1,2,3,4,5,{label}" for label in ("1.0", " 1", "1 ", "2", "-1", "1 ", "1\x85", "9" * 400)),
+    *(f"1,2,{value},4,5,1" for value in ("NaN", "inf", "1e999", "-1e999")),
+    *(f"1,2,{value},4,5,1" for value in ("1d", "2f", "0x1p3", ".")),
+    *(f"1,2,{value},4,5,1" for value in ("", '"3"', "1 2", "1e", "1_0")),
+    *(f"1,2,{value},4,5,1" for value in ("\u22121", "\u0663", "\xa03")),
+    *(f"1,2,3,4,5,{label}" for label in ("1.0", " 1", "1 ", "1\u2028", "1\x85")),
+    *(f"1,2,3,4,5,{label}" for label in ("2", "-1", "9" * 400)),
 ]
 
 RATING_LINES = [
     "P,A,N,N,A,P,NB",
     "P,A,N,N,A,P,B,extra",
-    "p, P,Р,?,,NB,N",
+    "p, P,\u0420,?,,NB,N",
     "risk,management,flexibility,credit,competition,operations,class",
     "P,A,N,N,A,P,,x",
     "P,A,N,N,A,P,,,",
@@ -83,11 +86,13 @@ SPARSE_LINES = [
     "",
     " \t ",
     "  # a remark",
-    *(f"1 {entries}" for entries in ("0:1", "-1:1", "2:1 1:1", "1:1 1:1", "2147483648:1", "2:1 0:1")),
-    *(f"1 {entries}" for entries in ("1:", ":1", "1:NaN", "1:1e999", "1=1", "1:1:1", "1.0:1", "1:1d")),
+    *(f"1 {entries}" for entries in ("0:1", "-1:1", "2147483648:1", "1:NaN", "1:1e999")),
+    *(f"1 {entries}" for entries in ("2:1 1:1", "1:1 1:1", "2:1 0:1")),
+    *(f"1 {entries}" for entries in ("1:", ":1", "1=1", "1:1:1", "1.0:1", "1:1d")),
     "1 " + "9" * 400 + ":1",
     "1 1:1 # redo",
     "1 1:1 ",
+    "1 1:1\u2028",
     "1\t1:1",
     "1,,,,,",
     "? 1:1",
@@ -95,7 +100,19 @@ SPARSE_LINES = [
     "1:1",
 ]
 
-TEXT_LINES = ["a b a", "", "   ", " a  b ", "a\tb", "A a\xa0b", "é é", "\U0001f600 Ａ", "x" * 5000]
+TEXT_LINES = [
+    "a b a",
+    "",
+    "   ",
+    " a  b ",
+    "a\tb",
+    "A a\xa0b",
+    "\u00e9 e\u0301",
+    "\U0001f600 \uff21",
+    "x" * 5000,
+]
+
+DOCUMENTS = [None, "", "\n", "a\r\nb\rc\n\r", "a \n\n", "a b"]
 
 
 def write_odd_tables(folder: Path) -> str:
@@ -113,7 +130,7 @@ def write_odd_tables(folder: Path) -> str:
         "case_scores": _scores(chance),
         "prediction_log": _predictions(),
         "saved_models": _models(chance),
-        "documents": list(enumerate([None, "", "\n", "a\r\nb\rc\n\r", "a \n\n", "a b", *TEXT_LINES])),
+        "documents": list(enumerate(DOCUMENTS + TEXT_LINES)),
     }
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", SCHEMAS[name], rows[name])
@@ -136,7 +153,8 @@ def write_table(path: Path, schema: str, rows: list[tuple]) -> None:
 
 
 def _lines(texts: list[str]) -> list[tuple]:
-    return [(at, PATHS[at % len(PATHS)], at // len(PATHS) + 1, text) for at, text in enumerate(texts)]
+    n_files = len(PATHS)
+    return [(at, PATHS[at % n_files], at // n_files + 1, text) for at, text in enumerate(texts)]
 
 
 def _numeric_line(chance: random.Random) -> str:
@@ -150,7 +168,8 @@ def _rating_line(chance: random.Random) -> str:
 def _sparse_lines(chance: random.Random, width: int, labels: str) -> list[tuple]:
     def line() -> str:
         indices = sorted(chance.sample(range(1, width + 1), 3))
-        return " ".join([chance.choice(labels), *(f"{at}:{chance.gauss(0, 1):.2f}" for at in indices)])
+        entries = (f"{index}:{chance.gauss(0, 1):.2f}" for index in indices)
+        return " ".join([chance.choice(labels), *entries])
 
     return _lines(SPARSE_LINES * 2 + [line() for _ in range(150)])
 
@@ -197,7 +216,8 @@ def _scores(chance: random.Random) -> list[tuple]:
     scores = [None, nan, inf, -inf, 0.0, -0.0, 0.5, 1.0, -3.0, 5e-324, 1.7976931348623157e308]
     rows = [(1, *each) for each in product(["a", None], scores, [None, nan, -1.0, 0.5, 0.51, 1.0])]
     rows += [(2, "A", 0.2, 1.0), (2, "A", 0.7, 1.0), (3, "negatives", 0.2, 0.0)] * 2
-    rows += [(at, "b", 0.5 + chance.random() * 1e-12, chance.choice([0.0, 1.0])) for at in range(3000)]
+    for case_id in range(3000):
+        rows.append((case_id, "b", 0.5 + chance.random() * 1e-12, chance.choice([0.0, 1.0])))
     return rows
 
 
@@ -205,7 +225,8 @@ def _predictions() -> list[tuple]:
     values = [None, nan, inf, -1.0, 0.0, -0.0, 1.0, 1.5, 1e-7]
     times = [None, datetime(2025, 2, 17, 9, 59, 59, 999999), datetime(2025, 3, 9, 2, 30)]
     rows = [(7, 1, *each) for each in product(values, values, times)]
-    return rows * 2 + [(8, 2, None, 1.0, times[1]), (9, 3, 1.0, 1.0, datetime(1969, 12, 31, 23, 30))]
+    before_the_epoch = datetime(1969, 12, 31, 23, 30)
+    return rows * 2 + [(8, 2, None, 1.0, times[1]), (9, 3, 1.0, 1.0, before_the_epoch)]
 
 
 def _models(chance: random.Random) -> list[tuple]:
@@ -214,7 +235,7 @@ def _models(chance: random.Random) -> list[tuple]:
 
     return [
         ("plain", "logistic", None, weights(5), 0.5),
-        ('it\'s "quoted" \\ é', "logistic", None, weights(5), 0.3),
+        ('it\'s "quoted" \\ \u00e9', "logistic", None, weights(5), 0.3),
         ("cleared", "logistic", None, weights(5), None),
         ("nan threshold", "logistic", None, weights(5), nan),
         ("undecided", "logistic", None, [0.0] * 5, inf),

@@ -49,17 +49,22 @@ def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Data
 
 def lines_frame(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
     """The lines of one file, with ids that follow their order."""
-    return frame_of(spark, ((at, "a.txt", at, text) for at, text in enumerate(texts, start=1)), LINES)
+    rows = ((line_no, "a.txt", line_no, text) for line_no, text in enumerate(texts, start=1))
+    return frame_of(spark, rows, LINES)
 
 
-def examples_frame(spark: SparkSession, features: np.ndarray, labels: np.ndarray, **more) -> DataFrame:
+def examples_frame(
+    spark: SparkSession, features: np.ndarray, labels: np.ndarray, **more
+) -> DataFrame:
     """Dense examples with an ``id``, and any further columns given."""
     columns = dict(zip(feature_names(features.shape[1]), features.T.astype(float)))
     keyed = {"id": np.arange(len(labels)), "label": labels.astype(float)}
     return spark.createDataFrame(pa.table(keyed | columns | more))
 
 
-def noisy_examples(count: int, weights: Sequence[float], seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def noisy_examples(
+    count: int, weights: Sequence[float], seed: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels drawn from a logistic model."""
     chance = np.random.default_rng(seed)
     features = chance.normal(size=(count, len(weights)))
@@ -71,7 +76,8 @@ def arrays_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     if "features" in table.column_names:
         features = np.array(table["features"].to_pylist())
     else:
-        features = np.column_stack([table[name] for name in feature_names(9) if name in table.schema.names])
+        names = [name for name in feature_names(9) if name in table.column_names]
+        features = np.column_stack([table[name] for name in names])
     return features, table["label"].to_numpy()
 
 
@@ -107,9 +113,9 @@ def error_rate(features, labels, weights, importance=None) -> float:
 
 
 def ordered_share(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The share of positive-negative pairs in which the positive scores higher, ties counting half."""
+    """The share of positive-negative pairs that the scores put in order, ties counting half."""
     negatives, positives = np.sort(scores[labels <= 0.5]), scores[labels > 0.5]
-    beaten = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
+    beaten = negatives.searchsorted(positives, "left") + negatives.searchsorted(positives, "right")
     return beaten.mean() / 2 / len(negatives)
 
 

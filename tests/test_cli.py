@@ -6,12 +6,15 @@ import shutil
 import pytest
 
 from scorewright.cli import main
-from scorewright.sources.models import read_models
+from scorewright.jobs.evaluation import ALL_CURVES
+from scorewright.model import LOGISTIC, Model
+from scorewright.sources.exports import PREDICTION_LOG
+from scorewright.sources.models import read_models, save_models
 from scorewright.sources.tables import table_path
 from scorewright.streaming.errors import HourlyErrors
 from scorewright.streaming.lines import LineIntake
-from scorewright.streaming.words import BatchWordCounts, LiveWordCounts, WordTotals
-from tests.support import write_files
+from scorewright.streaming.words import BatchSizes, BatchWordCounts, LiveWordCounts, WordTotals
+from tests.support import part_files, write_files
 
 
 @pytest.fixture
@@ -29,8 +32,10 @@ def test_converted_files_can_be_validated_and_trained_on(spark, run, small_table
     report = spark.read.parquet(run("validate", sparse, tmp_path, "--width", 5, "--strict"))
     assert sum(row.n_good for row in report.collect()) == converted["n_good"]
 
-    rare = json.loads(run("train-rare-class", sparse, tmp_path / "rare", "--seed", 3, "--part-files"))
-    assert (rare["seed"], rare["n_good"]) == (3, converted["n_good"]) and rare["area_under_roc"] > 0.8
+    settings = ["--seed", 3, "--part-files"]
+    rare = json.loads(run("train-rare-class", sparse, tmp_path / "rare", *settings))
+    assert (rare["seed"], rare["n_good"]) == (3, converted["n_good"])
+    assert rare["area_under_roc"] > 0.8
     settings = ["--layers", 5, 3, 2, "--max-iterations", 3, "--no-early-stop"]
     assert json.loads(run("train-network", sparse, tmp_path / "net", *settings))["n_rejected"] == 0
     assert read_models(spark, str(tmp_path / "net/model")).first().layers == [5, 3, 2]
@@ -52,6 +57,46 @@ def test_scoring_needs_only_the_saved_folder(spark, run, small_tables, tmp_path)
     assert scores and all(row.prediction == (row.score > 0.2) for row in scores)
 
 
+@pytest.mark.parametrize(
+    ("training", "line_format", "positive", "negative"),
+    [
+        (["train-numeric", "--width", 2], "numeric", "1,0,1", "0,1,0"),
+        (["train-ratings", "--width", 2], "ratings", "P,N,NB", "N,P,B"),
+        (["train-rare-class", "--width", 2], "sparse", "1 1:1", "0 2:1"),
+        (["train-wide"], "sparse", "1 7:1", "0 900:1"),
+        (["train-network", "--layers", 2, 2, "--max-iterations", 5], "sparse", "1 1:1", "0 2:1"),
+    ],
+    ids=["numeric", "ratings", "rare-class", "wide", "network"],
+)
+def test_every_kind_of_model_scores_new_files(
+    spark, run, tmp_path, training, line_format, positive, negative
+):
+    command, *options = training
+    known = write_files(tmp_path / "known", {"a.txt": f"{positive}\n{negative}\n" * 30})
+    run(command, known, tmp_path, *options)
+    new = write_files(tmp_path / "new", {"b.txt": f"{negative}\nbroken\n{positive}\n"})
+    options = ["--models", tmp_path / "model", "--format", line_format, "--log"]
+    assert json.loads(run("score-lines", new, tmp_path, *options))["n_bad"] == 1
+
+    answers = spark.read.parquet(str(tmp_path / "scores")).select("line_no", "prediction")
+    assert sorted(answers.collect()) == [(1, 0), (3, 1)]
+    assert sorted(PREDICTION_LOG.read(spark, str(tmp_path)).collect()) == [(0, 0), (1, 1)]
+
+
+def test_a_run_without_examples_leaves_the_earlier_model_in_place(spark, run, tmp_path):
+    saved = save_models(spark, [Model("earlier", LOGISTIC, [1.0])], str(tmp_path))
+    with pytest.raises(SystemExit, match="nothing to train on"):
+        run("train-ratings", write_files(tmp_path / "in", {"a.txt": "P,A\n"}), tmp_path)
+    assert read_models(spark, saved).first().model_name == "earlier"
+
+
+def test_scores_from_elsewhere_are_evaluated_and_their_curves_exported(run, small_tables, tmp_path):
+    scores = table_path(small_tables, "case_scores")
+    figures = json.loads(run("evaluate", scores, tmp_path, "--threshold", 1))
+    assert figures["n_wrong"] == figures["n_pos"] and figures["area_under_roc"] > 0.5
+    assert all(len(part_files(tmp_path / curve.folder)) == 1 for curve in ALL_CURVES)
+
+
 def test_a_strict_run_exits_with_the_reason(run, small_tables, tmp_path):
     with pytest.raises(SystemExit, match="bad lines, the first at"):
         run("train-ratings", table_path(small_tables, "rating_lines"), tmp_path, "--strict")
@@ -65,10 +110,11 @@ def test_a_named_query_is_written_as_parquet(spark, run, small_tables, tmp_path)
 @pytest.mark.parametrize(
     ("command", "stored"),
     [
-        ("watch-words", lambda spark, output: BatchWordCounts(spark, output).counts.read()),
-        ("watch-totals", lambda spark, output: WordTotals(spark, output).totals.read()),
-        ("watch-live", lambda spark, output: LiveWordCounts(spark, output).ticks.read().where("n > 0")),
-        ("watch-lines", lambda spark, output: LineIntake(spark, output).lines.read().toDF("path", "word")),
+        ("watch-words", lambda *place: BatchWordCounts(*place).counts()),
+        ("watch-sizes", lambda *place: BatchSizes(*place).counts()),
+        ("watch-totals", lambda *place: WordTotals(*place).totals()),
+        ("watch-live", lambda *place: LiveWordCounts(*place).ticks().where("n > 0")),
+        ("watch-lines", lambda *place: LineIntake(*place).lines().toDF("path", "word")),
     ],
 )
 def test_watching_skips_old_files_but_not_those_from_a_pause(spark, run, tmp_path, command, stored):

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from scorewright.plans import experiments, inputs_sql
 from tests.support import (
@@ -44,7 +43,8 @@ def test_the_learning_curve(spark, tables):
         assert rows[-1].n_fitted + row.n_test == row.n_examples == len(examples[1])
         assert_count_near(row.n_fitted, rows[-1].n_fitted * row.train_percent / 100)
         assert log_loss(*examples, weights_of(row)) - least <= 0.0001 + 40 / row.n_fitted
-        assert abs(error_rate(*examples, weights_of(row)) - row.error_rate) <= 2 / math.sqrt(row.n_test)
+        overall = error_rate(*examples, weights_of(row))
+        assert abs(overall - row.error_rate) <= 2 / math.sqrt(row.n_test)
 
 
 def test_repeated_holdouts_differ_and_agree(spark, tables):
@@ -59,7 +59,8 @@ def test_repeated_holdouts_differ_and_agree(spark, tables):
         assert row.n_examples == count and abs(row.n_test - 0.2 * count) <= 3 * math.sqrt(count)
         assert log_loss(features, labels, weights) - least <= 0.0001 + 30 / count
         assert abs(error_rate(features, labels, weights) - row.error_rate) <= noise
-        assert abs(ordered_share(probability(features, weights), labels) - row.area_under_roc) <= noise
+        overall_area = ordered_share(probability(features, weights), labels)
+        assert abs(overall_area - row.area_under_roc) <= noise
 
 
 def test_rebalancing_trades_misses_for_false_alarms(spark, tables):
@@ -74,7 +75,8 @@ def test_rebalancing_trades_misses_for_false_alarms(spark, tables):
         importance = np.where(labels == 1, 1, chance)
         least = log_loss(features, labels, best_weights(features, labels, importance), importance)
         assert_count_near(row.n_fitted, 0.8 * importance.sum())
-        assert log_loss(features, labels, weights_of(row), importance) - least <= 0.001 + 60 / row.n_fitted
+        excess = log_loss(features, labels, weights_of(row), importance) - least
+        assert excess <= 0.001 + 60 / row.n_fitted
         assert_count_near(row.tp, labels @ (probability(features, weights_of(row)) > 0.5) / 5)
 
 

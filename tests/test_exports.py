@@ -3,6 +3,7 @@
 import pytest
 
 from scorewright.sources import exports
+from scorewright.sources.folders import Location
 from tests.support import frame_of, part_files
 
 
@@ -27,6 +28,24 @@ def test_curves_are_written_in_order(spark, tmp_path, single_file):
     assert text.splitlines() == [f"FPR: {point / 500}, TPR: 0.5" for point in range(500)]
 
 
+@pytest.mark.parametrize("n_points", [500, 1, 0])
+def test_a_file_system_that_joins_files_needs_no_single_writer(spark, tmp_path, n_points):
+    # Without its checksum layer, the local file system joins files as HDFS does.
+    joining = spark.newSession()
+    joining.conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    joining.conf.set("fs.file.impl.disable.cache", True)
+    joining.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert Location(joining, str(tmp_path)).can_splice()
+
+    points = joining.range(n_points, numPartitions=5)
+    curve = points.selectExpr("id AS point_no", "id / 500 AS fpr", "0.5D AS tpr")
+    exports.ROC.write(curve, str(tmp_path))
+    exports.PREDICTIONS.write(points.selectExpr("id AS label", "0 AS prediction"), str(tmp_path))
+    [roc], [answers] = part_files(tmp_path / "ROC"), part_files(tmp_path / "res")
+    assert roc.read_text().splitlines() == [f"{point / 500}, 0.5" for point in range(n_points)]
+    assert answers.read_text().splitlines() == [f"{point}.0, 0.0" for point in range(n_points)]
+
+
 def test_appending_leaves_earlier_files_untouched(spark, tmp_path):
     exports.PREDICTION_LOG.append(predictions(spark, (1, 0)), str(tmp_path))
     before = {file: file.read_text() for file in part_files(tmp_path / "log")}
@@ -34,7 +53,8 @@ def test_appending_leaves_earlier_files_untouched(spark, tmp_path):
 
     assert "".join(before.values()) == "1.0 0.0\n"
     assert {file: file.read_text() for file in before} == before
-    assert sorted(exports.PREDICTION_LOG.read(spark, str(tmp_path)).collect()) == [(1, 0), (1, 0), (2, 1)]
+    logged = exports.PREDICTION_LOG.read(spark, str(tmp_path))
+    assert sorted(logged.collect()) == [(1, 0), (1, 0), (2, 1)]
 
 
 def test_numbers_read_back_unchanged(spark, tmp_path):

@@ -5,13 +5,15 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.functions import numbers, text
+from scorewright.functions import formulas, numbers, text
+from scorewright.functions.columns import derive
 from tests.support import frame_of
 
 
-def evaluate(spark, function, values, kind="string"):
+def evaluate(spark, column, values, kind="string"):
+    """What an expression over the column ``value`` gives for each of the values."""
     rows = frame_of(spark, [(value,) for value in values], f"value {kind}")
-    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+    return [row[0] for row in rows.select(column).collect()]
 
 
 def test_words_keep_leading_and_inner_empties_and_drop_trailing_ones(spark):
@@ -24,34 +26,44 @@ def test_words_keep_leading_and_inner_empties_and_drop_trailing_ones(spark):
         "  ": [],
         "a\tb\t": ["a\tb\t"],
     }
-    assert evaluate(spark, text.split_words, cases) == list(cases.values())
+    assert evaluate(spark, text.split_words(F.col("value")), cases) == list(cases.values())
 
 
 def test_a_final_line_ending_starts_no_line(spark):
     cases = {"": [], "\n": [""], "a\r\nb\rc\n": ["a", "b", "c"], "a\n\rb": ["a", "", "b"]}
-    assert evaluate(spark, text.split_lines, cases) == list(cases.values())
+    assert evaluate(spark, text.split_lines(F.col("value")), cases) == list(cases.values())
 
 
 def test_fields_lose_only_trailing_empties(spark):
     cases = {"a,b,,": ["a", "b"], ",,a": ["", "", "a"], "a,,,b": ["a", "", ""]}
-    assert evaluate(spark, lambda line: text.split_fields(line, 3), cases) == list(cases.values())
+    assert evaluate(spark, F.expr(formulas.comma_fields("value", 3)), cases) == list(cases.values())
 
 
 def test_truncation_goes_toward_zero_at_any_size(spark):
     values = [1.7, -0.5, -1.0, 1e300, math.nan, math.inf, None]
-    truncated = evaluate(spark, numbers.truncate, values, "double")
+    truncated = evaluate(spark, numbers.truncate("value"), values, "double")
     assert list(map(repr, truncated)) == ["1.0", "0.0", "-1.0", "1e+300", "None", "None", "None"]
 
 
 def test_finiteness_is_never_null(spark):
     values = [0.0, -1e308, math.nan, math.inf, -math.inf, None]
-    assert evaluate(spark, numbers.is_finite, values, "double") == [True, True] + [False] * 4
+    verdicts = evaluate(spark, numbers.all_finite("value"), values, "double")
+    assert verdicts == [True, True] + [False] * 4
 
 
 def test_terms_that_overflow_both_ways_still_give_a_probability(spark):
-    rows = frame_of(spark, [(1e308, -1.5e308), (1.5e308, -1e308), (1e308, -1e308)], "a double, b double")
-    margin = numbers.dot(numbers.constant([4.0, 4.0], "array<double>"), ["a", "b"])
-    assert [row[0] for row in rows.select(numbers.sigmoid(margin)).collect()] == [0.0, 1.0, 0.5]
+    huge = [(1e308, -1.5e308), (1.5e308, -1e308), (1e308, -1e308)]
+    rows = frame_of(spark, huge, "a double, b double")
+    score = formulas.sigmoid(formulas.dot("array(4D, 4D)", ["a", "b"]))
+    assert [row[0] for row in rows.selectExpr(score).collect()] == [0.0, 1.0, 0.5]
+
+
+def test_derived_columns_keep_odd_names_and_refuse_to_shadow_any(spark):
+    rows = spark.range(1).toDF("a.b `c`")
+    derived = derive(rows, {"step": formulas.quoted("a.b `c`") + " + 2"}, {"result": "step * step"})
+    assert derived.first().asDict() == {"a.b `c`": 0, "result": 4}
+    with pytest.raises(ValueError, match="Step"):
+        derive(rows.toDF("Step"), {"step": "1"}, {"result": "step"})
 
 
 @pytest.mark.parametrize("glob", ["{a,b", "a[0-9"])

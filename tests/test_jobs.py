@@ -7,7 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from scorewright.jobs.logistic import RARE_CLASS_SETTINGS, train_numeric, train_rare_class, train_ratings
+from scorewright.jobs.logistic import (
+    RARE_CLASS_CURVES,
+    RARE_CLASS_SETTINGS,
+    train_numeric,
+    train_rare_class,
+    train_ratings,
+    train_wide,
+)
 from scorewright.jobs.network import train_network
 from scorewright.jobs.settings import JobSettings
 from scorewright.operators import sampling
@@ -36,7 +43,8 @@ SELECTED = "regexp_full_match(path, '[^/]*/([5-9]|1[0-5])_[6-7][^/]*_[2-4][^/]*'
 
 
 def numeric_text(features, labels):
-    return "".join(",".join(map(str, [*row[::-1], int(label)])) + "\n" for row, label in zip(features, labels))
+    lines = (",".join(map(str, [*row[::-1], int(label)])) for row, label in zip(features, labels))
+    return "\n".join(lines) + "\n"
 
 
 def exported(spark, export, output):
@@ -72,7 +80,8 @@ def test_logistic_reports_hold_up_over_all_lines(spark, tables, query, table, ex
     assert log_loss(features, labels, weights) - least <= 0.0001 + 30 / count
     assert abs(error_rate(features, labels, weights) - report.error_rate) <= noise
     if "area_under_roc" in report:
-        assert abs(ordered_share(probability(features, weights), labels) - report.area_under_roc) <= noise
+        overall_area = ordered_share(probability(features, weights), labels)
+        assert abs(overall_area - report.area_under_roc) <= noise
     if "n_files" in report:
         assert report.n_files == len(paths.unique())
 
@@ -104,16 +113,19 @@ def test_test_lines_never_influence_the_model(spark, tmp_path):
     labels[held_out] = 1 - labels[held_out]
     flipped = write_files(tmp_path / "flipped", {"a.txt": numeric_text(features, labels)})
 
-    first, second = (train_numeric(spark, each, str(tmp_path / "out")) for each in (source, flipped))
+    output = str(tmp_path / "out")
+    first, second = (train_numeric(spark, each, output) for each in (source, flipped))
     assert first.model.weights == pytest.approx(second.model.weights, rel=1e-12)
     assert first.figures["error_rate"] == pytest.approx(1 - second.figures["error_rate"])
 
 
 def test_the_ratings_job_shows_its_first_ten_examples(spark, tmp_path, caplog):
-    source = write_files(tmp_path / "in", {"a.txt": "P,A\n" + "P,A,N,N,A,P,NB\nN,N,A,P,A,N,B\n" * 20})
+    text = "P,A\n" + "P,A,N,N,A,P,NB\nN,N,A,P,A,N,B\n" * 20
+    source = write_files(tmp_path / "in", {"a.txt": text})
     with caplog.at_level(logging.INFO, "scorewright"):
         report = train_ratings(spark, source, str(tmp_path / "out"))
-    assert [message.split()[0] for message in caplog.messages] == [f"a.txt:{n}" for n in range(2, 12)]
+    shown = [message.split()[0] for message in caplog.messages]
+    assert shown == [f"a.txt:{line_no}" for line_no in range(2, 12)]
     assert (report.figures["n_bad"], report.figures["error_rate"]) == (1, 0)
 
 
@@ -141,7 +153,7 @@ def test_all_outputs_of_an_unseeded_run_describe_one_draw(spark, small_tables, t
     assert (labels != answers).mean() == pytest.approx(figures["error_rate"])
     assert area(*exported(spark, exports.ROC, tmp_path)) == pytest.approx(figures["area_under_roc"])
     (thresholds, f1), (_, precision), (_, recall) = (
-        exported(spark, export, tmp_path) for export in (exports.F1, exports.PRECISION, exports.RECALL)
+        exported(spark, each, tmp_path) for each in (exports.F1, exports.PRECISION, exports.RECALL)
     )
     np.testing.assert_allclose(f1 * (precision + recall), 2 * precision * recall)
     assert recall[thresholds > 0.5][-1] == pytest.approx(labels @ answers / labels.sum())
@@ -149,7 +161,8 @@ def test_all_outputs_of_an_unseeded_run_describe_one_draw(spark, small_tables, t
     same_seed = replace(RARE_CLASS_SETTINGS, seed=figures["seed"])
     unthinned = train_rare_class(spark, source, str(tmp_path), same_seed, thin_test=False).figures
     assert unthinned["w0"] == pytest.approx(figures["w0"])
-    assert unthinned["test_pos"] == figures["test_pos"] and unthinned["test_neg"] > figures["test_neg"]
+    assert unthinned["test_pos"] == figures["test_pos"]
+    assert unthinned["test_neg"] > figures["test_neg"]
 
 
 @pytest.mark.parametrize(
@@ -162,7 +175,8 @@ def test_all_outputs_of_an_unseeded_run_describe_one_draw(spark, small_tables, t
 def test_network_reports(spark, tables, query, table, width, classes, bound):
     usable = f"status = 'good' AND label IN {classes}"
     lines = f"FROM {inputs_sql.parsed_sparse(table, width)} WHERE status <> 'skipped'"
-    [counts] = run_sql(tables, f"SELECT count(*) FILTER ({usable}) AS usable, count(*) AS n {lines}").to_pylist()
+    counting = f"SELECT count(*) FILTER ({usable}) AS usable, count(*) AS n {lines}"
+    [counts] = run_sql(tables, counting).to_pylist()
     [report] = query(spark, tables).collect()
     assert report.n_train + report.n_test == report.n_examples == counts["usable"]
     assert report.n_examples + report.n_rejected == counts["n"]
@@ -178,6 +192,54 @@ def test_a_strict_network_job_refuses_data_narrower_than_its_input_layer(spark,
         train_network(spark, source, output, network, JobSettings(strict=True))
 
 
+def test_the_wide_report_describes_its_model_on_the_test_side(spark, tables, tmp_path):
+    source = table_path(tables, "wide_lines")
+    report = train_wide(spark, source, str(tmp_path))
+    _, test = JobSettings().sides(read_lines(spark, source))
+    held_out = {row.line_id for row in test.collect()}
+    usable = f"{inputs_sql.parsed_sparse('wide_lines')} WHERE status = 'good' AND label IN (0, 1)"
+    lines = run_sql(tables, f"SELECT * FROM {usable}").to_pandas()
+    tested = lines[lines.line_id.isin(held_out)]
+
+    weights = np.append(report.model.weights, 0)
+    margins = np.array(
+        [weights.take(line.indices - 1, mode="clip") @ line.amounts for line in tested.itertuples()]
+    )
+    figures, labels = report.figures, tested.label.to_numpy()
+    assert (figures["n_train"], figures["n_test"]) == (len(lines) - len(tested), len(tested))
+    assert figures["error_rate"] == pytest.approx(np.mean((margins > 0) != labels))
+    scores = 1 / (1 + np.exp(-margins.clip(-700)))
+    assert figures["area_under_roc"] == pytest.approx(ordered_share(scores, labels), abs=1e-3)
+    assert figures["area_under_roc"] > 0.55
+    assert jobs.job_wide_logistic(spark, tables).first().n_test == len(tested)
+
+
+def test_losing_every_cached_block_changes_no_output(spark, tmp_path, monkeypatch):
+    features, labels = noisy_examples(900, [2.0, -1.0])
+    labels[::2] = 0
+    lines = [f"{label} 1:{row[0]} 2:{row[1]}\n" for label, row in zip(labels, features)]
+    source = write_files(tmp_path / "in", {"a": "".join(lines[:700]), "b": "".join(lines[700:])})
+    write, lost = exports.Export.write, []
+
+    def write_after_a_loss(*arguments):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        write(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(exports.Export, "write", write_after_a_loss)
+        shaken = train_rare_class(spark, source, str(tmp_path / "shaken"), width=2).figures
+    same_seed = replace(RARE_CLASS_SETTINGS, seed=shaken["seed"])
+    calm = train_rare_class(spark, source, str(tmp_path / "calm"), same_seed, width=2).figures
+
+    assert lost and shaken == pytest.approx(calm)
+    for export in (exports.PREDICTIONS, *RARE_CLASS_CURVES):
+        both = (np.sort(exported(spark, export, tmp_path / run)) for run in ("shaken", "calm"))
+        np.testing.assert_allclose(*both)
+
+
 def test_the_saved_model_scores_unlabelled_points_too(spark, tables):
     points = run_sql(tables, f"SELECT * FROM {inputs_sql.COMPLETE_POINTS} ORDER BY point_id")
     features, labels = arrays_of(points)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.operators.joins import join_group_facts
+from scorewright.functions.joins import join_group_facts
 from tests.support import final_plan
 
 

@@ -4,9 +4,9 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from scorewright.functions.vectors import dense_vector
 from scorewright.model import feature_names
 from scorewright.operators import logistic, logistic_groups
 from scorewright.operators.logistic import fit_coded, fit_logistic, fit_subsets, fit_vectors
@@ -37,11 +37,19 @@ def fitted(spark, features, labels, fit=fit_logistic):
 
 def test_newton_steps_find_what_mllib_finds(spark):
     features, labels = noisy_examples(3000, [1.5, -2, 0.3])
-    vector = array_to_vector(F.array(*feature_names(3))).alias("features")
+    vector = dense_vector(feature_names(3)).alias("features")
     by_mllib = fit_vectors(examples_frame(spark, features, labels).select("label", vector), 100)
     np.testing.assert_allclose(fitted(spark, features, labels), by_mllib, atol=1e-4)
 
 
+def test_further_steps_compile_no_new_code(spark):
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    fitted(spark, *noisy_examples(300, [1, -1], seed=1))
+    before = compiled.getCount()
+    fitted(spark, *noisy_examples(300, [2, 1], seed=2))
+    assert compiled.getCount() == before
+
+
 def test_the_units_of_the_features_do_not_matter(spark):
     features, labels = noisy_examples(2000, [1, -1, 0.5])
     units = np.array([1e-9, 1, 1e12])
@@ -60,7 +68,8 @@ def test_repeated_and_empty_features_share_or_lack_weight(spark):
     features, labels = noisy_examples(1000, [1.0])
     [weight] = best_weights(features, labels)
     padded = np.hstack([features, features, 0 * features])
-    np.testing.assert_allclose(fitted(spark, padded, labels), [weight / 2, weight / 2, 0], atol=1e-8)
+    expected = [weight / 2, weight / 2, 0]
+    np.testing.assert_allclose(fitted(spark, padded, labels), expected, atol=1e-8)
 
 
 def test_separable_classes_get_finite_weights_that_separate_them(spark):
@@ -70,9 +79,12 @@ def test_separable_classes_get_finite_weights_that_separate_them(spark):
     assert np.isfinite(weights).all() and log_loss(features, labels, weights) < 1e-6
 
 
-def test_many_dense_features_are_fitted_too(spark):
+@pytest.mark.parametrize("fit", [fit_logistic, fit_coded])
+def test_many_dense_features_are_fitted_too(spark, fit):
     features, labels = noisy_examples(2000, np.linspace(-1, 1, logistic.MAX_NEWTON_WIDTH + 1))
-    np.testing.assert_allclose(fitted(spark, features, labels), best_weights(features, labels), atol=1e-3)
+    features[:50], labels[:50] = features[0], 1 - labels[0]
+    expected = best_weights(features, labels)
+    np.testing.assert_allclose(fitted(spark, features, labels, fit), expected, atol=1e-3)
 
 
 def test_overlapping_subsets_each_get_their_own_fit(spark):
@@ -81,13 +93,12 @@ def test_overlapping_subsets_each_get_their_own_fit(spark):
     fits = fit_subsets(examples_frame(spark, features, labels), feature_names(2), subsets)
     for name, rows in (("head", slice(600)), ("tail", slice(300, None))):
         assert fits[name].n_fitted == 600
-        np.testing.assert_allclose(fits[name].model.weights, best_weights(features[rows], labels[rows]))
+        expected = best_weights(features[rows], labels[rows])
+        np.testing.assert_allclose(fits[name].model.weights, expected)
     assert (fits["none"].n_fitted, fits["none"].model.weights) == (0, [0, 0])
 
 
-@pytest.mark.parametrize("limit", [1000, 5])
-def test_counting_equal_examples_changes_nothing(spark, monkeypatch, limit):
-    monkeypatch.setattr(logistic, "MAX_DISTINCT_IN_MEMORY", limit)
+def test_counting_equal_examples_changes_nothing(spark):
     features, labels = noisy_examples(3000, [1, -1])
     codes = features.round()
     np.testing.assert_allclose(fitted(spark, codes, labels, fit_coded), best_weights(codes, labels))
@@ -122,7 +133,7 @@ def test_the_sparse_fit_matches_the_dense_one_at_any_index(spark, indices):
         " ".join([str(label), *(f"{index}:{value}" for index, value in zip(indices, row))])
         for label, row in zip(labels, features)
     ]
-    examples = good_lines(parse_sparse(lines_frame(spark, [*texts, "1", "0 5:0"])))
+    examples = good_lines(parse_sparse(lines_frame(spark, [*texts, "1", "0 5:0 2000000000:0"])))
     found, counts, weights = zip(*sorted(fit_sparse(examples).collect()))
     assert (found, counts) == (indices, (600, 300, 600))
     np.testing.assert_allclose(weights, best_weights(features, labels), atol=1e-3)
@@ -162,7 +173,8 @@ def test_every_dataset_is_fitted_to_a_standstill(spark, request, source):
 @pytest.mark.parametrize(("source", "bound"), [("tables", 0.4), ("odd_tables", math.log(2))])
 def test_the_wide_fit_covers_every_used_feature(spark, request, source, bound):
     folder = request.getfixturevalue(source)
-    good = f"FROM {inputs_sql.parsed_sparse('wide_lines')} WHERE status = 'good' AND label IN (0, 1)"
+    parsed = inputs_sql.parsed_sparse("wide_lines")
+    good = f"FROM {parsed} WHERE status = 'good' AND label IN (0, 1)"
     entries = f"SELECT unnest(indices) AS i, unnest(amounts) AS x {good}"
     usage = run_sql(folder, f"SELECT i, count(*) AS n FROM ({entries}) WHERE x <> 0 GROUP BY i")
     rows = training.logistic_fit_sparse(spark, folder).collect()
@@ -170,7 +182,8 @@ def test_the_wide_fit_covers_every_used_feature(spark, request, source, bound):
 
     weights = {row.feature_index: row.weight for row in rows}
     margins = [
-        (2 * line["label"] - 1) * sum(weights.get(i, 0) * x for i, x in zip(line["indices"], line["amounts"]))
+        (2 * line["label"] - 1)
+        * sum(weights.get(i, 0) * x for i, x in zip(line["indices"], line["amounts"]))
         for line in run_sql(folder, f"SELECT label, indices, amounts {good}").to_pylist()
     ]
     assert np.logaddexp(0, -np.array(margins)).mean() < bound

@@ -5,9 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
+from scorewright.functions.vectors import dense_vector
 from scorewright.model import NETWORK, Model
 from scorewright.operators.network import THREE_CLASS, TWO_CLASS, NetworkSettings, fit_network
 from scorewright.operators.scoring import predict_network
@@ -43,7 +42,7 @@ def stints(monkeypatch):
 
 def test_the_forward_pass_matches_mllib(spark):
     examples = examples_frame(spark, *ring(300, 0))
-    vectors = examples.withColumn("features", array_to_vector(F.array("f0", "f1")))
+    vectors = examples.withColumn("features", dense_vector(["f0", "f1"]))
     trained = MultilayerPerceptronClassifier(layers=[2, 4, 3, 2], maxIter=15, seed=1).fit(vectors)
     model = Model("copy", NETWORK, trained.weights.toArray().tolist(), [2, 4, 3, 2])
 
@@ -76,7 +75,8 @@ def test_raw_measurements_with_a_wild_value_can_be_learned(spark):
 def test_training_stops_when_there_is_only_noise_left_to_fit(spark, stints):
     features, _ = ring(2000, 0)
     coin_flips = np.random.default_rng(9).integers(0, 2, 2000)
-    fit_network(examples_frame(spark, features, coin_flips), "id", replace(RING, max_iterations=10_000))
+    patient = replace(RING, max_iterations=10_000)
+    fit_network(examples_frame(spark, features, coin_flips), "id", patient)
     assert sum(iterations for _, iterations in stints) <= 200
 
 
@@ -95,8 +95,11 @@ def test_layers_are_checked(spark):
         (training.mlp_fit_multiclass, "three_class_lines", THREE_CLASS.layers, 64, 0.9),
     ],
 )
-def test_returned_weights_classify_their_examples(spark, tables, query, table, layers, n_weights, bound):
+def test_returned_weights_classify_their_examples(
+    spark, tables, query, table, layers, n_weights, bound
+):
     numbers, weights = zip(*sorted(query(spark, tables).collect()))
     assert numbers == tuple(range(n_weights))
-    examples = f"SELECT * FROM {dense_examples(table, layers[0])} WHERE label IN {tuple(range(layers[-1]))}"
+    classes = tuple(range(layers[-1]))
+    examples = f"SELECT * FROM {dense_examples(table, layers[0])} WHERE label IN {classes}"
     assert accuracy(*arrays_of(run_sql(tables, examples)), layers, weights) >= bound

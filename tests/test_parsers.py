@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 
+from scorewright.functions.vectors import sparse_vector
 from scorewright.model import feature_names
 from scorewright.plans import reading
 from scorewright.sources.numeric import parse_numeric
@@ -24,7 +26,7 @@ from scorewright.sources.sparse import (
 )
 from scorewright.sources.tables import read_table
 from tests.odd_tables import SPARSE_LINES
-from tests.support import examples_frame, final_plan, lines_frame, noisy_examples
+from tests.support import examples_frame, final_plan, lines_frame, noisy_examples, write_files
 
 
 def test_numeric_features_are_reversed_and_extra_fields_ignored(spark):
@@ -49,7 +51,8 @@ def test_both_sparse_parsers_agree(spark, width):
     # Made up for the test: lines glued together at random from sound and faulty pieces.
     chance = random.Random(width)
     starts = ["0", "1", "-1.5", " 1e2", "x", "#", ""]
-    pieces = [f" {index}:{index / 4}" for index in range(14)] + [" +01:0", " 2:1e999", " ", "\t", ":"]
+    pieces = [f" {index}:{index / 4}" for index in range(14)]
+    pieces += [" +01:0", " 2:1e999", " ", "\t", ":"]
     glued = [
         chance.choice(starts) + "".join(chance.choices(pieces, k=chance.randrange(4)))
         for _ in range(3000)
@@ -76,13 +79,22 @@ def test_only_good_lines_set_the_width(spark):
 def test_written_sparse_files_load_in_the_built_in_reader(spark, tmp_path):
     features, labels = noisy_examples(50, [1, -1, 1])
     features[::3, 1] = features[0] = 0
-    write_sparse(examples_frame(spark, features, labels), feature_names(3), str(tmp_path / "out"))
-    loaded = spark.read.format("libsvm").option("numFeatures", 3).load(str(tmp_path / "out"))
+    folder = write_sparse(examples_frame(spark, features, labels), feature_names(3), str(tmp_path))
+    loaded = spark.read.format("libsvm").option("numFeatures", 3).load(folder)
     assert sorted((row.label, *row.features.toArray()) for row in loaded.collect()) == sorted(
         zip(labels, *features.T)
     )
 
 
+def test_sparse_vectors_equal_those_of_the_built_in_reader(spark, tmp_path):
+    texts = ["1 1:0.30000000000000004 4:-5e-324", "0", "# a remark", "-1 2:0  3:1e300"]
+    folder = write_files(tmp_path, {"a.txt": "\n".join(texts)})
+    expected = spark.read.format("libsvm").option("numFeatures", 5).load(folder)
+    examples = good_lines(parse_sparse(lines_frame(spark, texts)))
+    actual = examples.select("label", vector_to_array(sparse_vector(5)))
+    assert actual.collect() == expected.select("label", vector_to_array("features")).collect()
+
+
 def test_screening_counts_lines_and_quarantines_bad_ones_unchanged(spark, tmp_path):
     lines = lines_frame(spark, ["1 1:1", "# remark", " 1 0:1 ", "3 1:1"])
     with screened(restrict_classes(parse_sparse(lines), 2), str(tmp_path)) as (examples, counts):
@@ -96,7 +108,8 @@ def test_screening_counts_lines_and_quarantines_bad_ones_unchanged(spark, tmp_pa
 
 
 def test_a_strict_load_names_the_first_bad_line(spark, tmp_path):
-    clean, dirty = (parse_sparse(lines_frame(spark, texts)) for texts in (["1", ""], ["1", "x", "y"]))
+    clean = parse_sparse(lines_frame(spark, ["1", ""]))
+    dirty = parse_sparse(lines_frame(spark, ["1", "x", "y"]))
     with screened(clean, str(tmp_path), strict=True) as (_, counts):
         assert counts.n_good == 1
     with pytest.raises(BadInputError, match=r"2 bad lines, the first at a.txt:2 \(malformed\)"):

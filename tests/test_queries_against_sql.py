@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     reading.preview_rows: reading_sql.FIRST_RATINGS,
     reading.rejected_numeric_lines: reading_sql.BAD_NUMERIC_LINES,
     reading.validate_libsvm_files: reading_sql.SPARSE_FILE_REPORT,
+    reading.rejected_sparse_lines: reading_sql.BAD_SPARSE_LINES,
     reading.unknown_rating_tokens: reading_sql.UNKNOWN_TOKENS,
     sampling.count_by_class: sampling_sql.CLASS_SHARES,
     sampling.rebalance_fractions: sampling_sql.THINNING_RATES,
@@ -38,6 +39,8 @@ STATED_IN_SQL = {
     scoring.mlp_predict_binary: scoring_sql.TWO_CLASS_ANSWERS,
     scoring.mlp_predict_multiclass: scoring_sql.THREE_CLASS_ANSWERS,
     scoring.evaluate_saved_models: scoring_sql.MODEL_QUALITY,
+    scoring.evaluate_wide_models: scoring_sql.WIDE_MODEL_QUALITY,
+    scoring.evaluate_saved_networks: scoring_sql.NETWORK_ACCURACY,
     scoring.error_by_file: scoring_sql.ERRORS_BY_FILE,
     curves.threshold_sweep: curves_sql.CONFUSION_BY_THRESHOLD,
     curves.thresholds: curves_sql.THRESHOLDS,
@@ -50,6 +53,7 @@ STATED_IN_SQL = {
     curves.fpr_by_threshold: curves_sql.FPR_BY_THRESHOLD,
     curves.f1_by_threshold: curves_sql.F1_BY_THRESHOLD,
     curves.fbeta_by_threshold: curves_sql.F_HALF_BY_THRESHOLD,
+    curves.roc_curve_by_cohort: curves_sql.ROC_CURVE_BY_COHORT,
     curves.areas_by_cohort: curves_sql.AREAS_BY_COHORT,
     curves.best_threshold_by_cohort: curves_sql.BEST_THRESHOLD_BY_COHORT,
     predictions.error_and_accuracy: predictions_sql.ERRORS_BY_RUN,

@@ -34,7 +34,8 @@ def test_seeded_choices_ignore_order_and_partitioning(spark, choose):
 
 def test_other_seeds_and_other_purposes_draw_independently(spark):
     first, second = (sampling.drawn_for_training("id", 0.5, seed) for seed in (11, 12))
-    cells = spark.range(80_000).groupBy(first, second, sampling.drawn_for_sample("id", 0.5, 11)).count()
+    third = sampling.drawn_for_sample("id", 0.5, 11)
+    cells = spark.range(80_000).groupBy(first, second, third).count()
     assert cells.count() == 8
     for cell in cells.collect():
         assert_count_near(cell["count"], 10_000)
@@ -59,7 +60,7 @@ def test_an_unseeded_split_is_new_per_call_but_fixed_per_result(spark):
         (0, 10, False, 0),
     ],
 )
-def test_rebalancing_keeps_all_positives_and_a_share_of_negatives(spark, n_pos, n_neg, even, chance):
+def test_rebalancing_keeps_all_positives_and_some_negatives(spark, n_pos, n_neg, even, chance):
     rebalanced = sampling.rebalance(classes(spark, n_pos, n_neg), "id", even=even)
     kept = Counter(row.label for row in rebalanced.collect())
     assert kept[1] == n_pos
@@ -90,8 +91,9 @@ def test_the_seeded_split_keeps_every_point_and_is_even_in_each_dataset(spark, t
     split = queries.split_seeded(spark, tables)
     points = read_table(spark, tables, "labelled_points")
     assert split.count() == points.count() and split.drop("side").exceptAll(points).isEmpty()
-    for group in split.rollup("dataset").agg(F.count("*"), F.count_if(F.col("side") == "train")).collect():
-        assert abs(group[2] - 0.6 * group[1]) <= 3 * math.sqrt(group[1])
+    groups = split.rollup("dataset").agg(F.count("*"), F.count_if(F.col("side") == "train"))
+    for _, count, n_train in groups.collect():
+        assert abs(n_train - 0.6 * count) <= 3 * math.sqrt(count)
 
 
 def test_the_unseeded_split_covers_the_good_lines(spark, tables):
@@ -125,9 +127,10 @@ def assert_thinned(before: Counter, after: Counter):
 def test_points_are_thinned_by_pooled_or_by_their_own_counts(spark, request, source):
     folder = request.getfixturevalue(source)
     points = read_table(spark, folder, "labelled_points")
-    for query, group in ((queries.rebalance_classes, F.lit(0)), (queries.rebalance_by_dataset, "dataset")):
-        before, after = (rows.select(group, "label").collect() for rows in (points, query(spark, folder)))
-        assert_thinned(Counter(before), Counter(after))
+    groups = {queries.rebalance_classes: F.lit(0), queries.rebalance_by_dataset: "dataset"}
+    for query, group in groups.items():
+        before, after = (rows.select(group, "label") for rows in (points, query(spark, folder)))
+        assert_thinned(Counter(before.collect()), Counter(after.collect()))
 
 
 def test_each_side_is_thinned_by_its_own_counts(spark, tables):

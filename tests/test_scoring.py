@@ -2,12 +2,15 @@
 
 import pytest
 
-from scorewright.model import LOGISTIC, NETWORK, Model
+from scorewright.model import LOGISTIC, NETWORK, WIDE, Model
 from scorewright.operators import scoring
 from scorewright.plans import scoring as queries
 from scorewright.plans import scoring_sql
-from scorewright.sources.models import read_models, save_models
-from tests.support import assert_same_table, final_plan, frame_of, run_sql
+from scorewright.sources.models import load_model, read_models, save_models
+from scorewright.sources.screening import good_lines
+from scorewright.sources.sparse import parse_sparse
+from scorewright.sources.tables import table_path
+from tests.support import assert_same_table, final_plan, frame_of, lines_frame, run_sql
 
 
 def test_the_class_needs_a_score_strictly_above_a_threshold(spark):
@@ -32,6 +35,23 @@ def test_saving_replaces_earlier_models_and_loses_no_digit(spark, tmp_path):
     assert [Model(**row.asDict()) for row in loaded.collect()] == models
 
 
+def test_one_model_is_loaded_by_name_and_only_if_sound(spark, odd_tables):
+    models = table_path(odd_tables, "saved_models")
+    assert load_model(spark, models, "three").layers == [4, 5, 4, 3]
+    assert load_model(spark, models, "nan threshold").threshold is None
+    refusals = {None: "several", "diverged": "no such", "two cut": "fit", "no layers": "fit"}
+    for name, message in refusals.items():
+        with pytest.raises(ValueError, match=message):
+            load_model(spark, models, name)
+
+
+def test_sparse_terms_that_overflow_both_ways_still_give_a_probability(spark):
+    texts = ["0 1:1e308 2:-1.5e308", "0 1:1.5e308 2:-1e308", "0 1:1e308 2:-1e308 3:1e308", "0"]
+    examples = good_lines(parse_sparse(lines_frame(spark, texts)))
+    scored = scoring.apply_model(examples, Model("steep", WIDE, [4.0, 4.0])).orderBy("line_id")
+    assert scored.select("score", "n_unknown").collect() == [(0, 0), (1, 0), (0.5, 1), (0.5, 0)]
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -3,7 +3,7 @@
 import logging
 import os
 import time
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -18,7 +18,7 @@ from scorewright.sources.tables import PREDICTIONS, table_path
 from scorewright.streaming.errors import HourlyErrors
 from scorewright.streaming.lines import LineIntake, LineScorer
 from scorewright.streaming.sources import first_start, watch_lines, watch_table
-from scorewright.streaming.tables import TotalsTable
+from scorewright.streaming.tables import BatchLog, TotalsTable
 from scorewright.streaming.words import BatchSizes, BatchWordCounts, LiveWordCounts, WordTotals
 from tests.support import assert_same_table, frame_of, run_sql, write_files
 
@@ -27,7 +27,8 @@ def deliveries(tables, name, folder, count=3):
     """Add a table's rows to a folder in shuffled parts, pausing after each."""
     table = pq.read_table(table_path(tables, name))
     folder.mkdir()
-    for number, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(table)), count)):
+    shuffled = np.random.default_rng(0).permutation(len(table))
+    for number, rows in enumerate(np.array_split(shuffled, count)):
         pq.write_table(table.take(rows), folder / f"{number}.parquet")
         yield str(folder)
 
@@ -37,7 +38,7 @@ def test_batches_do_not_depend_on_delivery_or_restarts(spark, small_tables, tmp_
         job = BatchSizes(spark, str(tmp_path / "out"))
         job.catch_up(watch_lines(spark, source, INBOX_START))
     for result, sql in (
-        (job.counts.read(), streams_sql.WORDS_BY_BATCH),
+        (job.counts(), streams_sql.WORDS_BY_BATCH),
         (job.top_words(), streams_sql.TOP_WORDS_BY_BATCH),
         (job.sizes(), streams_sql.BATCH_SIZES),
     ):
@@ -70,24 +71,35 @@ def test_a_failure_between_writing_and_committing_adds_nothing_twice(
         FailsAfterWriting(spark, output, fold_every=2).catch_up(lines)
     job = WordTotals(spark, output, fold_every=2)
     job.catch_up(lines)
-    assert_same_table(job.totals.read().toArrow(), run_sql(small_tables, streams_sql.WORD_TOTALS))
+    assert_same_table(job.totals().toArrow(), run_sql(small_tables, streams_sql.WORD_TOTALS))
 
 
 def test_totals_clear_away_only_what_the_same_run_wrote(spark, tmp_path):
     def run(batch_ids):
-        table = TotalsTable(spark, str(tmp_path), "key string, n bigint", {"n": F.sum}, fold_every=2)
+        schema = "key string, n bigint"
+        table = TotalsTable(spark, str(tmp_path), schema, {"n": F.sum}, fold_every=2)
         for batch_id in batch_ids:
-            table.add(frame_of(spark, [("all", 1), (str(batch_id), 1)], "key string, n bigint"), batch_id)
+            table.add(frame_of(spark, [("all", 1), (str(batch_id), 1)], schema), batch_id)
         return table
 
     run([0, 1])
     table = run([2, 2, 3, 3, 4, 5, 6, 7, 1, 4])
     assert dict(table.read().collect()) == {"all": 8} | {str(batch_id): 1 for batch_id in range(8)}
-    assert sorted(path.name for path in (tmp_path / "totals").iterdir()) == ["batch=0", "batch=4", "batch=6"]
+    remaining = sorted(path.name for path in (tmp_path / "totals").iterdir())
+    assert remaining == ["batch=0", "batch=4", "batch=6"]
+
+
+def test_only_complete_batches_count_even_where_markers_are_off(spark, tmp_path):
+    unmarked = spark.newSession()
+    unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    batches = BatchLog(unmarked, str(tmp_path), "id bigint")
+    batches.add(unmarked.range(3), 0)
+    unmarked.range(50).write.parquet(str(tmp_path / "batch=1"))
+    assert batches.read().count() == 3
 
 
 def test_new_files_are_taken_once_however_late(spark, tmp_path):
-    start = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    start = datetime(2020, 1, 1, tzinfo=UTC)
 
     def deliver_and_run(name, seconds_after_start):
         source = write_files(tmp_path / "in", {name: "same\nsame\n\n"})
@@ -99,7 +111,7 @@ def test_new_files_are_taken_once_however_late(spark, tmp_path):
     deliver_and_run("a year on", 365 * 86400)
     deliver_and_run("old", -1)
     job = deliver_and_run("deep/at the start", 0)
-    assert sorted(job.lines.read().collect()) == [
+    assert sorted(job.lines().collect()) == [
         (path, text) for path in ("a year on", "deep/at the start") for text in ("", "same", "same")
     ]
 
@@ -110,8 +122,8 @@ def test_counts_start_afresh_in_each_batch_and_ten_are_shown(spark, tmp_path, ca
         for name, text in (("first", "a b a"), ("second", "a c d e f g h i j k l m")):
             job.catch_up(watch_lines(spark, write_files(tmp_path / "in", {name: text})))
             time.sleep(1)
-    assert [row.n for row in sorted(job.counts.read().where("word = 'a'").collect())] == [2, 1]
-    assert len([record for record in caplog.records if record.name.startswith("scorewright")]) == 2 + 10
+    assert [row.n for row in sorted(job.counts().where("word = 'a'").collect())] == [2, 1]
+    assert sum(record.name.startswith("scorewright") for record in caplog.records) == 2 + 10
 
 
 def test_text_files_are_scored_and_their_bad_lines_set_aside(spark, tmp_path):
@@ -119,9 +131,9 @@ def test_text_files_are_scored_and_their_bad_lines_set_aside(spark, tmp_path):
     for name, text in (("a", "0,5,1\nbroken\n0,-5,1\n"), ("b", "0,0,0\n")):
         job = LineScorer(spark, str(tmp_path / "out"), models, width=2)
         job.catch_up(watch_lines(spark, write_files(tmp_path / "in", {name: text})))
-    answers = job.scores.read().select("path", "line_no", "prediction")
+    answers = job.scores().select("path", "line_no", "prediction")
     assert sorted(answers.collect()) == [("a", 1, 1), ("a", 3, 0), ("b", 1, 0)]
-    assert [row[1:] for row in job.rejected.read().collect()] == [("a", 2, "broken", "too_few_fields")]
+    assert [row[1:] for row in job.rejected().collect()] == [("a", 2, "broken", "too_few_fields")]
 
 
 def test_the_live_count_reports_empty_ticks_and_survives_a_restart(spark, tmp_path):
@@ -134,7 +146,7 @@ def test_the_live_count_reports_empty_ticks_and_survives_a_restart(spark, tmp_pa
         while len(query.recentProgress) < 2 and time.monotonic() < deadline:
             query.awaitTermination(0.05)
         query.stop()
-        return job.ticks.read().collect()
+        return job.ticks().collect()
 
     assert {(row.word, row.n) for row in run_for_two_ticks()} == {(None, 0)}
     write_files(tmp_path / "in", {"note": "a b a\n"})

@@ -71,7 +71,7 @@ def test_numbers_and_ids_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
         ("nothing/*", []),
     ],
 )
-def test_a_pattern_picks_the_same_files_from_a_folder_and_a_table(spark, tmp_path, pattern, expected):
+def test_a_pattern_picks_the_same_files_from_folder_and_table(spark, tmp_path, pattern, expected):
     folder = write_files(tmp_path / "tree", dict.fromkeys(TREE, "text\n"))
     table = tmp_path / "lines.parquet"
     write_table(table, LINES, [(at, path, 1, "text") for at, path in enumerate(TREE)])

@@ -17,12 +17,15 @@ OPEN_ENDED = [
 
 
 def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
 
