@@ -17,6 +17,11 @@ import numpy as np
 STEP_TOLERANCE = 1e-5
 # Separable classes have no best weights; their fit is over when the mean loss is this small.
 NEGLIGIBLE_LOSS = 1e-7
+# Steps that differ by less than this share count as the same, and are stretched by this factor.
+SAME_STEP = 0.1
+STRETCH = 4
+# A share of a number that is too small to tell from the rounding errors of long sums.
+ROUNDING = 1e-10
 
 
 class Sums(NamedTuple):
@@ -29,39 +34,59 @@ class Sums(NamedTuple):
 
 
 class Fits(NamedTuple):
-    """Each model's weights, number of examples and mean log loss."""
+    """Each model's weights, number of examples and mean log loss, and whether its fit is over."""
 
     weights: np.ndarray
     count: np.ndarray
     log_loss: np.ndarray
+    converged: np.ndarray
 
 
 def minimise_log_loss(
     sums_at: Callable[[np.ndarray], Sums], n_models: int, width: int, max_iterations: int
 ) -> Fits:
-    """Fit several models at once by damped Newton steps, with one call of ``sums_at`` per step.
+    """Fit several models at once by Newton steps, with one call of ``sums_at`` per step.
 
-    A step that raises a model's loss is halved and tried again. Models without examples, and
-    directions in which the examples do not vary, keep weight 0.
+    A step that raises a model's loss is shortened and tried again. Next to a wild value or a
+    separating feature, plain Newton steps repeat hundreds of times, so a step that repeats is
+    stretched, further each time, until it overshoots.
+
+    Models without examples, and directions in which the examples do not vary, keep weight 0.
     """
     weights = np.zeros((n_models, width))
-    sums = sums_at(weights)
-    count, loss, step = sums.count, sums.loss, _newton_step(sums)
-    divisor = np.maximum(count, 1)
-    feature_size = 2 * np.sqrt(_diagonal(sums.curvature) / divisor[:, None])
+    best = sums_at(weights)
+    divisor = np.maximum(best.count, 1)
+    feature_size = 2 * np.sqrt(_diagonal(best.curvature) / divisor[:, None])
+    step = _newton_step(best)
+    # The multiple of each model's step to try next, and its last stretch in a run of repeats.
+    length, reach = np.ones(n_models), np.ones(n_models)
+
+    def size_of(change: np.ndarray) -> np.ndarray:
+        beyond_rounding = np.abs(change) > ROUNDING * np.abs(weights)
+        return np.abs(change * beyond_rounding * feature_size).max(axis=1)
 
     for _ in range(max_iterations):
-        arrived = np.abs(step * feature_size).max(axis=1) < STEP_TOLERANCE
+        arrived = size_of(step) < STEP_TOLERANCE
         weights[arrived] += step[arrived]
-        step[arrived | (loss / divisor < NEGLIGIBLE_LOSS)] = 0
+        step[arrived | (best.loss / divisor < NEGLIGIBLE_LOSS)] = 0
         if not step.any():
             break
-        sums = sums_at(weights + step)
-        better = sums.loss <= loss * (1 + 1e-12)
-        weights[better] += step[better]
-        loss = np.where(better, sums.loss, loss)
-        step = np.where(better[:, None], _newton_step(sums), step / 2)
-    return Fits(weights, count, loss / divisor)
+        move = length[:, None] * step
+        tried = sums_at(weights + move)
+        following = _newton_step(tried)
+        stretched = length > 1
+        overshot = stretched & (size_of(following * (following * move < 0)) > size_of(step))
+        better = (tried.loss <= best.loss * (1 + ROUNDING)) & ~overshot
+        weights[better] += move[better]
+
+        repeats = better & (length == 1) & (size_of(following - step) < SAME_STEP * size_of(step))
+        reach = np.select([repeats, better & stretched], [reach * STRETCH, reach], 1)
+        shorter = length * _retreat(best, tried, move)
+        length = np.select([repeats, better | stretched], [reach, 1], shorter)
+        step[better] = following[better]
+        for kept, found in zip(best, tried):
+            kept[better] = found[better]
+    return Fits(weights, best.count, best.loss / divisor, size_of(step) < STEP_TOLERANCE)
 
 
 def fit_arrays(features: np.ndarray, labels: np.ndarray, max_iterations: int) -> Fits:
@@ -84,6 +109,18 @@ def _array_sums(signed: np.ndarray, weights: np.ndarray) -> Sums:
         )
 
 
+def _retreat(start: Sums, end: Sums, move: np.ndarray) -> np.ndarray:
+    """The share of an overlong move at which the tangents of the loss at its two ends cross.
+
+    That is half of it where the loss is a parabola, and just short of the wall that a wild value
+    puts up.
+    """
+    with np.errstate(all="ignore"):
+        fall, rise = (start.slope * move).sum(axis=1), -(end.slope * move).sum(axis=1)
+        crossing = (rise - (end.loss - start.loss)) / (rise + fall)
+    return np.where(crossing < 1, np.maximum(crossing, ROUNDING), 0.5)
+
+
 def _diagonal(curvature: np.ndarray) -> np.ndarray:
     """Each feature's own curvature; 0 where its square overflowed, which holds its weight still."""
     return np.nan_to_num(np.diagonal(curvature, axis1=1, axis2=2), posinf=0)

@@ -9,6 +9,7 @@ Nothing here keeps a copy of the examples, so cache them first if they are costl
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -24,6 +25,8 @@ from scorewright.functions.vectors import dense_vector
 from scorewright.model import DEFAULT_THRESHOLD, LOGISTIC, Fit, Model
 from scorewright.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 # The sums grow with the square of the width; beyond this, L-BFGS is the cheaper way.
 MAX_NEWTON_WIDTH = 12
@@ -89,7 +92,10 @@ def fit_numbered(
     of the rows is no bottleneck.
     """
     sums_at = partial(_sums_at, examples, features)
-    return minimise_log_loss(sums_at, n_models, len(features), max_iterations)
+    fits = minimise_log_loss(sums_at, n_models, len(features), max_iterations)
+    if unfinished := np.count_nonzero(~fits.converged):
+        log.warning("%d of %d logistic fits ran out of iterations", unfinished, n_models)
+    return fits
 
 
 def fit_vectors(examples: DataFrame, max_iterations: int, copies: str | None = None) -> np.ndarray:

@@ -50,6 +50,14 @@ def test_further_steps_compile_no_new_code(spark):
     assert compiled.getCount() == before
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
+    examples = examples_frame(spark, *noisy_examples(300, [1, -1]))
+    fit_logistic(examples, feature_names(2))
+    assert not caplog.messages
+    fit_logistic(examples, feature_names(2), max_iterations=1)
+    assert caplog.messages == ["1 of 1 logistic fits ran out of iterations"]
+
+
 def test_the_units_of_the_features_do_not_matter(spark):
     features, labels = noisy_examples(2000, [1, -1, 0.5])
     units = np.array([1e-9, 1, 1e12])
