@@ -25,5 +25,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("scorewright").setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("scorewright").getOrCreate(), args)
-    except BadInputError as error:
+    except (BadInputError, FileExistsError) as error:
         raise SystemExit(str(error)) from error

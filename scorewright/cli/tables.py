@@ -13,8 +13,10 @@ from scorewright.jobs.conversion import convert_numeric_to_sparse
 from scorewright.jobs.evaluation import evaluate_scores
 from scorewright.jobs.saved_model import LINE_PARSERS, score_from_saved, score_lines
 from scorewright.model import DEFAULT_THRESHOLD
+from scorewright.operators.curves import DEFAULT_BETA
 from scorewright.operators.inspection import sparse_file_report
 from scorewright.plans.catalog import named_queries
+from scorewright.sources.folders import write_result
 from scorewright.sources.models import load_model
 from scorewright.sources.numeric import NUMERIC_WIDTH
 from scorewright.sources.screening import require_clean
@@ -39,6 +41,7 @@ def register(commands: Commands) -> None:
     evaluate.add_argument(
         "--threshold", type=float, default=DEFAULT_THRESHOLD, help="cut-off for the error rate"
     )
+    evaluate.add_argument("--beta", type=float, default=DEFAULT_BETA, help="for the fbeta curve")
     add_export_option(evaluate)
 
     convert = commands.add("convert", _convert)
@@ -70,8 +73,8 @@ def _score_lines(spark: SparkSession, args: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Measure a table of scores and labels, and export all its curves."""
-    scored, single_file = spark.read.parquet(args.source), not args.part_files
-    summary = evaluate_scores(scored, args.output, cutoff=args.threshold, single_file=single_file)
+    options = {"cutoff": args.threshold, "beta": args.beta, "single_file": not args.part_files}
+    summary = evaluate_scores(spark.read.parquet(args.source), args.output, **options)
     print(json.dumps(summary.asDict()))
 
 
@@ -97,5 +100,5 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _write(result: DataFrame, output: str, name: str) -> None:
-    result.write.mode("overwrite").parquet(f"{output}/{name}")
+    write_result(result, f"{output}/{name}")
     print(f"{output}/{name}")

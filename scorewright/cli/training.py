@@ -31,10 +31,12 @@ def register(commands: Commands) -> None:
 
     ratings = commands.add("train-ratings", _train_ratings)
     _add_logistic_options(ratings, logistic.USUAL_SETTINGS, RATING_WIDTH)
+    ratings.add_argument("--known-only", action="store_true", help="reject unknown tokens")
 
     rare = commands.add("train-rare-class", _train_rare_class)
     _add_logistic_options(rare, logistic.RARE_CLASS_SETTINGS, logistic.RARE_CLASS_WIDTH)
     rare.add_argument("--keep-test-mix", action="store_true", help="do not thin the test side")
+    rare.add_argument("--even", action="store_true", help="thin down to classes of equal size")
 
     wide = commands.add("train-wide", _train_wide)
     _add_logistic_options(wide, logistic.USUAL_SETTINGS, MAX_DIRECT_WIDTH)
@@ -59,6 +61,7 @@ def _add_job_options(command: ArgumentParser, usual: JobSettings, max_iterations
     command.add_argument("--train-fraction", type=float, default=usual.train_fraction)
     command.add_argument("--seed", type=int, default=usual.seed, help="seed of the split")
     command.add_argument("--max-iterations", type=int, default=max_iterations)
+    command.add_argument("--sample-size", type=int, help="try out on about this many examples")
     command.set_defaults(part_files=False)
 
 
@@ -88,12 +91,13 @@ def _train_numeric(spark: SparkSession, args: Namespace) -> None:
 
 def _train_ratings(spark: SparkSession, args: Namespace) -> None:
     """Train a logistic classifier on qualitative ratings."""
-    _train(spark, args, logistic.train_ratings, **_sizes(args))
+    _train(spark, args, logistic.train_ratings, **_sizes(args), known_only=args.known_only)
 
 
 def _train_rare_class(spark: SparkSession, args: Namespace) -> None:
     """Train a logistic classifier for a rare class on sparse lines."""
-    _train(spark, args, logistic.train_rare_class, **_sizes(args), thin_test=not args.keep_test_mix)
+    thinning = {"thin_test": not args.keep_test_mix, "even": args.even}
+    _train(spark, args, logistic.train_rare_class, **_sizes(args), **thinning)
 
 
 def _train_wide(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +124,12 @@ def _sizes(args: Namespace) -> dict[str, int]:
 
 def _train(spark: SparkSession, args: Namespace, job: Callable[..., Report], **options) -> None:
     settings = JobSettings(
-        args.train_fraction, args.seed, args.pattern, args.strict, single_file=not args.part_files
+        train_fraction=args.train_fraction,
+        seed=args.seed,
+        pattern=args.pattern,
+        strict=args.strict,
+        single_file=not args.part_files,
+        sample_size=args.sample_size,
     )
     report = job(spark, args.source, args.output, settings=settings, **options)
     print(json.dumps(report.figures))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from scorewright.model import DEFAULT_THRESHOLD
-from scorewright.operators.curves import Sweep
+from scorewright.operators.curves import DEFAULT_BETA, Sweep
 from scorewright.sources import exports
 from scorewright.sources.exports import Export
 from scorewright.workspace import cached, run_together
@@ -20,7 +20,9 @@ def evaluate_scores(
     scored: DataFrame,
     output: str,
     curves: Sequence[Export] = ALL_CURVES,
+    *,
     cutoff: float = DEFAULT_THRESHOLD,
+    beta: float = DEFAULT_BETA,
     single_file: bool = True,
 ) -> Row:
     """Write ``curves`` below ``output`` for rows with a ``score`` and a ``label``.
@@ -31,7 +33,7 @@ def evaluate_scores(
     sweep = Sweep.exact(scored)
 
     def write(curve: Export) -> None:
-        curve.write(_rows_of(curve, sweep), output, single_file)
+        curve.write(_rows_of(curve, sweep, beta), output, single_file)
 
     with cached(sweep.counts):
         summary = sweep.summary(cutoff).first()
@@ -39,7 +41,7 @@ def evaluate_scores(
     return summary
 
 
-def _rows_of(curve: Export, sweep: Sweep) -> DataFrame:
+def _rows_of(curve: Export, sweep: Sweep, beta: float) -> DataFrame:
     if curve in exports.BY_THRESHOLD:
-        return sweep.measures()
+        return sweep.measures(beta)
     return sweep.pr_curve() if curve == exports.PRECISION_RECALL else sweep.roc_curve()

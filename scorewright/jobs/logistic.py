@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +71,14 @@ def train_ratings(
     *,
     width: int = RATING_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
+    known_only: bool = False,
 ) -> Report:
-    """Train on qualitative ratings. The first ten coded examples are logged, to check the input."""
+    """Train on qualitative ratings. The first ten coded examples are logged, to check the input.
+
+    ``known_only`` sets lines with unknown tokens aside, instead of coding those as 0.
+    """
     features = feature_names(width)
-    parsed = parse_ratings(read_lines(spark, source, settings.pattern), width)
+    parsed = parse_ratings(read_lines(spark, source, settings.pattern), width, known_only)
     with screened(parsed, output, settings.strict) as (examples, lines):
         for row in first_rows(examples).collect():
             codes = [row[name] for name in features]
@@ -95,12 +99,14 @@ def train_rare_class(
     width: int = RARE_CLASS_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
     thin_test: bool = True,
+    even: bool = False,
 ) -> Report:
     """Train on sparse lines after thinning the negatives of each side of the split.
 
     Exports the test predictions to ``res``, the ROC curve to ``ROC`` and, by threshold, F1 to
     ``fmeasure``, precision to ``ACC`` and ``recall``. These describe the thinned test side unless
-    ``thin_test`` is off. The report names the seed, so that an unseeded run can be repeated.
+    ``thin_test`` is off. ``even`` thins down to classes of equal size. The report names the seed,
+    so that an unseeded run can be repeated.
     """
     features, seed = feature_names(width), settle_seed(settings.seed)
     label, in_use = F.col("label_class"), F.col("kept")
@@ -109,7 +115,8 @@ def train_rare_class(
 
     parsed = parse_fixed_width(read_lines(spark, source, settings.pattern), width)
     with screened(parsed, output, settings.strict) as (examples, lines):
-        marked = sampling.split_rebalanced(examples, "line_id", settings.train_fraction, seed)
+        chosen = replace(settings, seed=seed).sample(examples)
+        marked = sampling.split_rebalanced(chosen, "line_id", settings.train_fraction, seed, even)
         with cached(marked.where(in_use).select("side", label.alias("label"), *features)) as kept:
             training, test = sampling.sides(kept)
             classes = sampling.class_counts(training).first()

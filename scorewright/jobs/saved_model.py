@@ -15,10 +15,11 @@ from scorewright.operators.logistic import MAX_ITERATIONS, fit_logistic, trainab
 from scorewright.operators.predictions import judged
 from scorewright.operators.scoring import apply_model, score_logistic
 from scorewright.sources.exports import PREDICTION_LOG
+from scorewright.sources.folders import write_result
 from scorewright.sources.models import logistic_models, read_models, save_models
 from scorewright.sources.numeric import NUMERIC_WIDTH, parse_numeric
 from scorewright.sources.ratings import parse_ratings
-from scorewright.sources.screening import LineCounts, screened
+from scorewright.sources.screening import BadInputError, LineCounts, screened
 from scorewright.sources.sparse import parse_fixed_width, parse_sparse
 from scorewright.sources.text import read_lines
 from scorewright.workspace import cached
@@ -68,7 +69,7 @@ def score_lines(
     ``keep_log`` also appends labels and predictions to the text in ``output/log``.
     """
     if model.kind == WIDE and line_format != "sparse":
-        raise ValueError(f"A wide model reads sparse lines, not {line_format} ones")
+        raise BadInputError(f"A wide model reads sparse lines, not {line_format} ones")
     lines = read_lines(spark, source, pattern)
     if model.kind == WIDE:
         parsed = parse_sparse(lines)
@@ -76,7 +77,7 @@ def score_lines(
         parsed = LINE_PARSERS[line_format](lines, model.width)
     with screened(parsed, output, strict) as (examples, counts):
         answers = apply_model(examples.drop("max_index"), model)
-        answers.write.mode("overwrite").parquet(f"{output}/scores")
+        write_result(answers, f"{output}/scores")
         if keep_log:
             PREDICTION_LOG.append(judged(answers), output)
     return counts

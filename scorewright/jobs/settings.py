@@ -18,7 +18,8 @@ class JobSettings:
 
     ``seed=None`` draws a new split on every run. ``pattern`` picks input files by relative path.
     ``strict`` fails the job on any bad line instead of only setting it aside. ``single_file=False``
-    lets exports be written as many part files, in parallel.
+    lets exports be written as many part files, in parallel. ``sample_size`` makes a trial run on
+    about that many of the examples.
     """
 
     train_fraction: float = 0.6
@@ -26,10 +27,18 @@ class JobSettings:
     pattern: str | None = None
     strict: bool = False
     single_file: bool = True
+    sample_size: int | None = None
+
+    def sample(self, examples: DataFrame) -> DataFrame:
+        """The examples that the run uses: all of them, unless it is a trial."""
+        if self.sample_size is None:
+            return examples
+        return sampling.sample_about(examples, "line_id", self.sample_size, self.seed)
 
     def sides(self, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The training and the test side of examples that came from lines."""
-        return sampling.sides(sampling.split(examples, "line_id", self.train_fraction, self.seed))
+        """The training and the test side of the examples that the run uses."""
+        divided = sampling.split(self.sample(examples), "line_id", self.train_fraction, self.seed)
+        return sampling.sides(divided)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,9 @@ from scorewright.operators.running_totals import (
 )
 from scorewright.workspace import small_frame
 
+# Below 1, an F-measure favours precision over recall.
+DEFAULT_BETA = 0.5
+
 # What is counted at each threshold, and what the running and overall totals of that are called.
 _AMOUNTS = {"pos": "count_if(positive)", "neg": "count_if(NOT positive)", "step": "1"}
 _TOTALS = {
@@ -88,7 +91,7 @@ class Sweep:
         """Each threshold with its ``place``, 1 for the highest, and ``n``, the cases at it."""
         return self._select("threshold", "place", "pos + neg AS n")
 
-    def measures(self, beta: float = 0.5) -> DataFrame:
+    def measures(self, beta: float = DEFAULT_BETA) -> DataFrame:
         """``precision``, ``recall``, ``fpr``, ``f1`` and ``f_beta`` at each threshold."""
         return self._select(
             "threshold",

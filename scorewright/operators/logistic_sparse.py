@@ -16,6 +16,7 @@ from scorewright.functions.vectors import sparse_vector
 from scorewright.model import DEFAULT_THRESHOLD, WIDE, Fit, Model
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_vectors
 from scorewright.operators.running_totals import running_totals
+from scorewright.operators.sampling import with_key
 from scorewright.sources.sparse import entries
 from scorewright.workspace import as_table, packed
 
@@ -84,8 +85,7 @@ def _with_slots(usage: DataFrame) -> DataFrame:
 
 def _renumbered(examples: DataFrame, usage: DataFrame) -> DataFrame:
     """The examples with slots for indices. Those with only zeros move no weight, and go."""
-    example_no = F.monotonically_increasing_id().alias("example_no")
-    keyed = as_table(examples.select(example_no, "label", "indices", "values"), "numbered")
+    keyed = with_key(examples.select("label", "indices", "values"), "example_no")
     used = _non_zero_entries(keyed, "example_no", "label")
     return (
         join_group_facts(used, usage, ["feature_index"], size="n_examples")

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from scorewright.functions.draws import settle_seed, uniform
 from scorewright.functions.joins import join_group_facts
 from scorewright.functions.numbers import truncate
+from scorewright.workspace import as_table
 
 TRAIN = "train"
 TEST = "test"
 DEFAULT_SEED = 11
 
 
+def with_key(rows: DataFrame, key: str) -> DataFrame:
+    """Add a unique ``key`` to rows that have none. They are stored, so that each keeps its own."""
+    return as_table(rows.withColumn(key, F.monotonically_increasing_id()), "keyed")
+
+
 def drawn_for_training(key: str, train_fraction: float, seed: int | Column) -> Column:
     """True for the rows that a split with this seed puts on the training side."""
     return uniform(key, seed, "split") < _checked(train_fraction)
@@ -122,7 +128,11 @@ def rebalance(
 
 
 def split_rebalanced(
-    examples: DataFrame, key: str, train_fraction: float = 0.8, seed: int | None = None
+    examples: DataFrame,
+    key: str,
+    train_fraction: float = 0.8,
+    seed: int | None = None,
+    even: bool = False,
 ) -> DataFrame:
     """Split, then rebalance each side by its own counts: adds ``side``, ``label_class``, ``kept``.
 
@@ -133,7 +143,7 @@ def split_rebalanced(
     classed = split(examples, key, train_fraction, seed).withColumn(
         "label_class", F.when(F.col("side") == TEST, truncate("label")).otherwise(label)
     )
-    return mark_rebalanced(classed, key, seed, by=["side"], label="label_class")
+    return mark_rebalanced(classed, key, seed, by=["side"], label="label_class", even=even)
 
 
 def _checked(fraction: float) -> float:

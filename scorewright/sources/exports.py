@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.sources.folders import Location, escape_glob
+from scorewright.sources.folders import Location, escape_glob, write_result
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Export:
         path = f"{output}/{self.folder}"
         folder = Location(rows.sparkSession, path)
         one_writer = single_file and not folder.can_splice()
-        self._lines(rows, one_writer).write.mode("overwrite").text(path)
+        write_result(self._lines(rows, one_writer), path, "text")
         if single_file and not one_writer:
             _join_parts(folder)
 

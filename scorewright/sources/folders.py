@@ -1,4 +1,4 @@
-"""The few file system calls that DataFrame readers and writers do not offer.
+"""Replacing results safely, and the few file system calls that Spark does not offer.
 
 They go through Hadoop, so they work on every file system that the session can read.
 """
@@ -8,10 +8,20 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Writer options that ensure a _SUCCESS file, also on clusters that turn those off.
-MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write ``rows`` to ``path`` in place of an earlier result, whole or broken off.
+
+    A file, or a folder that Spark did not write, is left alone and is an error. A complete result
+    has a ``_SUCCESS`` file, also on clusters that turn those off.
+    """
+    place = Location(rows.sparkSession, path)
+    if place.is_file() or (place.holds("*") and not place.holds("{_SUCCESS,_temporary,part-*}")):
+        raise FileExistsError(f"{path} is not an earlier result, so it will not be replaced")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(path, file_format, mode="overwrite")
 
 
 class Location:
@@ -33,11 +43,14 @@ class Location:
         folder = self._path.getParent() if self.is_file() else self._path
         return self._make_path(folder.toString()).toUri().toString().rstrip("/") + "/"
 
+    def holds(self, glob: str) -> bool:
+        """Whether anything below this folder has a relative path that matches."""
+        return len(self._matching(glob)) > 0
+
     def file_sizes(self, glob: str) -> dict[str, int]:
         """The size in bytes of each file below this folder that matches, by its relative path."""
-        root = self._path.toString()
-        found = self._files.globStatus(self._make_path(f"{escape_glob(root)}/{glob}")) or []
-        return {each.getPath().toString().removeprefix(f"{root}/"): each.getLen() for each in found}
+        root, found = f"{self._path.toString()}/", self._matching(glob)
+        return {each.getPath().toString().removeprefix(root): each.getLen() for each in found}
 
     def can_splice(self) -> bool:
         """Whether the file system can join files by itself, as HDFS does without moving data."""
@@ -60,6 +73,10 @@ class Location:
         for name in names:
             self._files.delete(self._make_path(self._path, name), True)
 
+    def _matching(self, glob: str) -> Sequence:
+        pattern = self._make_path(f"{escape_glob(self._path.toString())}/{glob}")
+        return self._files.globStatus(pattern) or []
+
 
 def escape_glob(path: str) -> str:
     """A file pattern that matches exactly ``path``."""

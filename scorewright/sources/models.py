@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from scorewright.functions.formulas import finite
 from scorewright.functions.numbers import all_finite
 from scorewright.model import LOGISTIC, NETWORK, WIDE, Model, network_size
+from scorewright.sources.folders import write_result
+from scorewright.sources.screening import BadInputError
 from scorewright.sources.tables import MODELS
 from scorewright.workspace import small_frame
 
@@ -17,7 +19,7 @@ from scorewright.workspace import small_frame
 def save_models(spark: SparkSession, models: Iterable[Model], output: str) -> str:
     """Write models to ``output/model``, replacing any saved there before, and return that path."""
     path = f"{output}/model"
-    small_frame(spark, map(vars, models), MODELS).write.mode("overwrite").parquet(path)
+    write_result(small_frame(spark, map(vars, models), MODELS), path)
     return path
 
 
@@ -34,10 +36,10 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model
     found = [Model(**row.asDict()) for row in _sound(models).take(2)]
     if len(found) != 1:
         problem = "several models, so name one" if found else "no such model with finite weights"
-        raise ValueError(f"{path} holds {problem}")
+        raise BadInputError(f"{path} holds {problem}")
     [model] = found
     if model.kind == NETWORK and len(model.weights) != network_size(model.layers or ()):
-        raise ValueError(f"The weights of {model.model_name} do not fit its layers")
+        raise BadInputError(f"The weights of {model.model_name} do not fit its layers")
     return model
 
 

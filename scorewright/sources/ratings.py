@@ -17,18 +17,23 @@ RATING_FEATURES = feature_names(RATING_WIDTH)
 RATING_CODES = {"P": 3.0, "A": 2.0, "N": 1.0, "NB": 1.0, "B": 0.0}
 
 
-def parse_ratings(lines: DataFrame, width: int = RATING_WIDTH) -> DataFrame:
+def parse_ratings(
+    lines: DataFrame, width: int = RATING_WIDTH, known_only: bool = False
+) -> DataFrame:
     """Add ``reason``, ``label`` and the features ``f0``, ``f1``, ... to lines.
 
     The features are the codes of the first ``width`` fields, matched exactly as written, and the
     label is the code of the next. Further fields are ignored. A line is bad for
-    ``too_few_fields``, or for an ``unknown_class`` if its label codes to more than 1.
+    ``too_few_fields``, or for an ``unknown_class`` if its label codes to more than 1. With
+    ``known_only``, text that has no code makes it bad too, as an ``unknown_token``.
     """
     *grades, outcome = (_code(f"get(fields, {position})") for position in range(width + 1))
     steps = {"fields": comma_fields("line_text", width + 1), "outcome": outcome}
+    known = ", ".join(f"'{text}'" for text in RATING_CODES)
     reason = f"""CASE
         WHEN size(fields) <= {width} THEN 'too_few_fields'
         WHEN outcome > 1 THEN 'unknown_class'
+        WHEN {known_only} AND size(array_except(fields, array({known}))) > 0 THEN 'unknown_token'
     END"""
     features = dict(zip(feature_names(width), grades))
     return derive(lines, steps, {"reason": reason, "label": "outcome", **features})

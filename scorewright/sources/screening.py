@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.sources.folders import escape_glob, write_result
 from scorewright.sources.tables import LINES
 from scorewright.workspace import cached
 
@@ -21,7 +22,7 @@ REJECTS = f"{LINES}, reason string"
 
 
 class BadInputError(ValueError):
-    """A strict load met input that it cannot use."""
+    """A job met input that it cannot use."""
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,15 @@ def require_clean(parsed: DataFrame) -> None:
 
 def quarantine(parsed: DataFrame, output: str, strict: bool = False) -> None:
     """Write the bad lines to ``output/rejected``. A strict load then fails if there are any."""
-    bad_lines(parsed).write.mode("overwrite").parquet(f"{output}/rejected")
+    # Bad lines are few and scattered. Left in place, they would make a tiny file per task.
+    write_result(bad_lines(parsed).hint("rebalance"), f"{output}/rejected")
     if strict:
         require_clean(read_quarantine(parsed.sparkSession, output))
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The lines that ``quarantine`` set aside."""
-    return spark.read.schema(REJECTS).parquet(f"{output}/rejected")
+    return spark.read.schema(REJECTS).parquet(f"{escape_glob(output)}/rejected")
 
 
 @contextmanager

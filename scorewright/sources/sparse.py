@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.columns import derive
 from scorewright.functions.formulas import INTEGER, NUMBER, finite_throughout, matches, quoted
 from scorewright.model import feature_names
+from scorewright.sources.folders import write_result
 from scorewright.sources.screening import SKIPPED
 
 LARGEST_INDEX = 2**31 - 1
@@ -121,5 +122,5 @@ def write_sparse(examples: DataFrame, features: Sequence[str], output: str) -> s
     )
     folder = f"{output}/libsvm"
     lines = examples.selectExpr(f"concat_ws(' ', string(label), {', '.join(written)})")
-    lines.write.mode("overwrite").text(folder)
+    write_result(lines, folder, "text")
     return folder

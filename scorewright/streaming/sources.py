@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from scorewright.sources.folders import MARK_WHEN_COMPLETE, Location, escape_glob
+from scorewright.sources.folders import Location, escape_glob, write_result
 from scorewright.sources.tables import ARRIVING_LINES, is_table
 from scorewright.sources.text import line_columns
 from scorewright.workspace import small_frame
@@ -60,9 +60,9 @@ def first_start(spark: SparkSession, output: str) -> datetime:
 
     With this as its start, a restarted job still takes the files that came while it was down.
     """
-    if not Location(spark, output).file_sizes("start/_SUCCESS"):
+    if not Location(spark, output).holds("start/_SUCCESS"):
         now = small_frame(spark, [{"value": datetime.now(UTC).isoformat()}], "value string")
-        now.write.mode("overwrite").options(**MARK_WHEN_COMPLETE).text(f"{output}/start")
+        write_result(now, f"{output}/start", "text")
     return datetime.fromisoformat(spark.read.text(f"{escape_glob(output)}/start").first().value)
 
 

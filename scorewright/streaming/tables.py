@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from scorewright.sources.folders import MARK_WHEN_COMPLETE, Location, escape_glob
+from scorewright.sources.folders import Location, escape_glob, write_result
 from scorewright.workspace import small_frame
 
 FOLD_EVERY = 20
@@ -25,8 +25,7 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, in place of any earlier attempt at it."""
-        writer = rows.write.mode("overwrite").options(**MARK_WHEN_COMPLETE)
-        writer.parquet(f"{self._folder}/batch={batch_id}")
+        write_result(rows, f"{self._folder}/batch={batch_id}")
         self._written_here.add(batch_id)
 
     def batch_ids(self) -> list[int]:

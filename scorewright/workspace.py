@@ -57,11 +57,15 @@ def as_table(frame: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
+    """Cache ``frame`` for the length of a block. Lineage is kept, so lost parts are recomputed.
+
+    The cache is on the executors' disks. In memory, a table larger than the heap would leave the
+    tasks that read it no room to work; a small one is served by the page cache either way.
+    """
     if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
-    frame.persist()
+    frame.persist(StorageLevel.DISK_ONLY)
     try:
         yield frame
     finally:

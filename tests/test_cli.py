@@ -14,7 +14,7 @@ from scorewright.sources.tables import table_path
 from scorewright.streaming.errors import HourlyErrors
 from scorewright.streaming.lines import LineIntake
 from scorewright.streaming.words import BatchSizes, BatchWordCounts, LiveWordCounts, WordTotals
-from tests.support import part_files, write_files
+from tests.support import assert_count_near, part_files, write_files
 
 
 @pytest.fixture
@@ -83,6 +83,17 @@ def test_every_kind_of_model_scores_new_files(
     assert sorted(PREDICTION_LOG.read(spark, str(tmp_path)).collect()) == [(0, 0), (1, 1)]
 
 
+def test_a_trial_run_uses_a_sample(run, tables, tmp_path):
+    options = [tmp_path, "--sample-size", 4000, "--seed", 1]
+    ratings = json.loads(run("train-ratings", table_path(tables, "rating_lines"), *options))
+    assert_count_near(ratings["n_train"] + ratings["n_test"], 4000)
+
+    lines = table_path(tables, "imbalanced_lines")
+    rare = json.loads(run("train-rare-class", lines, *options, "--even"))
+    assert rare["train_pos"] < 0.2 * 4000
+    assert_count_near(rare["train_neg"], rare["train_pos"])
+
+
 def test_a_run_without_examples_leaves_the_earlier_model_in_place(spark, run, tmp_path):
     saved = save_models(spark, [Model("earlier", LOGISTIC, [1.0])], str(tmp_path))
     with pytest.raises(SystemExit, match="nothing to train on"):

@@ -4,7 +4,7 @@ import pytest
 
 from scorewright.sources import exports
 from scorewright.sources.folders import Location
-from tests.support import frame_of, part_files
+from tests.support import frame_of, part_files, write_files
 
 
 def predictions(spark, *pairs):
@@ -20,6 +20,14 @@ def test_an_export_is_one_file_that_replaces_the_last(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("name", ["res", "res/thesis.txt", "res/drafts/part-1.txt"])
+def test_what_is_not_an_earlier_export_is_never_replaced(spark, tmp_path, name):
+    output = write_files(tmp_path, {name: "precious"})
+    with pytest.raises(FileExistsError):
+        exports.PREDICTIONS.write(predictions(spark, (1, 0)), output)
+    assert (tmp_path / name).read_text() == "precious"
+
+
 @pytest.mark.parametrize("single_file", [True, False])
 def test_curves_are_written_in_order(spark, tmp_path, single_file):
     curve = spark.range(500).selectExpr("id AS point_no", "id / 500 AS fpr", "0.5D AS tpr")

@@ -46,6 +46,12 @@ def test_ratings_are_coded_exactly_as_written(spark):
     assert [example[name] for name in [*feature_names(6), "label"]] == [3, 2, 1, 0, 0, 0, 1]
 
 
+def test_unknown_rating_tokens_can_be_refused(spark):
+    cases = {"P,A,NB,extra": None, "P,a,NB": "unknown_token", "P,A,?": "unknown_token"}
+    parsed = parse_ratings(lines_frame(spark, cases), width=2, known_only=True).collect()
+    assert {row.line_text: row.reason for row in parsed} == cases
+
+
 @pytest.mark.parametrize("width", [1, 5, 12])
 def test_both_sparse_parsers_agree(spark, width):
     # Made up for the test: lines glued together at random from sound and faulty pieces.

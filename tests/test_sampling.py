@@ -48,6 +48,13 @@ def test_an_unseeded_split_is_new_per_call_but_fixed_per_result(spark):
     assert sorted(row.id for row in training.collect() + test.collect()) == list(range(1000))
 
 
+def test_equal_rows_without_a_key_can_be_given_one_and_split(spark):
+    rows = sampling.with_key(spark.range(1000).select(F.lit(1.0).alias("label")), "key")
+    training, test = sampling.sides(sampling.split(rows, "key"))
+    assert_count_near(training.count(), 600)
+    assert training.union(test).distinct().count() == 1000
+
+
 @pytest.mark.parametrize(
     ("n_pos", "n_neg", "even", "chance"),
     [
