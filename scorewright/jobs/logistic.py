@@ -34,7 +34,7 @@ from scorewright.workspace import cached
 log = logging.getLogger(__name__)
 
 USUAL_SETTINGS = JobSettings()
-RARE_CLASS_SETTINGS = JobSettings(train_fraction=0.8, seed=None)
+RARE_CLASS_SETTINGS = JobSettings(sampling.RARE_CLASS_TRAIN_FRACTION, seed=None)
 RARE_CLASS_WIDTH = 5
 RARE_CLASS_CURVES = (exports.ROC, exports.F1, exports.PRECISION, exports.RECALL)
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from scorewright.jobs.settings import JobSettings, Report
-from scorewright.operators.network import NetworkSettings, fit_network
+from scorewright.operators.network import NETWORK_SEED, NetworkSettings, fit_network
 from scorewright.operators.predictions import error_rates
 from scorewright.operators.scoring import apply_model
 from scorewright.sources.screening import BadInputError, screened
@@ -16,7 +16,7 @@ from scorewright.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
-NETWORK_JOB_SETTINGS = JobSettings(seed=1234)
+NETWORK_JOB_SETTINGS = JobSettings(seed=NETWORK_SEED)
 
 
 def train_network(

@@ -22,7 +22,7 @@ class JobSettings:
     about that many of the examples.
     """
 
-    train_fraction: float = 0.6
+    train_fraction: float = sampling.TRAIN_FRACTION
     seed: int | None = sampling.DEFAULT_SEED
     pattern: str | None = None
     strict: bool = False

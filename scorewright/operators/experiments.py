@@ -18,7 +18,7 @@ from scorewright.operators.curves import Sweep
 from scorewright.operators.logistic import fit_logistic, fit_subsets
 from scorewright.operators.network import NetworkSettings, fit_network
 from scorewright.operators.predictions import binary_confusion, error_rates
-from scorewright.operators.sampling import DEFAULT_SEED
+from scorewright.operators.sampling import DEFAULT_SEED, RARE_CLASS_TRAIN_FRACTION, TRAIN_FRACTION
 from scorewright.operators.scoring import apply_model, score_logistic
 from scorewright.workspace import cached, small_frame
 
@@ -27,7 +27,7 @@ def scored_split(
     examples: DataFrame,
     key: str,
     features: Sequence[str],
-    train_fraction: float = 0.6,
+    train_fraction: float = TRAIN_FRACTION,
     seed: int | None = DEFAULT_SEED,
 ) -> DataFrame:
     """Every example with its ``side``, and the training side's ``score`` and ``prediction``."""
@@ -43,7 +43,7 @@ def errors_by_training_size(
     key: str,
     features: Sequence[str],
     percents: Sequence[int] = (25, 50, 75, 100),
-    train_fraction: float = 0.6,
+    train_fraction: float = TRAIN_FRACTION,
     seed: int | None = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit on growing shares of the training side and test each model on the whole test side."""
@@ -68,7 +68,7 @@ def repeat_holdout(
     key: str,
     features: Sequence[str],
     repeats: int = 5,
-    train_fraction: float = 0.8,
+    train_fraction: float = RARE_CLASS_TRAIN_FRACTION,
     seed: int | None = None,
 ) -> DataFrame:
     """Split, fit and test several times over, to show how much weights and metrics vary."""
@@ -98,7 +98,7 @@ def compare_rebalancing(
     examples: DataFrame,
     key: str,
     features: Sequence[str],
-    train_fraction: float = 0.8,
+    train_fraction: float = RARE_CLASS_TRAIN_FRACTION,
     seed: int | None = None,
 ) -> DataFrame:
     """Fit with and without thinning the negatives, and test both on the original mix of classes."""
@@ -118,7 +118,7 @@ def compare_rebalancing(
 
 
 def compare_with_network(
-    examples: DataFrame, key: str, network: NetworkSettings, train_fraction: float = 0.6
+    examples: DataFrame, key: str, network: NetworkSettings, train_fraction: float = TRAIN_FRACTION
 ) -> DataFrame:
     """Test logistic regression and a two-class network on one split, from the network's seed."""
     features = network.features

@@ -15,6 +15,7 @@ from scorewright.model import NETWORK, Fit, Model, feature_names, network_size
 from scorewright.operators.sampling import sample
 from scorewright.workspace import cached, packed
 
+NETWORK_SEED = 1234
 # Iterations in the first call of the trainer, in each later one, and over which gain is judged.
 FIRST_STINT = 100
 LATER_STINT = 40
@@ -37,7 +38,7 @@ class NetworkSettings:
 
     layers: tuple[int, ...]
     max_iterations: int
-    seed: int = 1234
+    seed: int = NETWORK_SEED
     block_size: int = 128
     min_gain: float | None = 0.01
     warm_up_rows: int = 50_000
@@ -59,6 +60,7 @@ class NetworkSettings:
         return self.layers[-1]
 
 
+# The layer sizes and iteration limits of the two standard networks.
 TWO_CLASS = NetworkSettings(layers=(5, 20, 20, 2), max_iterations=10_000)
 THREE_CLASS = NetworkSettings(layers=(4, 5, 4, 3), max_iterations=100)
 

@@ -19,7 +19,11 @@ from scorewright.workspace import as_table
 
 TRAIN = "train"
 TEST = "test"
+
+# The usual seed, and the usual training shares: in general, and where positives are scarce.
 DEFAULT_SEED = 11
+TRAIN_FRACTION = 0.6
+RARE_CLASS_TRAIN_FRACTION = 0.8
 
 
 def with_key(rows: DataFrame, key: str) -> DataFrame:
@@ -38,7 +42,10 @@ def drawn_for_sample(key: str, fraction: float, seed: int) -> Column:
 
 
 def split(
-    examples: DataFrame, key: str, train_fraction: float = 0.6, seed: int | None = DEFAULT_SEED
+    examples: DataFrame,
+    key: str,
+    train_fraction: float = TRAIN_FRACTION,
+    seed: int | None = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``side``: ``train`` with chance ``train_fraction``, else ``test``."""
     training = drawn_for_training(key, train_fraction, settle_seed(seed))
@@ -130,7 +137,7 @@ def rebalance(
 def split_rebalanced(
     examples: DataFrame,
     key: str,
-    train_fraction: float = 0.8,
+    train_fraction: float = RARE_CLASS_TRAIN_FRACTION,
     seed: int | None = None,
     even: bool = False,
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,40 +10,18 @@ from pyspark.sql import functions as F
 from scorewright.sources.folders import Location, escape_glob, write_result
 
 
-@dataclass(frozen=True)
-class PairLayout:
-    """How two numbers are written on a line. Every double reads back unchanged."""
-
-    prefix: str
-    separator: str
-
-    def render(self, first: str, second: str) -> Column:
-        """The line for two columns."""
-        left, right = (F.col(name).cast("double").cast("string") for name in (first, second))
-        return F.concat(F.lit(self.prefix), left, F.lit(self.separator), right)
-
-    def parse(self, line: Column) -> Column:
-        """The two numbers of a line, as an array."""
-        numbers = F.substr(line, F.lit(len(self.prefix) + 1))
-        return F.split(numbers, re.escape(self.separator)).cast("array<double>")
-
-
-COMMA = PairLayout("", ", ")
-SPACE = PairLayout("", " ")
-NAMED_RATES = PairLayout("FPR: ", ", TPR: ")
-
-
 @dataclass(frozen=True)
 class Export:
-    """One kind of exported file: its folder below a job's output, two columns, and their layout.
+    """One kind of exported file: its folder below a job's output, and two columns.
 
-    ``order`` names the column that the lines follow, if any.
+    ``layout`` is a line with ``{}`` for each number; every double reads back unchanged. ``order``
+    names the column that the lines follow, if any.
     """
 
     folder: str
     first: str
     second: str
-    layout: PairLayout = COMMA
+    layout: str = "{}, {}"
     order: str | None = None
     descending: bool = False
 
@@ -58,23 +35,30 @@ class Export:
         path = f"{output}/{self.folder}"
         folder = Location(rows.sparkSession, path)
         one_writer = single_file and not folder.can_splice()
-        write_result(self._lines(rows, one_writer), path, "text")
+        write_result(self._ordered_lines(rows, one_writer), path, "text")
         if single_file and not one_writer:
             _join_parts(folder)
 
     def append(self, rows: DataFrame, output: str) -> None:
         """Add ``rows`` as new part files, leaving the earlier ones untouched."""
-        lines = rows.select(self.layout.render(self.first, self.second))
-        lines.write.mode("append").text(f"{output}/{self.folder}")
+        rows.select(self._line()).write.mode("append").text(f"{output}/{self.folder}")
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The pairs that the export holds, one row per line."""
-        lines = spark.read.text(escape_glob(f"{output}/{self.folder}"))
-        pairs = lines.select(self.layout.parse(F.col("value")).alias("pair"))
-        return pairs.select(pairs.pair[0].alias(self.first), pairs.pair[1].alias(self.second))
-
-    def _lines(self, rows: DataFrame, one_writer: bool) -> DataFrame:
-        lines = rows.withColumn("line", self.layout.render(self.first, self.second))
+        prefix, separator, _ = self.layout.split("{}")
+        numbers = F.substr("value", F.lit(len(prefix) + 1))
+        return spark.read.text(escape_glob(f"{output}/{self.folder}")).select(
+            F.substring_index(numbers, separator, 1).cast("double").alias(self.first),
+            F.substring_index(numbers, separator, -1).cast("double").alias(self.second),
+        )
+
+    def _line(self) -> Column:
+        prefix, separator, _ = self.layout.split("{}")
+        first, second = (F.col(name).cast("double") for name in (self.first, self.second))
+        return F.concat(F.lit(prefix), first, F.lit(separator), second)
+
+    def _ordered_lines(self, rows: DataFrame, one_writer: bool) -> DataFrame:
+        lines = rows.withColumn("line", self._line())
         if one_writer:
             lines = lines.repartition(1)
         if self.order:
@@ -83,27 +67,24 @@ class Export:
         return lines.select("line")
 
 
+# The folder name, columns and line format of each export.
+PREDICTIONS = Export("res", "label", "prediction")
+PREDICTION_LOG = Export("log", "label", "prediction", layout="{} {}")
+READABLE_ROC = Export("ROC", "fpr", "tpr", layout="FPR: {}, TPR: {}", order="point_no")
+ROC = Export("ROC", "fpr", "tpr", order="point_no")
+PRECISION_RECALL = Export("PR", "recall", "precision", order="point_no")
+PRECISION = Export("ACC", "threshold", "precision", order="threshold", descending=True)
+RECALL = Export("recall", "threshold", "recall", order="threshold", descending=True)
+FALSE_POSITIVE_RATE = Export("fpr", "threshold", "fpr", order="threshold", descending=True)
+F1 = Export("fmeasure", "threshold", "f1", order="threshold", descending=True)
+F_BETA = Export("fbeta", "threshold", "f_beta", order="threshold", descending=True)
+BY_THRESHOLD = (PRECISION, RECALL, FALSE_POSITIVE_RATE, F1, F_BETA)
+
+
 def _join_parts(folder: Location) -> None:
     """Turn the part files that were just written into one."""
     sizes = folder.file_sizes("part-*")
     filled = sorted(name for name, size in sizes.items() if size)
-    if filled:
+    if filled and len(sizes) > 1:
         folder.remove([name for name, size in sizes.items() if not size])
         folder.splice(filled)
-
-
-def _by_threshold(folder: str, measure: str) -> Export:
-    return Export(folder, "threshold", measure, order="threshold", descending=True)
-
-
-PREDICTIONS = Export("res", "label", "prediction")
-PREDICTION_LOG = Export("log", "label", "prediction", SPACE)
-READABLE_ROC = Export("ROC", "fpr", "tpr", NAMED_RATES, order="point_no")
-ROC = Export("ROC", "fpr", "tpr", order="point_no")
-PRECISION_RECALL = Export("PR", "recall", "precision", order="point_no")
-PRECISION = _by_threshold("ACC", "precision")
-RECALL = _by_threshold("recall", "recall")
-FALSE_POSITIVE_RATE = _by_threshold("fpr", "fpr")
-F1 = _by_threshold("fmeasure", "f1")
-F_BETA = _by_threshold("fbeta", "f_beta")
-BY_THRESHOLD = (PRECISION, RECALL, FALSE_POSITIVE_RATE, F1, F_BETA)
