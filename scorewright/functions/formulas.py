@@ -28,7 +28,7 @@ def matches(text: str, pattern: str) -> str:
 
 def comma_fields(line: str, count: int) -> str:
     """At most the first ``count`` comma-separated fields, once trailing empty ones are dropped."""
-    trimmed = f"if(endswith({line}, ','), trim(TRAILING ',' FROM {line}), {line})"
+    trimmed = f"if(endswith({line}, ','), trim(TRAILING ',' FROM {line}), coalesce({line}, ''))"
     return f"slice(split({trimmed}, ',', {count + 1}), 1, {count})"
 
 

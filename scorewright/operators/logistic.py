@@ -103,6 +103,8 @@ def fit_vectors(examples: DataFrame, max_iterations: int, copies: str | None = N
     estimator = LogisticRegression(
         family="binomial", fitIntercept=False, regParam=0.0, maxIter=max_iterations
     )
+    # With the usual two levels, one task would add up a thousand gradients of a large input.
+    estimator.setAggregationDepth(3)
     if copies:
         estimator.setWeightCol(copies)
     return estimator.fit(examples).coefficients.toArray()

@@ -73,12 +73,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a file scan out among all cores if it has too few splits to keep them busy.
+    """Share a Parquet scan out among all cores if it has too few splits to keep them busy.
 
-    A large input has many more splits than the cluster has cores, and is left as it is.
+    Only inputs of middling size are shuffled. A large one has more splits than the cluster has
+    cores, and one that fits a single split is parsed sooner than it is moved.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 1 < scan.rdd.getNumPartitions() <= cores / 2 else scan
 
 
 def packed(rows: DataFrame, n_values: int) -> DataFrame:

@@ -13,6 +13,7 @@ from scorewright.sources.ratings import parse_ratings
 from scorewright.sources.screening import (
     BadInputError,
     LineCounts,
+    bad_lines,
     good_lines,
     read_quarantine,
     screened,
@@ -77,6 +78,11 @@ def test_both_sparse_parsers_agree(spark, width):
             assert (arrays.label, arrays.max_index) == (columns.label, columns.max_index)
 
 
+@pytest.mark.parametrize("parse", [parse_numeric, parse_ratings, parse_sparse, parse_fixed_width])
+def test_a_null_line_is_bad(spark, parse):
+    assert bad_lines(parse(lines_frame(spark, [None]), 2)).count() == 1
+
+
 def test_only_good_lines_set_the_width(spark):
     lines = lines_frame(spark, ["1 1:0.5 3:0", "0", "1 9:1 8:1"])
     assert inferred_width(good_lines(parse_sparse(lines))) == 3

@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 
 from scorewright.plans import experiments, jobs, sampling, training
 from scorewright.plans.catalog import named_queries
-from scorewright.workspace import cached, fresh_folder, run_together, shared_folder
+from scorewright.workspace import cached, fresh_folder, run_together, shared_folder, spread
 
 OPEN_ENDED = [
     name
@@ -43,6 +43,13 @@ def test_only_the_block_that_cached_a_frame_releases_it(spark):
     assert outer.storageLevel == StorageLevel.NONE
 
 
+def test_only_scans_of_middling_size_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for splits, expected in ((1, 1), (2, cores if cores >= 4 else 2), (3 * cores, 3 * cores)):
+        scan = spark.range(100, numPartitions=splits)
+        assert spread(scan, "id").rdd.getNumPartitions() == expected
+
+
 def test_a_failure_among_parallel_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(3).count, lambda: 1 / 0])
