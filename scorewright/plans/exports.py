@@ -20,7 +20,7 @@ from scorewright.sources.screening import good_lines
 from scorewright.sources.sparse import parse_fixed_width
 from scorewright.sources.tables import read_table, table_path
 from scorewright.sources.text import scan_text
-from scorewright.workspace import fresh_folder
+from scorewright.workspace import cached, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def export_predictions_text(
 def export_roc_text(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the exact ROC curve as one readable file in ``ROC``, and return its points."""
     output = output or fresh_folder(spark, "curve")
-    READABLE_ROC.write(Sweep.exact(read_table(spark, sf_dir, "case_scores")).roc_curve(), output)
+    with cached(Sweep.exact(read_table(spark, sf_dir, "case_scores")).roc_curve()) as curve:
+        READABLE_ROC.write(curve, output)
     return READABLE_ROC.read(spark, output)
 
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.sources.folders import Location, escape_glob, write_result
+from scorewright.sources.folders import escape_glob, write_result
+from scorewright.sources.parts import can_join_parts, join_parts
 
 
 @dataclass(frozen=True)
@@ -28,16 +29,14 @@ class Export:
     def write(self, rows: DataFrame, output: str, single_file: bool = True) -> None:
         """Replace the export with ``rows``, as one file or as part files named in their order.
 
-        All tasks compute and format the lines. Where the file system can join files, as HDFS can,
-        they also write them. Elsewhere a single file needs a single writer, so use
-        ``single_file=False`` for a large export.
+        All tasks sort and write their own parts, which are then joined. Only on an object store
+        does one file need a single writer, so use ``single_file=False`` for large exports there.
         """
-        path = f"{output}/{self.folder}"
-        folder = Location(rows.sparkSession, path)
-        one_writer = single_file and not folder.can_splice()
+        spark, path = rows.sparkSession, f"{output}/{self.folder}"
+        one_writer = single_file and not can_join_parts(spark, path)
         write_result(self._ordered_lines(rows, one_writer), path, "text")
         if single_file and not one_writer:
-            _join_parts(folder)
+            join_parts(spark, path)
 
     def append(self, rows: DataFrame, output: str) -> None:
         """Add ``rows`` as new part files, leaving the earlier ones untouched."""
@@ -58,13 +57,12 @@ class Export:
         return F.concat(F.lit(prefix), first, F.lit(separator), second)
 
     def _ordered_lines(self, rows: DataFrame, one_writer: bool) -> DataFrame:
-        lines = rows.withColumn("line", self._line())
         if one_writer:
-            lines = lines.repartition(1)
+            rows = rows.repartition(1)
         if self.order:
-            sort = lines.sortWithinPartitions if one_writer else lines.orderBy
-            lines = sort(self.order, ascending=not self.descending)
-        return lines.select("line")
+            sort = rows.sortWithinPartitions if one_writer else rows.orderBy
+            rows = sort(self.order, ascending=not self.descending)
+        return rows.select(self._line())
 
 
 # The folder name, columns and line format of each export.
@@ -79,12 +77,3 @@ FALSE_POSITIVE_RATE = Export("fpr", "threshold", "fpr", order="threshold", desce
 F1 = Export("fmeasure", "threshold", "f1", order="threshold", descending=True)
 F_BETA = Export("fbeta", "threshold", "f_beta", order="threshold", descending=True)
 BY_THRESHOLD = (PRECISION, RECALL, FALSE_POSITIVE_RATE, F1, F_BETA)
-
-
-def _join_parts(folder: Location) -> None:
-    """Turn the part files that were just written into one."""
-    sizes = folder.file_sizes("part-*")
-    filled = sorted(name for name, size in sizes.items() if size)
-    if filled and len(sizes) > 1:
-        folder.remove([name for name, size in sizes.items() if not size])
-        folder.splice(filled)

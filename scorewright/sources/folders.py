@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,28 +53,37 @@ class Location:
         root, found = f"{self._path.toString()}/", self._matching(glob)
         return {each.getPath().toString().removeprefix(root): each.getLen() for each in found}
 
-    def can_splice(self) -> bool:
+    def mounted_path(self) -> str | None:
+        """The path for the operating system's own calls, if the file system is a mounted one."""
+        uri = self._path.toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def can_concatenate(self) -> bool:
         """Whether the file system can join files by itself, as HDFS does without moving data."""
         return self._files.hasPathCapability(self._path, "fs.capability.paths.concat")
 
-    def splice(self, parts: Sequence[str]) -> None:
-        """Join files that the caller has just written here, under the name of the first."""
-        sources = self._gateway.new_array(self._make_path, len(parts))
-        for position, name in enumerate(parts):
-            sources[position] = self._make_path(self._path, name)
-        joined = self._make_path(self._path, "_joined")
-        self._files.create(joined).close()
-        self._files.concat(joined, sources)
-        self.remove(parts)
-        if not self._files.rename(joined, sources[0]):
-            raise OSError(f"Could not rename {joined.toString()} to {parts[0]}")
+    def concatenate(self, names: Sequence[str], new_name: str) -> None:
+        """Join files of this folder into a new one. The file system may use them up."""
+        sources = self._gateway.new_array(self._make_path, len(names))
+        for position, name in enumerate(names):
+            sources[position] = self._child(name)
+        self._files.create(self._child(new_name)).close()
+        self._files.concat(self._child(new_name), sources)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file of this folder a name that is free."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self._path.toString()}")
 
     def remove(self, names: Sequence[str]) -> None:
         """Delete files or folders that the caller itself wrote to this folder in the same run."""
         for name in names:
-            self._files.delete(self._make_path(self._path, name), True)
+            self._files.delete(self._child(name), True)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._make_path(self._path, name)
 
-    def _matching(self, glob: str) -> Sequence:
+    def _matching(self, glob: str) -> Sequence[JavaObject]:
         pattern = self._make_path(f"{escape_glob(self._path.toString())}/{glob}")
         return self._files.globStatus(pattern) or []
 

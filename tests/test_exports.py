@@ -1,8 +1,11 @@
 """What exported text files hold."""
 
+from types import SimpleNamespace
+
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from scorewright.sources import exports
+from scorewright.sources import exports, parts
 from scorewright.sources.folders import Location
 from tests.support import frame_of, part_files, write_files
 
@@ -36,22 +39,46 @@ def test_curves_are_written_in_order(spark, tmp_path, single_file):
     assert text.splitlines() == [f"FPR: {point / 500}, TPR: 0.5" for point in range(500)]
 
 
+@pytest.fixture(params=["mounted", "concatenating", "object store"])
+def storage(request, spark, monkeypatch):
+    """A session that writes many parts, to local files that act like each kind of storage."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    if request.param != "mounted":
+        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    if request.param == "concatenating":
+        # Without its checksum layer, the local file system joins files as HDFS does.
+        session.conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        session.conf.set("fs.file.impl.disable.cache", True)
+    assert parts.can_join_parts(session, "/") == (request.param != "object store")
+    return session
+
+
 @pytest.mark.parametrize("n_points", [500, 1, 0])
-def test_a_file_system_that_joins_files_needs_no_single_writer(spark, tmp_path, n_points):
-    # Without its checksum layer, the local file system joins files as HDFS does.
-    joining = spark.newSession()
-    joining.conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
-    joining.conf.set("fs.file.impl.disable.cache", True)
-    joining.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert Location(joining, str(tmp_path)).can_splice()
-
-    points = joining.range(n_points, numPartitions=5)
+def test_any_storage_ends_up_with_one_file_in_order(storage, tmp_path, n_points):
+    points, output = storage.range(n_points, numPartitions=5), tmp_path / "run [1] 100%"
     curve = points.selectExpr("id AS point_no", "id / 500 AS fpr", "0.5D AS tpr")
-    exports.ROC.write(curve, str(tmp_path))
-    exports.PREDICTIONS.write(points.selectExpr("id AS label", "0 AS prediction"), str(tmp_path))
-    [roc], [answers] = part_files(tmp_path / "ROC"), part_files(tmp_path / "res")
+    exports.ROC.write(curve.repartition(3), str(output))
+    exports.PREDICTIONS.write(points.selectExpr("id AS label", "0 AS prediction"), str(output))
+
+    [roc], [_] = part_files(output / "ROC"), part_files(output / "res")
     assert roc.read_text().splitlines() == [f"{point / 500}, 0.5" for point in range(n_points)]
-    assert answers.read_text().splitlines() == [f"{point}.0, 0.0" for point in range(n_points)]
+    answers = exports.PREDICTIONS.read(storage, str(output))
+    assert sorted(answers.collect()) == [(point, 0) for point in range(n_points)]
+
+
+def test_parts_are_joined_by_number_whatever_their_size(spark, tmp_path):
+    texts = {"part-99999-a": "x" * 3 * parts.CHUNK_BYTES + "\n", "part-100000-a": "last\n"}
+    parts.join_parts(spark, write_files(tmp_path, texts))
+    [joined] = tmp_path.iterdir()
+    assert joined.read_text() == "".join(texts.values())
+
+
+def test_a_lost_write_is_noticed_and_the_parts_are_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "shutil", SimpleNamespace(copyfileobj=lambda *_: None))
+    with pytest.raises(Py4JJavaError, match="loses concurrent writes"):
+        parts.join_parts(spark, write_files(tmp_path, {"part-0-a": "a\n", "part-1-a": "b\n"}))
+    assert len(part_files(tmp_path)) == 2
 
 
 def test_appending_leaves_earlier_files_untouched(spark, tmp_path):
