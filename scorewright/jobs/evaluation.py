@@ -30,7 +30,7 @@ def evaluate_scores(
     Returns the row of ``Sweep.summary``. The thresholds are swept once, so that row and all the
     files describe the same counts.
     """
-    sweep = Sweep.exact(scored)
+    sweep = Sweep.exact(scored, store=True)
 
     def write(curve: Export) -> None:
         curve.write(_rows_of(curve, sweep, beta), output, single_file)

@@ -17,7 +17,7 @@ from scorewright.operators.running_totals import (
     tally,
     with_range_no,
 )
-from scorewright.workspace import small_frame
+from scorewright.workspace import as_table, small_frame
 
 # Below 1, an F-measure favours precision over recall.
 DEFAULT_BETA = 0.5
@@ -55,9 +55,15 @@ class Sweep:
     by: Sequence[str] = ()
 
     @classmethod
-    def exact(cls, scored: DataFrame, by: Sequence[str] = ()) -> Sweep:
-        """Make every distinct score a threshold, separately for each group."""
+    def exact(cls, scored: DataFrame, by: Sequence[str] = (), store: bool = False) -> Sweep:
+        """Make every distinct score a threshold, separately for each group.
+
+        The scores are read more than once, and from a cache Spark even shuffles them twice. Unless
+        they come straight from files, pass ``store`` to write them to the shared folder first.
+        """
         cases = _usable_cases(scored, by)
+        if store:
+            cases = as_table(cases, "cases")
         totals = running_totals(cases, "threshold", _AMOUNTS, by)
         return cls(cases, totals.drop("step").withColumnsRenamed(_TOTALS), by)
 

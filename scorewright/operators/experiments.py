@@ -84,7 +84,7 @@ def repeat_holdout(
         held_out = score_logistic(stored, features, _models(fits)).where(
             ~sampling.drawn_for_training(key, train_fraction, own_seed)
         )
-        results = Sweep.exact(held_out, ["model_name"]).summary()
+        results = Sweep.exact(held_out, ["model_name"], store=True).summary()
         rows = _report_rows(fits, results.withColumnRenamed("n_examples", "n_test"), n_test=0)
     return small_frame(
         examples.sparkSession,
