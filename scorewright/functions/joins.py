@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from scorewright.functions.formulas import quoted
 from scorewright.workspace import checkpointed
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 48 * 2**20
 # A group is hot if it holds more than one in this many rows, which also bounds how many are.
 MAX_HOT_GROUPS = 100_000
 
@@ -22,21 +24,51 @@ def join_group_facts(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
-    """Left-join ``facts``, one row of numbers per group, to ``rows``. Null keys match each other.
+    """Compute ``facts`` once, then join them to ``rows`` as ``join_stored_facts`` does."""
+    stored = checkpointed(facts)
+    return join_stored_facts(rows, stored, keys, size, max_broadcast_bytes, max_hot_groups)
+
+
+def join_stored_facts(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_hot_groups: int = MAX_HOT_GROUPS,
+) -> DataFrame:
+    """Left-join ``facts``, a stored table with a row per group, to ``rows``. Null keys match.
 
     The facts are measured first, and broadcast if they are small. If not, only those of the hot
     groups are, going by the row count in column ``size``. Rows of hot groups then stay where they
     are, and the rest take a shuffle join in which no key is large.
     """
-    facts = checkpointed(facts.withColumnsRenamed({key: f"group_{key}" for key in keys}))
+    facts = facts.withColumnsRenamed({key: f"group_{key}" for key in keys})
     fact_keys = [f"group_{key}" for key in keys]
     same_group = [F.col(key).eqNullSafe(F.col(f"group_{key}")) for key in keys]
 
-    row_bytes = 16 * len(facts.columns) + F.octet_length(F.concat_ws("", *fact_keys))
-    n_bytes, n_rows = facts.agg(F.sum(row_bytes), F.sum(size)).first()
+    row_bytes = sum(_bytes_of(F.col(quoted(each.name)), each.dataType) for each in facts.schema)
+    n_bytes, n_rows, largest = facts.agg(F.sum(row_bytes), F.sum(size), F.max(size)).first()
     if (n_bytes or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(facts), same_group, "left").drop(*fact_keys)
 
-    hot = F.broadcast(facts.where(F.col(size) > n_rows / max_hot_groups))
+    hot_size = n_rows / max_hot_groups
+    if largest <= hot_size:
+        return rows.join(facts.hint("merge"), same_group, "left").drop(*fact_keys)
+    hot = F.broadcast(facts.where(F.col(size) > hot_size))
     rest = rows.join(hot, same_group, "left_anti").join(facts.hint("merge"), same_group, "left")
-    return rows.join(hot, same_group).unionByName(rest).drop(*fact_keys)
+    return rows.join(hot, same_group).union(rest).drop(*fact_keys)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda n, item: n + _bytes_of(item, kind.elementType))
+    else:
+        return F.lit(8)
+    return 16 + F.coalesce(content, F.lit(0))

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorewright.sources.folders import Location
+
+# Once a table is written nothing reads the shuffles behind it, so they need not wait for a GC.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A table of up to this many numbers is small: scheduling tasks costs more than scanning it.
 MAX_PACKED_VALUES = 2_000_000
 # From six partitions up, MLlib adds a shuffle to every iteration.
@@ -50,11 +54,59 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def as_table(frame: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpointed``, for a large frame: as Parquet, which is compact and read by column."""
-    folder = fresh_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    return _written(frame, fresh_folder(frame.sparkSession, purpose))
+
+
+class Scratch:
+    """The intermediate tables of one job, in the shared folder, deleted when its block ends.
+
+    A frame that outlives the block must not read them; keep what it needs with ``as_table``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = fresh_folder(spark, purpose)
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        parent, _, name = self._folder.rpartition("/")
+        Location(self._spark, parent).remove([name])
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once, and read it from where it outlives any executor."""
+        name = uuid.uuid4().hex
+        table = _written(frame, f"{self._folder}/{name}")
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that ``table`` returned, ahead of the end of the block."""
+        Location(self._spark, self._folder).remove([self._names.pop(table) for table in tables])
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    with settings(frame.sparkSession, _DROP_SHUFFLES):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value != values[key]:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Lineage is kept, so lost parts are recomputed.
