@@ -6,8 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.contamination import find_leaks
+from scorewright.llm.frames import raw_text
 from scorewright.llm.languages import fit_languages, identify_languages
 from scorewright.llm.lexicon_fit import fit_lexicon
+from scorewright.llm.license_rules import RULES, Rule
+from scorewright.llm.licenses import scan_licenses
+from scorewright.llm.near_duplicates import group_near_duplicates
+from scorewright.llm.neighbours import nearest_neighbours
+from scorewright.llm.packing import pack
+from scorewright.llm.pieces import cut_pieces
+from scorewright.llm.repeats import bytes_outside, find_repeats
 from scorewright.llm.sharding import assign_shards, read_shards, write_shards
 from scorewright.llm.tables import read_corpus_table
 from scorewright.llm.token_counts import count_tokens
@@ -17,13 +25,20 @@ from scorewright.workspace import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
 SHARD_BYTES = 16 * 2**20
+# Licence names that are reported wherever they stand, whatever other rules make of the place.
+BASE_RULES = (
+    Rule("mit", "mit license"),
+    Rule("apache", "apache license"),
+    Rule("gpl", "general public license"),
+)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How abusive each document is, by a lexicon that has not seen the labels of a third of them."""
     docs = read_corpus_table(spark, folder, "documents")
-    scored = score_toxicity(docs, trained_lexicon(docs, folder))
+    scored = score_toxicity(docs, trained_lexicon(docs, read_corpus_table(spark, folder, "labels")))
     return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", "predicted")
 
 
@@ -34,6 +49,22 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and where it names one of the three base ones."""
+    scanned = scan_licenses(read_corpus_table(spark, folder, "documents"), BASE_RULES + RULES)
+    base = F.filter("detections", lambda each: each["rule_no"] < len(BASE_RULES))
+    return scanned.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first) AS first_word",
+        "array_max(base.first) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark passages, of which items, and how completely."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -46,6 +77,35 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packed_pieces(read_corpus_table(spark, folder, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the least id among its exact and near copies, and how many they are."""
+    grouped = group_near_duplicates(read_corpus_table(spark, folder, "documents"))
+    return grouped.select("doc_id", "class_id", "class_size")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left without it."""
+    found = find_repeats(read_corpus_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        F.octet_length(raw_text()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(repeats, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(bytes_outside(F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as shards of at most 16 MiB, and list where each document went."""
     assigned = assign_shards(read_corpus_table(spark, folder, "documents"), SHARD_BYTES)
@@ -62,12 +122,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def trained_lexicon(docs: DataFrame, folder: str) -> Lexicon:
-    """The lexicon learned from those of the folder's labels that are not held out."""
-    labels = read_corpus_table(docs.sparkSession, folder, "labels")
+def trained_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon learned from the labels that are not held out."""
     return fit_lexicon(docs, labels.where(~_in_fold(1, of=3)))
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The place of every piece in sequences of 1,024 tokens, with the CRC-32 of its ids."""
+    pieces = cut_pieces(docs, read_tokenizer(TOKENIZER_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves this remainder; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
