@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from scorewright.cli import tables, training, watching
 from scorewright.cli.commands import Commands
 from scorewright.sources.screening import BadInputError
+from scorewright.workspace import scratch_released
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,6 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scorewright").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.builder.appName("scorewright").getOrCreate(), args)
+        with scratch_released():
+            args.run(SparkSession.builder.appName("scorewright").getOrCreate(), args)
     except (BadInputError, FileExistsError) as error:
         raise SystemExit(str(error)) from error

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.cli.commands import Commands, add_export_option, add_line_options, add_width_option
 from scorewright.jobs.conversion import convert_numeric_to_sparse
 from scorewright.jobs.evaluation import evaluate_scores
+from scorewright.jobs.network import check_inputs
 from scorewright.jobs.saved_model import LINE_PARSERS, score_from_saved, score_lines
+from scorewright.jobs.selection import preview_selection
 from scorewright.model import DEFAULT_THRESHOLD
 from scorewright.operators.curves import DEFAULT_BETA
-from scorewright.operators.inspection import sparse_file_report
+from scorewright.operators.inspection import file_sizes, sparse_file_report
 from scorewright.plans.catalog import named_queries
 from scorewright.sources.folders import write_result
 from scorewright.sources.models import load_model
 from scorewright.sources.numeric import NUMERIC_WIDTH
 from scorewright.sources.screening import require_clean
 from scorewright.sources.sparse import parse_sparse
-from scorewright.sources.text import read_lines
+from scorewright.sources.text import read_lines, scan_text
 
 
 def register(commands: Commands) -> None:
@@ -52,6 +54,16 @@ def register(commands: Commands) -> None:
     add_line_options(validate)
     add_width_option(validate, None)
 
+    add_line_options(commands.add("file-sizes", _file_sizes))
+
+    preview = commands.add("preview-files", _preview_files)
+    preview.add_argument("--pattern", action="append", required=True, help="may be repeated")
+    add_width_option(preview, NUMERIC_WIDTH)
+
+    check = commands.add("check-network", _check_network)
+    check.add_argument("--layers", type=int, nargs="+", required=True, help="input layer first")
+    check.add_argument("--pattern", help="read only files whose relative path matches")
+
     query = commands.add("query", _query)
     query.add_argument(
         "--name", required=True, choices=sorted(named_queries()), metavar="NAME", help="%(choices)s"
@@ -88,12 +100,29 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Report for each sparse file whether it loads and how wide it is."""
-    parsed = parse_sparse(read_lines(spark, args.source, args.pattern), args.width)
+    parsed = parse_sparse(read_lines(spark, args.source, args.pattern, args.strict), args.width)
     _write(sparse_file_report(parsed), args.output, "validation")
     if args.strict:
         require_clean(parsed)
 
 
+def _file_sizes(spark: SparkSession, args: Namespace) -> None:
+    """Count the lines and characters of each text file."""
+    lines = scan_text(spark, args.source, args.pattern, args.strict)
+    _write(file_sizes(lines), args.output, "sizes")
+
+
+def _preview_files(spark: SparkSession, args: Namespace) -> None:
+    """Show per folder how many numeric files and examples each pattern picks."""
+    preview = preview_selection(spark, args.source, args.pattern, args.width)
+    _write(preview, args.output, "selection")
+
+
+def _check_network(spark: SparkSession, args: Namespace) -> None:
+    """Report for each sparse file whether its width and labels fit a network."""
+    _write(check_inputs(spark, args.source, args.layers, args.pattern), args.output, "fit")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of the standard tables."""
     _write(named_queries()[args.name](spark, args.source), args.output, args.name)

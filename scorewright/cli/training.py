@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from scorewright.cli.commands import Commands, add_export_option, add_line_options, add_width_option
 from scorewright.jobs import logistic
-from scorewright.jobs.network import NETWORK_JOB_SETTINGS, train_network
+from scorewright.jobs.network import NETWORK_JOB_SETTINGS, select_network, train_network
 from scorewright.jobs.saved_model import train_and_save
 from scorewright.jobs.settings import JobSettings, Report
+from scorewright.jobs.thresholds import tune_threshold
 from scorewright.model import DEFAULT_THRESHOLD
 from scorewright.operators.logistic import MAX_ITERATIONS
-from scorewright.operators.logistic_sparse import MAX_DIRECT_WIDTH
+from scorewright.operators.logistic_sparse import MAX_FEATURES
 from scorewright.operators.network import TWO_CLASS, NetworkSettings
 from scorewright.sources.models import save_models
 from scorewright.sources.numeric import NUMERIC_WIDTH
@@ -39,14 +40,22 @@ def register(commands: Commands) -> None:
     rare.add_argument("--even", action="store_true", help="thin down to classes of equal size")
 
     wide = commands.add("train-wide", _train_wide)
-    _add_logistic_options(wide, logistic.USUAL_SETTINGS, MAX_DIRECT_WIDTH)
+    _add_logistic_options(wide, logistic.USUAL_SETTINGS, None)
+    wide.add_argument(
+        "--penalty", type=float, default=logistic.WIDE_PENALTY, help="on squared weights; 0 for none"
+    )
+    wide.add_argument("--max-features", type=int, default=MAX_FEATURES, help="fail if more are used")
+
+    tuned = commands.add("tune-threshold", _tune_threshold)
+    _add_logistic_options(tuned, logistic.USUAL_SETTINGS, logistic.RARE_CLASS_WIDTH)
 
     for exporting in (numeric, rare, wide):
         add_export_option(exporting)
 
     network = commands.add("train-network", _train_network)
-    _add_job_options(network, NETWORK_JOB_SETTINGS, TWO_CLASS.max_iterations)
-    _add_network_options(network)
+    _add_network_options(network, default=TWO_CLASS.layers)
+    selection = commands.add("select-network", _select_network)
+    _add_network_options(selection, action="append", required=True)
 
     points = commands.add("train-points", _train_points)
     add_width_option(points, NUMERIC_WIDTH)
@@ -65,23 +74,18 @@ def _add_job_options(command: ArgumentParser, usual: JobSettings, max_iterations
     command.set_defaults(part_files=False)
 
 
-def _add_logistic_options(command: ArgumentParser, usual: JobSettings, width: int) -> None:
+def _add_logistic_options(command: ArgumentParser, usual: JobSettings, width: int | None) -> None:
     _add_job_options(command, usual, MAX_ITERATIONS)
     add_width_option(command, width)
 
 
-def _add_network_options(command: ArgumentParser) -> None:
-    command.add_argument(
-        "--layers", type=int, nargs="+", default=TWO_CLASS.layers, help="sizes, input layer first"
-    )
+def _add_network_options(command: ArgumentParser, **layers) -> None:
+    _add_job_options(command, NETWORK_JOB_SETTINGS, TWO_CLASS.max_iterations)
+    command.add_argument("--layers", type=int, nargs="+", help="sizes, input layer first", **layers)
     command.add_argument("--block-size", type=int, default=TWO_CLASS.block_size)
     command.add_argument(
-        "--min-gain",
-        type=float,
-        default=TWO_CLASS.min_gain,
-        help="stop once 20 iterations lower the loss by less than this share",
+        "--tolerance", type=float, default=TWO_CLASS.tolerance, help="MLlib's convergence tolerance"
     )
-    command.add_argument("--no-early-stop", dest="min_gain", action="store_const", const=None)
 
 
 def _train_numeric(spark: SparkSession, args: Namespace) -> None:
@@ -102,15 +106,24 @@ def _train_rare_class(spark: SparkSession, args: Namespace) -> None:
 
 def _train_wide(spark: SparkSession, args: Namespace) -> None:
     """Train a logistic classifier on sparse lines with many features."""
-    _train(spark, args, logistic.train_wide, **_sizes(args))
+    limits = {"penalty": args.penalty, "max_features": args.max_features}
+    _train(spark, args, logistic.train_wide, **_sizes(args), **limits)
+
+
+def _tune_threshold(spark: SparkSession, args: Namespace) -> None:
+    """Train a logistic classifier on sparse lines and choose its threshold for the best F1."""
+    _print([tune_threshold(spark, args.source, args.output, _settings(args), **_sizes(args))])
 
 
 def _train_network(spark: SparkSession, args: Namespace) -> None:
     """Train a neural network on sparse lines."""
-    network = NetworkSettings(
-        tuple(args.layers), args.max_iterations, args.seed, args.block_size, args.min_gain
-    )
-    _train(spark, args, train_network, network=network)
+    _train(spark, args, train_network, network=_network(args, args.layers))
+
+
+def _select_network(spark: SparkSession, args: Namespace) -> None:
+    """Train a network for each --layers, and keep the best on validation lines."""
+    candidates = [_network(args, layers) for layers in args.layers]
+    _print(select_network(spark, args.source, args.output, candidates, _settings(args)))
 
 
 def _train_points(spark: SparkSession, args: Namespace) -> None:
@@ -122,8 +135,14 @@ def _sizes(args: Namespace) -> dict[str, int]:
     return {"width": args.width, "max_iterations": args.max_iterations}
 
 
-def _train(spark: SparkSession, args: Namespace, job: Callable[..., Report], **options) -> None:
-    settings = JobSettings(
+def _network(args: Namespace, layers: Sequence[int]) -> NetworkSettings:
+    return NetworkSettings(
+        tuple(layers), args.max_iterations, args.seed, args.block_size, args.tolerance
+    )
+
+
+def _settings(args: Namespace) -> JobSettings:
+    return JobSettings(
         train_fraction=args.train_fraction,
         seed=args.seed,
         pattern=args.pattern,
@@ -131,8 +150,16 @@ def _train(spark: SparkSession, args: Namespace, job: Callable[..., Report], **o
         single_file=not args.part_files,
         sample_size=args.sample_size,
     )
-    report = job(spark, args.source, args.output, settings=settings, **options)
-    print(json.dumps(report.figures))
-    if not report.figures["n_train"]:
-        raise BadInputError("There was nothing to train on, so no model was saved")
+
+
+def _train(spark: SparkSession, args: Namespace, job: Callable[..., Report], **options) -> None:
+    report = job(spark, args.source, args.output, settings=_settings(args), **options)
+    _print([report])
     save_models(spark, [report.model], args.output)
+
+
+def _print(reports: Sequence[Report]) -> None:
+    for report in reports:
+        print(json.dumps(report.figures))
+    if not reports[0].figures["n_train"]:
+        raise BadInputError("There was nothing to train on, so no model was saved")

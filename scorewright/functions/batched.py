@@ -20,19 +20,24 @@ def sparse_margins(models: Sequence[Model]) -> Callable[[str, str], Column]:
     """A column function from ``indices`` and ``values`` to one answer per linear model.
 
     An answer holds the ``margin``, the sum of value times weight, and ``n_unknown``, the entries
-    beyond the model's last weight. Those add nothing.
+    that the model has no weight for. Those add nothing.
     """
     padded = [np.append(np.asarray(model.weights, dtype=float), 0) for model in models]
+    listed = [None if model.indices is None else np.append(model.indices, 2**31) for model in models]
     scale = 2.0**512
 
     @F.arrow_udf("array<struct<margin: double, n_unknown: bigint>>")
     def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
         n_rows = len(indices)
         row = np.repeat(np.arange(n_rows), indices.value_lengths().to_numpy())
-        place, value = indices.flatten().to_numpy() - 1, values.flatten().to_numpy()
+        index, value = indices.flatten().to_numpy(), values.flatten().to_numpy()
         sums = np.zeros((n_rows, len(padded)))
         unknown = np.zeros((n_rows, len(padded)), dtype=np.int64)
-        for number, weights in enumerate(padded):
+        for number, (weights, known) in enumerate(zip(padded, listed)):
+            place = index - 1
+            if known is not None:
+                place = np.searchsorted(known, index)
+                place[known[place] != index] = len(known)
             weight = weights.take(place, mode="clip")
             with np.errstate(over="ignore"):
                 plain = np.bincount(row, weight * value, n_rows)

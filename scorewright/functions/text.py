@@ -1,14 +1,10 @@
-"""Cutting text into lines and words, and matching file names."""
+"""Cutting text into lines and words."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_GLOB_PIECE = re.compile(r"\\.|\[[^\]]+\]|.", re.DOTALL)
-
 
 def split_lines(text: Column) -> Column:
     """The lines of a text. They end at LF, CR or CRLF, and a final ending starts no new line."""
@@ -24,31 +20,3 @@ def split_words(line: Column) -> Column:
     trimmed = F.rtrim(line)
     only_spaces = (trimmed == "") & (line != "")
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
-
-
-def matches_glob(path: Column, glob: str) -> Column:
-    """True where the whole path matches a Hadoop file pattern.
-
-    ``*`` and ``?`` stay within one folder level, ``[a-c]`` and ``[!a-c]`` are one character,
-    ``{a,b}`` lists alternatives, and a backslash takes the next character literally.
-    """
-    pattern, depth = "", 0
-    for piece in _GLOB_PIECE.findall(glob):
-        if piece in ("*", "?"):
-            pattern += "[^/]*" if piece == "*" else "[^/]"
-        elif piece == "{":
-            pattern, depth = pattern + "(?:", depth + 1
-        elif piece == "}" and depth:
-            pattern, depth = pattern + ")", depth - 1
-        elif piece == "," and depth:
-            pattern += "|"
-        elif piece == "[":
-            raise ValueError(f"Unclosed bracket in file pattern {glob!r}")
-        elif piece[0] == "[":
-            members = re.sub(r"[\[&]", r"\\\g<0>", re.sub("^!", "^", piece[1:-1]))
-            pattern += f"(?!/)[{members}]"
-        else:
-            pattern += re.escape(piece[-1])
-    if depth:
-        raise ValueError(f"Unclosed brace in file pattern {glob!r}")
-    return path.rlike(rf"\A(?:{pattern})\z")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def dense_vector(features: Iterable[str | Column]) -> Column:
@@ -16,14 +19,26 @@ def dense_vector(features: Iterable[str | Column]) -> Column:
     return array_to_vector(F.array(*features))
 
 
-def sparse_vector(width: int) -> Column:
-    """The arrays ``indices``, counted from 1, and ``values`` as a vector of ``width`` features."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.transform("indices", lambda index: index - 1).alias("indices"),
-        F.col("values"),
-    )
-    # No cast leads from a struct to a vector; JSON is the one way there that stays in the JVM.
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema).vector
+def sparse_vector(in_use: Broadcast) -> Column:
+    """The arrays ``indices`` and ``values`` as a vector with a place for each index ``in_use``.
+
+    That is a sorted array of every index with a non-zero value. No SQL function or cast makes a
+    sparse vector, so Arrow batches are relabelled instead.
+    """
+    stored_form = list(to_arrow_type(VectorUDT()))
+
+    @F.arrow_udf(VectorUDT())
+    def vectors(indices: pa.Array, values: pa.Array) -> pa.Array:
+        amounts = values.flatten().to_numpy()
+        kept = np.flatnonzero(amounts)
+        starts = np.searchsorted(kept, values.offsets.to_numpy() - values.offsets[0].as_py())
+        places = np.searchsorted(in_use.value, indices.flatten().to_numpy()[kept])
+        parts = [
+            np.zeros(len(values), np.int8),
+            np.full(len(values), len(in_use.value), np.int32),
+            pa.ListArray.from_arrays(starts, places.astype(np.int32), stored_form[2].type),
+            pa.ListArray.from_arrays(starts, amounts[kept], stored_form[3].type),
+        ]
+        return pa.StructArray.from_arrays(parts, fields=stored_form)
+
+    return vectors("indices", "values")

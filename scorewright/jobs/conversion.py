@@ -9,8 +9,10 @@ from scorewright.sources.numeric import NUMERIC_WIDTH, parse_numeric
 from scorewright.sources.screening import LineCounts, screened
 from scorewright.sources.sparse import write_sparse
 from scorewright.sources.text import read_lines
+from scorewright.workspace import scratch_released
 
 
+@scratch_released()
 def convert_numeric_to_sparse(
     spark: SparkSession,
     source: str,
@@ -20,7 +22,7 @@ def convert_numeric_to_sparse(
     strict: bool = False,
 ) -> LineCounts:
     """Replace ``output/libsvm`` with the good lines and ``output/rejected`` with the bad ones."""
-    parsed = parse_numeric(read_lines(spark, source, pattern), width)
+    parsed = parse_numeric(read_lines(spark, source, pattern, strict), width)
     with screened(parsed, output, strict) as (examples, lines):
         write_sparse(examples, feature_names(width), output)
     return lines

@@ -11,11 +11,12 @@ from scorewright.model import DEFAULT_THRESHOLD
 from scorewright.operators.curves import DEFAULT_BETA, Sweep
 from scorewright.sources import exports
 from scorewright.sources.exports import Export
-from scorewright.workspace import cached, run_together
+from scorewright.workspace import cached, run_together, scratch_released
 
 ALL_CURVES = (exports.READABLE_ROC, exports.PRECISION_RECALL, *exports.BY_THRESHOLD)
 
 
+@scratch_released()
 def evaluate_scores(
     scored: DataFrame,
     output: str,

@@ -20,7 +20,7 @@ from scorewright.model import Fit, feature_names
 from scorewright.operators import sampling
 from scorewright.operators.inspection import first_rows
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_coded, fit_logistic
-from scorewright.operators.logistic_sparse import MAX_DIRECT_WIDTH, fit_wide
+from scorewright.operators.logistic_sparse import MAX_FEATURES, fit_wide
 from scorewright.operators.predictions import error_rates
 from scorewright.operators.scoring import apply_model
 from scorewright.sources import exports
@@ -28,17 +28,19 @@ from scorewright.sources.numeric import NUMERIC_WIDTH, parse_numeric
 from scorewright.sources.ratings import RATING_WIDTH, parse_ratings
 from scorewright.sources.screening import screened
 from scorewright.sources.sparse import parse_fixed_width, parse_sparse, restrict_classes
-from scorewright.sources.text import read_lines
-from scorewright.workspace import cached
+from scorewright.workspace import cached, scratch_released
 
 log = logging.getLogger(__name__)
 
 USUAL_SETTINGS = JobSettings()
 RARE_CLASS_SETTINGS = JobSettings(sampling.RARE_CLASS_TRAIN_FRACTION, seed=None)
 RARE_CLASS_WIDTH = 5
+# As if each weight had a standard normal prior.
+WIDE_PENALTY = 1.0
 RARE_CLASS_CURVES = (exports.ROC, exports.F1, exports.PRECISION, exports.RECALL)
 
 
+@scratch_released()
 def train_numeric(
     spark: SparkSession,
     source: str,
@@ -55,7 +57,7 @@ def train_numeric(
     ``ACC``, ``recall``, ``fpr``, F1 in ``fmeasure`` and F0.5 in ``fbeta``.
     """
     curves = ALL_CURVES if all_curves else [exports.READABLE_ROC]
-    parsed = parse_numeric(read_lines(spark, source, settings.pattern), width)
+    parsed = parse_numeric(settings.lines(spark, source), width)
     with screened(parsed, output, settings.strict) as (examples, lines):
         training, test = settings.sides(examples)
         fit = fit_logistic(training, feature_names(width), max_iterations)
@@ -63,6 +65,7 @@ def train_numeric(
     return Report(asdict(lines) | _fit_figures(fit) | tested, fit.model)
 
 
+@scratch_released()
 def train_ratings(
     spark: SparkSession,
     source: str,
@@ -78,7 +81,7 @@ def train_ratings(
     ``known_only`` sets lines with unknown tokens aside, instead of coding those as 0.
     """
     features = feature_names(width)
-    parsed = parse_ratings(read_lines(spark, source, settings.pattern), width, known_only)
+    parsed = parse_ratings(settings.lines(spark, source), width, known_only)
     with screened(parsed, output, settings.strict) as (examples, lines):
         for row in first_rows(examples).collect():
             codes = [row[name] for name in features]
@@ -90,6 +93,7 @@ def train_ratings(
     return Report(asdict(lines) | _fit_figures(fit) | tested, fit.model)
 
 
+@scratch_released()
 def train_rare_class(
     spark: SparkSession,
     source: str,
@@ -113,7 +117,7 @@ def train_rare_class(
     if not thin_test:
         in_use |= (F.col("side") == sampling.TEST) & (label == 0)
 
-    parsed = parse_fixed_width(read_lines(spark, source, settings.pattern), width)
+    parsed = parse_fixed_width(settings.lines(spark, source), width)
     with screened(parsed, output, settings.strict) as (examples, lines):
         chosen = replace(settings, seed=seed).sample(examples)
         marked = sampling.split_rebalanced(chosen, "line_id", settings.train_fraction, seed, even)
@@ -128,24 +132,27 @@ def train_rare_class(
     return Report(asdict(lines) | drawn | _fit_figures(fit) | tested, fit.model)
 
 
+@scratch_released()
 def train_wide(
     spark: SparkSession,
     source: str,
     output: str,
     settings: JobSettings = USUAL_SETTINGS,
     *,
-    width: int = MAX_DIRECT_WIDTH,
+    width: int | None = None,
     max_iterations: int = MAX_ITERATIONS,
+    penalty: float = WIDE_PENALTY,
+    max_features: int = MAX_FEATURES,
 ) -> Report:
     """Train on sparse lines with many features, and export the test side's ROC curve to ``ROC``.
 
-    The model is as wide as its training lines. A line with an index beyond ``width``, or with a
-    label other than 0 and 1, is set aside with the bad ones.
+    Any index is taken, unless a ``width`` is declared. A line beyond that, or with a label other
+    than 0 and 1, is set aside with the bad ones. ``fit_wide`` explains the last two settings.
     """
-    parsed = restrict_classes(parse_sparse(read_lines(spark, source, settings.pattern), width), 2)
+    parsed = restrict_classes(parse_sparse(settings.lines(spark, source), width), 2)
     with screened(parsed, output, settings.strict) as (examples, lines):
         training, test = settings.sides(examples)
-        fit = fit_wide(training, max_iterations)
+        fit = fit_wide(training, "line_id", max_iterations, penalty, max_features)
         tested = _test_figures(apply_model(test, fit.model), output, [exports.ROC], settings)
     fitted = {"n_train": fit.n_fitted, "width": fit.model.width}
     return Report(asdict(lines) | fitted | tested, fit.model)

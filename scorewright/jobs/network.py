@@ -1,24 +1,45 @@
-"""The job that trains a neural network on sparse lines and measures it on held-out ones."""
+"""Jobs for neural networks on sparse lines: checking the input, training, and choosing layers."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from scorewright.jobs.settings import JobSettings, Report
+from scorewright.jobs.settings import Figures, JobSettings, Report
+from scorewright.operators.inspection import network_fit_report
 from scorewright.operators.network import NETWORK_SEED, NetworkSettings, fit_network
 from scorewright.operators.predictions import error_rates
-from scorewright.operators.scoring import apply_model
-from scorewright.sources.screening import BadInputError, screened
-from scorewright.sources.sparse import inferred_width, parse_fixed_width, restrict_classes
-from scorewright.sources.text import read_lines
+from scorewright.operators.sampling import TEST, TRAIN, VALIDATION
+from scorewright.operators.scoring import apply_model, predict_network
+from scorewright.sources.models import save_models
+from scorewright.sources.screening import (
+    BadInputError,
+    good_lines,
+    read_quarantine,
+    require_clean,
+    screened,
+)
+from scorewright.sources.sparse import (
+    inferred_width,
+    parse_fixed_width,
+    parse_sparse,
+    restrict_classes,
+)
+from scorewright.sources.text import scan_text
+from scorewright.workspace import as_table, run_together, scratch_released
 
 log = logging.getLogger(__name__)
 
 NETWORK_JOB_SETTINGS = JobSettings(seed=NETWORK_SEED)
 
 
+@scratch_released()
 def train_network(
     spark: SparkSession,
     source: str,
@@ -28,30 +49,103 @@ def train_network(
 ) -> Report:
     """Train on a text file, a folder tree of them, or a line table, and report the test accuracy.
 
-    The lines are checked against the layers. One with an index beyond the input layer, or a label
-    that the output layer lacks, goes to ``output/rejected`` with the other bad lines. Data that is
-    narrower than the input layer is padded with zeros, or fails a strict run.
+    The width of the data is inferred first, and reported. If it differs from the input layer, that
+    is a warning, or fails a strict run. Narrower lines are padded with zeros. A wider line, or one
+    with a label that the output layer lacks, goes to ``output/rejected`` with the other bad lines.
     """
-    n_inputs = network.layers[0]
-    parsed = parse_fixed_width(read_lines(spark, source, settings.pattern), n_inputs)
-    checked = restrict_classes(parsed, network.n_classes)
-    with screened(checked, output, settings.strict) as (examples, lines):
-        width = inferred_width(examples)
-        if width < n_inputs:
-            mismatch = f"The data has {width} features, but the input layer takes {n_inputs}"
-            if settings.strict:
-                raise BadInputError(mismatch)
-            log.warning(mismatch)
+    with _checked_examples(spark, source, output, network, settings) as (examples, found):
         training, test = settings.sides(examples)
         fit = fit_network(training, "line_id", network)
         tested = error_rates(apply_model(test, fit.model)).first()
     figures = {
-        "n_examples": lines.n_good,
-        "n_rejected": lines.n_bad,
-        "width": width,
         "n_train": fit.n_fitted,
         "n_test": tested.n_judged,
         "n_correct": tested.n_correct,
         "accuracy": tested.accuracy,
     }
-    return Report(figures, fit.model)
+    return Report(found | figures, fit.model)
+
+
+@scratch_released()
+def select_network(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    candidates: Sequence[NetworkSettings],
+    settings: JobSettings = NETWORK_JOB_SETTINGS,
+) -> list[Report]:
+    """Train every candidate on one training side, and save the best to ``output/model``.
+
+    The best is right most often on the validation side; of equals, the one with the fewest weights.
+    The test side plays no part in that, so its count is a fair estimate. Each report has the size
+    and the correct answers of all three sides, and whether it was ``chosen``; its model is named
+    after its layers. Lines are checked as in ``train_network``.
+    """
+    ends = {(each.layers[0], each.n_classes) for each in candidates}
+    if len(ends) != 1 or len({each.layers for each in candidates}) < len(candidates):
+        raise ValueError("Candidates need different layers between the same inputs and classes")
+    with _checked_examples(spark, source, output, candidates[0], settings) as (examples, found):
+        divided = settings.split_in_three(examples)
+        fit = partial(fit_network, divided.where(F.col("side") == TRAIN), "line_id")
+        fits = run_together(spark, (partial(fit, each) for each in candidates))
+        models = [
+            replace(each.model, model_name="-".join(map(str, each.model.layers))) for each in fits
+        ]
+        answers = predict_network(divided, candidates[0].features, models)
+        counts = error_rates(answers, ["model_name", "side"]).collect()
+
+    figures = {model.model_name: found | _side_counts(counts, model.model_name) for model in models}
+    best = max(
+        models, key=lambda m: (figures[m.model_name]["validation_correct"], -len(m.weights))
+    )
+    if fits[0].n_fitted:
+        save_models(spark, [best], output)
+    return [Report(figures[each.model_name] | {"chosen": each is best}, each) for each in models]
+
+
+def check_inputs(
+    spark: SparkSession, source: str, layers: Sequence[int], pattern: str | None = None
+) -> DataFrame:
+    """The ``network_fit_report`` of a text file, a folder tree or a line table, before training.
+
+    Adds ``source_width``, the largest index of all, and warns if the input layer has another size.
+    """
+    parsed = parse_sparse(scan_text(spark, source, pattern))
+    files = as_table(network_fit_report(parsed, layers[0], layers[-1]), "input-check")
+    width = files.agg(F.max("file_width")).first()[0] or 0
+    _check_width(source, width, layers[0], strict=False)
+    return files.withColumn("source_width", F.lit(width))
+
+
+@contextmanager
+def _checked_examples(
+    spark: SparkSession, source: str, output: str, network: NetworkSettings, settings: JobSettings
+) -> Iterator[tuple[DataFrame, Figures]]:
+    """Lend out the cached examples that fit the network, with their counts and the true width."""
+    parsed = parse_fixed_width(settings.lines(spark, source), network.layers[0])
+    with screened(restrict_classes(parsed, network.n_classes), output) as (examples, lines):
+        rejected = read_quarantine(spark, output)
+        # Only a rejected line can be wider than the layer, so only those are parsed a second time.
+        unfitting = good_lines(parse_sparse(rejected.drop("reason")))
+        width = inferred_width(examples.select("max_index").union(unfitting.select("max_index")))
+        _check_width(source, width, network.layers[0], settings.strict)
+        if settings.strict:
+            require_clean(rejected)
+        yield examples, {"n_examples": lines.n_good, "n_rejected": lines.n_bad, "width": width}
+
+
+def _check_width(source: str, width: int, n_inputs: int, strict: bool) -> None:
+    if width != n_inputs:
+        mismatch = f"{source} has {width} features, but the input layer takes {n_inputs}"
+        if strict:
+            raise BadInputError(mismatch)
+        log.warning(mismatch)
+
+
+def _side_counts(counts: Sequence[Row], model_name: str) -> Figures:
+    own = {row.side: row for row in counts if row.model_name == model_name}
+    figures = {}
+    for side in (TRAIN, VALIDATION, TEST):
+        figures[f"n_{side}"] = own[side].n_judged if side in own else 0
+        figures[f"{side}_correct"] = own[side].n_correct if side in own else 0
+    return figures

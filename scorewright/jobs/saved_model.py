@@ -22,7 +22,7 @@ from scorewright.sources.ratings import parse_ratings
 from scorewright.sources.screening import BadInputError, LineCounts, screened
 from scorewright.sources.sparse import parse_fixed_width, parse_sparse
 from scorewright.sources.text import read_lines
-from scorewright.workspace import cached
+from scorewright.workspace import cached, scratch_released
 
 LINE_PARSERS = {"numeric": parse_numeric, "ratings": parse_ratings, "sparse": parse_fixed_width}
 
@@ -52,6 +52,7 @@ def score_from_saved(
     return score_logistic(complete, features, logistic_models(read_models(spark, models), width))
 
 
+@scratch_released()
 def score_lines(
     spark: SparkSession,
     source: str,
@@ -70,7 +71,7 @@ def score_lines(
     """
     if model.kind == WIDE and line_format != "sparse":
         raise BadInputError(f"A wide model reads sparse lines, not {line_format} ones")
-    lines = read_lines(spark, source, pattern)
+    lines = read_lines(spark, source, pattern, strict)
     if model.kind == WIDE:
         parsed = parse_sparse(lines)
     else:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.model import Model
 from scorewright.operators import sampling
+from scorewright.sources.text import read_lines
 
 Figures = dict[str, int | float | None]
 
@@ -17,8 +18,8 @@ class JobSettings:
     """Settings that all training jobs share.
 
     ``seed=None`` draws a new split on every run. ``pattern`` picks input files by relative path.
-    ``strict`` fails the job on any bad line instead of only setting it aside. ``single_file=False``
-    lets exports be written as many part files, in parallel. ``sample_size`` makes a trial run on
+    ``strict`` fails the job on any bad line or hidden file instead of only reporting it.
+    ``single_file=False`` leaves exports as many part files. ``sample_size`` makes a trial run on
     about that many of the examples.
     """
 
@@ -29,6 +30,10 @@ class JobSettings:
     single_file: bool = True
     sample_size: int | None = None
 
+    def lines(self, spark: SparkSession, source: str) -> DataFrame:
+        """The lines of the files that the run reads."""
+        return read_lines(spark, source, self.pattern, self.strict)
+
     def sample(self, examples: DataFrame) -> DataFrame:
         """The examples that the run uses: all of them, unless it is a trial."""
         if self.sample_size is None:
@@ -40,6 +45,11 @@ class JobSettings:
         divided = sampling.split(self.sample(examples), "line_id", self.train_fraction, self.seed)
         return sampling.sides(divided)
 
+    def split_in_three(self, examples: DataFrame) -> DataFrame:
+        """Add ``side`` to the examples that the run uses, halving the held-out ones."""
+        used = self.sample(examples)
+        return sampling.split_in_three(used, "line_id", self.train_fraction, self.seed)
+
 
 @dataclass(frozen=True)
 class Report:

@@ -18,7 +18,8 @@ class Model:
     """One row of a model table.
 
     A ``logistic`` or ``wide`` model has one weight per feature and no intercept; it answers 1 for
-    probabilities strictly above ``threshold``, and gives no class if that is ``None``.
+    probabilities strictly above ``threshold``, and gives no class if that is ``None``. A wide model
+    may list the ascending ``indices`` that its weights belong to; else they are 1, 2, 3 and so on.
 
     A ``network`` has ``layers``, input first. Its weights run layer by layer: for ``a`` inputs and
     ``b`` outputs, the link from input ``i`` to output ``j`` at ``i * b + j``, then ``b`` biases.
@@ -29,11 +30,14 @@ class Model:
     weights: Sequence[float]
     layers: Sequence[int] | None = None
     threshold: float | None = None
+    indices: Sequence[int] | None = None
 
     @property
     def width(self) -> int:
         """The number of features that the model reads."""
-        return self.layers[0] if self.kind == NETWORK else len(self.weights)
+        if self.kind == NETWORK:
+            return self.layers[0]
+        return self.indices[-1] if self.indices else len(self.weights)
 
     def named_weights(self) -> dict[str, float]:
         """The weights as report columns ``w0``, ``w1`` and so on."""

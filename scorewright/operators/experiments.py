@@ -20,7 +20,7 @@ from scorewright.operators.network import NetworkSettings, fit_network
 from scorewright.operators.predictions import binary_confusion, error_rates
 from scorewright.operators.sampling import DEFAULT_SEED, RARE_CLASS_TRAIN_FRACTION, TRAIN_FRACTION
 from scorewright.operators.scoring import apply_model, score_logistic
-from scorewright.workspace import cached, small_frame
+from scorewright.workspace import cached, scratch_released, small_frame
 
 
 def scored_split(
@@ -63,6 +63,7 @@ def errors_by_training_size(
     )
 
 
+@scratch_released()
 def repeat_holdout(
     examples: DataFrame,
     key: str,

@@ -42,6 +42,26 @@ def sparse_file_report(parsed: DataFrame, by: Sequence[str] = ("path",)) -> Data
     )
 
 
+def network_fit_report(parsed: DataFrame, n_inputs: int, n_classes: int) -> DataFrame:
+    """Per file of sparse lines parsed without a width: how its good lines fit a network.
+
+    ``file_width`` is its largest index, which ``width_check`` calls ``too_narrow``, ``equal`` or
+    ``too_wide``. ``n_too_wide`` and ``n_bad_label`` count the lines that training would reject.
+    """
+    index, width = F.when(is_good(), F.col("max_index")).otherwise(0), F.col("file_width")
+    verdict = F.when(width < n_inputs, "too_narrow").when(width > n_inputs, "too_wide")
+    return (
+        parsed.groupBy("path")
+        .agg(
+            F.count_if(is_good()).alias("n_good"),
+            F.max(index).alias("file_width"),
+            F.count_if(index > n_inputs).alias("n_too_wide"),
+            F.count_if(is_good() & ~F.col("label").isin(*range(n_classes))).alias("n_bad_label"),
+        )
+        .withColumn("width_check", verdict.otherwise("equal"))
+    )
+
+
 def class_shares(examples: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows ``n`` and ``share`` of each ``label_class``, the truncated label, within each group."""
     classes = examples.groupBy(*by, truncate("label").alias("label_class"))

@@ -23,7 +23,7 @@ from scorewright.functions.newton import Fits, Sums, minimise_log_loss
 from scorewright.functions.numbers import all_finite, constant
 from scorewright.functions.vectors import dense_vector
 from scorewright.model import DEFAULT_THRESHOLD, LOGISTIC, Fit, Model
-from scorewright.workspace import checkpointed
+from scorewright.workspace import checkpointed, scratch_released
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def fit_logistic(
     return fit_subsets(examples, features, {LOGISTIC: F.lit(True)}, max_iterations)[LOGISTIC]
 
 
+@scratch_released()
 def fit_coded(
     examples: DataFrame, features: Sequence[str], max_iterations: int = MAX_ITERATIONS
 ) -> Fit:
@@ -98,10 +99,19 @@ def fit_numbered(
     return fits
 
 
-def fit_vectors(examples: DataFrame, max_iterations: int, copies: str | None = None) -> np.ndarray:
-    """The weights that MLlib's L-BFGS finds for rows with a ``label`` and a ``features`` vector."""
+def fit_vectors(
+    examples: DataFrame, max_iterations: int, copies: str | None = None, ridge: float = 0.0
+) -> np.ndarray:
+    """The weights that MLlib's L-BFGS finds for rows with a ``label`` and a ``features`` vector.
+
+    They minimise the mean log loss plus ``ridge`` times half their sum of squares.
+    """
     estimator = LogisticRegression(
-        family="binomial", fitIntercept=False, regParam=0.0, maxIter=max_iterations
+        family="binomial",
+        fitIntercept=False,
+        regParam=ridge,
+        standardization=not ridge,
+        maxIter=max_iterations,
     )
     # With the usual two levels, one task would add up a thousand gradients of a large input.
     estimator.setAggregationDepth(3)

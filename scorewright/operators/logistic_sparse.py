@@ -1,7 +1,11 @@
 """Logistic regression on sparse examples with many features, by MLlib's L-BFGS.
 
-Examples have a ``label`` of 0 or 1 and the arrays ``indices`` and ``values``. They are read several
-times, so cache them first if they are costly to produce. There is no intercept and no penalty.
+Examples have a unique key, a ``label`` of 0 or 1 and the arrays ``indices`` and ``values``. They
+are read three times, so cache them first if they are costly to produce. There is no intercept.
+
+The features in use are numbered afresh, so the size of an index costs nothing. Their number does:
+L-BFGS sends the weights to every executor and keeps some twenty such vectors on the driver. More
+than ``max_features`` is therefore an error, and a larger setting needs a larger driver.
 """
 
 from __future__ import annotations
@@ -11,85 +15,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.joins import join_group_facts
 from scorewright.functions.vectors import sparse_vector
 from scorewright.model import DEFAULT_THRESHOLD, WIDE, Fit, Model
 from scorewright.operators.logistic import MAX_ITERATIONS, fit_vectors
-from scorewright.operators.running_totals import running_totals
-from scorewright.operators.sampling import with_key
+from scorewright.sources.screening import BadInputError
 from scorewright.sources.sparse import entries
-from scorewright.workspace import as_table, packed
+from scorewright.workspace import as_table, packed, scratch_released
 
-# Up to this index, a feature's index is its place in the vector. Beyond it, the features in use
-# are numbered afresh, so a few huge indices cost no memory.
-MAX_DIRECT_WIDTH = 2**20
-# L-BFGS sends the weight vector to every executor, and keeps some twenty vectors of that length.
 MAX_FEATURES = 2**24
 
 
-def fit_wide(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Fit:
-    """A model with a weight for every index up to the largest that the examples use."""
-    count, width, n_entries = examples.selectExpr(
-        "count(*)", "zeroifnull(max(array_max(indices)))", "sum(size(indices))"
-    ).first()
-    if width > MAX_FEATURES:
-        raise ValueError(f"The examples have {width} features; a model takes {MAX_FEATURES}")
-    weights = []
-    if width:
-        vectors = examples.select("label", sparse_vector(width).alias("features"))
-        weights = fit_vectors(packed(vectors, count + 2 * n_entries), max_iterations).tolist()
-    return Fit(Model(WIDE, WIDE, weights, threshold=DEFAULT_THRESHOLD), count)
+@scratch_released()
+def fit_wide(
+    examples: DataFrame,
+    key: str,
+    max_iterations: int = MAX_ITERATIONS,
+    penalty: float = 0.0,
+    max_features: int = MAX_FEATURES,
+) -> Fit:
+    """A model with a weight for every index that is non-zero in some example.
+
+    It minimises the total log loss plus ``penalty`` times half the sum of the squared weights.
+    Without a penalty, a feature that only a few examples have can fit them whatever they say.
+    """
+    count = examples.count()
+    ridge = penalty / max(count, 1)
+    in_use, weights = _fit(examples, key, _usage(examples), max_iterations, ridge, max_features)
+    model = Model(WIDE, WIDE, weights.tolist(), threshold=DEFAULT_THRESHOLD, indices=in_use.tolist())
+    return Fit(model, count)
 
 
-def fit_sparse(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """The weights as a table, for indices of any size.
+def fit_sparse(
+    examples: DataFrame,
+    key: str,
+    max_iterations: int = MAX_ITERATIONS,
+    max_features: int = MAX_FEATURES,
+) -> DataFrame:
+    """The weights of ``fit_wide`` without a penalty, as a table.
 
     Returns a row for each ``feature_index`` that is non-zero somewhere, with ``n_examples``, the
     examples in which it is, and its ``weight``.
     """
-    used = _non_zero_entries(examples).groupBy("feature_index")
-    usage = as_table(used.agg(F.count("*").alias("n_examples")), "feature-usage")
-    if usage.where(F.col("feature_index") > MAX_DIRECT_WIDTH).isEmpty():
-        usage = usage.withColumn("slot", F.col("feature_index"))
-        slotted = _without_far_zeros(examples)
-    else:
-        usage = as_table(_with_slots(usage), "feature-slots")
-        slotted = as_table(_renumbered(examples, usage), "renumbered")
-    weights = np.array(fit_wide(slotted, max_iterations).model.weights)
-
-    slots = np.arange(1, len(weights) + 1, dtype=np.int32)
-    fitted = examples.sparkSession.createDataFrame(pa.table({"slot": slots, "weight": weights}))
-    return usage.join(fitted, "slot").select("feature_index", "n_examples", "weight")
-
-
-def _non_zero_entries(examples: DataFrame, *kept: str) -> DataFrame:
-    return examples.select(*kept, F.inline(entries())).where(F.col("feature_value") != 0)
-
-
-def _without_far_zeros(examples: DataFrame) -> DataFrame:
-    """Drop the entries beyond ``MAX_DIRECT_WIDTH``, once they are known to be written zeros."""
-    near = f"size(filter(indices, index -> index <= {MAX_DIRECT_WIDTH}))"
-    return examples.selectExpr(
-        "label", f"slice(indices, 1, {near}) AS indices", f"slice(values, 1, {near}) AS values"
-    )
-
-
-def _with_slots(usage: DataFrame) -> DataFrame:
-    """Give the features in use the slots 1, 2, ... in order of their indices."""
-    falling = usage.withColumn("negated", -F.col("feature_index").cast("double"))
-    ranked = running_totals(falling, "negated", {"n_examples": "sum(n_examples)", "step": "1"})
-    return ranked.selectExpr(
-        "int(-negated) AS feature_index", "n_examples", "int(running_step) AS slot"
-    )
-
-
-def _renumbered(examples: DataFrame, usage: DataFrame) -> DataFrame:
-    """The examples with slots for indices. Those with only zeros move no weight, and go."""
-    keyed = with_key(examples.select("label", "indices", "values"), "example_no")
-    used = _non_zero_entries(keyed, "example_no", "label")
-    return (
-        join_group_facts(used, usage, ["feature_index"], size="n_examples")
-        .groupBy("example_no", "label")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "feature_value"))).alias("own"))
-        .selectExpr("label", "own.slot AS indices", "own.feature_value AS values")
-    )
+    usage = _usage(examples)
+    fitted = _fit(examples, key, usage, max_iterations, 0.0, max_features)
+    shared = examples.sparkSession.sparkContext.broadcast(fitted)
+
+    @F.arrow_udf("double")
+    def weight_of(indices: pa.Array) -> pa.Array:
+        in_use, weights = shared.value
+        return pa.array(weights[np.searchsorted(in_use, indices.to_numpy())])
+
+    return usage.withColumn("weight", weight_of("feature_index"))
+
+
+def _usage(examples: DataFrame) -> DataFrame:
+    used = examples.select(F.inline(entries())).where(F.col("feature_value") != 0)
+    counted = used.groupBy("feature_index").agg(F.count("*").alias("n_examples"))
+    return as_table(counted, "feature-usage")
+
+
+@scratch_released()
+def _fit(
+    examples: DataFrame,
+    key: str,
+    usage: DataFrame,
+    max_iterations: int,
+    ridge: float,
+    max_features: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The indices in use, ascending, and their weights."""
+    n_features, n_entries = usage.agg(F.count("*"), F.sum("n_examples")).first()
+    if n_features > max_features:
+        raise BadInputError(f"The examples use {n_features} features; the limit is {max_features}")
+    in_use = np.sort(usage.select("feature_index").toArrow()[0].to_numpy())
+    if not n_features:
+        return in_use, np.zeros(0)
+    shared = examples.sparkSession.sparkContext.broadcast(in_use)
+    vectors = examples.select(key, "label", sparse_vector(shared).alias("features"))
+    stored = packed(vectors, key, n_entries)
+    shared.destroy()
+    return in_use, fit_vectors(stored, max_iterations, ridge=ridge)

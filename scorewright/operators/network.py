@@ -12,36 +12,25 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.vectors import dense_vector
 from scorewright.model import NETWORK, Fit, Model, feature_names, network_size
-from scorewright.operators.sampling import sample
-from scorewright.workspace import cached, packed
+from scorewright.workspace import packed, scratch_released
 
 NETWORK_SEED = 1234
-# Iterations in the first call of the trainer, in each later one, and over which gain is judged.
-FIRST_STINT = 100
-LATER_STINT = 40
-GAIN_WINDOW = 20
-# A warm-up pays for a table this many times its size, and may use this share of the iterations.
-WARM_UP_RATIO = 4
-WARM_UP_SHARE = 0.8
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """The shape of a network, input layer first, and how it is trained.
 
-    Past its first 100 iterations, training ends once 20 of them have lowered the loss by less than
-    the share ``min_gain``, or by less than fitting noise would. ``None`` turns that off.
-
-    Every iteration is a scan. A table many times the size of ``warm_up_rows`` is therefore started
-    from a fit on about that many of its rows, which leaves few iterations for the whole table.
+    ``tolerance`` is MLlib's ``tol``: L-BFGS ends before ``max_iterations`` once 20 iterations lower
+    the loss by less than this share of the first loss, or the gradient is below this share of the
+    loss. MLlib's own default of 1e-6 spends thousands of scans on fitting noise.
     """
 
     layers: tuple[int, ...]
     max_iterations: int
     seed: int = NETWORK_SEED
     block_size: int = 128
-    min_gain: float | None = 0.01
-    warm_up_rows: int = 50_000
+    tolerance: float = 0.002
 
     def __post_init__(self) -> None:
         if len(self.layers) < 2 or min(self.layers) < 1 or self.layers[-1] < 2:
@@ -65,22 +54,30 @@ TWO_CLASS = NetworkSettings(layers=(5, 20, 20, 2), max_iterations=10_000)
 THREE_CLASS = NetworkSettings(layers=(4, 5, 4, 3), max_iterations=100)
 
 
+@scratch_released()
 def fit_network(examples: DataFrame, key: str, settings: NetworkSettings) -> Fit:
     """Minimise cross-entropy over examples whose ``label`` is a class number, counted from 0.
 
-    Training sees the features centred and scaled, without which sigmoid units stall on raw
-    measurements. The returned weights apply to the features as they were given. The examples are
-    read several times, so cache them first if they are costly to produce.
+    This is one call of the trainer on all the examples, however many. It sees the features centred
+    and scaled, without which sigmoid units stall on raw measurements. The returned weights apply to
+    the features as they were given. The examples are read twice, so cache them first if they are
+    costly to produce.
     """
     count = examples.count()
     if count == 0:
         weights = np.zeros(network_size(settings.layers))
-    elif count > WARM_UP_RATIO * settings.warm_up_rows:
-        weights = _fit_after_warm_up(examples, key, count, settings)
     else:
-        rows = _training_rows(examples, count, settings)
+        columns = ["label", *settings.features]
+        rows = packed(examples.select(key, *columns), key, count * len(columns))
         scaling = _Scaling.of(rows, settings.features)
-        scaled, _ = _descend(scaling.vectors(rows), count, settings, settings.max_iterations)
+        trainer = MultilayerPerceptronClassifier(
+            layers=list(settings.layers),
+            maxIter=settings.max_iterations,
+            tol=settings.tolerance,
+            blockSize=settings.block_size,
+            seed=settings.seed,
+        )
+        scaled = trainer.fit(scaling.vectors(rows)).weights.toArray()
         weights = scaling.folded_into(scaled, settings.layers)
     return Fit(Model(NETWORK, NETWORK, weights.tolist(), list(settings.layers)), count)
 
@@ -111,53 +108,3 @@ class _Scaling:
         links, biases, deeper = np.split(weights, [inputs * outputs, (inputs + 1) * outputs])
         links = links.reshape(inputs, outputs) / self.units[:, None]
         return np.concatenate([links.ravel(), biases - self.centres @ links, deeper])
-
-
-def _fit_after_warm_up(
-    examples: DataFrame, key: str, count: int, settings: NetworkSettings
-) -> np.ndarray:
-    size, budget = settings.warm_up_rows, settings.max_iterations
-    drawn = sample(examples, key, size / count, settings.seed)
-    with cached(_training_rows(drawn, size, settings)) as pilot:
-        scaling = _Scaling.of(pilot, settings.features)
-        start, spent = _descend(scaling.vectors(pilot), size, settings, int(WARM_UP_SHARE * budget))
-    vectors = scaling.vectors(_training_rows(examples, count, settings))
-    weights, _ = _descend(vectors, count, settings, budget - spent, start)
-    return scaling.folded_into(weights, settings.layers)
-
-
-def _training_rows(examples: DataFrame, count: int, settings: NetworkSettings) -> DataFrame:
-    columns = ["label", *settings.features]
-    return packed(examples.select(*columns), count * len(columns))
-
-
-def _descend(
-    vectors: DataFrame,
-    count: int,
-    settings: NetworkSettings,
-    budget: int,
-    weights: np.ndarray | None = None,
-) -> tuple[np.ndarray | None, int]:
-    """Run L-BFGS in stints until it stops paying; return the weights and the iterations spent."""
-    trainer = MultilayerPerceptronClassifier(
-        layers=list(settings.layers), blockSize=settings.block_size, seed=settings.seed
-    )
-    stint, spent = FIRST_STINT if weights is None else GAIN_WINDOW, 0
-    while spent < budget:
-        stint = budget - spent if settings.min_gain is None else min(stint, budget - spent)
-        if weights is not None:
-            trainer.setInitialWeights(weights)
-        fitted = trainer.setMaxIter(stint).fit(vectors)
-        weights, losses = fitted.weights.toArray(), fitted.summary().objectiveHistory
-        spent += stint
-        converged = len(losses) <= stint
-        if converged or spent == budget or _has_levelled(losses, count, settings.min_gain):
-            break
-        stint = LATER_STINT
-    return weights, spent
-
-
-def _has_levelled(losses: list[float], count: int, min_gain: float) -> bool:
-    # By Akaike's criterion, a step that gains less than 1 / count in mean loss fits only noise.
-    worthwhile = max(min_gain * losses[-1], GAIN_WINDOW / count)
-    return losses[-1 - GAIN_WINDOW] - losses[-1] < worthwhile

@@ -18,6 +18,7 @@ from scorewright.functions.numbers import truncate
 from scorewright.workspace import as_table
 
 TRAIN = "train"
+VALIDATION = "validation"
 TEST = "test"
 
 # The usual seed, and the usual training shares: in general, and where positives are scarce.
@@ -52,6 +53,20 @@ def split(
     return examples.withColumn("side", F.when(training, TRAIN).otherwise(TEST))
 
 
+def split_in_three(
+    examples: DataFrame,
+    key: str,
+    train_fraction: float = TRAIN_FRACTION,
+    seed: int | None = DEFAULT_SEED,
+) -> DataFrame:
+    """Like ``split``, but a held-out row is ``validation`` or ``test`` with equal chance."""
+    seed = settle_seed(seed)
+    side = F.when(drawn_for_training(key, train_fraction, seed), TRAIN).when(
+        drawn_for_training(key, (1 + train_fraction) / 2, seed), VALIDATION
+    )
+    return examples.withColumn("side", side.otherwise(TEST))
+
+
 def sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training and the test rows of a split."""
     return examples.where(F.col("side") == TRAIN), examples.where(F.col("side") == TEST)

@@ -53,8 +53,8 @@ def score_logistic(examples: DataFrame, features: Sequence[str], models: Models)
 def score_sparse(examples: DataFrame, models: Models) -> DataFrame:
     """Like ``score_logistic`` for sparse examples, whose ``indices`` and ``values`` it uses up.
 
-    Also adds the ``margin``, the sum of value times weight. Entries beyond a model's last weight
-    add nothing to it; ``n_unknown`` counts them.
+    Also adds the ``margin``, the sum of value times weight. Entries that a model has no weight
+    for add nothing to it; ``n_unknown`` counts them.
     """
 
     def scan(page: list[Model]) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +15,10 @@ from scorewright.jobs.logistic import (
     train_ratings,
     train_wide,
 )
-from scorewright.jobs.network import train_network
+from scorewright.jobs.network import select_network, train_network
 from scorewright.jobs.saved_model import score_from_saved, train_and_save
 from scorewright.jobs.settings import JobSettings, Report
+from scorewright.jobs.thresholds import read_answers, tune_threshold
 from scorewright.model import weight_names
 from scorewright.operators.network import THREE_CLASS, TWO_CLASS, NetworkSettings
 from scorewright.sources.numeric import NUMERIC_WIDTH
@@ -23,9 +26,12 @@ from scorewright.sources.ratings import RATING_WIDTH
 from scorewright.sources.tables import table_path
 from scorewright.workspace import fresh_folder, small_frame
 
+log = logging.getLogger(__name__)
+
 # File pattern: one folder deep, a first number from 5 to 15, a second that starts with 6 or 7, and
 # a third that starts with 2, 3 or 4.
 SELECTED_FILES = "*/{[5-9],1[0-5]}_[6-7]*_[2-4]*"
+CANDIDATE_LAYERS = ((5, 2), (5, 5, 4, 2), TWO_CLASS.layers)
 
 
 def job_numeric_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,6 +98,29 @@ def job_mlp_multiclass(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _network_job(spark, sf_dir, "three_class_lines", THREE_CLASS)
 
 
+def job_select_network(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train three sizes of network on the two-class lines, and save the one that validates best."""
+    source, output = table_path(sf_dir, "two_class_lines"), fresh_folder(spark, "network")
+    candidates = [replace(TWO_CLASS, layers=layers) for layers in CANDIDATE_LAYERS]
+    return small_frame(
+        spark,
+        (
+            {"layers": report.model.model_name, "weights": report.model.weights, **report.figures}
+            for report in select_network(spark, source, output, candidates)
+        ),
+        "layers string, weights array<double>, n_train bigint, n_validation bigint, n_test bigint, "
+        "train_correct bigint, validation_correct bigint, test_correct bigint, chosen boolean",
+    )
+
+
+def job_tune_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train for the rare class, tune the threshold for F1, and give every example's answer."""
+    output = fresh_folder(spark, "tuned")
+    report = tune_threshold(spark, table_path(sf_dir, "imbalanced_lines"), output)
+    log.info("Tuned the threshold: %s", report.figures)
+    return read_answers(spark, output)
+
+
 def job_train_save_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save a model, then score all complete points, labelled or not, from that copy."""
     points = table_path(sf_dir, "labelled_points")

@@ -2,21 +2,57 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.numbers import truncate
+from scorewright.jobs.network import check_inputs
+from scorewright.jobs.selection import preview_selection
 from scorewright.model import feature_names
-from scorewright.operators.inspection import first_rows, sparse_file_report
+from scorewright.operators.inspection import file_sizes, first_rows, sparse_file_report
+from scorewright.operators.network import THREE_CLASS, TWO_CLASS
 from scorewright.plans import inputs
+from scorewright.plans.jobs import SELECTED_FILES
 from scorewright.sources.numeric import NUMERIC_FEATURES, parse_numeric
 from scorewright.sources.ratings import RATING_FEATURES, unknown_tokens
 from scorewright.sources.screening import is_bad, quarantine, read_quarantine, require_clean
 from scorewright.sources.sparse import entries, inferred_width
-from scorewright.sources.tables import SPARSE_WIDTHS
-from scorewright.workspace import as_table, fresh_folder
+from scorewright.sources.tables import SPARSE_WIDTHS, table_path
+from scorewright.sources.text import scan_text
+from scorewright.workspace import as_table, fresh_folder, run_together
+
+# The files of ``SELECTED_FILES`` in the first folder only.
+SELECTED_IN_FIRST_FOLDER = "data1/{[5-9],1[0-5]}_[6-7]*_[2-4]*"
+# The network that each table of sparse lines is checked against.
+NETWORK_OF_TABLE = {
+    "two_class_lines": TWO_CLASS,
+    "imbalanced_lines": TWO_CLASS,
+    "three_class_lines": THREE_CLASS,
+}
+
+
+def scan_text_files(spark: SparkSession, sf_dir: str, source: str | None = None) -> DataFrame:
+    """The size of every numeric file, or of every file in another table or folder tree."""
+    return file_sizes(scan_text(spark, source or table_path(sf_dir, "numeric_lines")))
+
+
+def scan_glob(spark: SparkSession, sf_dir: str, source: str | None = None) -> DataFrame:
+    """The lines that ``SELECTED_FILES`` picks from the numeric files, or from another source."""
+    picked = scan_text(spark, source or table_path(sf_dir, "numeric_lines"), SELECTED_FILES)
+    return picked.select("path", "line_text")
+
+
+def preview_file_selection(
+    spark: SparkSession,
+    sf_dir: str,
+    source: str | None = None,
+    patterns: Sequence[str] = (SELECTED_FILES, SELECTED_IN_FIRST_FOLDER),
+) -> DataFrame:
+    """Per pattern and folder, how many numeric files it picks and what examples they hold."""
+    return preview_selection(spark, source or table_path(sf_dir, "numeric_lines"), patterns)
 
 
 def scan_numeric_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,6 +102,20 @@ def validate_libsvm_files(spark: SparkSession, sf_dir: str, strict: bool = False
     return sparse_file_report(parsed, by=["source", "path"])
 
 
+def check_network_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every file that a network may train on: its true width, and the lines that do not fit."""
+
+    def check(table: str) -> DataFrame:
+        files = check_inputs(spark, table_path(sf_dir, table), NETWORK_OF_TABLE[table].layers)
+        return files.withColumn("source", F.lit(table))
+
+    checks = run_together(spark, (partial(check, table) for table in NETWORK_OF_TABLE))
+    widths = ("file_width", "source_width", "width_check")
+    return reduce(DataFrame.union, checks).select(
+        "source", "path", "n_good", *widths, "n_too_wide", "n_bad_label"
+    )
+
+
 def rejected_sparse_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every bad line of the four sparse tables, with where it stands and what is wrong with it."""
     bad = _all_sparse_lines(spark, sf_dir).where(is_bad())

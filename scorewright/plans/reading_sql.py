@@ -60,3 +60,48 @@ FROM (SELECT unnest(range(7)) AS field_no, unnest(fields[1:7]) AS token
       FROM {inputs_sql.RATING_EXAMPLES})
 WHERE token NOT IN ('P', 'A', 'N', 'NB', 'B') GROUP BY ALL
 """
+
+FILE_SIZES = """
+SELECT path, count(*) AS n_lines, count(*) FILTER (line_text = '') AS n_empty,
+       sum(length(line_text))::BIGINT AS n_chars
+FROM numeric_lines GROUP BY path
+"""
+
+_IS_SELECTED = "regexp_full_match(path, '[^/]*/([5-9]|1[0-5])_[6-7][^/]*_[2-4][^/]*')"
+
+SELECTED_LINES = f"SELECT path, line_text FROM numeric_lines WHERE {_IS_SELECTED}"
+
+SELECTION_BY_FOLDER = f"""
+SELECT level || '/{{[5-9],1[0-5]}}_[6-7]*_[2-4]*' AS pattern, folder,
+       count(DISTINCT path) AS n_files, count(DISTINCT path) FILTER (selected) AS n_selected,
+       count(*) FILTER (selected) AS n_lines,
+       count(reason) FILTER (selected) AS n_bad,
+       count(*) FILTER (selected AND reason IS NULL AND label = 1) AS n_pos,
+       count(*) FILTER (selected AND reason IS NULL AND label = 0) AS n_neg
+FROM (SELECT *, split_part(path, '/', 1) AS folder, {_IS_SELECTED} AS selected,
+             try_cast(fields[6] AS DOUBLE) AS label
+      FROM {inputs_sql.PARSED_NUMERIC} WHERE len(string_split(path, '/')) = 2)
+JOIN (VALUES ('*'), ('data1')) AS levels(level) ON level IN ('*', folder)
+GROUP BY ALL
+"""
+
+
+def _fit_to_network(table: str, n_inputs: int, n_classes: int) -> str:
+    return f"""
+SELECT '{table}' AS source, path, n_good, file_width, max(file_width) OVER () AS source_width,
+       ['too_narrow', 'equal', 'too_wide'][sign(file_width - {n_inputs}) + 2] AS width_check,
+       n_too_wide, n_bad_label
+FROM (SELECT path, count(*) FILTER (status = 'good') AS n_good,
+             coalesce(max(list_max(indices)) FILTER (status = 'good'), 0) AS file_width,
+             count(*) FILTER (status = 'good' AND list_max(indices) > {n_inputs}) AS n_too_wide,
+             count(*) FILTER (status = 'good' AND label NOT IN {tuple(range(n_classes))})
+                 AS n_bad_label
+      FROM {parsed_sparse(table)} GROUP BY path)
+"""
+
+
+FILES_AGAINST_NETWORKS = f"""
+{_fit_to_network("two_class_lines", 5, 2)}
+UNION ALL {_fit_to_network("imbalanced_lines", 5, 2)}
+UNION ALL {_fit_to_network("three_class_lines", 4, 3)}
+"""

@@ -12,7 +12,12 @@ from scorewright.operators.network import THREE_CLASS, TWO_CLASS, NetworkSetting
 from scorewright.operators.predictions import error_rates
 from scorewright.operators.scoring import predict_network, score_logistic, score_sparse
 from scorewright.plans import inputs
-from scorewright.sources.models import logistic_models, network_models, wide_models
+from scorewright.sources.models import (
+    logistic_models,
+    network_models,
+    networks_between,
+    wide_models,
+)
 from scorewright.sources.numeric import NUMERIC_FEATURES, NUMERIC_WIDTH
 from scorewright.sources.tables import read_table
 from scorewright.workspace import as_table
@@ -68,10 +73,16 @@ def evaluate_wide_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def evaluate_saved_networks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each two- and three-class network's accuracy on the lines labelled with its classes."""
-    two = _network_answers(spark, sf_dir, "two_class_lines", TWO_CLASS).where("label IN (0, 1)")
-    three = _network_answers(spark, sf_dir, "three_class_lines", THREE_CLASS)
-    answers = two.unionByName(three.where("label IN (0, 1, 2)"), allowMissingColumns=True)
+    """The accuracy of each network that fits the two- or three-class lines, of whatever depth."""
+
+    def answers_for(table: str, network: NetworkSettings) -> DataFrame:
+        models = networks_between(_saved(spark, sf_dir), network.layers[0], network.n_classes)
+        examples = inputs.sparse_examples(spark, sf_dir, table, network.n_classes)
+        answered = predict_network(examples, network.features, models)
+        return answered.select("model_name", "label", "prediction")
+
+    two = answers_for("two_class_lines", TWO_CLASS)
+    answers = two.union(answers_for("three_class_lines", THREE_CLASS))
     return error_rates(answers, by=["model_name"]).select(
         "model_name", F.col("n_judged").alias("n_examples"), "n_correct", "accuracy"
     )

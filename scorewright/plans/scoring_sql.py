@@ -1,8 +1,5 @@
 """The results of the scoring queries, stated in DuckDB SQL."""
 
-from itertools import pairwise
-
-from scorewright.model import network_size
 from scorewright.plans.inputs_sql import (
     COMPLETE_POINTS,
     NUMERIC_EXAMPLES,
@@ -13,26 +10,27 @@ from scorewright.plans.inputs_sql import (
 )
 
 
-def _network_answers(table: str, layers: list[int]) -> str:
-    """The forward pass, as one nested select per layer."""
-    rows = f"""
-SELECT model_name, line_id, label, weights, features AS signal
-FROM {dense_examples(table, layers[0])}, {SOUND_MODELS}
-WHERE kind = 'network' AND layers = {layers} AND len(weights) = {network_size(layers)}"""
-    for depth, (inputs, outputs) in enumerate(pairwise(layers)):
-        first = network_size(layers[: depth + 1]) + 1
-        rows = f"""
-SELECT *, list_transform(sums, lambda z: 1 / (1 + exp(-z))) AS signal
-FROM (SELECT model_name, line_id, label, weights,
-             list_transform(range({outputs}), lambda j: weights[{first + inputs * outputs} + j]
-                 + list_sum(list_transform(signal, lambda x, i:
-                                x * weights[{first} + (i - 1) * {outputs} + j]))) AS sums
-      FROM ({rows}))"""
-    shares = ", ".join(f"odds[{at + 1}] / list_sum(odds) AS p{at}" for at in range(layers[-1]))
+def _network_answers(table: str, n_inputs: int, n_classes: int, chosen: str = "true") -> str:
+    """The forward pass of the sound networks that meet ``chosen``, one recursion per layer."""
+    shares = ", ".join(f"odds[{at + 1}] / list_sum(odds) AS p{at}" for at in range(n_classes))
     return f"""
+WITH RECURSIVE forward AS (
+    SELECT model_name, line_id, label, layers, weights, features AS signal, features AS sums
+    FROM {dense_examples(table, n_inputs)}, {SOUND_MODELS}
+    WHERE kind = 'network' AND layers[1] = {n_inputs} AND layers[-1] = {n_classes} AND {chosen}
+      AND len(list_filter(layers, lambda size: size > 0)) = len(layers)
+      AND len(weights) = list_sum(list_transform(layers[2:], lambda b, i: (layers[i] + 1.0) * b))
+    UNION ALL
+    SELECT model_name, line_id, label, layers[2:], weights[(layers[1] + 1) * layers[2] + 1:],
+           list_transform(next_sums, lambda z: 1 / (1 + exp(-z))), next_sums
+    FROM (SELECT *, list_transform(range(1, layers[2] + 1), lambda j:
+                        weights[layers[1] * layers[2] + j] + list_sum(list_transform(signal,
+                            lambda x, i: x * weights[(i - 1) * layers[2] + j]))) AS next_sums
+          FROM forward WHERE len(layers) > 1))
 SELECT model_name, line_id, label, {shares},
        (list_position(odds, list_max(odds)) - 1)::DOUBLE AS prediction
-FROM (SELECT *, list_transform(sums, lambda z: exp(z - list_max(sums))) AS odds FROM ({rows}))
+FROM (SELECT *, list_transform(sums, lambda z: exp(z - list_max(sums))) AS odds
+      FROM forward WHERE len(layers) = 1)
 """
 
 
@@ -76,9 +74,9 @@ FROM {logistic_scores(COMPLETE_POINTS)}
 
 WIDE_SCORES = f"SELECT model_name, line_id, score, n_unknown FROM {_WIDE_SCORES}"
 
-TWO_CLASS_ANSWERS = _network_answers("two_class_lines", [5, 20, 20, 2])
+TWO_CLASS_ANSWERS = _network_answers("two_class_lines", 5, 2, "layers = [5, 20, 20, 2]")
 
-THREE_CLASS_ANSWERS = _network_answers("three_class_lines", [4, 5, 4, 3])
+THREE_CLASS_ANSWERS = _network_answers("three_class_lines", 4, 3, "layers = [4, 5, 4, 3]")
 
 MODEL_QUALITY = _quality_by_model(logistic_scores(COMPLETE_POINTS), "score")
 
@@ -87,8 +85,9 @@ WIDE_MODEL_QUALITY = _quality_by_model(_WIDE_SCORES, "total")
 NETWORK_ACCURACY = f"""
 SELECT model_name, count(*) AS n_examples, count(*) FILTER (prediction = label) AS n_correct,
        n_correct / n_examples AS accuracy
-FROM (SELECT * FROM ({TWO_CLASS_ANSWERS}) WHERE label IN (0, 1)
-      UNION ALL BY NAME SELECT * FROM ({THREE_CLASS_ANSWERS}) WHERE label IN (0, 1, 2))
+FROM (SELECT * FROM ({_network_answers("two_class_lines", 5, 2)}) WHERE label IN (0, 1)
+      UNION ALL BY NAME
+      SELECT * FROM ({_network_answers("three_class_lines", 4, 3)}) WHERE label IN (0, 1, 2))
 GROUP BY model_name
 """
 

@@ -30,8 +30,8 @@ def logistic_fit_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def logistic_fit_sparse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weight of every feature that the wide examples use, and how many of them use it."""
     examples = inputs.sparse_examples(spark, sf_dir, "wide_lines", n_classes=2)
-    with cached(examples.select("label", "indices", "values")) as stored:
-        return fit_sparse(stored)
+    with cached(examples.select("line_id", "label", "indices", "values")) as stored:
+        return fit_sparse(stored, "line_id")
 
 
 def logistic_fit_by_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.sources.folders import escape_glob, write_result
-from scorewright.sources.parts import can_join_parts, join_parts
+from scorewright.sources.folders import Location, escape_glob, write_result
+from scorewright.sources.parts import join_parts
 
 
 @dataclass(frozen=True)
@@ -29,14 +29,18 @@ class Export:
     def write(self, rows: DataFrame, output: str, single_file: bool = True) -> None:
         """Replace the export with ``rows``, as one file or as part files named in their order.
 
-        All tasks sort and write their own parts, which are then joined. Only on an object store
-        does one file need a single writer, so use ``single_file=False`` for large exports there.
+        All tasks sort and write their own parts. HDFS joins them without moving data; other
+        storage copies them in one stream, so use ``single_file=False`` for large exports there.
+        ``_SUCCESS`` is written last.
         """
-        spark, path = rows.sparkSession, f"{output}/{self.folder}"
-        one_writer = single_file and not can_join_parts(spark, path)
-        write_result(self._ordered_lines(rows, one_writer), path, "text")
-        if single_file and not one_writer:
-            join_parts(spark, path)
+        path = f"{output}/{self.folder}"
+        if self.order:
+            rows = rows.orderBy(self.order, ascending=not self.descending)
+        write_result(rows.select(self._line()), path, "text", complete=not single_file)
+        if single_file:
+            folder = Location(rows.sparkSession, path)
+            join_parts(folder)
+            folder.mark_complete()
 
     def append(self, rows: DataFrame, output: str) -> None:
         """Add ``rows`` as new part files, leaving the earlier ones untouched."""
@@ -56,14 +60,6 @@ class Export:
         first, second = (F.col(name).cast("double") for name in (self.first, self.second))
         return F.concat(F.lit(prefix), first, F.lit(separator), second)
 
-    def _ordered_lines(self, rows: DataFrame, one_writer: bool) -> DataFrame:
-        if one_writer:
-            rows = rows.repartition(1)
-        if self.order:
-            sort = rows.sortWithinPartitions if one_writer else rows.orderBy
-            rows = sort(self.order, ascending=not self.descending)
-        return rows.select(self._line())
-
 
 # The folder name, columns and line format of each export.
 PREDICTIONS = Export("res", "label", "prediction")

@@ -7,21 +7,31 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+COPY_BUFFER_BYTES = 2**20
+# Readers pass over names that start with an underscore, so they never see a half-joined file.
+JOINED = "_joined"
 
-def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+_SIGNS_OF_A_RESULT = f"{{_SUCCESS,_temporary,{JOINED},part-*}}"
+
+
+def write_result(
+    rows: DataFrame, path: str, file_format: str = "parquet", complete: bool = True
+) -> None:
     """Write ``rows`` to ``path`` in place of an earlier result, whole or broken off.
 
     A file, or a folder that Spark did not write, is left alone and is an error. A complete result
-    has a ``_SUCCESS`` file, also on clusters that turn those off.
+    has a ``_SUCCESS`` file, also on clusters that turn those off. A caller that still has work to
+    do on the files passes ``complete=False``, and calls ``Location.mark_complete`` afterwards.
     """
     place = Location(rows.sparkSession, path)
-    if place.is_file() or (place.holds("*") and not place.holds("{_SUCCESS,_temporary,part-*}")):
+    if place.is_file() or (place.holds("*") and not place.holds(_SIGNS_OF_A_RESULT)):
         raise FileExistsError(f"{path} is not an earlier result, so it will not be replaced")
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
     writer.save(path, file_format, mode="overwrite")
 
 
@@ -35,14 +45,26 @@ class Location:
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder of exactly this name."""
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether this is a single file."""
         return self._files.isFile(self._path)
 
+    def folder_path(self) -> str:
+        """The full path of this folder, or of the one that holds this file."""
+        return (self._path.getParent() if self.is_file() else self._path).toString()
+
     def folder_uri(self) -> str:
-        """This folder, or the one that holds this file, as scans spell it, with a final slash."""
-        folder = self._path.getParent() if self.is_file() else self._path
-        return self._make_path(folder.toString()).toUri().toString().rstrip("/") + "/"
+        """The ``folder_path`` as scans spell it, with a final slash."""
+        return self._make_path(self.folder_path()).toUri().toString().rstrip("/") + "/"
+
+    def entries(self, below: str = "") -> list[tuple[str, bool]]:
+        """Each name in this folder, or in one below it, and whether that is a folder too."""
+        found = self._files.listStatus(self._make_path(f"{self._path.toString()}/{below}"))
+        return [(each.getPath().getName(), each.isDirectory()) for each in found]
 
     def holds(self, glob: str) -> bool:
         """Whether anything below this folder has a relative path that matches."""
@@ -53,22 +75,31 @@ class Location:
         root, found = f"{self._path.toString()}/", self._matching(glob)
         return {each.getPath().toString().removeprefix(root): each.getLen() for each in found}
 
-    def mounted_path(self) -> str | None:
-        """The path for the operating system's own calls, if the file system is a mounted one."""
-        uri = self._path.toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def can_concatenate(self) -> bool:
         """Whether the file system can join files by itself, as HDFS does without moving data."""
         return self._files.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def concatenate(self, names: Sequence[str], new_name: str) -> None:
-        """Join files of this folder into a new one. The file system may use them up."""
-        sources = self._gateway.new_array(self._make_path, len(names))
-        for position, name in enumerate(names):
-            sources[position] = self._child(name)
-        self._files.create(self._child(new_name)).close()
-        self._files.concat(self._child(new_name), sources)
+        """Join files of this folder into a new one. The file system may use them up.
+
+        Where it cannot join them itself, their bytes are streamed through a small buffer.
+        """
+        if self.can_concatenate():
+            sources = self._gateway.new_array(self._make_path, len(names))
+            for position, name in enumerate(names):
+                sources[position] = self._child(name)
+            self._files.create(self._child(new_name)).close()
+            self._files.concat(self._child(new_name), sources)
+            return
+        copy = getattr(self._gateway.jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._files.create(self._child(new_name))) as target:
+            for name in names:
+                with closing(self._files.open(self._child(name))) as source:
+                    copy(source, target, COPY_BUFFER_BYTES)
+
+    def mark_complete(self) -> None:
+        """Write the ``_SUCCESS`` file of this folder."""
+        self._files.create(self._child("_SUCCESS")).close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file of this folder a name that is free."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.formulas import finite
 from scorewright.functions.numbers import all_finite
-from scorewright.model import LOGISTIC, NETWORK, WIDE, Model, network_size
+from scorewright.model import LOGISTIC, NETWORK, WIDE, Model
 from scorewright.sources.folders import write_result
 from scorewright.sources.screening import BadInputError
 from scorewright.sources.tables import MODELS
@@ -35,12 +35,9 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model
         models = models.where(F.col("model_name") == name)
     found = [Model(**row.asDict()) for row in _sound(models).take(2)]
     if len(found) != 1:
-        problem = "several models, so name one" if found else "no such model with finite weights"
+        problem = "several models, so name one" if found else "no such model with sound weights"
         raise BadInputError(f"{path} holds {problem}")
-    [model] = found
-    if model.kind == NETWORK and len(model.weights) != network_size(model.layers or ()):
-        raise BadInputError(f"The weights of {model.model_name} do not fit its layers")
-    return model
+    return found[0]
 
 
 def logistic_models(models: DataFrame, width: int) -> DataFrame:
@@ -55,12 +52,25 @@ def wide_models(models: DataFrame) -> DataFrame:
 
 def network_models(models: DataFrame, layers: Sequence[int]) -> DataFrame:
     """The sound networks with exactly these layers."""
-    fits = (F.col("layers") == F.lit(list(layers))) & (F.size("weights") == network_size(layers))
-    return _sound(models).where((F.col("kind") == NETWORK) & fits)
+    return networks_between(models, layers[0], layers[-1]).where(F.col("layers") == F.lit([*layers]))
+
+
+def networks_between(models: DataFrame, n_inputs: int, n_classes: int) -> DataFrame:
+    """The sound networks with this input and output layer, whatever lies between."""
+    ends = f"try_element_at(layers, 1) = {n_inputs} AND try_element_at(layers, -1) = {n_classes}"
+    return _sound(models).where(F.col("kind") == NETWORK).where(ends)
 
 
 def _sound(models: DataFrame) -> DataFrame:
-    """The models that have weights, all finite. A non-finite threshold counts as cleared."""
-    undamaged = f"size(weights) > 0 AND forall(weights, weight -> {finite('weight')})"
+    """The models whose weights are all finite, and as many as their layers or indices call for.
+
+    A non-finite threshold counts as cleared.
+    """
+    links = "transform(layers, (size, at) -> zeroifnull((double(get(layers, at - 1)) + 1) * size))"
+    undamaged = f"""
+        size(weights) > 0 AND forall(weights, weight -> {finite("weight")})
+        AND (indices IS NULL OR size(indices) = size(weights) AND indices = sort_array(indices))
+        AND (kind != '{NETWORK}' OR forall(layers, size -> size > 0)
+             AND size(weights) = aggregate({links}, 0D, (total, more) -> total + more))"""
     threshold = F.when(all_finite("threshold"), F.col("threshold"))
     return models.where(undamaged).withColumn("threshold", threshold)

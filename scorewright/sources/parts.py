@@ -1,66 +1,18 @@
-"""Joining the part files of a folder into one, without any single process reading them all."""
+"""Joining the part files of a folder into one, on any file system that Hadoop can write."""
 
 from __future__ import annotations
 
-import os
-import shutil
-from collections.abc import Mapping
-from itertools import accumulate
+from scorewright.sources.folders import JOINED, Location
 
-from pyspark.sql import SparkSession
 
-from scorewright.sources.folders import Location
-
-# Readers pass over names that start with an underscore, so they never see a half-joined file.
-JOINED = "_joined"
-CHUNK_BYTES = 2**20
-
-
-def can_join_parts(spark: SparkSession, path: str) -> bool:
-    """True on HDFS and on mounted file systems. Object stores cannot change a file in place."""
-    folder = Location(spark, path)
-    return folder.can_concatenate() or folder.mounted_path() is not None
-
-
-def join_parts(spark: SparkSession, path: str) -> None:
+def join_parts(folder: Location) -> None:
     """Replace the part files that the caller has just written with one that has all their lines."""
-    folder = Location(spark, path)
     sizes = folder.file_sizes("part-*")
     names = sorted(sizes, key=lambda name: (int(name.split("-")[1]), name))
-    filled = {name: sizes[name] for name in names if sizes[name]}
+    filled = [name for name in names if sizes[name]]
     if len(filled) < 2:
         folder.remove([name for name in names if name not in (filled or names[:1])])
         return
-    if folder.can_concatenate():
-        folder.concatenate(list(filled), JOINED)
-    else:
-        _copy_in_tasks(spark, folder.mounted_path(), filled)
+    folder.concatenate(filled, JOINED)
     folder.remove(names)
     folder.rename(JOINED, names[0])
-
-
-def _copy_in_tasks(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> None:
-    """Have each task copy one part to its own stretch of the joined file. A retry does no harm."""
-    joined = os.path.join(folder, JOINED)
-    with open(joined, "wb") as target:
-        target.truncate(sum(sizes.values()))
-
-    def copy(part: tuple[str, int]) -> None:
-        name, offset = part
-        with open(os.path.join(folder, name), "rb") as source, open(joined, "r+b") as target:
-            target.seek(offset)
-            shutil.copyfileobj(source, target, CHUNK_BYTES)
-
-    def check(part: tuple[str, int]) -> None:
-        name, offset = part
-        with open(os.path.join(folder, name), "rb") as source, open(joined, "rb") as target:
-            target.seek(offset)
-            while chunk := source.read(CHUNK_BYTES):
-                if chunk != target.read(len(chunk)):
-                    raise OSError(f"{folder} loses concurrent writes; export part files instead")
-
-    placed = list(zip(sizes, accumulate(sizes.values(), initial=0)))
-    parts = spark.sparkContext.parallelize(placed, len(placed))
-    parts.foreach(copy)
-    # An object store that is mounted as a folder keeps only the last writer's version of a file.
-    parts.foreach(check)

@@ -15,7 +15,8 @@ PREDICTIONS = (
     "case_id bigint, run_id bigint, label double, prediction double, predicted_at timestamp_ntz"
 )
 MODELS = (
-    "model_name string, kind string, layers array<int>, weights array<double>, threshold double"
+    "model_name string, kind string, layers array<int>, weights array<double>, threshold double, "
+    "indices array<int>"
 )
 DOCUMENTS = "doc_id bigint, text string"
 

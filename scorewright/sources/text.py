@@ -5,35 +5,61 @@ Lines come from text files or from a line table, which is Parquet with those col
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewright.functions.globs import matches_glob
 from scorewright.functions.joins import join_group_facts
-from scorewright.functions.text import matches_glob
 from scorewright.sources.folders import Location, escape_glob
+from scorewright.sources.listing import Listing, list_files, root_and_pattern
+from scorewright.sources.screening import BadInputError
 from scorewright.sources.tables import LINES, is_table
-from scorewright.workspace import spread
+from scorewright.workspace import small_frame, spread
 
+log = logging.getLogger(__name__)
 
-def read_lines(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
-    """The lines of a text file, a folder tree of text files, or a line table (``*.parquet``).
 
-    ``pattern`` keeps only the files whose whole relative path matches it.
-    """
-    if not is_table(source):
-        _hold_file_splits(spark)
-        return number_lines(scan_text(spark, source, pattern))
-    return spread(_picked(spark.read.schema(LINES).parquet(source), pattern), "line_id")
+def read_lines(
+    spark: SparkSession, source: str, pattern: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The lines of ``scan_text``, with their ids and numbers."""
+    if is_table(source):
+        return spread(_table_lines(spark, source, pattern), "line_id")
+    return number_lines(_with_fixed_splits(scan_text(spark, source, pattern, strict)))
+
 
+def scan_text(
+    spark: SparkSession, source: str, pattern: str | None = None, strict: bool = False
+) -> DataFrame:
+    """``path`` and ``line_text`` of a text file, a folder tree of them, or a line table.
 
-def scan_text(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
-    """One pass over UTF-8 text files at any depth: ``path``, ``split_start`` and ``line_text``.
+    Nothing is shuffled. ``pattern`` keeps the files whose whole relative path matches; no other
+    file is opened, and no folder is listed that cannot hold one. Wildcards in ``source`` stand for
+    every file or tree that they match, and paths then start at the first of them.
 
-    Spark applies ``pattern`` to its list of files, so those ruled out are never opened. As
-    everywhere in Spark, names that start with a dot or an underscore are hidden.
+    Spark cannot read names that start with a dot or an underscore. They are named in a warning, or
+    fail a ``strict`` scan. A colon in the name of a local file always fails.
     """
-    files = spark.read.text(escape_glob(source), recursiveFileLookup=True)
-    return _picked(files.select(*line_columns(spark, source)), pattern)
+    if is_table(source):
+        return _table_lines(spark, source, pattern).select("path", "line_text")
+    listing = list_files(spark, source, pattern)
+    _check_names(listing, strict)
+    if not listing.files:
+        return small_frame(spark, [], "path string, split_start bigint, line_text string")
+    is_whole = root_and_pattern(spark, source, pattern)[1] is None
+    paths = [source] if is_whole else [f"{listing.root}/{path}" for path in listing.files]
+    files = spark.read.text([*map(escape_glob, paths)], recursiveFileLookup=True)
+    return files.select(*line_columns(spark, listing.root))
+
+
+def list_paths(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
+    """The ``path`` of each file that ``scan_text`` would read, found without reading any text."""
+    if is_table(source):
+        return _table_lines(spark, source, pattern).select("path").distinct()
+    files = list_files(spark, source, pattern).files
+    return small_frame(spark, ({"path": path} for path in files), "path string")
 
 
 def line_columns(spark: SparkSession, source: str) -> list[Column]:
@@ -77,15 +103,26 @@ def number_lines(scan: DataFrame) -> DataFrame:
     )
 
 
-def _picked(lines: DataFrame, pattern: str | None) -> DataFrame:
+def _table_lines(spark: SparkSession, table: str, pattern: str | None) -> DataFrame:
+    lines = spark.read.schema(LINES).parquet(table)
     return lines if pattern is None else lines.where(matches_glob(F.col("path"), pattern))
 
 
-def _hold_file_splits(spark: SparkSession) -> None:
-    """Make every pass over the same files cut them alike.
-
-    Left unset, this setting follows the number of live executors, and the size of splits with it.
-    """
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _check_names(listing: Listing, strict: bool) -> None:
+    # Hadoop takes what stands before a colon in the name of a checksum file for a scheme.
+    unreadable = [path for path in listing.files if ":" in path.rpartition("/")[2]]
+    if unreadable and listing.root.startswith("file:"):
+        raise BadInputError(f"Spark cannot read a local file with a colon; rename {min(unreadable)}")
+    if listing.hidden:
+        names = ", ".join(sorted(listing.hidden)[:10])
+        skipped = f"Spark skips {len(listing.hidden)} hidden names in {listing.root}: {names}"
+        if strict:
+            raise BadInputError(skipped)
+        log.warning(skipped)
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan a scan now, so that every pass cuts its files alike however many executors then live."""
+    spark, rows = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False)
+    return DataFrame(fixed, spark)

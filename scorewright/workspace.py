@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -19,10 +21,12 @@ from scorewright.sources.folders import Location
 
 # Once a table is written nothing reads the shuffles behind it, so they need not wait for a GC.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# A table of up to this many numbers is small: scheduling tasks costs more than scanning it.
-MAX_PACKED_VALUES = 2_000_000
-# From six partitions up, MLlib adds a shuffle to every iteration.
-PACKED_TASKS = 5
+# A task with fewer numbers than this costs more to schedule than to run; one with more outgrows
+# the cache of its executor.
+MIN_TASK_VALUES = 2**16
+MAX_TASK_VALUES = 2**24
+
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="scorewright-")
     if not context.getCheckpointDir():
@@ -49,12 +53,37 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _release_later(frame.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def as_table(frame: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpointed``, for a large frame: as Parquet, which is compact and read by column."""
-    return _written(frame, fresh_folder(frame.sparkSession, purpose))
+    folder = fresh_folder(frame.sparkSession, purpose)
+    _release_later(frame.sparkSession, folder)
+    return _written(frame, folder)
+
+
+@contextmanager
+def scratch_released() -> Iterator[None]:
+    """At the end of a block or call, delete what ``checkpointed`` and ``as_table`` wrote in it.
+
+    It suits work that ends in figures, models or files of its own, and hands out no frame.
+    """
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
+def _release_later(spark: SparkSession, own_folder: str) -> None:
+    if releases := _RELEASES.get():
+        releases.callback(_remove, spark, own_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    parent, _, name = own_folder.rpartition("/")
+    Location(spark, parent).remove([name])
 
 
 class Scratch:
@@ -72,8 +101,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        parent, _, name = self._folder.rpartition("/")
-        Location(self._spark, parent).remove([name])
+        _remove(self._spark, self._folder)
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once, and read it from where it outlives any executor."""
@@ -134,16 +162,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 1 < scan.rdd.getNumPartitions() <= cores / 2 else scan
 
 
-def packed(rows: DataFrame, n_values: int) -> DataFrame:
-    """Ready a table of ``n_values`` numbers for a hundred scans. A large one is left as it is.
+def packed(rows: DataFrame, key: str, n_values: int) -> DataFrame:
+    """Ready a table of ``n_values`` numbers for hundreds of scans, and drop its unique ``key``.
 
-    A small one goes into few tasks, in an order that its content alone decides, and loses its
+    It gets tasks in proportion to its size, and an order that its keys decide. It also loses its
     lineage, which Spark would otherwise ship again with every scan.
     """
-    if n_values > MAX_PACKED_VALUES:
-        return rows
-    gathered = rows.repartition(PACKED_TASKS, *rows.columns)
-    return checkpointed(gathered.sortWithinPartitions(*rows.columns))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    task_values = min(max(n_values / cores, MIN_TASK_VALUES), MAX_TASK_VALUES)
+    dealt = rows.repartition(math.ceil(n_values / task_values), key)
+    return checkpointed(dealt.sortWithinPartitions(key).drop(key))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -155,5 +183,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side, and return their results once all are done."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in started]

@@ -33,14 +33,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def standard_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return standard_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return standard_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -250,6 +250,12 @@ def _models(chance: random.Random) -> list[tuple]:
         ("two tied", "network", [5, 20, 20, 2], [0.0] * 582, None),
         ("two cut", "network", [5, 20, 20, 2], weights(581), None),
         ("no layers", "network", None, weights(582), None),
+        ("two shallow", "network", [5, 8, 2], weights(66), None),
+        ("two shallow cut", "network", [5, 8, 2], weights(582), None),
+        ("two hollow", "network", [5, 0, 2], weights(2), None),
+        ("two holed", "network", [5, None, 2], weights(12), None),
+        ("three flat", "network", [4, 3], weights(15), None),
+        ("other inputs", "network", [3, 2], weights(8), None),
         ("three", "network", [4, 5, 4, 3], weights(64), None),
         ("three steep", "network", [4, 5, 4, 3], [1000 * each for each in weights(64)], None),
     ]

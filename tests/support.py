@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from scorewright.model import feature_names
 from scorewright.sources.tables import LINES, SCHEMAS, table_path
-from scorewright.workspace import small_frame
+from scorewright.workspace import shared_folder, small_frame
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -151,6 +151,12 @@ def part_files(folder: Path) -> list[Path]:
     return sorted(folder.glob("part-*"))
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """Every file in the session's shared folder."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()

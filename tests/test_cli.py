@@ -36,11 +36,26 @@ def test_converted_files_can_be_validated_and_trained_on(spark, run, small_table
     rare = json.loads(run("train-rare-class", sparse, tmp_path / "rare", *settings))
     assert (rare["seed"], rare["n_good"]) == (3, converted["n_good"])
     assert rare["area_under_roc"] > 0.8
-    settings = ["--layers", 5, 3, 2, "--max-iterations", 3, "--no-early-stop"]
+    settings = ["--layers", 5, 3, 2, "--max-iterations", 3, "--tolerance", 1e-6]
     assert json.loads(run("train-network", sparse, tmp_path / "net", *settings))["n_rejected"] == 0
     assert read_models(spark, str(tmp_path / "net/model")).first().layers == [5, 3, 2]
 
 
+def test_files_can_be_inspected_before_training(spark, run, tmp_path):
+    source = write_files(tmp_path / "in", {"a/x.csv": "1,2,1\n\n", "a/y.txt": "1 3:1\n"})
+
+    def result(command, *options):
+        return sorted(spark.read.parquet(run(command, source, tmp_path, *options)).collect())
+
+    assert result("file-sizes") == [("a/x.csv", 2, 1, 5), ("a/y.txt", 1, 0, 5)]
+    assert result("preview-files", "--pattern", "*/x*", "--width", 2) == [
+        ("*/x*", "a", 2, 1, 2, 1, 1, 0)
+    ]
+    assert result("check-network", "--layers", 2, 2, "--pattern", "*/y*") == [
+        ("a/y.txt", 1, 3, 1, 0, "too_wide", 3)
+    ]
+
+
 def test_a_trained_model_scores_a_stream(spark, run, small_tables, tmp_path):
     lines = table_path(small_tables, "numeric_lines")
     figures = json.loads(run("train-numeric", lines, tmp_path, "--train-fraction", 0.9))
@@ -64,9 +79,11 @@ def test_scoring_needs_only_the_saved_folder(spark, run, small_tables, tmp_path)
         (["train-ratings", "--width", 2], "ratings", "P,N,NB", "N,P,B"),
         (["train-rare-class", "--width", 2], "sparse", "1 1:1", "0 2:1"),
         (["train-wide"], "sparse", "1 7:1", "0 900:1"),
+        (["tune-threshold", "--width", 2], "sparse", "1 1:1", "0 2:1"),
+        (["select-network", "--layers", 2, 2, "--layers", 2, 2, 2], "sparse", "1 1:1", "0 2:1"),
         (["train-network", "--layers", 2, 2, "--max-iterations", 5], "sparse", "1 1:1", "0 2:1"),
     ],
-    ids=["numeric", "ratings", "rare-class", "wide", "network"],
+    ids=["numeric", "ratings", "rare-class", "wide", "tuned", "selected", "network"],
 )
 def test_every_kind_of_model_scores_new_files(
     spark, run, tmp_path, training, line_format, positive, negative

@@ -1,12 +1,9 @@
 """What exported text files hold."""
 
-from types import SimpleNamespace
-
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from scorewright.sources import exports, parts
-from scorewright.sources.folders import Location
+from scorewright.sources.folders import COPY_BUFFER_BYTES, Location
 from tests.support import frame_of, part_files, write_files
 
 
@@ -39,18 +36,16 @@ def test_curves_are_written_in_order(spark, tmp_path, single_file):
     assert text.splitlines() == [f"FPR: {point / 500}, TPR: 0.5" for point in range(500)]
 
 
-@pytest.fixture(params=["mounted", "concatenating", "object store"])
-def storage(request, spark, monkeypatch):
+@pytest.fixture(params=["copying", "concatenating"])
+def storage(request, spark):
     """A session that writes many parts, to local files that act like each kind of storage."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    if request.param != "mounted":
-        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
     if request.param == "concatenating":
         # Without its checksum layer, the local file system joins files as HDFS does.
         session.conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         session.conf.set("fs.file.impl.disable.cache", True)
-    assert parts.can_join_parts(session, "/") == (request.param != "object store")
+    assert Location(session, "/").can_concatenate() == (request.param == "concatenating")
     return session
 
 
@@ -68,17 +63,30 @@ def test_any_storage_ends_up_with_one_file_in_order(storage, tmp_path, n_points)
 
 
 def test_parts_are_joined_by_number_whatever_their_size(spark, tmp_path):
-    texts = {"part-99999-a": "x" * 3 * parts.CHUNK_BYTES + "\n", "part-100000-a": "last\n"}
-    parts.join_parts(spark, write_files(tmp_path, texts))
-    [joined] = tmp_path.iterdir()
+    texts = {"part-99999-a": "x" * 3 * COPY_BUFFER_BYTES + "\n", "part-100000-a": "last\n"}
+    parts.join_parts(Location(spark, write_files(tmp_path, texts)))
+    [joined] = part_files(tmp_path)
     assert joined.read_text() == "".join(texts.values())
 
 
-def test_a_lost_write_is_noticed_and_the_parts_are_kept(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(parts, "shutil", SimpleNamespace(copyfileobj=lambda *_: None))
-    with pytest.raises(Py4JJavaError, match="loses concurrent writes"):
-        parts.join_parts(spark, write_files(tmp_path, {"part-0-a": "a\n", "part-1-a": "b\n"}))
-    assert len(part_files(tmp_path)) == 2
+@pytest.mark.parametrize("failing_step", ["concatenate", "rename"])
+def test_a_broken_off_join_is_not_marked_complete_and_can_be_rerun(
+    storage, tmp_path, monkeypatch, failing_step
+):
+    def fail(*_):
+        raise OSError("A failure made up for the test")
+
+    curve = storage.range(500).selectExpr("id AS point_no", "id / 500 AS fpr", "0.5D AS tpr")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Location, failing_step, fail)
+        exports.ROC.write(curve.repartition(3), str(tmp_path))
+    assert not (tmp_path / "ROC/_SUCCESS").exists()
+    if failing_step == "concatenate":
+        assert len(part_files(tmp_path / "ROC")) > 1
+
+    exports.ROC.write(curve, str(tmp_path))
+    assert (tmp_path / "ROC/_SUCCESS").exists()
+    assert exports.ROC.read(storage, str(tmp_path)).count() == 500
 
 
 def test_appending_leaves_earlier_files_untouched(spark, tmp_path):

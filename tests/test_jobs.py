@@ -19,9 +19,12 @@ from scorewright.jobs.network import train_network
 from scorewright.jobs.settings import JobSettings
 from scorewright.operators import sampling
 from scorewright.operators.network import NetworkSettings
+from scorewright.operators.scoring import apply_model
 from scorewright.plans import inputs_sql, jobs
 from scorewright.sources import exports
-from scorewright.sources.screening import BadInputError, read_quarantine
+from scorewright.sources.models import load_model, save_models
+from scorewright.sources.screening import BadInputError, good_lines, read_quarantine
+from scorewright.sources.sparse import parse_sparse
 from scorewright.sources.tables import table_path
 from scorewright.sources.text import read_lines
 from tests.support import (
@@ -29,12 +32,14 @@ from tests.support import (
     assert_count_near,
     best_weights,
     error_rate,
+    lines_frame,
     log_loss,
     noisy_examples,
     ordered_share,
     part_files,
     probability,
     run_sql,
+    scratch_files,
     weights_of,
     write_files,
 )
@@ -192,6 +197,34 @@ def test_a_strict_network_job_refuses_data_narrower_than_its_input_layer(spark,
         train_network(spark, source, output, network, JobSettings(strict=True))
 
 
+def test_data_wider_than_the_input_layer_is_reported_with_its_true_width(spark, tmp_path, caplog):
+    source = write_files(tmp_path / "in", {"a.txt": "0 1:-1\n1 1:1 5:1\n1 2:1 8:1\n" * 20})
+    network, output = NetworkSettings(layers=(5, 2), max_iterations=5), str(tmp_path / "out")
+    figures = train_network(spark, source, output, network).figures
+    assert (figures["width"], figures["n_examples"], figures["n_rejected"]) == (8, 40, 20)
+    assert "has 8 features, but the input layer takes 5" in caplog.text
+    with pytest.raises(BadInputError, match="has 8 features"):
+        train_network(spark, source, output, network, JobSettings(strict=True))
+
+
+def test_a_wide_job_finds_a_signal_at_any_index_and_leaves_no_scratch(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    telling = {0: 2_000_000, 1: 2**31 - 1}
+    texts = [
+        f"{label} {chance.integers(1, 500)}:1 {chance.integers(500, 10**6)}:1 {telling[label]}:1\n"
+        for label in [0, 1] * 200
+    ]
+    source, before = write_files(tmp_path / "in", {"a.txt": "".join(texts)}), scratch_files(spark)
+    report = train_wide(spark, source, str(tmp_path))
+    assert scratch_files(spark) == before
+    assert [report.figures[name] for name in ("n_good", "n_bad", "width")] == [400, 0, 2**31 - 1]
+    assert report.figures["error_rate"] == 0
+
+    loaded = load_model(spark, save_models(spark, [report.model], str(tmp_path)))
+    examples = good_lines(parse_sparse(lines_frame(spark, [text.strip() for text in texts])))
+    assert apply_model(examples, loaded).collect() == apply_model(examples, report.model).collect()
+
+
 def test_the_wide_report_describes_its_model_on_the_test_side(spark, tables, tmp_path):
     source = table_path(tables, "wide_lines")
     report = train_wide(spark, source, str(tmp_path))
@@ -201,16 +234,16 @@ def test_the_wide_report_describes_its_model_on_the_test_side(spark, tables, tmp
     lines = run_sql(tables, f"SELECT * FROM {usable}").to_pandas()
     tested = lines[lines.line_id.isin(held_out)]
 
-    weights = np.append(report.model.weights, 0)
+    weights = dict(zip(report.model.indices, report.model.weights))
     margins = np.array(
-        [weights.take(line.indices - 1, mode="clip") @ line.amounts for line in tested.itertuples()]
+        [line.amounts @ [weights.get(i, 0) for i in line.indices] for line in tested.itertuples()]
     )
     figures, labels = report.figures, tested.label.to_numpy()
     assert (figures["n_train"], figures["n_test"]) == (len(lines) - len(tested), len(tested))
     assert figures["error_rate"] == pytest.approx(np.mean((margins > 0) != labels))
     scores = 1 / (1 + np.exp(-margins.clip(-700)))
     assert figures["area_under_roc"] == pytest.approx(ordered_share(scores, labels), abs=1e-3)
-    assert figures["area_under_roc"] > 0.55
+    assert figures["area_under_roc"] > 0.65
     assert jobs.job_wide_logistic(spark, tables).first().n_test == len(tested)
 
 

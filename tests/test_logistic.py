@@ -11,9 +11,9 @@ from scorewright.model import feature_names
 from scorewright.operators import logistic, logistic_groups
 from scorewright.operators.logistic import fit_coded, fit_logistic, fit_subsets, fit_vectors
 from scorewright.operators.logistic_groups import fit_by_group
-from scorewright.operators.logistic_sparse import fit_sparse
+from scorewright.operators.logistic_sparse import fit_sparse, fit_wide
 from scorewright.plans import inputs_sql, training
-from scorewright.sources.screening import good_lines
+from scorewright.sources.screening import BadInputError, good_lines
 from scorewright.sources.sparse import parse_sparse
 from tests.support import (
     arrays_of,
@@ -142,11 +142,28 @@ def test_the_sparse_fit_matches_the_dense_one_at_any_index(spark, indices):
         for label, row in zip(labels, features)
     ]
     examples = good_lines(parse_sparse(lines_frame(spark, [*texts, "1", "0 5:0 2000000000:0"])))
-    found, counts, weights = zip(*sorted(fit_sparse(examples).collect()))
+    found, counts, weights = zip(*sorted(fit_sparse(examples, "line_id").collect()))
     assert (found, counts) == (indices, (600, 300, 600))
     np.testing.assert_allclose(weights, best_weights(features, labels), atol=1e-3)
 
 
+def test_the_feature_limit_counts_features_in_use_and_never_cuts(spark):
+    examples = good_lines(parse_sparse(lines_frame(spark, ["1 5:1 9:0", "0 70000000:2"])))
+    assert fit_wide(examples, "line_id", 3, max_features=2).model.indices == [5, 70000000]
+    with pytest.raises(BadInputError, match="use 2 features; the limit is 1"):
+        fit_wide(examples, "line_id", max_features=1)
+
+
+def test_a_penalty_balances_the_slope_of_the_total_loss(spark):
+    features, labels = noisy_examples(200, [2, -1])
+    features *= [1, 0.1]
+    texts = [f"{label} 1:{row[0]} 2:{row[1]}" for label, row in zip(labels, features)]
+    examples = good_lines(parse_sparse(lines_frame(spark, texts)))
+    weights = np.array(fit_wide(examples, "line_id", penalty=3.0).model.weights)
+    slope = (labels - probability(features, weights)) @ features
+    np.testing.assert_allclose(slope, 3 * weights, atol=0.01)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -10,8 +10,10 @@ from scorewright.functions.vectors import dense_vector
 from scorewright.model import NETWORK, Model
 from scorewright.operators.network import THREE_CLASS, TWO_CLASS, NetworkSettings, fit_network
 from scorewright.operators.scoring import predict_network
-from scorewright.plans import training
+from scorewright.plans import scoring, training
 from scorewright.plans.inputs_sql import dense_examples
+from scorewright.sources.models import load_model
+from scorewright.sources.tables import table_path
 from tests.support import arrays_of, examples_frame, network_probabilities, run_sql
 
 RING = NetworkSettings(layers=(2, 6, 2), max_iterations=100)
@@ -28,12 +30,12 @@ def accuracy(features, labels, layers, weights):
 
 
 @pytest.fixture
-def stints(monkeypatch):
-    """The rows and iterations of every call to MLlib's trainer."""
+def trainer_calls(monkeypatch):
+    """The rows, iteration limit and tolerance of every call to MLlib's trainer."""
     calls, fit = [], MultilayerPerceptronClassifier.fit
 
     def recording_fit(trainer, rows):
-        calls.append((rows.count(), trainer.getMaxIter()))
+        calls.append((rows.count(), trainer.getMaxIter(), trainer.getTol()))
         return fit(trainer, rows)
 
     monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", recording_fit)
@@ -54,10 +56,11 @@ def test_the_forward_pass_matches_mllib(spark):
     )
 
 
-def test_a_warm_up_is_followed_by_the_whole_table_within_one_budget(spark, stints):
-    fit = fit_network(examples_frame(spark, *ring(4000, 0)), "id", replace(RING, warm_up_rows=500))
-    assert stints[0][0] < 1000 and stints[-1][0] == fit.n_fitted == 4000
-    assert sum(iterations for _, iterations in stints) <= RING.max_iterations
+@pytest.mark.parametrize("count", [4000, 250_000])
+def test_a_fit_is_one_call_of_the_trainer_on_all_rows(spark, trainer_calls, count):
+    fit = fit_network(examples_frame(spark, *ring(count, 0)), "id", RING)
+    assert trainer_calls == [(count, RING.max_iterations, RING.tolerance)]
+    assert fit.n_fitted == count
     assert accuracy(*ring(2000, 1), RING.layers, fit.model.weights) > 0.95
 
 
@@ -72,12 +75,25 @@ def test_raw_measurements_with_a_wild_value_can_be_learned(spark):
     assert accuracy(*measured(2000, 1), RING.layers, fit.model.weights) > 0.95
 
 
-def test_training_stops_when_there_is_only_noise_left_to_fit(spark, stints):
+def test_training_stops_when_there_is_only_noise_left_to_fit(spark):
     features, _ = ring(2000, 0)
-    coin_flips = np.random.default_rng(9).integers(0, 2, 2000)
-    patient = replace(RING, max_iterations=10_000)
-    fit_network(examples_frame(spark, features, coin_flips), "id", patient)
-    assert sum(iterations for _, iterations in stints) <= 200
+    examples = examples_frame(spark, features, np.random.default_rng(9).integers(0, 2, 2000))
+    short, patient = (
+        fit_network(examples, "id", replace(RING, max_iterations=limit)) for limit in (200, 10_000)
+    )
+    assert patient == short
+
+
+def test_saved_networks_of_any_depth_are_evaluated(spark, odd_tables):
+    rows = scoring.evaluate_saved_networks(spark, odd_tables).collect()
+    results = {row.model_name: row for row in rows}
+    assert set(results) == {"two", "two tied", "two shallow", "three", "three steep", "three flat"}
+    for name, table in (("two shallow", "two_class_lines"), ("three flat", "three_class_lines")):
+        model = load_model(spark, table_path(odd_tables, "saved_models"), name)
+        classes = tuple(range(model.layers[-1]))
+        examples = f"SELECT * FROM {dense_examples(table, model.width)} WHERE label IN {classes}"
+        expected = accuracy(*arrays_of(run_sql(odd_tables, examples)), model.layers, model.weights)
+        assert results[name].accuracy == pytest.approx(expected)
 
 
 def test_layers_are_checked(spark):

@@ -23,6 +23,10 @@ from scorewright.plans import (
 from tests.support import assert_same_table, run_sql
 
 STATED_IN_SQL = {
+    reading.scan_text_files: reading_sql.FILE_SIZES,
+    reading.scan_glob: reading_sql.SELECTED_LINES,
+    reading.preview_file_selection: reading_sql.SELECTION_BY_FOLDER,
+    reading.check_network_inputs: reading_sql.FILES_AGAINST_NETWORKS,
     reading.scan_numeric_csv: reading_sql.NUMERIC_EXAMPLES,
     reading.scan_categorical_csv: reading_sql.RATING_EXAMPLES,
     reading.scan_libsvm: reading_sql.WIDE_ENTRIES,

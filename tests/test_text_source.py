@@ -5,10 +5,13 @@ from collections import Counter
 
 import pytest
 
+from scorewright.plans import reading, reading_sql
+from scorewright.sources.folders import Location
+from scorewright.sources.screening import BadInputError
 from scorewright.sources.tables import LINES
 from scorewright.sources.text import read_lines, scan_text
 from tests.odd_tables import write_table
-from tests.support import final_plan, write_files
+from tests.support import assert_same_table, final_plan, run_sql, write_files
 
 TREE = [
     "data1/5_6a_2b",
@@ -85,3 +88,73 @@ def test_files_outside_the_pattern_are_not_opened(spark, tmp_path):
     unreadable = dict.fromkeys(["a/other.gz", "a/wanted-folder/inner.gz"], "not gzip")
     folder = write_files(tmp_path, {"a/wanted.txt": "kept\n", **unreadable})
     assert [row.line_text for row in scan_text(spark, folder, "*/wanted*").collect()] == ["kept"]
+
+
+def test_folders_that_cannot_hold_a_match_are_not_listed(spark, tmp_path, monkeypatch):
+    listed, entries = [], Location.entries
+
+    def recording_entries(folder, below):
+        listed.append(below)
+        return entries(folder, below)
+
+    monkeypatch.setattr(Location, "entries", recording_entries)
+    picked = scan_text(spark, write_files(tmp_path, dict.fromkeys(TREE, "x")), "data[13]/*_[24]")
+    assert sorted(row.path for row in picked.collect()) == ["data1/16_6_2", "data1/4_6_2"]
+    assert sorted(listed) == ["", "data1", "data3"]
+
+
+@pytest.mark.parametrize(
+    ("source", "pattern", "expected"),
+    [
+        ("data[23]", None, ["data2/12_70_40", "data3/7_7_4/inside"]),
+        ("d*/o?d", None, ["data1/old/5_6_2"]),
+        ("data1/*_2", None, ["16_6_2", "4_6_2"]),
+        ("data*", "1*", ["data1/16_6_2", "data2/12_70_40"]),
+    ],
+)
+def test_wildcards_work_at_any_level_of_the_source(spark, tmp_path, source, pattern, expected):
+    folder = write_files(tmp_path, dict.fromkeys(TREE, "text\n"))
+    picked = scan_text(spark, f"{folder}/{source}", pattern)
+    assert sorted(row.path for row in picked.collect()) == expected
+
+
+def test_names_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    names = ["a.txt", "_b.txt", "_old/c.txt", "new/.d.txt", "_SUCCESS"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "text\n"))
+    assert [row.path for row in scan_text(spark, folder).collect()] == ["a.txt"]
+    assert "3 hidden names" in caplog.text and "_b.txt, _old, new/.d.txt" in caplog.text
+    with pytest.raises(BadInputError, match="3 hidden names"):
+        read_lines(spark, folder, strict=True)
+    assert scan_text(spark, folder, "a*", strict=True).count() == 1
+
+
+def test_a_colon_in_a_local_name_is_a_clear_error(spark, tmp_path):
+    folder = write_files(tmp_path, {"08:00.txt": "early\n", "a.txt": "text\n"})
+    with pytest.raises(BadInputError, match="rename 08:00.txt"):
+        scan_text(spark, folder)
+    assert scan_text(spark, folder, "a*").count() == 1
+
+
+def test_reading_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_lines(session, write_files(tmp_path, {"a.txt": "text\n"})).collect()
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (reading.scan_text_files, reading_sql.FILE_SIZES),
+        (reading.scan_glob, reading_sql.SELECTED_LINES),
+        (reading.preview_file_selection, reading_sql.SELECTION_BY_FOLDER),
+    ],
+    ids=["sizes", "lines", "preview"],
+)
+def test_a_table_and_the_files_it_stands_for_give_one_result(
+    spark, small_tables, tmp_path, query, sql
+):
+    texts = "SELECT path, string_agg(line_text || chr(10), '' ORDER BY line_no) FROM numeric_lines"
+    files = run_sql(small_tables, f"{texts} GROUP BY path").to_pydict().values()
+    result = query(spark, small_tables, write_files(tmp_path, dict(zip(*files))))
+    assert_same_table(result.toArrow(), run_sql(small_tables, sql))

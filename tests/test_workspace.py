@@ -7,7 +7,20 @@ from pyspark import StorageLevel
 
 from scorewright.plans import experiments, jobs, sampling, training
 from scorewright.plans.catalog import named_queries
-from scorewright.workspace import cached, fresh_folder, run_together, shared_folder, spread
+from scorewright.workspace import (
+    MIN_TASK_VALUES,
+    Scratch,
+    as_table,
+    cached,
+    checkpointed,
+    fresh_folder,
+    packed,
+    run_together,
+    scratch_released,
+    shared_folder,
+    spread,
+)
+from tests.support import scratch_files
 
 OPEN_ENDED = [
     name
@@ -35,6 +48,24 @@ def test_fresh_folders_differ_and_lie_in_the_shared_one(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_block_releases_its_own_scratch_and_no_other(spark):
+    kept = as_table(spark.range(3), "kept")
+    before = scratch_files(spark)
+    with scratch_released(), Scratch(spark, "own") as scratch:
+        scratch.table(checkpointed(spark.range(5)))
+        run_together(spark, [lambda: as_table(spark.range(4), "threaded")])
+        assert scratch_files(spark) > before
+    assert scratch_files(spark) == before and kept.count() == 3
+
+
+def test_packed_rows_get_tasks_in_proportion_to_their_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(50).selectExpr("id", "id AS value")
+    tasks_by_size = {1: 1, 2 * MIN_TASK_VALUES: min(2, cores), cores * 2**25: 2 * cores}
+    for n_values, tasks in tasks_by_size.items():
+        assert packed(rows, "id", n_values).rdd.getNumPartitions() == tasks
+
+
 def test_only_the_block_that_cached_a_frame_releases_it(spark):
     with cached(spark.range(77)) as outer:
         with cached(spark.range(77)):
