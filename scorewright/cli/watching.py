@@ -15,7 +15,7 @@ from scorewright.streaming import words
 from scorewright.streaming.errors import HourlyErrors
 from scorewright.streaming.job import StreamJob
 from scorewright.streaming.lines import LineIntake, LineScorer
-from scorewright.streaming.sources import first_start, watch_lines, watch_table
+from scorewright.streaming.sources import MAX_FILES, first_start, watch_lines, watch_table
 
 
 def register(commands: Commands) -> None:
@@ -41,7 +41,7 @@ def register(commands: Commands) -> None:
 def _add_watch(commands: Commands, name: str, run: Run) -> ArgumentParser:
     command = commands.add(name, run)
     command.add_argument("--interval", type=int, default=words.INTERVAL_SECONDS, help="seconds")
-    command.add_argument("--max-files", type=int, help="files per micro-batch")
+    command.add_argument("--max-files", type=int, default=MAX_FILES, help="files per micro-batch")
     command.add_argument("--once", action="store_true", help="catch up, then stop")
     return command
 

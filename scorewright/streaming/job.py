@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scorewright.workspace import scratch_released
+
 
 class StreamJob(ABC):
     """A job that keeps tables below ``output`` up to date, one micro-batch at a time.
@@ -27,7 +29,7 @@ class StreamJob(ABC):
         milliseconds = None if every is None else f"{every * 1000:.0f} milliseconds"
         trigger = {"processingTime": milliseconds} if milliseconds else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.process)
+            stream.writeStream.foreachBatch(scratch_released()(self.process))
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()

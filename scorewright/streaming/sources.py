@@ -16,10 +16,12 @@ from scorewright.workspace import small_frame
 
 # By default Spark passes over a file written a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
+# Files per micro-batch. Those beyond it wait for the next one.
+MAX_FILES = 1000
 
 
 def watch_lines(
-    spark: SparkSession, source: str, start: datetime | None = None, max_files: int | None = None
+    spark: SparkSession, source: str, start: datetime | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Stream ``path``, ``line_text``, ``modified_at`` and ``arrived_at``; all times are UTC.
 
@@ -44,7 +46,7 @@ def watch_lines(
 
 
 def watch_table(
-    spark: SparkSession, path: str, schema: str, max_files: int | None = None
+    spark: SparkSession, path: str, schema: str, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Stream the rows of a Parquet folder as files are added to it, or those of a single file."""
     pattern = escape_glob(path)
@@ -72,6 +74,7 @@ def in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
-def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+def _reader(spark: SparkSession, max_files: int) -> DataStreamReader:
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=max_files
+    )

@@ -7,6 +7,7 @@ folder of its own, which counts only once it is complete, and writing it twice c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,38 +15,99 @@ from scorewright.sources.folders import Location, escape_glob, write_result
 from scorewright.workspace import small_frame
 
 FOLD_EVERY = 20
+# How often a row of a log is rewritten at most. The largest segments hold 20^3 batches.
+FOLD_LEVELS = 3
 
 
-class BatchLog:
-    """A table that grows by the rows of each micro-batch."""
+class _Segments:
+    """Folders that each hold the rows of a range of batches: ``batch=7`` or ``batch=0-19``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
-        self._written_here: set[int] = set()
+        self._written_here: set[range] = set()
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch, in place of any earlier attempt at it."""
-        write_result(rows, f"{self._folder}/batch={batch_id}")
-        self._written_here.add(batch_id)
+    def write(self, rows: DataFrame, batches: range) -> None:
+        """Store a segment, in place of any earlier attempt at it."""
+        write_result(rows, f"{self._folder}/{_name_of(batches)}")
+        self._written_here.add(batches)
 
-    def batch_ids(self) -> list[int]:
-        """The batches that are completely stored, in order."""
+    def current(self) -> list[range]:
+        """The complete segments that no larger one contains, in order."""
         markers = Location(self._spark, self._folder).file_sizes("batch=*/_SUCCESS")
-        return sorted(int(path.split("/")[0].removeprefix("batch=")) for path in markers)
-
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all complete ones."""
-        wanted = self.batch_ids() if batch_ids is None else batch_ids
-        paths = [f"{escape_glob(self._folder)}/batch={batch_id}" for batch_id in wanted]
+        ends = (path.split("/")[0].removeprefix("batch=").split("-") for path in markers)
+        complete = (range(int(each[0]), int(each[-1]) + 1) for each in ends)
+        outermost: list[range] = []
+        for batches in sorted(complete, key=lambda each: (each.start, -each.stop)):
+            if not outermost or batches.start >= outermost[-1].stop:
+                outermost.append(batches)
+        return outermost
+
+    def read(self, segments: Iterable[range]) -> DataFrame:
+        """The rows of the given segments."""
+        paths = [f"{escape_glob(self._folder)}/{_name_of(batches)}" for batches in segments]
         if not paths:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def retire(self, before: int) -> None:
-        """Delete earlier batches, but only those that this very object wrote."""
-        earlier = {batch_id for batch_id in self._written_here if batch_id < before}
-        Location(self._spark, self._folder).remove([f"batch={batch_id}" for batch_id in earlier])
-        self._written_here -= earlier
+    def retire(self, is_spent: Callable[[range], bool]) -> None:
+        """Delete spent segments, but only those that this very object wrote."""
+        spent = set(filter(is_spent, self._written_here))
+        Location(self._spark, self._folder).remove([*map(_name_of, spent)])
+        self._written_here -= spent
+
+
+def _only(batch_id: int) -> range:
+    return range(batch_id, batch_id + 1)
+
+
+def _name_of(batches: range) -> str:
+    return f"batch={batches[0]}" + (f"-{batches[-1]}" if len(batches) > 1 else "")
+
+
+class BatchLog:
+    """A table that grows by the rows of each micro-batch.
+
+    Every ``fold_every`` batches are rewritten as one segment, as many of those as one again, and so
+    on. A day of 2-second batches is then read from under fifty folders instead of 43,200.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, fold_every: int = FOLD_EVERY):
+        self._segments = _Segments(spark, folder, schema)
+        self._fold_every, self._folded_before = fold_every, 0
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch, in place of any earlier attempt at it."""
+        self._segments.write(rows, _only(batch_id))
+        # Spark has committed all earlier batches, so none of them can be handed over again.
+        settled = batch_id - batch_id % self._fold_every
+        if settled > self._folded_before:
+            self._fold(settled)
+            self._folded_before = settled
+
+    def has_one_batch(self) -> bool:
+        """Whether exactly one batch is stored."""
+        return [len(batches) for batches in self._segments.current()] == [1]
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._segments.read(self._segments.current())
+
+    def read_latest(self, batch_id: int) -> DataFrame:
+        """The rows of the batch that was just added."""
+        return self._segments.read([_only(batch_id)])
+
+    def _fold(self, before: int) -> None:
+        current = self._segments.current()
+        # What the last fold replaced has stayed until now, for readers that were under way.
+        self._segments.retire(lambda batches: batches not in current)
+        for level in range(FOLD_LEVELS, 0, -1):
+            span = self._fold_every**level
+            closed = [batches for batches in current if batches.start < before - before % span]
+            current = current[len(closed) :]
+            for number, group in groupby(closed, lambda batches: batches.start // span):
+                if len(parts := list(group)) > 1:
+                    rows = self._segments.read(parts).hint("rebalance")
+                    self._segments.write(rows, range(number * span, (number + 1) * span))
 
 
 class TotalsTable:
@@ -67,27 +129,26 @@ class TotalsTable:
         merges: Mapping[str, Callable[[str], Column]],
         fold_every: int = FOLD_EVERY,
     ):
-        self._totals = BatchLog(spark, f"{folder}/totals", schema)
-        self._changes = BatchLog(spark, f"{folder}/changes", schema)
+        self._totals = _Segments(spark, f"{folder}/totals", schema)
+        self._changes = _Segments(spark, f"{folder}/changes", schema)
         self._merges, self._fold_every = merges, fold_every
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has one row per key. A batch added twice counts once."""
         if batch_id % self._fold_every:
-            self._changes.add(rows, batch_id)
-            return
-        folded = self._totals.batch_ids()
-        if folded and folded[-1] >= batch_id:
+            self._changes.write(rows, _only(batch_id))
             return
         totals, changes = self._current()
+        folded_at = totals[0].start if totals else -1
+        if folded_at >= batch_id:
+            return
         if totals or changes:
             stored = self._totals.read(totals).unionByName(self._changes.read(changes))
             rows = self._merged(rows.unionByName(stored))
-        self._totals.add(rows, batch_id)
-        if folded:
-            # The totals before these stay, with their changes, for readers that are under way.
-            self._totals.retire(before=folded[-1])
-            self._changes.retire(before=folded[-1])
+        self._totals.write(rows, _only(batch_id))
+        # The totals before these stay, with their changes, for readers that are under way.
+        for segments in (self._totals, self._changes):
+            segments.retire(lambda batches: batches.start < folded_at)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
@@ -95,11 +156,11 @@ class TotalsTable:
         stored = self._totals.read(totals).unionByName(self._changes.read(changes))
         return self._merged(stored) if len(totals) + len(changes) > 1 else stored
 
-    def _current(self) -> tuple[list[int], list[int]]:
+    def _current(self) -> tuple[list[range], list[range]]:
         """The latest totals, if any, and the changes since."""
-        totals = self._totals.batch_ids()[-1:]
-        folded_at = max(totals, default=-1)
-        return totals, [batch_id for batch_id in self._changes.batch_ids() if batch_id > folded_at]
+        totals = self._totals.current()[-1:]
+        since = totals[0].stop if totals else 0
+        return totals, [batches for batches in self._changes.current() if batches.start >= since]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         keys = [name for name in rows.columns if name not in self._merges]

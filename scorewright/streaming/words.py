@@ -22,10 +22,15 @@ log = logging.getLogger(__name__)
 
 INTERVAL_SECONDS = 2
 SHOWN_WORDS = 10
+# Of a backlog, only this many of the latest batches are logged. All are stored.
+SHOWN_BATCHES = 30
 
 
 class BatchWordCounts(StreamJob):
-    """Count words within each batch, with nothing carried over, and log the ``shown`` leaders."""
+    """Count words within each batch, with nothing carried over, and log the ``shown`` leaders.
+
+    The log shows what one micro-batch adds to a batch; ``counts`` and ``top_words`` give the sums.
+    """
 
     def __init__(
         self,
@@ -44,15 +49,15 @@ class BatchWordCounts(StreamJob):
         counts = word_counts(_with_batch_start(batch, self._interval), ["batch_start"])
         self._counts.add(counts, batch_id)
         if self._shown:
-            leaders = top_words(self._counts.read([batch_id]), ["batch_start"], self._shown)
-            for row in leaders.toLocalIterator():
-                log.info("%s %r %d", row.batch_start, row.word, row.n)
+            leaders = top_words(self._counts.read_latest(batch_id), ["batch_start"], self._shown)
+            latest = leaders.orderBy(F.desc("batch_start"), F.desc("n"), "word")
+            for row in latest.take(SHOWN_BATCHES * self._shown):
+                log.info("%s, part %d: %r +%d", row.batch_start, batch_id, row.word, row.n)
 
     def counts(self) -> DataFrame:
         """Occurrences ``n`` by ``batch_start`` and ``word``, so far."""
-        micro_batches = self._counts.batch_ids()
-        stored = self._counts.read(micro_batches)
-        if len(micro_batches) == 1:
+        stored = self._counts.read()
+        if self._counts.has_one_batch():
             return stored
         return stored.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 
@@ -145,7 +150,7 @@ class LiveWordCounts(StreamJob):
             log.info("Tick %d: no new words", batch_id)
             return
         self._ticks.add(word_counts(tick, ["tick_no", "tick_at"]), batch_id)
-        leaders = self._ticks.read([batch_id]).orderBy(F.desc("n"), "word").take(SHOWN_WORDS)
+        leaders = self._ticks.read_latest(batch_id).orderBy(F.desc("n"), "word").take(SHOWN_WORDS)
         log.info("Tick %d: %s", batch_id, [(row.word, row.n) for row in leaders])
 
     def ticks(self) -> DataFrame:

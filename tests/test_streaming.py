@@ -4,6 +4,7 @@ import logging
 import os
 import time
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from scorewright.model import LOGISTIC, Model
 from scorewright.plans import streams_sql
 from scorewright.plans.streams import INBOX_START
+from scorewright.sources.folders import write_result
 from scorewright.sources.tables import PREDICTIONS, table_path
+from scorewright.streaming import tables as stream_tables
 from scorewright.streaming.errors import HourlyErrors
 from scorewright.streaming.lines import LineIntake, LineScorer
 from scorewright.streaming.sources import first_start, watch_lines, watch_table
 from scorewright.streaming.tables import BatchLog, TotalsTable
 from scorewright.streaming.words import BatchSizes, BatchWordCounts, LiveWordCounts, WordTotals
-from tests.support import assert_same_table, frame_of, run_sql, write_files
+from tests.support import assert_same_table, frame_of, run_sql, scratch_files, write_files
 
 
 def deliveries(tables, name, folder, count=3):
@@ -89,6 +92,40 @@ def test_totals_clear_away_only_what_the_same_run_wrote(spark, tmp_path):
     assert remaining == ["batch=0", "batch=4", "batch=6"]
 
 
+def test_a_log_is_compacted_across_restarts_and_failures(spark, tmp_path, monkeypatch):
+    def run(batch_ids):
+        batches = BatchLog(spark, str(tmp_path), "id bigint", fold_every=3)
+        for batch_id in batch_ids:
+            batches.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        return batches.read()
+
+    def break_off_folds(rows, path):
+        write_result(rows, path, complete="-" not in Path(path).name)
+        if "-" in Path(path).name:
+            raise OSError("A failure made up for the test")
+
+    run(range(9))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(stream_tables, "write_result", break_off_folds)
+        run([9])
+    assert sorted(row.id for row in run([]).collect()) == list(range(10))
+
+    stored = run([*range(9, 20), *range(24, 32)])
+    assert sorted(row.id for row in stored.collect()) == [*range(20), *range(24, 32)]
+    folders = {Path(file).parent.name for file in stored.inputFiles()}
+    assert folders == {"batch=0-26", "batch=27-29", "batch=30", "batch=31"}
+    assert len(list(tmp_path.iterdir())) < 16
+
+
+def test_ten_scored_batches_leave_no_scratch(spark, tmp_path):
+    source = write_files(tmp_path / "in", {str(number): "0,5,1\n" for number in range(10)})
+    before = scratch_files(spark)
+    job = LineScorer(spark, str(tmp_path / "out"), [Model("any", LOGISTIC, [1.0, 0.0])], width=2)
+    job.catch_up(watch_lines(spark, source, max_files=1))
+    assert job.scores().count() == len(list((tmp_path / "out/scores").iterdir())) == 10
+    assert scratch_files(spark) == before
+
+
 def test_only_complete_batches_count_even_where_markers_are_off(spark, tmp_path):
     unmarked = spark.newSession()
     unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
