@@ -30,7 +30,8 @@ def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
         dealt = edges.repartition("node").sortWithinPartitions("node")
         forest = scratch.table(dealt.mapInArrow(_contract, edges.schema))
         scratch.release(*spent)
-        ends = forest.withColumn("is_parent", F.lit(0)).union(forest.selectExpr("root", "null", "1"))
+        upper_ends = forest.selectExpr("root AS node", "null AS root", "1 AS is_parent")
+        ends = forest.withColumn("is_parent", F.lit(0)).union(upper_ends)
         unsettled = scratch.table(
             ends.groupBy("node")
             .agg(

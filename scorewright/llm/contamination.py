@@ -112,7 +112,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         tables = []
         for items in _item_blocks(benchmark, matching.index_chars):
             index = spark.sparkContext.broadcast(tuple(_build_index(items, matching)))
-            tables.append(scratch.table(texts.mapInArrow(partial(_scan, index, matching), _MATCHES)))
+            matches = texts.mapInArrow(partial(_scan, index, matching), _MATCHES)
+            tables.append(scratch.table(matches))
             index.destroy()
         leaks = (
             reduce(DataFrame.union, tables)
@@ -252,7 +253,9 @@ def _candidates(
     return bands[:, np.diff(runs) >= needed]
 
 
-def _verified(texts: Texts, candidates: np.ndarray, index: _Index, matching: Matching) -> np.ndarray:
+def _verified(
+    texts: Texts, candidates: np.ndarray, index: _Index, matching: Matching
+) -> np.ndarray:
     """Columns of text, passage and edits, for the candidates that align within their budget."""
     row, passage, diagonal = candidates
     start = index.passage_starts[passage]
@@ -265,7 +268,8 @@ def _verified(texts: Texts, candidates: np.ndarray, index: _Index, matching: Mat
     ramp = np.arange(width, dtype=np.int32)[:, None]
     costs, edits = np.zeros((width, len(row)), np.int32), np.zeros_like(row)
     for step in range(length.max()):
-        matched = costs + (region[step : step + width] != index.points.take(start + step, mode="clip"))
+        letter = index.points.take(start + step, mode="clip")
+        matched = costs + (region[step : step + width] != letter)
         np.minimum(matched[:-1], costs[1:] + 1, out=matched[:-1])
         costs = np.minimum.accumulate(matched - ramp) + ramp
         ended = length == step + 1

@@ -37,7 +37,7 @@ def first_rows(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, str]:
 
 
 def once_per_text(docs: DataFrame, may_repeat: Column) -> DataFrame:
-    """Keep one row of each text among the rows that meet ``may_repeat``. Only those are shuffled."""
+    """Keep one row of each text among those that meet ``may_repeat``. Only they are shuffled."""
     number = spare_name()
     in_text = F.row_number().over(Window.partitionBy(text_digest()).orderBy("doc_id"))
     firsts = docs.where(may_repeat).withColumn(number, in_text).where(F.col(number) == 1)

@@ -112,7 +112,8 @@ def _survivors(
     partial = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
     alive = partial <= radius * limits[0]
     rows, columns = np.nonzero(alive)
-    query, candidate, partial, radius = asking[rows], members[columns], partial[alive], radius[alive]
+    query, candidate = asking[rows], members[columns]
+    partial, radius = partial[alive], radius[alive]
 
     for left, right, limit in zip(queries.blocks[1:], stored.blocks[1:], limits[1:]):
         difference = left.take(query, axis=0)

@@ -76,11 +76,11 @@ def look_up(
 
 
 def repeated(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its column ``copies`` says, which may be billions, without that column."""
+    """Each row as often as its column ``copies`` says, even billions, without that column."""
     done, copy = spare_name(), spare_name()
-    most = F.lit(MAX_ARRAY_OF_COPIES)
+    most, left = F.lit(MAX_ARRAY_OF_COPIES), F.col(copies) - F.col(done)
     return (
         rows.withColumn(done, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, most)))
-        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.least(F.col(copies) - F.col(done), most))))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.least(left, most))))
         .drop(copies, done, copy)
     )

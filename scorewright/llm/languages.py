@@ -1,8 +1,8 @@
 """Identifying languages by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's sample text. The better
-the sample predicts the text, the fewer phrases it takes. A suffix automaton of the sample finds each
-longest match in one step per byte.
+the sample predicts the text, the fewer phrases it takes. A suffix automaton of the sample finds
+each longest match in one step per byte.
 
 Fitting is one scan with a bounded aggregate. Predicting is a map over the documents.
 """
@@ -60,11 +60,11 @@ def fit_languages(
         raise ValueError(f"The samples are too small for {n_languages} languages")
     first_letter = F.regexp_instr("text", F.lit(r"\p{L}"))
     room = F.greatest(F.length("text") - F.col("first_letter") - EXCERPT_CHARS, F.lit(1))
-    excerpt = F.substring("text", (F.col("first_letter") + F.pmod("ticket", room)).cast("int"), EXCERPT_CHARS)
+    start = (F.col("first_letter") + F.pmod("ticket", room)).cast("int")
     automata = (
         labelled.withColumns({"ticket": F.xxhash64("text"), "first_letter": first_letter})
         .where("first_letter > 0")
-        .select("lang", "ticket", excerpt.alias("excerpt"))
+        .select("lang", "ticket", F.substring("text", start, EXCERPT_CHARS).alias("excerpt"))
         .groupBy("lang", F.pmod("ticket", n_excerpts))
         .agg(F.min_by("excerpt", "ticket").alias("excerpt"))
         .groupBy("lang")
@@ -82,8 +82,8 @@ def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFr
 
     Phrase counts are multiplied by the logarithm of the sample's size, as a larger sample has
     longer matches by chance. Ties go to the language that sorts first. A text that is null or has
-    no letter gets ``und`` and 0, as does every text if there are no automata. Rows are judged one by
-    one, so repeated rows and null ids stay as they are, and an empty table gives an empty one.
+    no letter gets ``und`` and 0, as does every text if there are no automata. Rows are judged one
+    by one, so repeated rows and null ids stay as they are, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast([tuple(each) for each in automata])
 
@@ -105,7 +105,8 @@ _LETTERS = CharTable(_letter)
 
 
 def _letters_only(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([folded(texts[part], _LETTERS).strings() for part in byte_slices(texts)])
+    parts = (folded(texts[part], _LETTERS) for part in byte_slices(texts))
+    return pa.concat_arrays([part.strings() for part in parts])
 
 
 def _build_automata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +160,8 @@ def count_phrases(strips: np.ndarray, edges: np.ndarray) -> np.ndarray:
     symbols = np.zeros(256, np.intp)
     symbols[alphabet] = np.arange(1, width)
 
-    table = np.tile(np.arange(width, dtype=np.int32) * width, (width + target.max(initial=0) + 1, 1))
+    n_states = width + target.max(initial=0) + 1
+    table = np.tile(np.arange(width, dtype=np.int32) * width, (n_states, 1))
     table[width + state, symbols[byte]] = (width + target) * width
     table[symbols[byte[state == 0]]] = table[width + target[state == 0]]
 

@@ -81,7 +81,7 @@ class CharTable:
 
 
 def plain_form(char: str) -> int:
-    """A letter or digit in lower case and without styling; invisible marks go, all else is space."""
+    """A letter or digit in plain lower case; invisible marks go, all else is space."""
     category = unicodedata.category(char)
     if category == "Cf" or any(ord(char) in block for block in _IGNORED_MARKS):
         return DROPPED

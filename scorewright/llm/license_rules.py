@@ -227,8 +227,8 @@ apache-2.0     terms and conditions for use reproduction and distribution
 gpl            should have received a copy of the gnu general public license
 lgpl           should have received a copy of the gnu (lesser|library) general public license
 agpl           should have received a copy of the gnu affero general public license
-gpl-2.0        gnu general public license as published by (the )?free software foundation (either )?version 2
-gpl-3.0        gnu general public license as published by (the )?free software foundation (either )?version 3
+gpl-2.0        gnu general public license as published by the free ([a-z]+ ){2,3}version 2
+gpl-3.0        gnu general public license as published by the free ([a-z]+ ){2,3}version 3
 gpl-3.0        is a free copyleft license for software and other kinds of works the licenses
 gfdl           permission is granted to copy distribute and or modify this document
 gfdl           with no invariant sections no front cover texts
@@ -247,7 +247,7 @@ cc0            has waived all copyright and related or neighbou?ring rights
 beerware       you can buy me a beer in return
 cc-by          permits unrestricted use distribution and reproduction in any medium
 proprietary    no part of this (publication|book|work|document) may be reproduced
-proprietary    unauthori[sz]ed (copying|reproduction|distribution) (of this file )?(via any medium )?is strictly prohibited
+proprietary    unauthori[sz]ed (copying|reproduction) ([a-z]+ ){0,6}is strictly prohibited
 proprietary    may not be published broadcast rewritten or redistributed
 proprietary    without the (express |prior )+written (permission|consent) of the (publisher|author)
 """
@@ -257,7 +257,7 @@ _EXCLUSIONS = """
 -              (not|never|no longer) (licen[sc]ed|released|available) under the mit licen[sc]e
 -              (not|never|no longer) (licen[sc]ed|released|available) under the apache licen[sc]e
 -              (not|never|no longer) (licen[sc]ed|released|available) under the (gnu )?[al]?gpl
--              (not|never|no longer) (licen[sc]ed|released|available) under the (gnu )?general public
+-              (not|never|no longer) (licen[sc]ed|released) under the (gnu )?general public
 -              not (yet )?in the public domain
 -              mit license plates?
 -              apache (http server|httpd|tomcat|spark|kafka) (version )?2 0

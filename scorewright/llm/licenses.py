@@ -1,7 +1,7 @@
 """Finding licence statements by signature rules, with DataFrame functions alone.
 
 A text is split into words once. Only the rules whose keywords are all among them are run, which for
-most texts is none. The texts stay where they are; a row per detection is shuffled to settle overlaps.
+most texts is none. The texts stay where they are; only detections are shuffled, to settle overlaps.
 """
 
 from __future__ import annotations
@@ -36,12 +36,13 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     distinct = _detections(docs, rules).groupBy(*_DOCUMENT, "rule", "first", "last").count()
     fields = f"first, last, rule.*, {_stands(sorted({rule.priority for rule in rules}))} AS stands"
+    detection = f"if(first IS NULL, null, struct({fields}))"
     standing = f"filter(detections, each -> each.stands AND each.label != '{NO_LABEL}')"
     summaries = (
-        distinct.selectExpr(*_DOCUMENT, "count", f"struct({fields}) AS detection")
+        distinct.selectExpr(*_DOCUMENT, "count", f"{detection} AS detection")
         .groupBy(*_DOCUMENT)
         .agg(
-            F.expr("sort_array(collect_list(detection) FILTER (WHERE detection.first >= 0)) AS detections"),
+            F.sort_array(F.collect_list("detection")).alias("detections"),
             F.max("count").alias("copies"),
         )
         .selectExpr(
@@ -79,6 +80,7 @@ def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return f"array_compact(transform(marked, (word, at) -> if({test}, bigint(at), null)))"
 
     firsts, lasts = places("startswith(word, '<')"), places("endswith(word, '>')")
+    spans = f"arrays_zip({firsts}, {lasts})"
     return (
         docs.select(
             doc_id(),
@@ -96,12 +98,12 @@ def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             "inline_outer(filter(gated, entry -> regexp_like(line, entry.regex)))",
         )
         .selectExpr(*_DOCUMENT, "rule", "split(regexp_replace(line, regex, '<$0>'), ' ') AS marked")
-        .selectExpr(*_DOCUMENT, "rule", f"inline_outer(arrays_zip({firsts}, {lasts})) AS (first, last)")
+        .selectExpr(*_DOCUMENT, "rule", f"inline_outer({spans}) AS (first, last)")
     )
 
 
 def _stands(priorities: Sequence[int]) -> str:
-    """Whether a detection survives the others of its document, by running extremes of their ends."""
+    """Whether a detection survives the others in its text, by running extremes of their ends."""
     document = f"PARTITION BY {', '.join(_DOCUMENT)}"
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     from_left = f"OVER ({document} ORDER BY first, last DESC, rule.rule_no {before})"

@@ -20,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.arrays import binaries, blocks, flat_bytes, offsets_of, run_offsets, whole_groups
+from scorewright.llm.arrays import (
+    binaries,
+    blocks,
+    flat_bytes,
+    offsets_of,
+    run_offsets,
+    whole_groups,
+)
 from scorewright.llm.components import roots
 from scorewright.llm.copies import distinct_texts, first_rows, once_per_text
 from scorewright.llm.frames import doc_id, look_up, text_digest, valid_text
@@ -36,9 +43,9 @@ MAX_BLOCK_MEMBERS = 1024
 class Nearness:
     """When two texts are near copies, and how they are found.
 
-    Texts are compared as sequences of word shingles, without case and punctuation, by the similarity
-    of ``order_minhash``. At the defaults a pair right at the threshold shares no table less than
-    once in a million times. ``block_shingles`` only bounds the memory of a task.
+    Texts are compared as sequences of word shingles, without case and punctuation, by the
+    similarity of ``order_minhash``. At the defaults a pair right at the threshold shares no table
+    about once in a million times. ``block_shingles`` only bounds the memory of a task.
     """
 
     shingle_words: int = 5
@@ -49,7 +56,7 @@ class Nearness:
 
 
 def group_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Add ``class_id``, the least id that a chain of near copies leads to, and ``class_size`` in rows.
+    """Add ``class_id``, the least id that near copies chain to, and ``class_size`` in rows.
 
     A text with fewer words than a shingle is one shingle. Texts without words are grouped only with
     exact copies, and null is the same as empty. Repeated rows all stay and count. A null id sorts
@@ -85,7 +92,8 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
 
         crowded = members.where("n_blocks > 1")
         if not crowded.isEmpty():
-            tiles = _block_pairs(_outsiders_first(crowded, linked, scratch).join(shingles, "digest"))
+            dealt = _outsiders_first(crowded, linked, scratch)
+            tiles = _block_pairs(dealt.join(shingles, "digest"))
             linked = roots(linked.union(_links(tiles, nearness)), scratch)
         return as_table(_named_classes(texts, linked, scratch), "classes")
 
@@ -113,7 +121,8 @@ def _sketches(docs: DataFrame, nearness: Nearness) -> DataFrame:
             )
 
     rows = docs.select(doc_id(), text_digest().alias("digest"), valid_text().alias("text"))
-    return rows.mapInArrow(sketch, "doc_id long, digest binary, weight long, signatures array<long>")
+    schema = "doc_id long, digest binary, weight long, signatures array<long>"
+    return rows.mapInArrow(sketch, schema)
 
 
 def _bucket_members(texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -140,7 +149,9 @@ def _bucket_members(texts: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _shingles(docs: DataFrame, members: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
+def _shingles(
+    docs: DataFrame, members: DataFrame, nearness: Nearness, scratch: Scratch
+) -> DataFrame:
     """The shingle sequence, as 32-bit hashes, of each text that is in a bucket."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +220,8 @@ def _links(tiles: DataFrame, nearness: Nearness) -> DataFrame:
             yield pa.record_batch([batch["digest"].take(end) for end in ends], ["one", "other"])
 
     dealt = tiles.select("tile", "digest", "shingles").repartition("tile")
-    return dealt.sortWithinPartitions("tile", "digest").mapInArrow(verify, "one binary, other binary")
+    in_order = dealt.sortWithinPartitions("tile", "digest")
+    return in_order.mapInArrow(verify, "one binary, other binary")
 
 
 def _with_roots(texts: DataFrame, linked: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def nearest_neighbours(
     """For each query, the ``k`` other vectors found with the largest inner product, ranked from 1.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Scores are exact, in
-    double precision, and ties go to the smaller id. With fewer than ``k`` candidates all are listed.
+    double precision, and ties go to the smaller id. Fewer than ``k`` candidates are all listed.
     Rows take no part if their id is null, or their vector is null, zero, not of the most common
     length or has a null or non-finite component. Of rows that share an id, the least vector counts.
     An empty table on either side gives an empty result.
@@ -102,19 +102,23 @@ def search(
     rotation = index.rotation
     width = len(rotation)
     shard_rows = max(1, shard_values // width)
-    routed = as_table(_routed(index, usable_vectors(queries, width), k, n_probes, shard_rows), "probes")
+    vectors = usable_vectors(queries, width)
+    routed = as_table(_routed(index, vectors, k, n_probes, shard_rows), "probes")
     loads = as_table(routed.groupBy("shard").count(), "shard-loads")
 
     def with_n_blocks(rows: DataFrame) -> DataFrame:
         joined, load = look_up(rows, {"shard": F.col("shard")}, loads, "count")
-        return joined.withColumn("n_blocks", F.ceil(F.col(load)["count"] / block_queries)).drop(load)
+        n_blocks = F.ceil(F.col(load)["count"] / block_queries)
+        return joined.withColumn("n_blocks", n_blocks).drop(load)
 
     def scan(entries: pa.Table, asking: pa.Table) -> pa.Table:
         return pa.table(_scan_tile(entries, asking, rotation, k))
 
-    place = constant(offsets_of(index.list_sizes).tolist(), "array<long>")[F.col("list_no")] + F.pmod(
-        F.xxhash64("vec_id"), constant(index.list_sizes.tolist(), "array<long>")[F.col("list_no")]
+    list_start, list_size = (
+        constant(values.tolist(), "array<long>")[F.col("list_no")]
+        for values in (offsets_of(index.list_sizes), index.list_sizes)
     )
+    place = list_start + F.pmod(F.xxhash64("vec_id"), list_size)
     sharded = with_n_blocks(index.entries.withColumn("shard", F.floor(place / shard_rows)))
     stored = sharded.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
     blocked = with_n_blocks(routed).withColumn("block", F.pmod(F.xxhash64("query_id"), "n_blocks"))
@@ -155,7 +159,8 @@ def _routed(
                 }
             )
 
-    return queries.mapInArrow(route, "shard long, query_id long, query array<double>, lists array<int>")
+    schema = "shard long, query_id long, query array<double>, lists array<int>"
+    return queries.mapInArrow(route, schema)
 
 
 def _scan_tile(entries: pa.Table, asking: pa.Table, rotation: np.ndarray, k: int) -> pa.RecordBatch:
@@ -191,4 +196,5 @@ def _scored(
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = scored.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)

@@ -60,7 +60,7 @@ def occurrence_labelled(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray
 def spanning_links(
     shingles: np.ndarray, offsets: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int]]:
-    """Pairs of similar sequences, just enough to connect all that a chain of such pairs connects."""
+    """Pairs of similar sequences, just enough to connect all that such pairs can connect."""
     sequences, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
     shared = _shared_counts(shingles, offsets) if len(sizes) > 2 else np.minimum.outer(sizes, sizes)
     unreached = np.ones(len(sizes), bool)

@@ -39,8 +39,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     impossible length is an error, and an empty table gives an empty one.
     """
     serial = spare_name()
-    numbered = pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id())
-    stored = as_table(numbered, "pieces")
+    numbered = pieces.withColumn(serial, F.monotonically_increasing_id())
+    stored = as_table(numbered.drop("sequence_id", "offset"), "pieces")
     length = F.col("length").cast("long")
     if not stored.where(length.isNull() | ~length.between(1, capacity)).isEmpty():
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
@@ -103,8 +103,8 @@ def _entries(state: DataFrame, n_salts: int) -> DataFrame:
 def _sequences_needed(ranges: pd.DataFrame, capacity: int) -> int:
     """How many more sequences any packing of the waiting pieces needs, so none opens in vain.
 
-    The pieces of a given length or more need their volume, and their number of places, in gaps of at
-    least that length.
+    The pieces of a given length or more need their volume, and their number of places, in gaps of
+    at least that length.
     """
     gaps, pieces = (
         np.bincount(side["size"], side["n"], capacity + 1).astype(np.int64)
@@ -142,7 +142,8 @@ def _opening_depths(ranges: pd.DataFrame) -> pa.Table:
     longest = waiting["size"].max()
     ranges = ranges[ranges["size"] >= waiting["size"].min()].sort_values(_RANGE, ascending=False)
     n_roomy = ranges["n"][ranges["is_gap"] & (ranges["size"] >= longest)].sum()
-    slots = np.clip(ranges["size"] // longest, 1, SLOT_SURPLUS * (waiting["n"].sum() // n_roomy + 1))
+    most_slots = SLOT_SURPLUS * (waiting["n"].sum() // n_roomy + 1)
+    slots = np.clip(ranges["size"] // longest, 1, most_slots)
     step = np.where(ranges["is_gap"], slots, -1)
     change = step * ranges["n"].to_numpy()
     depths = ranges[_RANGE].assign(step=step, before=np.cumsum(change) - change)

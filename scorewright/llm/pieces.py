@@ -18,7 +18,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """The ids of each text, then ``end_id``, in pieces of at most ``capacity``. Nothing is shuffled.
+    """The ids of each text, then ``end_id``, in pieces of at most ``capacity``. This is a map.
 
     Only a longer document is cut, and only its first piece may be short. ``start`` counts the ids
     before a piece, and ``ids`` holds its own as little-endian unsigned 32-bit integers. A null or
@@ -50,14 +50,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
 
 
 def join_pieces(packed: DataFrame) -> DataFrame:
-    """A row per sequence: its ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces in order."""
+    """A row per sequence: its ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.offset").alias("offsets"),
             F.col("pieces.doc_id").alias("doc_ids"),
         )

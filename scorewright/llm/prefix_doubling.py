@@ -88,8 +88,8 @@ def _first_ranks(regions: DataFrame, length: int, max_bucket: int, scratch: Scra
             snippets = binaries(runs.data.take(ranges(runs.start, sizes)), offsets_of(sizes))
             yield pa.record_batch({"bucket": bucket, "address": runs.address, "bytes": snippets})
 
-    loads = regions.mapInArrow(weigh, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    hot = scratch.table(loads.where(F.col("n") > max_bucket))
+    loads = regions.mapInArrow(weigh, "bucket long, n long").groupBy("bucket")
+    hot = scratch.table(loads.agg(F.sum("n").alias("n")).where(F.col("n") > max_bucket))
     snippets = regions.mapInArrow(snip, "bucket long, address long, bytes binary")
     if hot.isEmpty():
         return _sorted_in_tasks(snippets, length)
@@ -218,8 +218,8 @@ def _ties(
 ) -> tuple[np.ndarray, ...]:
     """Rank the suffixes of some runs by their keys, and find the parts of runs that tie.
 
-    A part is its run, the suffixes skipped before it, its size and its first rank. The suffixes of a
-    run that ``has_twin`` tie in any case.
+    A part is its run, the suffixes skipped before it, its size and its first rank. The suffixes of
+    a run that ``has_twin`` tie in any case.
     """
     order, groups = _grouped(keys)
     sizes = np.diff(groups)

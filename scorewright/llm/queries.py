@@ -1,4 +1,4 @@
-"""The corpus operators as named queries over a folder of standard tables, at production settings."""
+"""The corpus operators at production settings, as queries over a folder of standard tables."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ BASE_RULES = (
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How abusive each document is, by a lexicon that has not seen the labels of a third of them."""
+    """How abusive each document is, by a lexicon learned from two thirds of the labels."""
     docs = read_corpus_table(spark, folder, "documents")
     scored = score_toxicity(docs, trained_lexicon(docs, read_corpus_table(spark, folder, "labels")))
     return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", "predicted")
@@ -134,5 +134,5 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether the CRC-32 of a document's id, as text, leaves this remainder; never for a null id."""
+    """Whether the CRC-32 of the id, as text, leaves this remainder; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -30,11 +30,11 @@ def find_repeats(
 ) -> DataFrame:
     """Add ``repeats``: the maximal runs (``start``, ``end``) of UTF-8 bytes that have come before.
 
-    A byte is in a run if a string of ``min_bytes`` covers it that also starts earlier: in a document
-    with a smaller id, or in the same one, overlapping or not. Strings never cross documents. A null
-    or short text has no runs. A null id sorts last. Rows with the same id and text are one document
-    and get the same runs; different texts under one id are taken in the order of their SHA-256. An
-    empty table gives an empty one. ``max_bucket`` only bounds the memory of a task.
+    A byte is in a run if a string of ``min_bytes`` covers it that also starts earlier: in a
+    document with a smaller id, or in the same one, overlapping or not. Strings never cross
+    documents. A null or short text has no runs. A null id sorts last. Rows with the same id and
+    text are one document and get the same runs; different texts under one id are taken in the order
+    of their SHA-256. An empty table gives an empty one. ``max_bucket`` only bounds a task's memory.
     """
     joined, known, spans = _with_spans(docs, min_bytes, max_bucket)
     return joined.withColumn("repeats", spans).drop(known)
@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     joined, known, spans = _with_spans(docs, min_bytes, MAX_BUCKET_SUFFIXES)
     is_cut = F.size(known) > 0
     rest = bytes_outside(_whole_characters(F.col(known))).cast("string")
-    cut = joined.withColumn(known, spans).withColumn("text", F.when(is_cut, rest).otherwise(F.col("text")))
+    text = F.when(is_cut, rest).otherwise(F.col("text"))
+    cut = joined.withColumn(known, spans).withColumn("text", text)
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(is_cut, n_chars).otherwise(F.col("n_chars")))
@@ -61,8 +62,8 @@ def bytes_outside(spans: Column) -> Column:
     ends = F.concat(spans["start"], F.array(F.octet_length(raw_text())))
 
     def joined(data: Column) -> Column:
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-        return F.concat_ws("", parts).cast("binary")
+        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a))
+        return F.concat_ws("", parts.cast("array<string>")).cast("binary")
 
     return _of_text_bytes(joined)
 
@@ -124,7 +125,7 @@ def _repeats_by_text(docs: DataFrame, min_bytes: int, max_bucket: int) -> DataFr
 
 
 def _addressed(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The distinct texts, each with the ``address`` of its first byte, and the bits left for more."""
+    """The distinct texts, with the ``address`` of their first bytes, and the bits of an offset."""
     rows = docs.select(
         doc_id(), text_digest().alias("digest"), F.octet_length(raw_text()).alias("n_bytes")
     )
@@ -140,7 +141,7 @@ def _addressed(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
 
 
 def _covered(runs: DataFrame, length: int, text_bits: int) -> DataFrame:
-    """For the ``address`` of each text, the maximal ``spans`` of bytes that runs of windows cover."""
+    """For the ``address`` of each text, the maximal ``spans`` that runs of windows cover."""
     in_text = "PARTITION BY text ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
         runs.selectExpr(

@@ -39,7 +39,8 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     with Scratch(docs.sparkSession, "buckets") as scratch:
         sizes = scratch.table(sized.select(id_hash().alias("hash"), "n_bytes"))
         for depth, directory, has_overflow in _directory_levels(sizes, max_bytes, scratch):
-            sized, entry = look_up(sized, {"prefix": _prefix(id_hash(), depth)}, directory, "n_rows")
+            prefix = _prefix(id_hash(), depth)
+            sized, entry = look_up(sized, {"prefix": prefix}, directory, "n_rows")
             entries.append(entry)
             overflows |= has_overflow
     if not entries:

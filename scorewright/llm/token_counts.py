@@ -63,7 +63,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_frequent: int = MAX_FREQUE
     ).mapInArrow(partial(_join_frequent, definition, frequent), _PARTS)
     # The subtotal of each document passes through the join under a key of its own.
     salted = parts.withColumn("salt", F.expr("if(n_bytes IS NULL, 0, hash(doc_id, text_hash))"))
-    rare = vocabulary.where(~is_frequent).select("pre_token", "pieces", F.expr("least(pieces, 0) AS salt"))
+    # Always 0. A literal would become a filter, and so drop out of the shuffle's key.
+    rare = vocabulary.where(~is_frequent).withColumn("salt", F.expr("least(pieces, 0)"))
     totals = (
         salted.join(rare, ["pre_token", "salt"], "left")
         .groupBy(*_DOCUMENT)
@@ -77,7 +78,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_frequent: int = MAX_FREQUE
 
 
 def _most_frequent(vocabulary: DataFrame, max_frequent: int) -> Column:
-    """A condition that at most ``max_frequent`` pre-tokens meet: short ones, the most used first."""
+    """A condition that at most ``max_frequent`` pre-tokens meet: the most used short ones."""
     is_short = F.octet_length("pre_token") <= MAX_FREQUENT_BYTES
     level = F.floor(4 * F.log2("uses"))
     n_chosen = 0

@@ -31,7 +31,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 def read_tokenizer(file: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer file. A relative name is sought in ``folder`` or ``TOKENIZER_DIR``.
 
-    The file must be byte-level BPE with the standard split and no normaliser; any other is an error.
+    The file must be byte-level BPE with the standard split and no normaliser.
     """
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text("utf-8")
     parts = json.loads(definition)
@@ -107,7 +107,8 @@ class BatchTokenizer:
         """The class of the characters that the library keeps in one pre-token with this one."""
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         probes = {"a": _LETTER, "1": _NUMBER, "!": _OTHER}
-        return next((kind for probe, kind in probes.items() if len(split(probe + char)) == 1), _BLANK)
+        alike = (kind for probe, kind in probes.items() if len(split(probe + char)) == 1)
+        return next(alike, _BLANK)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         points, offsets = Texts.of(texts)

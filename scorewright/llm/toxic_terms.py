@@ -5,8 +5,8 @@ _TERMS_BY_WEIGHT = {
     1.0: """
         asshole*, bastard*, bitch*, cretin*, cunt*, dickhead*, dipshit*, douchebag*, dumbass*,
         fuck*, halfwit*, idiot*, imbecile*, jackass*, moron, moronic, morons, motherfuck*, scum,
-        scumbag*, shithead*, slut, sluts, twat, twats, wanker*, whore, whores, drop dead, go to hell,
-        i will kill you, kill yourself, nobody likes you, piece of shit, waste of oxygen
+        scumbag*, shithead*, slut, sluts, twat, twats, wanker*, whore, whores, drop dead,
+        go to hell, i will kill you, kill yourself, nobody likes you, piece of shit, waste of oxygen
     """,
     0.7: """
         bullshit, dimwit*, jerk, jerks, loser, losers, lowlife*, pathetic, prick, shit, shitty,

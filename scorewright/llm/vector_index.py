@@ -39,11 +39,13 @@ def usable_vectors(embeddings: DataFrame, width: int | None = None) -> DataFrame
 
     Given a ``width``, only vectors of that length stay, and of several with one id the least.
     """
-    vectors = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    ).where(
-        """vec_id IS NOT NULL AND array_contains(vector, double('nan')) = false
-        AND greatest(array_max(vector), -array_min(vector)) BETWEEN 4.9e-324 AND 1.7976931348623157e308"""
+    # NaN ranks above infinity, and a null component makes the search for NaN return null.
+    largest = "greatest(array_max(vector), -array_min(vector))"
+    as_doubles = F.col("embedding").cast("array<double>").alias("vector")
+    vectors = (
+        embeddings.select(F.col("vec_id").cast("long"), as_doubles)
+        .where("vec_id IS NOT NULL AND NOT array_contains(vector, double('nan'))")
+        .where(f"{largest} > 0 AND {largest} < double('inf')")
     )
     if width is None:
         return vectors
@@ -56,8 +58,8 @@ def build_index(
 ) -> VectorIndex | None:
     """Index every usable vector of the most common length; ``None`` if there is none.
 
-    About sqrt(n) centroids are fitted by spherical k-means on a sample drawn by hash, which holds at
-    most ``sample_values`` numbers.
+    About sqrt(n) centroids are fitted by spherical k-means on a sample drawn by hash, which holds
+    at most ``sample_values`` numbers.
     """
     widths = usable_vectors(embeddings).groupBy(F.size("vector").alias("width")).count()
     width, n_rows = widths.orderBy(F.desc("count"), "width").first() or (None, 0)
@@ -65,7 +67,8 @@ def build_index(
         return None
     vectors = usable_vectors(embeddings, width)
     n_lists = max(1, min(math.isqrt(n_rows), sample_values // (width * SAMPLE_ROWS_PER_LIST)))
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(n_lists * SAMPLE_ROWS_PER_LIST)
+    shuffled = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)))
+    sample = shuffled.limit(n_lists * SAMPLE_ROWS_PER_LIST)
     centroids = _spherical_means(directions(matrix(sample.toArrow()["vector"], width))[0], n_lists)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width)))[0]
 
