@@ -1,9 +1,9 @@
 """From a raw corpus to packed training sequences.
 
-Each stage takes ``(spark, docs, folder)`` and works on all that the stage before it kept; the folder
-supplies ``labels`` and ``benchmark``. All stages but the last return the columns that they are
-given, whatever their names. Every stage accepts nulls in any column, repeated rows, and texts of any
-length, and turns an empty table into an empty one.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept; that
+folder supplies ``labels`` and ``benchmark``. All stages but the last return the columns that they
+are given, whatever their names. Every stage accepts nulls in any column, repeated rows, and texts
+of any length, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from scorewright.llm.queries import packed_pieces, trained_lexicon
 from scorewright.llm.repeats import remove_repeats
 from scorewright.llm.tables import read_corpus_table
 from scorewright.llm.toxicity import drop_toxic
-from scorewright.workspace import Scratch, as_table
+from scorewright.workspace import Scratch, fresh_folder, scratch_released
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies. Null and empty texts are one group."""
+    """Keep one row of least id from each group of copies. Null and empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that came before. Every row stays; a null text is null."""
+    """Cut out passages of 100 bytes or more that came before. Every row stays, nulls too."""
     return remove_repeats(docs)
 
 
@@ -59,7 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, written = read_corpus_table(spark, sf_dir, "documents"), []
     with Scratch(spark, "corpus") as scratch:
         for _, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            with scratch_released():
+                docs = scratch.table(stage(spark, docs, sf_dir))
             scratch.release(*written)
             written = [docs]
-        return as_table(last_stage(spark, docs, sf_dir), last_name)
+        output = fresh_folder(spark, last_name)
+        with scratch_released():
+            last_stage(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
