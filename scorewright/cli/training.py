@@ -42,9 +42,9 @@ def register(commands: Commands) -> None:
     wide = commands.add("train-wide", _train_wide)
     _add_logistic_options(wide, logistic.USUAL_SETTINGS, None)
     wide.add_argument(
-        "--penalty", type=float, default=logistic.WIDE_PENALTY, help="on squared weights; 0 for none"
+        "--penalty", type=float, default=logistic.WIDE_PENALTY, help="on the squared weights"
     )
-    wide.add_argument("--max-features", type=int, default=MAX_FEATURES, help="fail if more are used")
+    wide.add_argument("--max-features", type=int, default=MAX_FEATURES, help="fail beyond this")
 
     tuned = commands.add("tune-threshold", _tune_threshold)
     _add_logistic_options(tuned, logistic.USUAL_SETTINGS, logistic.RARE_CLASS_WIDTH)

@@ -23,7 +23,7 @@ def sparse_margins(models: Sequence[Model]) -> Callable[[str, str], Column]:
     that the model has no weight for. Those add nothing.
     """
     padded = [np.append(np.asarray(model.weights, dtype=float), 0) for model in models]
-    listed = [None if model.indices is None else np.append(model.indices, 2**31) for model in models]
+    listed = [np.append(model.indices, 2**31) if model.indices else None for model in models]
     scale = 2.0**512
 
     @F.arrow_udf("array<struct<margin: double, n_unknown: bigint>>")

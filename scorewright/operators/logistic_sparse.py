@@ -41,7 +41,9 @@ def fit_wide(
     count = examples.count()
     ridge = penalty / max(count, 1)
     in_use, weights = _fit(examples, key, _usage(examples), max_iterations, ridge, max_features)
-    model = Model(WIDE, WIDE, weights.tolist(), threshold=DEFAULT_THRESHOLD, indices=in_use.tolist())
+    model = Model(
+        WIDE, WIDE, weights.tolist(), threshold=DEFAULT_THRESHOLD, indices=in_use.tolist()
+    )
     return Fit(model, count)
 
 

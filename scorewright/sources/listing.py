@@ -36,7 +36,7 @@ def root_and_pattern(
 
 
 def list_files(spark: SparkSession, source: str, pattern: str | None = None) -> Listing:
-    """The files whose path below ``source`` matches ``pattern`` or, without one, all at any depth."""
+    """The files whose path below ``source`` matches ``pattern`` or, without one, all of them."""
     root, whole_pattern = root_and_pattern(spark, source, pattern)
     top = Location(spark, root)
     options = [

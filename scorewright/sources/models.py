@@ -52,7 +52,8 @@ def wide_models(models: DataFrame) -> DataFrame:
 
 def network_models(models: DataFrame, layers: Sequence[int]) -> DataFrame:
     """The sound networks with exactly these layers."""
-    return networks_between(models, layers[0], layers[-1]).where(F.col("layers") == F.lit([*layers]))
+    alike = networks_between(models, layers[0], layers[-1])
+    return alike.where(F.col("layers") == F.lit(list(layers)))
 
 
 def networks_between(models: DataFrame, n_inputs: int, n_classes: int) -> DataFrame:

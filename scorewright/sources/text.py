@@ -112,7 +112,7 @@ def _check_names(listing: Listing, strict: bool) -> None:
     # Hadoop takes what stands before a colon in the name of a checksum file for a scheme.
     unreadable = [path for path in listing.files if ":" in path.rpartition("/")[2]]
     if unreadable and listing.root.startswith("file:"):
-        raise BadInputError(f"Spark cannot read a local file with a colon; rename {min(unreadable)}")
+        raise BadInputError(f"Spark cannot read local names with colons; rename {min(unreadable)}")
     if listing.hidden:
         names = ", ".join(sorted(listing.hidden)[:10])
         skipped = f"Spark skips {len(listing.hidden)} hidden names in {listing.root}: {names}"
