@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.draws import uniform
 from scorewright.functions.joins import join_stored_facts
 from scorewright.llm.arrays import SLICE_BYTES, byte_slices
 
@@ -75,6 +76,15 @@ def look_up(
     return joined.drop(*spare_keys.values()), name
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, n_rows: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` of about ``n_rows`` rows, drawn by a hash of ``key``.
+
+    A filter comes first, as every task would otherwise send ``size`` rows to the one that cuts.
+    """
+    draw = uniform(key, seed, "bounded sample")
+    return rows.where(draw * n_rows < 1.1 * size + 100).orderBy(draw).limit(size)
+
+
 def repeated(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, even billions, without that column."""
     done, copy = spare_name(), spare_name()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import blocks, frequencies, mixed
-from scorewright.llm.frames import doc_id, per_text, text_digest, valid_text
+from scorewright.llm.frames import bounded_sample, doc_id, per_text, text_digest, valid_text
 from scorewright.llm.letters import folded, shingle_hashes
 from scorewright.llm.toxicity import Lexicon, density, undisguised
 from scorewright.workspace import Scratch
@@ -57,15 +57,14 @@ def fit_lexicon(
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    chosen = (
+    usable = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         .groupBy(doc_id())
         .agg(F.min("toxic").cast("int").alias("toxic"), F.max("toxic").alias("highest"))
         .where("toxic = highest")
         .drop("highest")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    chosen = bounded_sample(usable, "doc_id", max_examples, usable.count())
     return (
         docs.select(doc_id(), "text")
         .join(F.broadcast(chosen), "doc_id")

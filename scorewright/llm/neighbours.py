@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.numbers import constant
 from scorewright.llm.arrays import flat_bytes, offsets_of, ranges, run_offsets
 from scorewright.llm.dimension_scan import TopScores, Vectors, column_blocks, scan_lists
-from scorewright.llm.frames import look_up
+from scorewright.llm.frames import bounded_sample, look_up
 from scorewright.llm.vector_index import (
     VectorIndex,
     build_index,
@@ -66,7 +66,8 @@ def probes_for_recall(
 ) -> int:
     """The fewest lists that hold the share ``recall`` of the true neighbours of sampled queries."""
     width = len(index.rotation)
-    sample = usable_vectors(queries, width).orderBy(F.hash("vec_id")).limit(n_samples).toArrow()
+    usable = usable_vectors(queries, width)
+    sample = bounded_sample(usable, "vec_id", n_samples, usable.count(), seed=-1).toArrow()
     ids, vectors = sample["vec_id"].to_numpy(), matrix(sample["vector"], width)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,9 +89,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, the least id among its exact and near copies, and how many they are."""
+    """For each document, the least id among its exact and near copies, and if it has another."""
     grouped = group_near_duplicates(read_corpus_table(spark, folder, "documents"))
-    return grouped.select("doc_id", "class_id", "class_size")
+    return grouped.selectExpr("doc_id", "class_id", "NOT doc_id <=> class_id AS is_duplicate")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import binaries
+from scorewright.llm.frames import bounded_sample
 from scorewright.workspace import as_table
 
 SAMPLE_VALUES = 2**23
@@ -61,14 +62,14 @@ def build_index(
     About sqrt(n) centroids are fitted by spherical k-means on a sample drawn by hash, which holds
     at most ``sample_values`` numbers.
     """
-    widths = usable_vectors(embeddings).groupBy(F.size("vector").alias("width")).count()
-    width, n_rows = widths.orderBy(F.desc("count"), "width").first() or (None, 0)
+    by_width = usable_vectors(embeddings).groupBy(F.size("vector").alias("width"))
+    widths = by_width.agg(F.count_distinct("vec_id").alias("n"))
+    width, n_rows = widths.orderBy(F.desc("n"), "width").first() or (None, 0)
     if not n_rows:
         return None
     vectors = usable_vectors(embeddings, width)
     n_lists = max(1, min(math.isqrt(n_rows), sample_values // (width * SAMPLE_ROWS_PER_LIST)))
-    shuffled = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)))
-    sample = shuffled.limit(n_lists * SAMPLE_ROWS_PER_LIST)
+    sample = bounded_sample(vectors, "vec_id", n_lists * SAMPLE_ROWS_PER_LIST, n_rows, seed)
     centroids = _spherical_means(directions(matrix(sample.toArrow()["vector"], width))[0], n_lists)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width)))[0]
 

@@ -84,8 +84,10 @@ def possibly_repeated(regions: DataFrame, length: int) -> DataFrame:
             columns = [key.view(np.int64), address, n.astype(np.int32), settled]
             yield pa.record_batch(columns, ["key", "address", "n", "settled"])
 
+    # Which run keeps its key depends on their order, which a recomputed task must not change.
     return (
-        regions.mapInArrow(anchor, "key long, address long, n int, settled boolean")
+        regions.sortWithinPartitions("address")
+        .mapInArrow(anchor, "key long, address long, n int, settled boolean")
         .withColumn("n_runs", F.count("*").over(Window.partitionBy("key")))
         .where("settled OR n_runs > 1")
         .select("address", "n")
