@@ -52,10 +52,11 @@ def join_stored_facts(
     if (n_bytes or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(facts), same_group, "left").drop(*fact_keys)
 
-    hot_size = n_rows / max_hot_groups
-    if largest <= hot_size:
+    if largest * max_hot_groups <= n_rows:
         return rows.join(facts.hint("merge"), same_group, "left").drop(*fact_keys)
-    hot = F.broadcast(facts.where(F.col(size) > hot_size))
+    # A hot group takes no larger a share of the broadcast than it has of the rows.
+    least_share = F.greatest(row_bytes / max_broadcast_bytes, F.lit(1 / max_hot_groups))
+    hot = F.broadcast(facts.where(F.col(size) / n_rows > least_share))
     rest = rows.join(hot, same_group, "left_anti").join(facts.hint("merge"), same_group, "left")
     return rows.join(hot, same_group).union(rest).drop(*fact_keys)
 
