@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from scorewright.cli import tables, training, watching
-from scorewright.cli.commands import Commands
-from scorewright.sources.screening import BadInputError
-from scorewright.workspace import scratch_released
+from scorewright.cli.commands import Commands, run_command
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -20,12 +15,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = Commands(parser)
     for group in (training, tables, watching):
         group.register(commands)
-    args = parser.parse_args(argv)
-
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("scorewright").setLevel(logging.INFO)
-    try:
-        with scratch_released():
-            args.run(SparkSession.builder.appName("scorewright").getOrCreate(), args)
-    except (BadInputError, FileExistsError) as error:
-        raise SystemExit(str(error)) from error
+    run_command(parser.parse_args(argv))

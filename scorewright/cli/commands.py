@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from scorewright.sources.screening import BadInputError
+from scorewright.workspace import scratch_released
+
 Run = Callable[[SparkSession, Namespace], None]
 
 
@@ -25,6 +29,17 @@ class Commands:
         return command
 
 
+def run_command(args: Namespace) -> None:
+    """Run the parsed command and clear its scratch data away. Unusable input ends the program."""
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("scorewright").setLevel(logging.INFO)
+    try:
+        with scratch_released():
+            args.run(SparkSession.builder.appName("scorewright").getOrCreate(), args)
+    except (BadInputError, FileExistsError) as error:
+        raise SystemExit(str(error)) from error
+
+
 def add_line_options(command: ArgumentParser) -> None:
     """The options of commands that parse text."""
     command.add_argument("--pattern", help="read only files whose relative path matches")
