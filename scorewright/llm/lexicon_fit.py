@@ -19,7 +19,9 @@ from scorewright.workspace import Scratch
 
 MAX_EXAMPLES = 200_000
 MAX_LEARNED_TERMS = 20_000
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# A stem must go on with this many different letters in toxic texts: "pathetic" is no "path*".
+MIN_BRANCHES = 3
 # A term is learned if chance would tie it this closely to the toxic side less than once in
 # exp(MIN_EVIDENCE) tries, and its weight, from 0 for a neutral term to 1, is at least MIN_WEIGHT.
 MIN_EVIDENCE = 10.0
@@ -53,7 +55,7 @@ def fit_lexicon(
         examples = texts.join(F.broadcast(shares.select("doc_id", "share")), "doc_id")
         learned = _marking_terms(examples, exposure[1] / sum(exposure.values()), max_terms)
         lexicon = replace(seed, terms={**seed.terms, **learned})
-        return replace(lexicon, reject_density=_best_threshold(examples, lexicon))
+        return replace(lexicon, reject_density=_best_threshold(texts, lexicon))
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -117,7 +119,8 @@ def _word_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _marking_terms(examples: DataFrame, prior: float, max_terms: int) -> dict[str, float]:
     """The words and stems found in toxic examples far beyond their share ``prior`` of the text."""
     sums = (F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', null)" for n in STEM_LENGTHS)
+    stems = (f"left(word, {n}) || '*', substring(word, {n + 1}, 1)" for n in STEM_LENGTHS)
+    terms = f"stack({len(STEM_LENGTHS) + 1}, word, ' ', {', '.join(stems)}) AS (term, next_letter)"
     toxic, clean = F.col("toxic"), F.col("clean")
     votes = toxic + clean
     evidence = toxic * F.log(toxic / (votes * prior)) + F.coalesce(
@@ -129,10 +132,13 @@ def _marking_terms(examples: DataFrame, prior: float, max_terms: int) -> dict[st
         .where("word != ''")
         .groupBy("word")
         .agg(*sums)
-        .withColumn("term", F.expr(f"explode(array(word, {', '.join(stems)}))"))
-        .where("term IS NOT NULL")
-        .groupBy("term")
+        .selectExpr("toxic", "clean", terms)
+        .where("next_letter != ''")
+        .groupBy("term", "next_letter")
         .agg(*sums)
+        .groupBy("term")
+        .agg(*sums, F.count_if(toxic > clean).alias("branches"))
+        .where(~F.col("term").endswith("*") | (F.col("branches") >= MIN_BRANCHES))
         .where((weight >= MIN_WEIGHT) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .select("term", F.round(weight, 4))
@@ -143,12 +149,12 @@ def _marking_terms(examples: DataFrame, prior: float, max_terms: int) -> dict[st
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
     """The density that errs least on the examples; of several, the middle one."""
     level = F.floor(F.log2(density(lexicon)) * BINS_PER_DOUBLING).alias("level")
-    votes = examples.select(level, F.expr("share * (2 * toxic - 1) AS vote"))
+    votes = examples.select(level, F.expr("2 * toxic - 1 AS vote"))
     balance = dict(votes.groupBy("level").sum("vote").collect())
     balance.pop(None, None)
     if not balance:
         return lexicon.reject_density
     levels = np.arange(min(balance) - BINS_PER_DOUBLING, max(balance) + 2)
-    errors = np.cumsum([balance.get(level - 1, 0.0) for level in levels])
-    best = levels[np.isclose(errors, errors.min())]
+    errors = np.cumsum([balance.get(level - 1, 0) for level in levels])
+    best = levels[errors == errors.min()]
     return float(2 ** (best[len(best) // 2] / BINS_PER_DOUBLING))
