@@ -4,8 +4,8 @@ Examples have a unique key, a ``label`` of 0 or 1 and the arrays ``indices`` and
 are read three times, so cache them first if they are costly to produce. There is no intercept.
 
 The features in use are numbered afresh, so the size of an index costs nothing. Their number does:
-L-BFGS sends the weights to every executor and keeps some twenty such vectors on the driver. More
-than ``max_features`` is therefore an error, and a larger setting needs a larger driver.
+L-BFGS sends the weights to every executor and keeps some twenty such vectors in one process. More
+than ``max_features`` is therefore an error, and a larger setting needs more memory there.
 """
 
 from __future__ import annotations

@@ -89,13 +89,15 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 class Scratch:
     """The intermediate tables of one job, in the shared folder, deleted when its block ends.
 
-    A frame that outlives the block must not read them; keep what it needs with ``as_table``.
+    A frame that outlives the block must not read them. Used without a block, the tables that are
+    not released last as long as those of ``as_table``.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = fresh_folder(spark, purpose)
         self._names: dict[DataFrame, str] = {}
+        _release_later(spark, self._folder)
 
     def __enter__(self) -> Scratch:
         return self
