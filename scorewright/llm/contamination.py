@@ -5,26 +5,24 @@ with at most k edits leaves m - q + 1 - k q of its q-grams intact, on at most k
 diagonals. So shared q-grams are counted in overlapping bands of diagonals, and only the bands that
 reach this count are verified by a banded alignment. The filter loses no match.
 
-The benchmark is indexed in blocks of bounded size, and each block is held against all documents in
-one scan. Only matches are shuffled.
+The benchmark is indexed in blocks of bounded size, and each block is a map over the documents, so
+nothing is shuffled. Between several blocks, the documents are stored with their leaks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import (
     GOLDEN_RATIO,
-    blocks,
     offsets_of,
     owners,
     ranges,
@@ -32,15 +30,15 @@ from scorewright.llm.arrays import (
     slices,
     words_at,
 )
-from scorewright.llm.frames import look_up, text_digest, valid_text
+from scorewright.llm.frames import per_text, spare_name, valid_text
 from scorewright.llm.letters import Texts, folded
-from scorewright.workspace import Scratch, as_table
+from scorewright.workspace import Scratch
 
 Q = 8
 MAX_HITS_AT_ONCE = 2**18
 MAX_ALIGNMENTS_AT_ONCE = 2**13
 
-_MATCHES = "digest binary, item_id long, coverage double, edits int"
+_LEAKS = "array<struct<item_id long, coverage double, edits int>>"
 
 
 @dataclass(frozen=True)
@@ -87,42 +85,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     nothing, on either side, and repeated items are listed once. Repeated rows and null ids stay as
     they are. An empty benchmark leaves every document clean; no documents give no rows.
     """
-    joined, found = look_up(docs, {"digest": text_digest()}, _leaks(docs, benchmark, matching), "n")
-    return joined.withColumns(
-        {
-            "contaminated": F.col(found).isNotNull(),
-            "leaks": F.coalesce(F.col(found)["leaks"], F.array()),
-        }
-    ).drop(found)
+    searched, leaks = _searched(docs, benchmark, matching, earlier := spare_name())
+    added = {"contaminated": F.size(leaks) > 0, "leaks": F.sort_array(F.array_distinct(leaks))}
+    return searched.withColumns(added).drop(earlier)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing."""
-    joined, found = look_up(docs, {"digest": text_digest()}, _leaks(docs, benchmark, matching), "n")
-    return joined.where(F.col(found).isNull()).drop(found)
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """A stored row for each contaminated text: its digest, its leaks and its number of rows."""
-    spark = docs.sparkSession
-    texts = docs.select(text_digest().alias("digest"), valid_text().alias("text"))
-    with Scratch(spark, "matches") as scratch:
-        tables = []
-        for items in _item_blocks(benchmark, matching.index_chars):
-            index = spark.sparkContext.broadcast(tuple(_build_index(items, matching)))
-            matches = texts.mapInArrow(partial(_scan, index, matching), _MATCHES)
-            tables.append(scratch.table(matches))
-            index.destroy()
-        leaks = (
-            reduce(DataFrame.union, tables)
-            .groupBy("digest", F.struct("item_id", "coverage", "edits").alias("leak"))
-            .count()
-            .groupBy("digest")
-            .agg(F.sort_array(F.collect_list("leak")).alias("leaks"), F.max("count").alias("n"))
-        )
-        return as_table(leaks, "leaks")
+    searched, leaks = _searched(docs, benchmark, matching, earlier := spare_name())
+    return searched.where(F.size(leaks) == 0).drop(earlier)
+
+
+def _searched(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, earlier: str
+) -> tuple[DataFrame, Column]:
+    """The documents and their leaks. Those of all blocks but the last are in column ``earlier``."""
+    context = docs.sparkSession.sparkContext
+    indexes = (
+        context.broadcast(tuple(_build_index(items, matching)))
+        for items in _item_blocks(benchmark, matching.index_chars)
+    )
+    index = next(indexes)
+    leaks = _leaks_of(index, matching)
+    scratch, written = Scratch(docs.sparkSession, "leaks"), []
+    for next_index in indexes:
+        docs = scratch.table(docs.withColumn(earlier, leaks))
+        scratch.release(*written)
+        index.destroy()
+        index, written = next_index, [docs]
+        leaks = F.concat(earlier, _leaks_of(index, matching))
+    return docs, leaks
 
 
 def _item_blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[int | None, str]]]:
@@ -191,20 +185,21 @@ def _build_index(items: list[tuple[int | None, str]], matching: Matching) -> _In
     )
 
 
-def _scan(
-    shared: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = _Index(*shared.value)
-    for block in blocks(batches, "text"):
-        texts = folded(block["text"])
+def _leaks_of(shared: Broadcast, matching: Matching) -> Column:
+    """The items of one block that have a passage in a document's text."""
+
+    def search(batch: pa.Array) -> pa.Array:
+        index, texts = _Index(*shared.value), folded(batch)
         found = [np.zeros((3, 0), np.int64)]
-        for at, place in _shared_grams(texts, index, matching):
-            at, place = _in_crowded_bands(at, place, index, matching)
+        for hits in _shared_grams(texts, index, matching):
+            at, place = _in_crowded_bands(*hits, index, matching)
             candidates = _candidates(texts, at, place, index, matching)
             for start in range(0, candidates.shape[1], MAX_ALIGNMENTS_AT_ONCE):
                 part = candidates[:, start : start + MAX_ALIGNMENTS_AT_ONCE]
                 found.append(_verified(texts, part, index, matching))
-        yield _summarised(block["digest"], np.hstack(found), index)
+        return _summarised(np.hstack(found), len(batch), index)
+
+    return per_text(lambda: search, _LEAKS)
 
 
 def _shared_grams(
@@ -277,18 +272,19 @@ def _verified(
     return np.stack([row, passage, edits])[:, edits <= matching.edit_budget(length)]
 
 
-def _summarised(digests: pa.Array, found: np.ndarray, index: _Index) -> pa.RecordBatch:
-    """One row for each text and item among the verified passages."""
+def _summarised(found: np.ndarray, n_texts: int, index: _Index) -> pa.Array:
+    """For each text, a leak per item among its verified passages."""
     found = found[:, np.lexsort(found[::-1])]
     row, passage, edits = found[:, run_offsets(found[0], found[1])[:-1]]
     item = index.item_at[index.passage_starts[passage]]
     runs = run_offsets(row, item)
     row, item = row[runs[:-1]], item[runs[:-1]]
-    return pa.record_batch(
+    leaks = pa.record_batch(
         {
-            "digest": digests.take(row),
             "item_id": index.item_ids.take(item),
             "coverage": np.diff(runs) / index.n_passages[item],
             "edits": np.minimum.reduceat(edits, runs[:-1]).astype(np.int32),
         }
     )
+    offsets = np.searchsorted(row, np.arange(n_texts + 1))
+    return pa.ListArray.from_arrays(offsets, leaks.to_struct_array())

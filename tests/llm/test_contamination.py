@@ -10,7 +10,7 @@ import pytest
 from scorewright.llm import contamination
 from scorewright.llm.contamination import Matching, drop_contaminated, find_leaks
 from tests.llm.corpus import assert_own_columns_kept, bag, documents, odd_documents, prose
-from tests.support import frame_of
+from tests.support import final_plan, frame_of
 
 MATCHING = Matching()
 
@@ -87,6 +87,8 @@ def test_odd_rows_on_both_sides(spark):
     kept = drop_contaminated(docs, benchmark)
     assert bag(kept, "doc_id", "text") == Counter(clean)
     assert_own_columns_kept(kept, docs)
+    plan = final_plan(find_leaks(docs, benchmark))
+    assert "Exchange" not in plan and plan.count("compute(") == 1
 
 
 def test_empty_tables(spark):
