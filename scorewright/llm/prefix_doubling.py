@@ -12,6 +12,7 @@ for a run of ``n`` suffixes. Spark shuffles and sorts runs; only tasks spell the
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ MINIMIZER_BYTES = 8
 MAX_BUCKET_SUFFIXES = 2**20
 BUCKETS_PER_LIMIT = 16
 SUFFIXES_AT_ONCE = 2**16
+STRIPS_PER_SUM = 64
 # Runs of pairs are cut wherever the first rank is a multiple of this, which bounds a sort group.
 CELL_RANKS = 128
 
@@ -78,9 +80,12 @@ def _first_ranks(regions: DataFrame, length: int, max_bucket: int, scratch: Scra
             yield runs, (mixed(runs.key) % np.uint64(n_buckets)).view(np.int64)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, bucket in bucketed(batches):
-            distinct, which = np.unique(bucket, return_inverse=True)
-            yield pa.record_batch({"bucket": distinct, "n": np.bincount(which, runs.n).astype(int)})
+        strips = (pa.table({"bucket": bucket, "n": runs.n}) for runs, bucket in bucketed(batches))
+        totals = pa.table({"bucket": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})
+        while part := list(islice(strips, STRIPS_PER_SUM)):
+            summed = pa.concat_tables([totals, *part]).group_by("bucket", use_threads=False)
+            totals = summed.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        yield from totals.to_batches()
 
     def snip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, bucket in bucketed(batches):
