@@ -27,7 +27,7 @@ from scorewright.workspace import as_table
 
 MAX_FREQUENT = 2**20
 MAX_FREQUENT_BYTES = 32
-TALLYING_BYTES = 2**24
+TALLYING_BYTES = 2**23
 JOINING_BYTES = 2**22
 
 _DOCUMENT = ("doc_id", "text_hash")

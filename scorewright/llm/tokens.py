@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from scorewright.llm.arrays import binaries, byte_slices, flat_bytes, offsets_of
 from scorewright.llm.letters import SPACE, CharTable, Texts
@@ -38,6 +40,7 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
     split = parts["pre_tokenizer"] or {}
     if (
         parts["normalizer"]
+        or parts["model"].get("type") != "BPE"
         or parts["model"].get("dropout")
         or (split.get("type"), split.get("add_prefix_space")) != ("ByteLevel", False)
         or not split.get("use_regex", True)
@@ -60,11 +63,13 @@ class BatchTokenizer:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        # Its cache would never hit, and its memory outlives the tokenizer in a reused worker.
+        self._tokenizer.model._resize_cache(0)
         added = self._tokenizer.get_added_tokens_decoder()
         self._special_ids = {token.content: number for number, token in added.items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._classes = CharTable(self._class_of)
+        self._classes = CharTable(partial(_class_of, self._tokenizer.pre_tokenizer))
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.binary())
 
@@ -103,13 +108,6 @@ class BatchTokenizer:
         data, by_pre_token = flat_bytes(table.take(positions).take(distinct.indices))
         return data.view("<u4"), by_pre_token[by_text] // 4
 
-    def _class_of(self, char: str) -> int:
-        """The class of the characters that the library keeps in one pre-token with this one."""
-        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        probes = {"a": _LETTER, "1": _NUMBER, "!": _OTHER}
-        alike = (kind for probe, kind in probes.items() if len(split(probe + char)) == 1)
-        return next(alike, _BLANK)
-
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         points, offsets = Texts.of(texts)
         specials = [
@@ -128,6 +126,14 @@ class BatchTokenizer:
         return Texts(points, cuts).strings(), np.diff(np.searchsorted(cuts, offsets))
 
 
+def _class_of(splitter: PreTokenizer, char: str) -> int:
+    """The class of the characters that the library keeps in one pre-token with this one."""
+    for probe, kind in {"a": _LETTER, "1": _NUMBER, "!": _OTHER}.items():
+        if len(splitter.pre_tokenize_str(probe + char)) == 1:
+            return kind
+    return _BLANK
+
+
 def _pre_token_starts(points: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Mark the characters that start a pre-token, and the end. Nothing reaches across ``edges``."""
     starts = edges.copy()
