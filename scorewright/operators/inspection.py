@@ -49,7 +49,7 @@ def network_fit_report(parsed: DataFrame, n_inputs: int, n_classes: int) -> Data
     ``too_wide``. ``n_too_wide`` and ``n_bad_label`` count the lines that training would reject.
     """
     index, width = F.when(is_good(), F.col("max_index")).otherwise(0), F.col("file_width")
-    verdict = F.when(width < n_inputs, "too_narrow").when(width > n_inputs, "too_wide")
+    misfit = F.when(width < n_inputs, "too_narrow").when(width > n_inputs, "too_wide")
     return (
         parsed.groupBy("path")
         .agg(
@@ -58,7 +58,7 @@ def network_fit_report(parsed: DataFrame, n_inputs: int, n_classes: int) -> Data
             F.count_if(index > n_inputs).alias("n_too_wide"),
             F.count_if(is_good() & ~F.col("label").isin(*range(n_classes))).alias("n_bad_label"),
         )
-        .withColumn("width_check", verdict.otherwise("equal"))
+        .withColumn("width_check", misfit.otherwise("equal"))
     )
 
 

@@ -7,6 +7,7 @@ told the total of the ranges above it, and the window runs within a range.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewright.functions.formulas import quoted
+from scorewright.functions.numbers import constant
 
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 2**16
@@ -113,14 +115,23 @@ def _sample_cuts(rows: DataFrame, order: str, by: Sequence[str]) -> list[Row]:
 
 
 def _in_ranges(tallies: DataFrame, order: str, by: Sequence[str], sample: list[Row]) -> DataFrame:
-    """Add ``range_no``. Only large groups are cut; many small ones would get a range per row."""
-    ranged = with_range_no(tallies, order, (row.cut for row in sample))
+    """Add ``range_no``. Only large groups are cut, and each only at its own cuts."""
+    cuts = sorted({0.0, *(row.cut for row in sample)})
+    ranged = with_range_no(tallies, order, cuts)
     if not by:
         return ranged
     n_cuts = Counter(row.group_hash for row in sample)
-    large = [f"{group}L" for group, n in n_cuts.items() if n >= MIN_CUTS_OF_LARGE_GROUP]
-    is_large = f"{_group_hash(by)} IN ({', '.join(large)})" if large else "false"
-    return ranged.withColumn("range_no", F.expr(f"if({is_large}, range_no, 0)"))
+    large = [group for group, n in n_cuts.most_common() if n >= MIN_CUTS_OF_LARGE_GROUP]
+
+    # Each large group gets a copy of all the ranges, end to end, and its cuts apply to that copy.
+    width = len(cuts) + 1
+    starts = {group: number * width for number, group in enumerate(large, start=1)}
+    own_cuts = (starts[g] + bisect_right(cuts, cut) for _, cut, g in sample if g in starts)
+    number = F.array_position(constant(large, "array<bigint>"), F.expr(_group_hash(by)))
+    is_large = f"{_group_hash(by)} IN ({', '.join(f'{g}L' for g in large)})" if large else "false"
+    place = F.when(F.expr(is_large), number * width + F.col("range_no")).otherwise(0)
+    placed = ranged.withColumn("range_place", place).drop("range_no")
+    return with_range_no(placed, "range_place", map(float, own_cuts)).drop("range_place")
 
 
 def _group_hash(by: Sequence[str]) -> str:
