@@ -90,8 +90,8 @@ def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFr
     def identify(texts: pa.Array) -> pa.Array:
         return _identify(texts, [Automaton(*each) for each in shared.value])
 
-    verdict = per_text(lambda: identify, "lang_pred string, score double", PARSING_BYTES)
-    return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
+    answer = per_text(lambda: identify, "lang_pred string, score double", PARSING_BYTES)
+    return docs.withColumns({"lang_pred": answer["lang_pred"], "score": answer["score"]})
 
 
 def _letter(char: str) -> int:

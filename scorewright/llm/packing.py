@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from scorewright.llm.frames import spare_name
 from scorewright.workspace import Scratch, as_table
 
+# Each side of a sweep has at most this many ranges, or one per size. Only counts are gathered.
 MAX_RANGES = 2**19
+# The bound on new sequences is tried at no more lengths than this.
 MAX_BOUND_LENGTHS = 1024
 # Gaps offer at most this many times the slots that the waiting pieces need.
 SLOT_SURPLUS = 4
