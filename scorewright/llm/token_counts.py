@@ -61,12 +61,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_frequent: int = MAX_FREQUE
         F.octet_length(raw_text()).cast("long").alias("n_bytes"),
         valid_text().alias("text"),
     ).mapInArrow(partial(_join_frequent, definition, frequent), _PARTS)
-    # The subtotal of each document passes through the join under a key of its own.
-    salted = parts.withColumn("salt", F.expr("if(n_bytes IS NULL, 0, hash(doc_id, text_hash))"))
-    # Always 0. A literal would become a filter, and so drop out of the shuffle's key.
-    rare = vocabulary.where(~is_frequent).withColumn("salt", F.expr("least(pieces, 0)"))
+    # Each subtotal passes through the join under a key of its own, which no pre-token can be.
+    key = F.coalesce("pre_token", F.concat_ws(" ", F.lit("subtotal"), *_DOCUMENT))
     totals = (
-        salted.join(rare, ["pre_token", "salt"], "left")
+        parts.withColumn("pre_token", key)
+        .join(vocabulary.where(~is_frequent), "pre_token", "left")
         .groupBy(*_DOCUMENT)
         .agg(
             F.max("n_bytes").alias("n_bytes"),
@@ -116,7 +115,7 @@ def _join_frequent(
         distinct, row, term, n = frequencies(*tokenizer.pre_tokens(block["text"]))
         n_pieces = pieces[positions_in(known, distinct)][term]
         subtotals = np.bincount(row, n * n_pieces, len(block)).astype(np.int64)
-        yield _parts(block, pa.repeat("", len(block)), subtotals, block["n_bytes"])
+        yield _parts(block, pa.nulls(len(block), pa.string()), subtotals, block["n_bytes"])
 
         rare = np.flatnonzero(n_pieces == 0)
         owners = block.select(_DOCUMENT).take(row[rare])
