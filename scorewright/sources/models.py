@@ -15,6 +15,13 @@ from scorewright.sources.screening import BadInputError
 from scorewright.sources.tables import MODELS
 from scorewright.workspace import small_frame
 
+# A model has as many weights as its indices or its layers call for.
+_WELL_SHAPED = f"""(
+    (indices IS NULL OR size(indices) = size(weights) AND indices = sort_array(indices))
+    AND (kind != '{NETWORK}' OR forall(layers, size -> size > 0) AND size(weights) = aggregate(
+        transform(layers, (size, at) -> zeroifnull((double(get(layers, at - 1)) + 1) * size)),
+        0D, (total, more) -> total + more)))"""
+
 
 def save_models(spark: SparkSession, models: Iterable[Model], output: str) -> str:
     """Write models to ``output/model``, replacing any saved there before, and return that path."""
@@ -33,11 +40,14 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model
     models = read_models(spark, path)
     if name is not None:
         models = models.where(F.col("model_name") == name)
-    found = [Model(**row.asDict()) for row in _sound(models).take(2)]
+    found = _finite(models).selectExpr("struct(*) AS model", f"{_WELL_SHAPED} AS fits").take(2)
     if len(found) != 1:
-        problem = "several models, so name one" if found else "no such model with sound weights"
+        problem = "several models, so name one" if found else "no such model with finite weights"
         raise BadInputError(f"{path} holds {problem}")
-    return found[0]
+    [(model, fits)] = found
+    if not fits:
+        raise BadInputError(f"The weights of {model.model_name} do not fit its layers or indices")
+    return Model(**model.asDict())
 
 
 def logistic_models(models: DataFrame, width: int) -> DataFrame:
@@ -63,15 +73,11 @@ def networks_between(models: DataFrame, n_inputs: int, n_classes: int) -> DataFr
 
 
 def _sound(models: DataFrame) -> DataFrame:
-    """The models whose weights are all finite, and as many as their layers or indices call for.
-
-    A non-finite threshold counts as cleared.
-    """
-    links = "transform(layers, (size, at) -> zeroifnull((double(get(layers, at - 1)) + 1) * size))"
-    undamaged = f"""
-        size(weights) > 0 AND forall(weights, weight -> {finite("weight")})
-        AND (indices IS NULL OR size(indices) = size(weights) AND indices = sort_array(indices))
-        AND (kind != '{NETWORK}' OR forall(layers, size -> size > 0)
-             AND size(weights) = aggregate({links}, 0D, (total, more) -> total + more))"""
+    return _finite(models).where(_WELL_SHAPED)
+
+
+def _finite(models: DataFrame) -> DataFrame:
+    """The models that have weights, all finite. A non-finite threshold counts as cleared."""
+    undamaged = f"size(weights) > 0 AND forall(weights, weight -> {finite('weight')})"
     threshold = F.when(all_finite("threshold"), F.col("threshold"))
     return models.where(undamaged).withColumn("threshold", threshold)

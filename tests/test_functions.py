@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.functions import formulas, numbers, text
+from scorewright.functions import formulas, globs, numbers, text
 from scorewright.functions.columns import derive
 from tests.support import frame_of
 
@@ -69,4 +69,4 @@ def test_derived_columns_keep_odd_names_and_refuse_to_shadow_any(spark):
 @pytest.mark.parametrize("glob", ["{a,b", "a[0-9"])
 def test_a_broken_file_pattern_is_refused(spark, glob):
     with pytest.raises(ValueError, match="Unclosed"):
-        text.matches_glob(F.col("path"), glob)
+        globs.matches_glob(F.col("path"), glob)

@@ -103,7 +103,8 @@ def test_sparse_vectors_equal_those_of_the_built_in_reader(spark, tmp_path):
     folder = write_files(tmp_path, {"a.txt": "\n".join(texts)})
     expected = spark.read.format("libsvm").option("numFeatures", 5).load(folder)
     examples = good_lines(parse_sparse(lines_frame(spark, texts)))
-    actual = examples.select("label", vector_to_array(sparse_vector(5)))
+    all_five = spark.sparkContext.broadcast([1, 2, 3, 4, 5])
+    actual = examples.select("label", vector_to_array(sparse_vector(all_five)))
     assert actual.collect() == expected.select("label", vector_to_array("features")).collect()
 
 
