@@ -40,6 +40,19 @@ def blocks(
             yield batch[part]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches joined into larger ones, each closed as soon as it has ``n_rows``."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= n_rows:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by an integer ``key`` anew, so that no key spans two."""
     held: list[pa.RecordBatch] = []

@@ -22,10 +22,10 @@ def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     A root itself gets no row. Each step contracts the edges within every task, and then points each
     edge at its parent's parent. That ends, in a logarithmic number of steps, when only stars are
-    left. Edges are dealt by their larger end, so those of a huge star never meet in one task.
+    left. Edges are dealt by their first end, so those of a huge star never meet in one task as long
+    as ``links`` names its centre second.
     """
-    edges = links.toDF("node", "root")
-    edges, spent = edges.mapInArrow(_contract, edges.schema), []
+    edges, spent = links.toDF("node", "root"), []
     while True:
         dealt = edges.repartition("node").sortWithinPartitions("node")
         forest = scratch.table(dealt.mapInArrow(_contract, edges.schema))

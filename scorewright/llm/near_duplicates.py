@@ -36,7 +36,7 @@ from scorewright.llm.order_minhash import signatures, spanning_links
 from scorewright.workspace import Scratch, as_table
 
 # A block has room for this many short texts. A long one has the ``weight`` of several.
-MAX_BLOCK_MEMBERS = 1024
+MAX_BLOCK_MEMBERS = 512
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class Nearness:
     threshold: float = 0.8
     n_tables: int = 20
     n_minima: int = 3
-    block_shingles: int = 2**20
+    block_shingles: int = 2**19
 
 
 def group_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:

@@ -60,7 +60,10 @@ def occurrence_labelled(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray
 def spanning_links(
     shingles: np.ndarray, offsets: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int]]:
-    """Pairs of similar sequences, just enough to connect all that such pairs can connect."""
+    """Pairs of similar sequences, just enough to connect all that such pairs can connect.
+
+    No sequence is the first of more than one pair.
+    """
     sequences, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
     shared = _shared_counts(shingles, offsets) if len(sizes) > 2 else np.minimum.outer(sizes, sizes)
     unreached = np.ones(len(sizes), bool)
@@ -74,7 +77,7 @@ def spanning_links(
                 if similar(sequences[one], sequences[other], threshold):
                     unreached[other] = False
                     frontier.append(other)
-                    yield one, other
+                    yield other, one
 
 
 def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:

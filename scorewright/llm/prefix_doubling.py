@@ -12,7 +12,6 @@ for a run of ``n`` suffixes. Spark shuffles and sorts runs; only tasks spell the
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from scorewright.llm.arrays import (
     GOLDEN_RATIO,
     binaries,
     flat_bytes,
+    gathered,
     mixed,
     offsets_of,
     owners,
@@ -32,7 +32,13 @@ from scorewright.llm.arrays import (
     whole_groups,
 )
 from scorewright.llm.frames import look_up
-from scorewright.llm.windows import Runs, doubling_shifts, leading_words, minimizer_runs
+from scorewright.llm.windows import (
+    RUNS_AT_ONCE,
+    Runs,
+    doubling_shifts,
+    leading_words,
+    minimizer_runs,
+)
 from scorewright.workspace import Scratch
 
 FIRST_PREFIX = 25
@@ -40,7 +46,6 @@ MINIMIZER_BYTES = 8
 MAX_BUCKET_SUFFIXES = 2**20
 BUCKETS_PER_LIMIT = 16
 SUFFIXES_AT_ONCE = 2**16
-STRIPS_PER_SUM = 64
 # Runs of pairs are cut wherever the first rank is a multiple of this, which bounds a sort group.
 CELL_RANKS = 128
 
@@ -80,12 +85,14 @@ def _first_ranks(regions: DataFrame, length: int, max_bucket: int, scratch: Scra
             yield runs, (mixed(runs.key) % np.uint64(n_buckets)).view(np.int64)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strips = (pa.table({"bucket": bucket, "n": runs.n}) for runs, bucket in bucketed(batches))
-        totals = pa.table({"bucket": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})
-        while part := list(islice(strips, STRIPS_PER_SUM)):
-            summed = pa.concat_tables([totals, *part]).group_by("bucket", use_threads=False)
-            totals = summed.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-        yield from totals.to_batches()
+        strips = (
+            pa.record_batch({"bucket": bucket, "n": runs.n}) for runs, bucket in bucketed(batches)
+        )
+        seen, loads = np.zeros((2, 0), np.int64)
+        for part in gathered(strips, RUNS_AT_ONCE):
+            seen, which = np.unique(np.append(seen, part["bucket"]), return_inverse=True)
+            loads = np.bincount(which, np.append(loads, part["n"])).astype(np.int64)
+        yield pa.record_batch({"bucket": seen, "n": loads})
 
     def snip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, bucket in bucketed(batches):

@@ -9,7 +9,6 @@ place at the cost of one row per run.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,7 @@ from scorewright.llm.arrays import (
     GOLDEN_RATIO,
     blocks,
     flat_bytes,
+    gathered,
     mixed,
     ranges,
     run_offsets,
@@ -28,7 +28,7 @@ from scorewright.llm.arrays import (
 )
 
 STRIP_BYTES = 2**17
-STRIPS_AT_ONCE = 256
+RUNS_AT_ONCE = 2**19
 
 
 class Runs(NamedTuple):
@@ -73,9 +73,12 @@ def possibly_repeated(regions: DataFrame, length: int) -> DataFrame:
     """
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strips = (runs[2:] for runs in minimizer_runs(batches, length, (length + 1) // 2))
-        while part := list(islice(strips, STRIPS_AT_ONCE)):
-            address, n, key = map(np.concatenate, zip(*part))
+        strips = (
+            pa.record_batch({"key": runs.key, "address": runs.address, "n": runs.n})
+            for runs in minimizer_runs(batches, length, (length + 1) // 2)
+        )
+        for part in gathered(strips, RUNS_AT_ONCE):
+            key, address, n = (column.to_numpy().copy() for column in part.columns)
             order = np.argsort(key, kind="stable")
             same = np.flatnonzero(key[order[1:]] == key[order[:-1]])
             settled = np.zeros(len(key), bool)
