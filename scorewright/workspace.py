@@ -19,8 +19,12 @@ from pyspark.sql.types import StructType
 
 from scorewright.sources.folders import Location
 
-# Once a table is written nothing reads the shuffles behind it, so they need not wait for a GC.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written nothing reads the shuffles behind it, so they need not wait for a GC.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of a Python task hold several Arrow batches at once, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # A task with fewer numbers than this costs more to schedule than to run; one with more outgrows
 # the cache of its executor.
 MIN_TASK_VALUES = 2**16
@@ -118,7 +122,7 @@ class Scratch:
 
 
 def _written(frame: DataFrame, folder: str) -> DataFrame:
-    with settings(frame.sparkSession, _DROP_SHUFFLES):
+    with settings(frame.sparkSession, _WHILE_WRITING):
         frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
