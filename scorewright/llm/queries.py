@@ -21,7 +21,7 @@ from scorewright.llm.tables import read_corpus_table
 from scorewright.llm.token_counts import count_tokens
 from scorewright.llm.tokens import read_tokenizer
 from scorewright.llm.toxicity import Lexicon, score_toxicity
-from scorewright.workspace import fresh_folder
+from scorewright.workspace import fresh_folder, spread
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -44,14 +44,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it exceeds a training sequence."""
-    docs = read_corpus_table(spark, folder, "documents")
-    counts = count_tokens(docs, read_tokenizer(TOKENIZER_FILE))
+    counts = count_tokens(_spread_documents(spark, folder), read_tokenizer(TOKENIZER_FILE))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, and where it names one of the three base ones."""
-    scanned = scan_licenses(read_corpus_table(spark, folder, "documents"), BASE_RULES + RULES)
+    scanned = scan_licenses(_spread_documents(spark, folder), BASE_RULES + RULES)
     base = F.filter("detections", lambda each: each["rule_no"] < len(BASE_RULES))
     return scanned.withColumn("base", base).selectExpr(
         "doc_id",
@@ -67,7 +66,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark passages, of which items, and how completely."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = _spread_documents(spark, folder)
     return find_leaks(docs, read_corpus_table(spark, folder, "benchmark")).select(
         "doc_id",
         "contaminated",
@@ -85,7 +84,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(read_corpus_table(spark, folder, "documents"))
+    return packed_pieces(_spread_documents(spark, folder))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +132,11 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def _spread_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for work so costly that even a table of one file is worth sharing out."""
+    return spread(read_corpus_table(spark, folder, "documents"), "doc_id")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves this remainder; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
