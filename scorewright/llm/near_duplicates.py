@@ -36,7 +36,9 @@ from scorewright.llm.order_minhash import signatures, spanning_links
 from scorewright.workspace import Scratch, as_table
 
 # A block has room for this many short texts. A long one has the ``weight`` of several.
-MAX_BLOCK_MEMBERS = 512
+MAX_BLOCK_MEMBERS = 1024
+# A bucket that does not fit a block is first cut this finely, which spreads it evenly over tasks.
+FIRST_BLOCK_MEMBERS = 128
 
 
 @dataclass(frozen=True)
@@ -129,13 +131,15 @@ def _bucket_members(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The texts in each distinct bucket of several. A bucket is named by a hash of its members."""
     facts = ("digest", "doc_id", "n_rows", "n_firsts", "weight")
     entries = texts.select(*facts, F.explode("signatures").alias("key"))
+    weight = F.sum("weight")
+    n_blocks = F.when(weight > MAX_BLOCK_MEMBERS, F.ceil(weight / FIRST_BLOCK_MEMBERS)).otherwise(1)
     # The leader differs from bucket to bucket, so an untypical member cannot lead them all.
     buckets = scratch.table(
         entries.groupBy("key")
         .agg(
             F.count("*").alias("n"),
             F.bit_xor(F.xxhash64("digest")).alias("bucket"),
-            F.ceil(F.sum("weight") / MAX_BLOCK_MEMBERS).alias("n_blocks"),
+            n_blocks.alias("n_blocks"),
             F.min(F.hash("digest", "key")).alias("leader"),
         )
         .where("n > 1")
