@@ -249,7 +249,7 @@ cc-by          permits unrestricted use distribution and reproduction in any med
 proprietary    no part of this (publication|book|work|document) may be reproduced
 proprietary    unauthori[sz]ed (copying|reproduction) ([a-z]+ ){0,6}is strictly prohibited
 proprietary    may not be published broadcast rewritten or redistributed
-proprietary    without the (express |prior ){1,2}written (permission|consent) of the (publisher|author)
+proprietary    without the (express |prior ){1,2}written (permission|consent) of the publishers?
 """
 
 # Denials, and names that have nothing to do with licences.

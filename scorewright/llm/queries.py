@@ -71,7 +71,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         "contaminated",
         F.size("leaks").alias("n_items"),
-        F.col("leaks.item_id").alias("item_ids"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
         F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
     )
 

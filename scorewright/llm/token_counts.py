@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,8 +99,7 @@ def _count_pieces(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = BatchTokenizer(definition.value)
     for batch in batches:
-        id_bytes = pc.binary_length(tokenizer.ids_of(batch["pre_token"])).to_numpy()
-        yield batch.append_column("pieces", pa.array(id_bytes // 4))
+        yield batch.append_column("pieces", tokenizer.count_pieces(batch["pre_token"]))
 
 
 def _join_frequent(

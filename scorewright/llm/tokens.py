@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -83,14 +84,21 @@ class BatchTokenizer:
         pieces, counts = zip(*(self._split(texts[part]) for part in byte_slices(texts)))
         return pa.concat_arrays(pieces), offsets_of(np.concatenate(counts))
 
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """The number of tokens of each pre-token."""
+        tokenize, special = self._tokenizer.model.tokenize, self._special_ids
+        counts = (
+            1 if plain in special else len(tokenize(spelling))
+            for plain, spelling in self._with_spellings(pre_tokens)
+        )
+        return pa.array(counts, pa.int32())
+
     def ids_of(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as little-endian unsigned 32-bit integers."""
-        data, offsets = flat_bytes(pre_tokens)
-        spelled = Texts(self._spelling.take(data), offsets).strings().to_pylist()
         tokenize, special = self._tokenizer.model.tokenize, self._special_ids
         ids = [
             (special[plain],) if plain in special else [token.id for token in tokenize(spelling)]
-            for plain, spelling in zip(pre_tokens.to_pylist(), spelled)
+            for plain, spelling in self._with_spellings(pre_tokens)
         ]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return binaries(np.fromiter(chain.from_iterable(ids), "<u4"), 4 * offsets_of(sizes))
@@ -108,6 +116,11 @@ class BatchTokenizer:
         data, by_pre_token = flat_bytes(table.take(positions).take(distinct.indices))
         return data.view("<u4"), by_pre_token[by_text] // 4
 
+    def _with_spellings(self, pre_tokens: pa.Array) -> Iterator[tuple[str, str]]:
+        data, offsets = flat_bytes(pre_tokens)
+        spelled = Texts(self._spelling.take(data), offsets).strings()
+        return zip(pre_tokens.to_pylist(), spelled.to_pylist())
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         points, offsets = Texts.of(texts)
         specials = [

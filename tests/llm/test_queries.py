@@ -79,7 +79,7 @@ def test_documents_that_quote_an_item_are_contaminated(spark, small_tables, docs
     rows = per_document(queries.benchmark_leaks(spark, small_tables), docs)
     for row in rows.itertuples():
         quoted = items.item_id[items.text.map(row.text.__contains__)]
-        assert set(quoted) <= set(row.item_ids)
+        assert set(map(str, quoted)) <= set(row.items.split(","))
     assert 0 < rows.contaminated.mean() < 0.1
 
 
