@@ -9,6 +9,7 @@ queries that probe it in blocks of bounded size, and each such tile is one ``dim
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,13 +97,14 @@ def search(
 ) -> DataFrame:
     """Like ``nearest_neighbours``, in ``n_probes`` lists, or more if those hold under ``k`` others.
 
-    A tile has about ``shard_values`` stored numbers and at most about ``block_queries`` queries.
+    Tiles are even, with up to about ``shard_values`` stored numbers and ``block_queries`` queries.
     """
     if k < 1:
         raise ValueError("k must be positive")
     rotation = index.rotation
     width = len(rotation)
-    shard_rows = max(1, shard_values // width)
+    n_rows = int(index.list_sizes.sum())
+    shard_rows = math.ceil(n_rows / math.ceil(n_rows * width / shard_values))
     vectors = usable_vectors(queries, width)
     routed = as_table(_routed(index, vectors, k, n_probes, shard_rows), "probes")
     loads = as_table(routed.groupBy("shard").count(), "shard-loads")
