@@ -36,6 +36,8 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 
     The file must be byte-level BPE with the standard split and no normaliser.
     """
+    if not file.endswith(".json"):
+        raise ValueError(f"{file} is not a JSON file of the tokenizers library")
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text("utf-8")
     parts = json.loads(definition)
     split = parts["pre_tokenizer"] or {}

@@ -62,3 +62,5 @@ def test_an_empty_table_has_no_counts(spark, definition):
 def test_a_tokenizer_that_splits_otherwise_is_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         read_tokenizer("word_bpe_49k.json")
+    with pytest.raises(ValueError, match="not a JSON file"):
+        read_tokenizer("piece_bpe_32k.model")
