@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from scorewright import workspace
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -33,6 +35,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def scratch_files(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[], set[Path]]:
+    """Lists the files that this session, and no other, has in the shared folder."""
+    workspace.shared_folder(spark)
+    own = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(own))
+    return lambda: {path for path in own.rglob("*") if path.is_file()}
+
+
 def standard_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

@@ -39,7 +39,6 @@ from tests.support import (
     part_files,
     probability,
     run_sql,
-    scratch_files,
     weights_of,
     write_files,
 )
@@ -207,16 +206,16 @@ def test_data_wider_than_the_input_layer_is_reported_with_its_true_width(spark,
         train_network(spark, source, output, network, JobSettings(strict=True))
 
 
-def test_a_wide_job_finds_a_signal_at_any_index_and_leaves_no_scratch(spark, tmp_path):
+def test_a_wide_job_finds_a_signal_at_any_index_and_leaves_no_scratch(spark, tmp_path, scratch_files):
     chance = np.random.default_rng(0)
     telling = {0: 2_000_000, 1: 2**31 - 1}
     texts = [
         f"{label} {chance.integers(1, 500)}:1 {chance.integers(500, 10**6)}:1 {telling[label]}:1\n"
         for label in [0, 1] * 200
     ]
-    source, before = write_files(tmp_path / "in", {"a.txt": "".join(texts)}), scratch_files(spark)
+    source, before = write_files(tmp_path / "in", {"a.txt": "".join(texts)}), scratch_files()
     report = train_wide(spark, source, str(tmp_path))
-    assert scratch_files(spark) == before
+    assert scratch_files() == before
     assert [report.figures[name] for name in ("n_good", "n_bad", "width")] == [400, 0, 2**31 - 1]
     assert report.figures["error_rate"] == 0
 

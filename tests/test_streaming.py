@@ -23,7 +23,7 @@ from scorewright.streaming.lines import LineIntake, LineScorer
 from scorewright.streaming.sources import first_start, watch_lines, watch_table
 from scorewright.streaming.tables import BatchLog, TotalsTable
 from scorewright.streaming.words import BatchSizes, BatchWordCounts, LiveWordCounts, WordTotals
-from tests.support import assert_same_table, frame_of, run_sql, scratch_files, write_files
+from tests.support import assert_same_table, frame_of, run_sql, write_files
 
 
 def deliveries(tables, name, folder, count=3):
@@ -117,13 +117,13 @@ def test_a_log_is_compacted_across_restarts_and_failures(spark, tmp_path, monkey
     assert len(list(tmp_path.iterdir())) < 16
 
 
-def test_ten_scored_batches_leave_no_scratch(spark, tmp_path):
+def test_ten_scored_batches_leave_no_scratch(spark, tmp_path, scratch_files):
     source = write_files(tmp_path / "in", {str(number): "0,5,1\n" for number in range(10)})
-    before = scratch_files(spark)
+    before = scratch_files()
     job = LineScorer(spark, str(tmp_path / "out"), [Model("any", LOGISTIC, [1.0, 0.0])], width=2)
     job.catch_up(watch_lines(spark, source, max_files=1))
     assert job.scores().count() == len(list((tmp_path / "out/scores").iterdir())) == 10
-    assert scratch_files(spark) == before
+    assert scratch_files() == before
 
 
 def test_only_complete_batches_count_even_where_markers_are_off(spark, tmp_path):

@@ -20,7 +20,6 @@ from scorewright.workspace import (
     shared_folder,
     spread,
 )
-from tests.support import scratch_files
 
 OPEN_ENDED = [
     name
@@ -48,14 +47,14 @@ def test_fresh_folders_differ_and_lie_in_the_shared_one(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
-def test_a_block_releases_its_own_scratch_and_no_other(spark):
+def test_a_block_releases_its_own_scratch_and_no_other(spark, scratch_files):
     kept = as_table(spark.range(3), "kept")
-    before = scratch_files(spark)
+    before = scratch_files()
     with scratch_released(), Scratch(spark, "own") as scratch:
         scratch.table(checkpointed(spark.range(5)))
         run_together(spark, [lambda: as_table(spark.range(4), "threaded")])
-        assert scratch_files(spark) > before
-    assert scratch_files(spark) == before and kept.count() == 3
+        assert scratch_files() > before
+    assert scratch_files() == before and kept.count() == 3
 
 
 def test_packed_rows_get_tasks_in_proportion_to_their_size(spark):
