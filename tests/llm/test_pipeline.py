@@ -8,7 +8,7 @@ import corpus_pipeline
 from scorewright.sources.tables import table_path
 from scorewright.workspace import as_table
 from tests.llm.corpus import assert_own_columns_kept, documents, odd_documents, prose, reworded
-from tests.support import frame_of, scratch_files
+from tests.support import frame_of
 
 PASSAGE, ITEM = prose(60, "passage"), prose(30, "item")
 PLANTED = [
@@ -54,9 +54,9 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert Counter(row.doc_id for row in pieces) == Counter(number for number, _ in kept)
 
 
-def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path, scratch_files):
     write_tables(spark, str(tmp_path), [])
-    before = scratch_files(spark)
+    before = scratch_files()
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and "sequence_id" in result.columns
-    assert len({file.parent for file in scratch_files(spark) - before}) == 1
+    assert len({file.parent for file in scratch_files() - before}) == 1
