@@ -206,7 +206,7 @@ def test_data_wider_than_the_input_layer_is_reported_with_its_true_width(spark,
         train_network(spark, source, output, network, JobSettings(strict=True))
 
 
-def test_a_wide_job_finds_a_signal_at_any_index_and_leaves_no_scratch(spark, tmp_path, scratch_files):
+def test_a_wide_job_learns_at_any_index_and_leaves_no_scratch(spark, tmp_path, scratch_files):
     chance = np.random.default_rng(0)
     telling = {0: 2_000_000, 1: 2**31 - 1}
     texts = [
