@@ -51,6 +51,7 @@ CELL_RANKS = 128
 
 _RANKS = "address long, rank long, n long"
 _PAIR = ["rank", "next_rank", "n"]
+_PARTS = "array<struct<skip long, size long, first long>>"
 
 
 def tied_suffixes(
@@ -71,7 +72,7 @@ def tied_suffixes(
         pairs = scratch.table(_paired(ranks, shift, text_bits))
         if pairs.isEmpty():
             return pairs.drop("next_rank")
-        ranks = _reranked(pairs)
+        ranks = _reranked(pairs, scratch)
     return ranks
 
 
@@ -183,11 +184,12 @@ def _cut_into_cells(
     return pa.record_batch(columns, ["address", *_PAIR])
 
 
-def _reranked(pairs: DataFrame) -> DataFrame:
+def _reranked(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Sort the pairs, and give each suffix that still ties the least address with its pair.
 
-    Equal runs are sorted once and joined back. Equal pairs lie in runs with the same cell and the
-    same difference of ranks, and such a group has at most CELL_RANKS^2 / 2 distinct runs.
+    Equal runs are sorted once and looked up, so those of a passage in every document never meet in
+    one task. Equal pairs lie in runs with the same cell and the same difference of ranks, and such
+    a group has at most CELL_RANKS^2 / 2 distinct runs.
     """
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,18 +198,21 @@ def _reranked(pairs: DataFrame) -> DataFrame:
                 keys = [ranges(rows[name].to_numpy(), n).view(np.uint64) for name in _PAIR[:2]]
                 has_twin = rows["copies"].to_numpy() > 1
                 row, skip, size, first = _ties(keys, rows["address"].to_numpy(), n, has_twin)
-                columns = [*rows.select(_PAIR).take(row).columns, skip, size, first]
-                yield pa.record_batch(columns, [*_PAIR, "skip", "size", "first"])
+                parts = pa.StructArray.from_arrays([skip, size, first], ["skip", "size", "first"])
+                by_row = run_offsets(row)
+                tied = rows.select([*_PAIR, "copies"]).take(row[by_row[:-1]])
+                yield tied.append_column("parts", pa.ListArray.from_arrays(by_row, parts))
 
-    new_ranks = (
+    new_ranks = scratch.table(
         pairs.groupBy(*_PAIR)
         .agg(F.min("address").alias("address"), F.count("*").alias("copies"))
         .withColumn("group", F.expr(f"xxhash64(rank DIV {CELL_RANKS}, next_rank - rank)"))
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(rank, "rank long, next_rank long, n long, skip long, size long, first long")
+        .mapInArrow(rank, f"rank long, next_rank long, n long, copies long, parts {_PARTS}")
     )
-    return pairs.join(new_ranks, _PAIR).selectExpr(
+    joined, known = look_up(pairs, {key: F.col(key) for key in _PAIR}, new_ranks, "copies")
+    return joined.selectExpr("address", f"inline({known}.parts)").selectExpr(
         "address + skip AS address", "first AS rank", "size AS n"
     )
 
