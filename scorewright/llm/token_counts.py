@@ -25,7 +25,8 @@ from scorewright.llm.tokens import BatchTokenizer, positions_in
 from scorewright.workspace import as_table
 
 MAX_FREQUENT = 2**20
-MAX_FREQUENT_BYTES = 32
+# A pre-token takes one place among the frequent ones for every so many bytes that it has.
+PLACE_BYTES = 32
 TALLYING_BYTES = 2**23
 JOINING_BYTES = 2**22
 
@@ -76,15 +77,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_frequent: int = MAX_FREQUE
 
 
 def _most_frequent(vocabulary: DataFrame, max_frequent: int) -> Column:
-    """A condition that at most ``max_frequent`` pre-tokens meet: the most used short ones."""
-    is_short = F.octet_length("pre_token") <= MAX_FREQUENT_BYTES
-    level = F.floor(4 * F.log2("uses"))
-    n_chosen = 0
-    for lowest, n in sorted(vocabulary.where(is_short).groupBy(level).count().collect())[::-1]:
-        n_chosen += n
-        if n_chosen > max_frequent:
-            return is_short & (level > lowest)
-    return is_short
+    """A condition for the pre-tokens that fill ``max_frequent`` places with the most uses.
+
+    A long one, such as a ruled line, is among them if it is used enough, and so is no hot key.
+    """
+    places = F.ceil(F.octet_length("pre_token") / PLACE_BYTES)
+    level = F.floor(4 * F.log2(F.col("uses") / places))
+    n_taken = 0
+    for lowest, n in sorted(vocabulary.groupBy(level).agg(F.sum(places)).collect())[::-1]:
+        n_taken += n
+        if n_taken > max_frequent:
+            return level > lowest
+    return F.lit(True)
 
 
 def _tally(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,9 +10,10 @@ from tokenizers import Tokenizer
 
 from scorewright.llm import tokens
 from scorewright.llm.queries import TOKENIZER_FILE
-from scorewright.llm.token_counts import count_tokens
+from scorewright.llm.token_counts import _most_frequent, count_tokens
 from scorewright.llm.tokens import BatchTokenizer, read_tokenizer
 from tests.llm.corpus import bag, documents, odd_documents, prose
+from tests.support import frame_of
 
 TRICKY = [*"' \n\t\r\x1c\x85\xa0　sStdm1½é漢!.<|", "re", "ve", "ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=25).map("".join)
@@ -55,6 +56,12 @@ def test_counts_are_exact_however_the_join_is_divided(spark, definition, library
     )
 
 
+def test_a_long_pre_token_in_every_document_is_not_left_to_the_shuffle(spark):
+    rows = [("=" * 80, 10**6), (" the", 10**7), (" rare", 3), ("x" * 10**4, 50)]
+    vocabulary = frame_of(spark, rows, "pre_token string, uses bigint")
+    assert sorted(vocabulary.where(_most_frequent(vocabulary, 4)).collect()) == sorted(rows[:2])
+
+
 def test_an_empty_table_has_no_counts(spark, definition):
     assert count_tokens(documents(spark, []), definition).collect() == []
 
