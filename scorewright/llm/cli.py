@@ -47,7 +47,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     tokens, sequences = _add(commands, "tokens", _tokens), _add(commands, "sequences", _sequences)
     for tokenizing in (tokens, sequences):
-        tokenizing.add_argument("--tokenizer", default=queries.TOKENIZER_FILE, help="a JSON file")
+        tokenizing.add_argument(
+            "--tokenizer", default=queries.TOKENIZER_FILE, help="a .json or .model file"
+        )
     sequences.add_argument("--length", type=int, default=queries.SEQUENCE_TOKENS)
     sequences.add_argument("--end-id", type=int, required=True, help="id after each document")
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from scorewright.llm.arrays import binaries, blocks, offsets_of, owners, ranges
 from scorewright.llm.frames import doc_id, valid_text
 from scorewright.llm.tokens import BatchTokenizer
+from scorewright.llm.vocabularies import Definition
 
 ENCODING_BYTES = 2**21
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: Definition, capacity: int, end_id: int) -> DataFrame:
     """The ids of each text, then ``end_id``, in pieces of at most ``capacity``. This is a map.
 
     Only a longer document is cut, and only its first piece may be short. ``start`` counts the ids

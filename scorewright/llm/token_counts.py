@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from scorewright.llm.arrays import blocks, frequencies
 from scorewright.llm.frames import doc_id, raw_text, repeated, valid_text
 from scorewright.llm.tokens import BatchTokenizer, positions_in
+from scorewright.llm.vocabularies import Definition
 from scorewright.workspace import as_table
 
 MAX_FREQUENT = 2**20
@@ -34,7 +35,9 @@ _DOCUMENT = ("doc_id", "text_hash")
 _PARTS = "doc_id long, text_hash long, pre_token string, n long, n_bytes long"
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, max_frequent: int = MAX_FREQUENT) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: Definition, max_frequent: int = MAX_FREQUENT
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``, for the whole text.
 
     ``tokenizer`` comes from ``read_tokenizer``. ``max_frequent`` bounds the pre-tokens that are

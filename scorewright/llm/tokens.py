@@ -1,55 +1,37 @@
-"""Byte-level BPE tokenizers applied to batches of texts, one distinct pre-token at a time.
+"""Tokenizers applied to batches of texts, one distinct pre-token at a time.
 
-Such a tokenizer first cuts a text into pre-tokens, roughly words, and then encodes each alone. The
-cuts depend only on character classes, so they are found for a whole batch at once, and the
-``tokenizers`` library is asked only about each distinct character and pre-token.
+A tokenizer first cuts a text into pre-tokens, roughly words, and then encodes each alone. So its
+library need only be asked about each distinct pre-token. ``vocabularies`` has both steps for each
+kind of tokenizer file.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import re
-from collections.abc import Iterator
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import PreTokenizer
 
 from scorewright.llm.arrays import binaries, byte_slices, flat_bytes, offsets_of
-from scorewright.llm.letters import SPACE, CharTable, Texts
+from scorewright.llm.vocabularies import Definition, open_vocabulary
 
 MAX_REMEMBERED_PRE_TOKENS = 2**19
 
-_LETTER, _NUMBER, _OTHER, _BLANK = range(4)
-# The endings that form a pre-token with an apostrophe before them.
-_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+def read_tokenizer(file: str, folder: str | None = None) -> Definition:
+    """The content of a ``.json`` file of ``tokenizers``, or a ``.model`` file of ``sentencepiece``.
 
-def read_tokenizer(file: str, folder: str | None = None) -> str:
-    """The JSON of a tokenizer file. A relative name is sought in ``folder`` or ``TOKENIZER_DIR``.
-
-    The file must be byte-level BPE with the standard split and no normaliser.
+    A relative name is sought in ``folder`` or ``TOKENIZER_DIR``. A tokenizer is refused if its
+    pre-tokens cannot be encoded one by one.
     """
-    if not file.endswith(".json"):
-        raise ValueError(f"{file} is not a JSON file of the tokenizers library")
-    definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text("utf-8")
-    parts = json.loads(definition)
-    split = parts["pre_tokenizer"] or {}
-    if (
-        parts["normalizer"]
-        or parts["model"].get("type") != "BPE"
-        or parts["model"].get("dropout")
-        or (split.get("type"), split.get("add_prefix_space")) != ("ByteLevel", False)
-        or not split.get("use_regex", True)
-        or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"])
-    ):
-        raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
+    path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
+    if path.suffix not in (".json", ".model"):
+        raise ValueError(f"{file} is neither a .json nor a .model file")
+    definition = path.read_text("utf-8") if path.suffix == ".json" else path.read_bytes()
+    open_vocabulary(definition)
     return definition
 
 
@@ -62,46 +44,25 @@ def positions_in(table: pa.Array, wanted: pa.Array) -> np.ndarray:
 
 
 class BatchTokenizer:
-    """Gives the library's ids without added special tokens. A special string is its one token."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        # Its cache would never hit, and its memory outlives the tokenizer in a reused worker.
-        self._tokenizer.model._resize_cache(0)
-        added = self._tokenizer.get_added_tokens_decoder()
-        self._special_ids = {token.content: number for number, token in added.items()}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._classes = CharTable(partial(_class_of, self._tokenizer.pre_tokenizer))
+    """Gives the library's ids without added special tokens, truncation or padding."""
+
+    def __init__(self, definition: Definition):
+        self._vocabulary = open_vocabulary(definition)
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.binary())
 
-        # The vocabulary spells printable bytes as themselves, and the others from U+0100 on.
-        hidden = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
-        self._spelling = np.arange(256, dtype=np.int32)
-        self._spelling[hidden] = 256 + np.arange(len(hidden))
-
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all the texts, end to end, and their offsets by text."""
-        pieces, counts = zip(*(self._split(texts[part]) for part in byte_slices(texts)))
+        pieces, counts = zip(*(self._vocabulary.split(texts[part]) for part in byte_slices(texts)))
         return pa.concat_arrays(pieces), offsets_of(np.concatenate(counts))
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of tokens of each pre-token."""
-        tokenize, special = self._tokenizer.model.tokenize, self._special_ids
-        counts = (
-            1 if plain in special else len(tokenize(spelling))
-            for plain, spelling in self._with_spellings(pre_tokens)
-        )
-        return pa.array(counts, pa.int32())
+        return pa.array(map(len, self._vocabulary.encode(pre_tokens)), pa.int32())
 
     def ids_of(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as little-endian unsigned 32-bit integers."""
-        tokenize, special = self._tokenizer.model.tokenize, self._special_ids
-        ids = [
-            (special[plain],) if plain in special else [token.id for token in tokenize(spelling)]
-            for plain, spelling in self._with_spellings(pre_tokens)
-        ]
+        ids = list(self._vocabulary.encode(pre_tokens))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return binaries(np.fromiter(chain.from_iterable(ids), "<u4"), 4 * offsets_of(sizes))
 
@@ -117,53 +78,3 @@ class BatchTokenizer:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), table
         data, by_pre_token = flat_bytes(table.take(positions).take(distinct.indices))
         return data.view("<u4"), by_pre_token[by_text] // 4
-
-    def _with_spellings(self, pre_tokens: pa.Array) -> Iterator[tuple[str, str]]:
-        data, offsets = flat_bytes(pre_tokens)
-        spelled = Texts(self._spelling.take(data), offsets).strings()
-        return zip(pre_tokens.to_pylist(), spelled.to_pylist())
-
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        points, offsets = Texts.of(texts)
-        specials = [
-            (start + match.start(), start + match.end())
-            for start, text in zip(offsets.tolist(), texts.to_pylist())
-            for match in self._special.finditer(text)
-        ]
-        edges = np.zeros(len(points) + 1, bool)
-        edges[offsets] = True
-        edges[list(chain.from_iterable(specials))] = True
-        starts = _pre_token_starts(points, self._classes(points).astype(np.int8), edges)
-        for first, end in specials:
-            starts[first + 1 : end] = False
-
-        cuts = np.flatnonzero(starts)
-        return Texts(points, cuts).strings(), np.diff(np.searchsorted(cuts, offsets))
-
-
-def _class_of(splitter: PreTokenizer, char: str) -> int:
-    """The class of the characters that the library keeps in one pre-token with this one."""
-    for probe, kind in {"a": _LETTER, "1": _NUMBER, "!": _OTHER}.items():
-        if len(splitter.pre_tokenize_str(probe + char)) == 1:
-            return kind
-    return _BLANK
-
-
-def _pre_token_starts(points: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Mark the characters that start a pre-token, and the end. Nothing reaches across ``edges``."""
-    starts = edges.copy()
-    # A new class starts a pre-token, but a single space before it belongs to that pre-token.
-    starts[1:-1] |= (classes[1:] != classes[:-1]) & (points[:-1] != SPACE)
-    # A run of white space gives up its last character if something follows.
-    blank = classes == _BLANK
-    starts[:-2] |= blank[:-1] & ~blank[1:] & ~edges[1:-1]
-
-    apostrophes = np.flatnonzero(starts[:-1] & (points == ord("'")))
-    for ending in _CONTRACTIONS:
-        at = apostrophes
-        for shift, letter in enumerate(ending, 1):
-            at = at[~edges[at + shift]]
-            at = at[points[at + shift] == ord(letter)]
-        starts[at + 1] = False
-        starts[at + 1 + len(ending)] = True
-    return starts

@@ -1,4 +1,4 @@
-"""Token ids and counts against the tokenizers library."""
+"""Token ids and counts against the tokenizers and sentencepiece libraries."""
 
 from collections import Counter
 
@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Metaspace
 
 from scorewright.llm import tokens
 from scorewright.llm.queries import TOKENIZER_FILE
@@ -15,6 +17,7 @@ from scorewright.llm.tokens import BatchTokenizer, read_tokenizer
 from tests.llm.corpus import bag, documents, odd_documents, prose
 from tests.support import frame_of
 
+OTHER_FILES = ["word_bpe_49k.json", "piece_bpe_32k.model"]
 TRICKY = [*"' \n\t\r\x1c\x85\xa0　sStdm1½é漢!.<|", "re", "ve", "ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
@@ -66,8 +69,44 @@ def test_an_empty_table_has_no_counts(spark, definition):
     assert count_tokens(documents(spark, []), definition).collect() == []
 
 
-def test_a_tokenizer_that_splits_otherwise_is_refused():
-    with pytest.raises(ValueError, match="not a plain byte-level"):
-        read_tokenizer("word_bpe_49k.json")
-    with pytest.raises(ValueError, match="not a JSON file"):
-        read_tokenizer("piece_bpe_32k.model")
+def encoder_of(file):
+    definition = read_tokenizer(file)
+    if file.endswith(".model"):
+        return SentencePieceProcessor(model_proto=definition).encode
+    library = Tokenizer.from_str(definition)
+    return lambda text: library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("file", OTHER_FILES)
+def test_ids_of_other_kinds_of_tokenizer_equal_their_librarys(file):
+    tokenizer, encode = BatchTokenizer(read_tokenizer(file)), encoder_of(file)
+
+    @given(st.lists(TEXTS, min_size=1, max_size=8))
+    @example(["", " ", "  a  b\n c \u2581x ", "<s>a", "A<|endoftext|>B <|ENDOFTEXT|>", "e\u0301"])
+    @settings(max_examples=500, deadline=None, database=None)
+    def check(texts):
+        ids, offsets = tokenizer.encode(pa.array(texts))
+        for text, start, end in zip(texts, offsets, offsets[1:]):
+            assert ids[start:end].tolist() == encode(text)
+
+    check()
+
+
+@pytest.mark.parametrize("file", OTHER_FILES)
+def test_counts_of_other_kinds_of_tokenizer_are_exact(spark, file):
+    rows, encode = [*odd_documents(20_000), (1, "".join(TRICKY))], encoder_of(file)
+    counts = count_tokens(documents(spark, rows), read_tokenizer(file), max_frequent=300)
+    assert bag(counts, "doc_id", "n_tokens") == Counter(
+        (number, len(encode(text or ""))) for number, text in rows
+    )
+
+
+@pytest.mark.parametrize("split", [None, Metaspace(prepend_scheme="first")], ids=["none", "first"])
+def test_a_tokenizer_without_independent_pre_tokens_is_refused(definition, split, tmp_path):
+    altered = Tokenizer.from_str(definition)
+    altered.pre_tokenizer = split
+    altered.save(str(tmp_path / "altered.json"))
+    with pytest.raises(ValueError, match="each word alone"):
+        read_tokenizer("altered.json", str(tmp_path))
+    with pytest.raises(ValueError, match="neither a .json nor a .model"):
+        read_tokenizer("byte_bpe_50k.tiktoken")
