@@ -6,8 +6,10 @@
 4. The groups are the connected components of the links.
 
 A bucket too large for one task is verified in blocks, each with one common member, which usually
-joins them all. Whatever then lies outside its largest group is held against every other member,
-block by block. So no candidate is dropped, and a huge family of near copies costs linear time.
+joins them all. If it does not, members that share too few shingles with all other groups together
+are set aside, as they can gain no link. Whatever still lies outside the largest group is held
+against every other member, block by block. So no link is lost, and neither a huge family of near
+copies nor a crowd of different texts with the same boilerplate costs more than linear time.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ MAX_BLOCK_MEMBERS = 1024
 # A bucket that does not fit a block is first cut this finely, which spreads it evenly over tasks.
 FIRST_BLOCK_MEMBERS = 128
 
+_HALVES = ("shingles", "upper_halves")
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -94,9 +98,7 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
 
         crowded = members.where("n_blocks > 1")
         if not crowded.isEmpty():
-            dealt = _outsiders_first(crowded, linked, scratch)
-            tiles = _block_pairs(dealt.join(shingles, "digest"))
-            linked = roots(linked.union(_links(tiles, nearness)), scratch)
+            linked = _linked_across_blocks(crowded, shingles, linked, nearness, scratch)
         return as_table(_named_classes(texts, linked, scratch), "classes")
 
 
@@ -156,18 +158,21 @@ def _bucket_members(texts: DataFrame, scratch: Scratch) -> DataFrame:
 def _shingles(
     docs: DataFrame, members: DataFrame, nearness: Nearness, scratch: Scratch
 ) -> DataFrame:
-    """The shingle sequence, as 32-bit hashes, of each text that is in a bucket."""
+    """The shingle sequence of each text that is in a bucket, as the two halves of its hashes.
+
+    The lower halves, ``shingles``, are enough to compare two texts.
+    """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             hashes, offsets = shingle_hashes(folded(block["text"]), nearness.shingle_words)
-            shingles = binaries(hashes.astype(np.uint32), 4 * offsets)
-            yield pa.record_batch({"digest": block["digest"], "shingles": shingles})
+            halves = [binaries(h.astype(np.uint32), 4 * offsets) for h in (hashes, hashes >> 32)]
+            yield pa.record_batch([block["digest"], *halves], ["digest", *_HALVES])
 
     wanted = scratch.table(members.select("digest", "doc_id", "n_rows", "n_firsts").distinct())
     texts, _ = first_rows(docs, wanted)
     rows = texts.select(text_digest().alias("digest"), valid_text().alias("text"))
-    return rows.mapInArrow(shingle, "digest binary, shingles binary")
+    return rows.mapInArrow(shingle, "digest binary, shingles binary, upper_halves binary")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -177,6 +182,52 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", block).withColumn("tile", F.xxhash64("bucket", "block"))
 
 
+def _linked_across_blocks(
+    crowded: DataFrame, shingles: DataFrame, linked: DataFrame, nearness: Nearness, scratch: Scratch
+) -> DataFrame:
+    """Extend ``linked`` by the links between members that were dealt into different blocks."""
+    unsettled = scratch.table(_outsiders_first(crowded, linked, scratch))
+    if unsettled.isEmpty():
+        return linked
+    texts = unsettled.select("digest", "root").distinct().join(shingles, "digest")
+    linkable = scratch.table(_linkable(texts, nearness.threshold, scratch))
+    if linkable.isEmpty():
+        return linked
+    dealt = _outsiders_first(unsettled.join(linkable, "digest"), linked, scratch)
+    tiles = _block_pairs(dealt.join(shingles, "digest"))
+    return roots(linked.union(_links(tiles, nearness)), scratch)
+
+
+def _linkable(texts: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The ``digest`` of each text that may yet be similar to one of another ``root``.
+
+    That takes a match for the share ``threshold`` of its shingles, so as many must occur under
+    other roots.
+    """
+
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "shingles"):
+            (lower, offsets), (upper, _) = (flat_bytes(block[half]) for half in _HALVES)
+            hashes = upper.view(np.int32).astype(np.int64) << 32 | lower.view(np.uint32)
+            by_text = pa.ListArray.from_arrays(offsets // 4, hashes)
+            yield block.select(["digest", "group"]).append_column("hashes", by_text)
+
+    uses = (
+        texts.select("digest", F.xxhash64("root").alias("group"), *_HALVES)
+        .mapInArrow(rejoin, "digest binary, group long, hashes array<long>")
+        .select("digest", "group", F.explode("hashes").alias("shingle"))
+    )
+    recurring = scratch.table(
+        uses.groupBy("shingle")
+        .agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("is_shared"))
+        .where("n > 1")
+    )
+    joined, name = look_up(uses, {"shingle": F.col("shingle")}, recurring, "n")
+    share = F.count_if(F.col(name)["is_shared"]) / F.count("*")
+    shares = joined.groupBy("digest").agg(share.alias("share"))
+    return shares.where(F.col("share") >= threshold - 1e-6).select("digest")
+
+
 def _outsiders_first(crowded: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
     """Deal buckets into blocks anew: ``n_outer`` for members outside the largest group, then it."""
     grouped = _with_roots(crowded.select("bucket", "digest", "weight"), linked)
@@ -197,7 +248,7 @@ def _outsiders_first(crowded: DataFrame, linked: DataFrame, scratch: Scratch) ->
     return (
         joined.select("*", f"{name}.*")
         .where("n_outer > 0")
-        .selectExpr("bucket", "digest", "n_outer", "n_inner", f"{block} AS block")
+        .selectExpr(*grouped.columns, "n_outer", "n_inner", f"{block} AS block")
     )
 
 

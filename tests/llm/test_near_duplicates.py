@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scorewright.llm import order_minhash
+from scorewright.llm import near_duplicates, order_minhash
 from scorewright.llm.components import roots
 from scorewright.llm.near_duplicates import Nearness, drop_near_duplicates, group_near_duplicates
 from scorewright.llm.order_minhash import signatures, similar, spanning_links
@@ -68,6 +68,14 @@ def test_classes_equal_those_of_all_pairs(spark, block_shingles):
     assert 10 < len(set(expected)) < 50
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_block_pairs")
+    texts = [f"{prose(40, number)} {prose(80, 'boilerplate')}" for number in range(300)]
+    docs = documents(spark, enumerate([*texts, f"{texts[7]} again"]))
+    classes = group_near_duplicates(docs, Nearness(block_shingles=4000))
+    assert bag(classes.where("doc_id != class_id"), "doc_id", "class_id") == {(300, 7): 1}
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     odd = odd_documents()
     long_text, nameless = odd[3][1], odd[9][1]
