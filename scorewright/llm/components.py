@@ -15,6 +15,10 @@ from scorewright.llm.frames import look_up
 from scorewright.workspace import Scratch
 
 BATCHES_AT_ONCE = 64
+# The centre of a larger star is listed even when it is settled, so that the join knows its size.
+SMALL_STAR = 64
+
+_UNSETTLED = "n_parents > 1 OR n_parents = 1 AND n_children > 0"
 
 
 def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -32,20 +36,20 @@ def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
         scratch.release(*spent)
         upper_ends = forest.selectExpr("root AS node", "null AS root", "1 AS is_parent")
         ends = forest.withColumn("is_parent", F.lit(0)).union(upper_ends)
-        unsettled = scratch.table(
+        hubs = scratch.table(
             ends.groupBy("node")
             .agg(
                 F.min("root").alias("root"),
                 F.count("root").alias("n_parents"),
                 F.sum("is_parent").alias("n_children"),
             )
-            .where("n_parents > 1 OR n_parents = 1 AND n_children > 0")
+            .where(f"{_UNSETTLED} OR n_children > {SMALL_STAR}")
         )
-        if unsettled.isEmpty():
+        if hubs.where(_UNSETTLED).isEmpty():
             return forest
-        joined, parent = look_up(forest, {"node": F.col("root")}, unsettled, "n_children")
+        joined, parent = look_up(forest, {"node": F.col("root")}, hubs, "n_children")
         edges = joined.select("node", F.coalesce(F.col(parent)["root"], "root").alias("root"))
-        spent = [forest, unsettled]
+        spent = [forest, hubs]
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,9 +28,9 @@ def first_rows(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, str]:
     ``wanted`` is a stored table with the columns of ``distinct_texts``.
     """
     rows = docs.select(doc_id(), "text")
-    joined, name = look_up(rows, {"digest": text_digest()}, wanted, "n_rows")
+    joined, name = look_up(rows, {"digest": text_digest(), "doc_id": doc_id()}, wanted, "n_firsts")
     facts = F.col(name)
-    firsts = joined.where(facts.isNotNull() & F.col("doc_id").eqNullSafe(facts["doc_id"]))
+    firsts = joined.where(facts.isNotNull())
     if wanted.where("n_firsts > 1").isEmpty():
         return firsts, name
     return once_per_text(firsts, facts["n_firsts"] > 1), name

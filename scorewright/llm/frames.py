@@ -64,7 +64,8 @@ def look_up(
     """Add to ``rows`` their row of ``facts`` as a struct, or null, and say what it is called.
 
     ``facts`` is a stored table, ``keys`` says how a row finds each of its key columns, and ``size``
-    names its count of the rows with that key, by which hot keys are kept out of the shuffle.
+    names its count of the rows with that key, by which hot keys are kept out of the shuffle. So a
+    key that many rows have must be among the facts, even if there is nothing to say about it.
     """
     name, spare_keys = spare_name(), {key: spare_name() for key in keys}
     keyed = rows.withColumns({spare_keys[key]: value for key, value in keys.items()})

@@ -100,7 +100,9 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_bucket: int) -> tuple[DataF
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     repeats = _repeats_by_text(docs, min_bytes, max_bucket)
-    joined, name = look_up(docs, {"digest": text_digest()}, repeats, "n_rows")
+    # Short texts have no facts and often many copies, so their ids stand in for their digests.
+    key = F.when(_is_long(min_bytes), text_digest()).otherwise(F.unhex(F.hex(doc_id())))
+    joined, name = look_up(docs, {"digest": key}, repeats, "n_rows")
     known = F.col(name)
     everything = F.struct(F.lit(0).alias("start"), F.octet_length(raw_text()).alias("end"))
     is_later_copy = known.isNotNull() & ~doc_id().eqNullSafe(known["doc_id"])
@@ -108,9 +110,13 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_bucket: int) -> tuple[DataF
     return joined, name, F.when(is_later_copy, F.array(everything)).otherwise(own_spans)
 
 
+def _is_long(min_bytes: int) -> Column:
+    return F.octet_length(raw_text()) >= min_bytes
+
+
 def _repeats_by_text(docs: DataFrame, min_bytes: int, max_bucket: int) -> DataFrame:
     """A stored row for each long text that has copies or spans, with its first id and its spans."""
-    long_docs = docs.where(F.octet_length(raw_text()) >= min_bytes)
+    long_docs = docs.where(_is_long(min_bytes))
     with Scratch(docs.sparkSession, "repeats") as scratch:
         texts, text_bits = _addressed(long_docs, scratch)
         firsts, facts = first_rows(long_docs, texts)
