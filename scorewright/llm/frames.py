@@ -59,13 +59,14 @@ def per_text(
 
 
 def look_up(
-    rows: DataFrame, keys: Mapping[str, Column], facts: DataFrame, size: str
+    rows: DataFrame, keys: Mapping[str, Column], facts: DataFrame, size: str, **limits: int
 ) -> tuple[DataFrame, str]:
     """Add to ``rows`` their row of ``facts`` as a struct, or null, and say what it is called.
 
     ``facts`` is a stored table, ``keys`` says how a row finds each of its key columns, and ``size``
     names its count of the rows with that key, by which hot keys are kept out of the shuffle. So a
     key that many rows have must be among the facts, even if there is nothing to say about it.
+    ``limits`` are those of ``join_stored_facts``.
     """
     name, spare_keys = spare_name(), {key: spare_name() for key in keys}
     keyed = rows.withColumns({spare_keys[key]: value for key, value in keys.items()})
@@ -73,7 +74,7 @@ def look_up(
         *(F.col(key).alias(spare) for key, spare in spare_keys.items()),
         F.struct(*(column for column in facts.columns if column not in keys)).alias(name),
     )
-    joined = join_stored_facts(keyed, packed, list(spare_keys.values()), f"{name}.{size}")
+    joined = join_stored_facts(keyed, packed, list(spare_keys.values()), f"{name}.{size}", **limits)
     return joined.drop(*spare_keys.values()), name
 
 

@@ -48,6 +48,8 @@ BUCKETS_PER_LIMIT = 16
 SUFFIXES_AT_ONCE = 2**16
 # Runs of pairs are cut wherever the first rank is a multiple of this, which bounds a sort group.
 CELL_RANKS = 128
+# Runs are hardly larger than their new ranks, so only those of hot runs are worth a broadcast.
+MAX_HOT_RANK_BYTES = 2**22
 
 _RANKS = "address long, rank long, n long"
 _PAIR = ["rank", "next_rank", "n"]
@@ -211,7 +213,8 @@ def _reranked(pairs: DataFrame, scratch: Scratch) -> DataFrame:
         .sortWithinPartitions("group")
         .mapInArrow(rank, f"rank long, next_rank long, n long, copies long, parts {_PARTS}")
     )
-    joined, known = look_up(pairs, {key: F.col(key) for key in _PAIR}, new_ranks, "copies")
+    run = {key: F.col(key) for key in _PAIR}
+    joined, known = look_up(pairs, run, new_ranks, "copies", max_broadcast_bytes=MAX_HOT_RANK_BYTES)
     return joined.selectExpr("address", f"inline({known}.parts)").selectExpr(
         "address + skip AS address", "first AS rank", "size AS n"
     )

@@ -22,7 +22,7 @@ def unforeseen(monkeypatch):
     """Force shuffle joins, and list for each the most rows under a key that its facts lack."""
     sizes = []
 
-    def join(rows, facts, keys, size):
+    def join(rows, facts, keys, size, **_):
         unknown = rows.select(keys).join(facts.select(keys), keys, "left_anti")
         sizes.append(unknown.groupBy(keys).count().groupBy().max("count").first()[0] or 0)
         return join_stored_facts(rows, facts, keys, size, max_broadcast_bytes=500)
